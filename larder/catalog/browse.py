@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.catalog.amounts import foods_by_id, measurements_of, with_category
-from larder.functions.text import fold_ascii
+from larder.functions.text import contains_ascii_folded
 from larder.operators.joins import skew_join
 from larder.operators.ordering import number_rows
 from larder.operators.ranking import top_per_group
@@ -22,14 +22,14 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def find_foods(release: Release, text: str, limit: int = 20) -> DataFrame:
     """The first foods that have a category and whose Chinese name contains the text."""
-    foods = foods_by_id(release, "code", "name_zh", "name_en", "category_id").where(_contains("name_zh", text))
+    foods = foods_by_id(release, "code", "name_zh", "name_en", "category_id").where(contains_ascii_folded("name_zh", text))
     found = with_category(foods, release, "inner").select("food_id", "code", "name_zh", "name_en", "category")
     return found.orderBy("food_id").limit(limit)
 
 
 def find_nutrients(release: Release, text: str) -> DataFrame:
     """The nutrients whose name contains the text, placed by name."""
-    found = release.nutrients.where(_contains("name", text)).select(F.col("id").alias("nutrient_id"), "name", "unit")
+    found = release.nutrients.where(contains_ascii_folded("name", text)).select(F.col("id").alias("nutrient_id"), "name", "unit")
     return _placed(found, ["name", "nutrient_id"])
 
 
@@ -80,9 +80,5 @@ def flat_measurements(release: Release) -> DataFrame:
     )
 
 
-def _contains(column: str, text: str) -> Column:
-    return fold_ascii(column).contains(fold_ascii(F.lit(text)))
-
-
 def _placed(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     return number_rows(rows, order, "place").select(F.col("place").cast("int"), *rows.columns)

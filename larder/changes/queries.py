@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.changes import corrections, diff, impact
 from larder.feed import normalize
-from larder.feed.queries import clean_feed
 from larder.sources.release import open_release
 from larder.sources.tables import read_table, write_table
 
@@ -29,14 +28,14 @@ def value_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def diff_release_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The measurements that the feed adds, removes or changes. Writes ``value_differences``."""
     old = corrections.released_values(open_release(spark, data_dir))
-    new = corrections.value_per_pair(normalize.measurements(clean_feed(spark, data_dir)))
+    new = corrections.value_per_pair(normalize.measurements(read_table(spark, data_dir, "feed_records")))
     return write_table(diff.diff_values(old, new), output_dir, "value_differences")
 
 
 def diff_release_foods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each code's stored id, its id in the feed, and the attributes that changed. Writes ``food_id_map``."""
     old = diff.comparable_foods(open_release(spark, data_dir))
-    new = normalize.numbered_foods(clean_feed(spark, data_dir))
+    new = normalize.numbered_foods(read_table(spark, data_dir, "feed_records"))
     return write_table(diff.diff_foods(old, new), output_dir, "food_id_map")
 
 

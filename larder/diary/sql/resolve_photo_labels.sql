@@ -7,7 +7,7 @@ WITH photo_labels AS (
                array_to_string([chr(1 + instr(label, letter)::INTEGER) FOR letter IN string_split(label, '')], ''),
                array_to_string([chr(1 + instr(label, letter)::INTEGER) FOR letter IN string_split(name_zh, '')], '')
            )::INTEGER AS distance
-    FROM photo_labels JOIN foods ON abs(length(label) - length(name_zh)) <= 2
+    FROM photo_labels JOIN foods ON abs(length(label) - length(name_zh)) <= 2 AND name_zh <> ''
     WHERE contains(name_zh, label[1]) OR contains(name_zh, label[2]) OR contains(name_zh, label[3])
 )
 SELECT label, food_id, name_zh, distance

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.feed.cleaning import FIELD_RULES, trim_fields
-from larder.feed.normalize import FOOD_ATTRIBUTES, is_ratio, nutrient_rows, ratio_pieces
+from larder.feed.cleaning import FIELD_RULES, clean, trim_fields
+from larder.feed.normalize import distinct_foods, is_ratio, nutrient_rows, ratio_pieces
 from larder.functions.numbers import add_up, parse_number
 from larder.functions.text import trim_spaces
 from larder.operators.joins import measured, skew_join
@@ -35,15 +35,16 @@ def parse_losses(raw: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(cleaned: DataFrame) -> DataFrame:
+def reconcile(raw: DataFrame) -> DataFrame:
     """Per outcome, the feed rows and the facts that they give.
 
     A row's facts are the foods with its code times the nutrients with its name, so they are counted
     without being built.
     """
-    spark = cleaned.sparkSession
-    foods = cleaned.select("code", *FOOD_ATTRIBUTES).distinct().groupBy("code").agg(F.count("*").alias("foods"))
-    nutrients = nutrient_rows(cleaned).groupBy("name").count().toDF("nutrient_name", "nutrients")
+    spark = raw.sparkSession
+    cleaned = clean(raw, ("code", "nutrient_name", "value_raw"))
+    foods = distinct_foods(raw).groupBy("code").agg(F.count("*").alias("foods"))
+    nutrients = nutrient_rows(raw).groupBy("name").count().toDF("nutrient_name", "nutrients")
     foods, nutrients = run_together(spark, [lambda: measured(foods), lambda: measured(nutrients)])
     per_component = dict(nutrients.where(F.col("nutrient_name").isin(*RATIO_COMPONENTS)).collect())
 

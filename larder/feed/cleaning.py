@@ -1,5 +1,7 @@
 """Turns the 14 text fields of the raw feed into trimmed, typed columns."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ _WASTE_DECORATION = "%\N{IDEOGRAPHIC SPACE}"
 _WEIGHT_DECORATION = "克\N{IDEOGRAPHIC SPACE}"
 
 
+def _without(text: Column, characters: str) -> Column:
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
 def _halve_double_spaces(text: Column) -> Column:
     """One pass only: three or four spaces become two."""
     return F.replace(text, F.lit("  "), F.lit(" "))
@@ -22,8 +30,8 @@ FIELD_RULES = {
     "name_en": blank_to_null,
     "alias": blank_to_null,
     "description": blank_to_null,
-    "waste_rate": lambda text: parse_number(F.translate(text, _WASTE_DECORATION, "")),
-    "serving_size": lambda text: parse_number(F.translate(text, _WEIGHT_DECORATION, "")),
+    "waste_rate": lambda text: parse_number(_without(text, _WASTE_DECORATION)),
+    "serving_size": lambda text: parse_number(_without(text, _WEIGHT_DECORATION)),
     "nutrient_category": _halve_double_spaces,
     "unit": blank_to_null,
     "sample_count": parse_count,
@@ -31,14 +39,23 @@ FIELD_RULES = {
 }
 
 
-def trim_fields(raw: DataFrame) -> DataFrame:
-    """The 14 fields without surrounding spaces; any other column is dropped."""
-    return raw.select(*(trim_spaces(field).alias(field) for field in FEED_KEYS))
+def trim_fields(raw: DataFrame, fields: Collection[str] = tuple(FEED_KEYS)) -> DataFrame:
+    """The fields without surrounding spaces; any other column is dropped."""
+    return raw.select(*(trim_spaces(field).alias(field) for field in fields))
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, fields: Collection[str] = tuple(FEED_KEYS)) -> DataFrame:
     """Clean every row. None is dropped and nothing is defaulted; an unreadable number becomes null.
 
     ``value_raw`` stays text, because it may hold a ratio.
     """
-    return trim_fields(raw).withColumns({field: rule(F.col(field)) for field, rule in FIELD_RULES.items()})
+    typed = {field: FIELD_RULES[field](F.col(field)) for field in fields if field in FIELD_RULES}
+    return trim_fields(raw, fields).withColumns(typed)
+
+
+def clean_distinct(raw: DataFrame, fields: Collection[str]) -> DataFrame:
+    """The distinct cleaned values of some fields.
+
+    The feed repeats each food and nutrient dozens of times, so repeats are dropped before cleaning too.
+    """
+    return clean(raw.select(*fields).distinct(), fields).distinct()

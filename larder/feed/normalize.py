@@ -1,4 +1,4 @@
-"""Splits the cleaned feed, which repeats a food on each of its measurements, into five tables.
+"""Splits the raw feed, which repeats a food on each of its measurements, into five tables.
 
 Ids run from 1 in sort order, so they depend on the content of the feed but not on the order of its rows.
 Nothing is merged or repaired: a code with two sets of attributes gives two foods, a nutrient name with
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.feed.cleaning import clean, clean_distinct
 from larder.functions.numbers import parse_number
 from larder.functions.text import trim_spaces
 from larder.operators.joins import skew_join
@@ -19,14 +20,15 @@ from larder.sources.release import Release
 from larder.vocabulary import RATIO_ANALYTE, RATIO_COMPONENTS
 
 FOOD_ATTRIBUTES = ("name_zh", "name_en", "category", "alias", "description", "waste_rate", "serving_size")
+_MEASUREMENT_FIELDS = ("code", "nutrient_name", "value_raw", "sample_count", "std_deviation")
 
 
-def normalize(cleaned: DataFrame) -> Release:
+def normalize(raw: DataFrame) -> Release:
     """All five tables. Foods, nutrients and facts each scan only their own columns of the feed."""
     foods, nutrients = run_together(
-        cleaned.sparkSession, [partial(_food_tables, cleaned), partial(_nutrient_tables, cleaned)]
+        raw.sparkSession, [partial(_food_tables, raw), partial(_nutrient_tables, raw)]
     )
-    facts = fact_table(cleaned, foods["foods"], nutrients["nutrients"])
+    facts = fact_table(raw, foods["foods"], nutrients["nutrients"])
     return Release(**foods, **nutrients, food_nutrients=facts)
 
 
@@ -36,34 +38,39 @@ def name_table(rows: DataFrame, column: str) -> DataFrame:
     return number_rows(names, ["name"]).select("id", "name")
 
 
-def numbered_foods(cleaned: DataFrame) -> DataFrame:
+def distinct_foods(raw: DataFrame) -> DataFrame:
+    return clean_distinct(raw, ("code", *FOOD_ATTRIBUTES))
+
+
+def numbered_foods(raw: DataFrame) -> DataFrame:
     """The distinct foods with their ids, and with their category still by name."""
-    return _number_in_column_order(cleaned.select("code", *FOOD_ATTRIBUTES).distinct())
+    return _number_in_column_order(distinct_foods(raw))
 
 
-def food_table(cleaned: DataFrame) -> DataFrame:
-    return _food_tables(cleaned)["foods"]
+def food_table(raw: DataFrame) -> DataFrame:
+    return _food_tables(raw)["foods"]
 
 
-def nutrient_rows(cleaned: DataFrame) -> DataFrame:
+def nutrient_rows(raw: DataFrame) -> DataFrame:
     """``nutrient_category``, ``name`` and ``unit`` of each nutrient, before numbering.
 
     A group that reports the fat ratio gets its three components, even if no ratio in it can be read.
     """
-    analytes = cleaned.select("nutrient_category", "nutrient_name", F.when(~is_ratio(), F.col("unit")).alias("unit"))
+    analytes = clean_distinct(raw, ("nutrient_category", "nutrient_name", "unit"))
     names = F.when(is_ratio(), F.lit(list(RATIO_COMPONENTS))).otherwise(F.array("nutrient_name"))
     return (
-        analytes.distinct()
+        analytes.withColumn("unit", F.when(~is_ratio(), F.col("unit")))
+        .distinct()
         .select("nutrient_category", F.explode(names).alias("name"), "unit")
         .dropna(subset="name")
     )
 
 
-def nutrient_table(cleaned: DataFrame) -> DataFrame:
-    return _nutrient_tables(cleaned)["nutrients"]
+def nutrient_table(raw: DataFrame) -> DataFrame:
+    return _nutrient_tables(raw)["nutrients"]
 
 
-def measurements(cleaned: DataFrame) -> DataFrame:
+def measurements(raw: DataFrame) -> DataFrame:
     """The feed's measurements by code and nutrient name, with each fat ratio split in three.
 
     An unreadable value keeps its row, as null. A row without a nutrient name gives none, and neither
@@ -72,7 +79,8 @@ def measurements(cleaned: DataFrame) -> DataFrame:
     values = F.when(is_ratio(), ratio_pieces()).when(~is_ratio(), F.array("value_raw"))
     component = F.get(F.lit(list(RATIO_COMPONENTS)), F.col("index"))
     return (
-        cleaned.select("*", F.posexplode(values).alias("index", "piece"))
+        clean(raw, _MEASUREMENT_FIELDS)
+        .select("*", F.posexplode(values).alias("index", "piece"))
         .withColumn("piece", F.when(is_ratio(), trim_spaces("piece")).otherwise(F.col("piece")))
         .select(
             "code",
@@ -84,11 +92,16 @@ def measurements(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def fact_table(cleaned: DataFrame, foods: DataFrame, nutrients: DataFrame) -> DataFrame:
+def ratio_measurements(raw: DataFrame) -> DataFrame:
+    """Only the measurements that come from fat ratios."""
+    return measurements(raw.where(trim_spaces("nutrient_name") == RATIO_ANALYTE))
+
+
+def fact_table(raw: DataFrame, foods: DataFrame, nutrients: DataFrame) -> DataFrame:
     """Each measurement once for every food with its code and every nutrient with its name."""
     food_ids = foods.select("code", F.col("id").alias("food_id"))
     nutrient_ids = nutrients.select(F.col("name").alias("nutrient_name"), F.col("id").alias("nutrient_id"))
-    facts = skew_join(skew_join(measurements(cleaned), nutrient_ids, ["nutrient_name"]), food_ids, ["code"])
+    facts = skew_join(skew_join(measurements(raw), nutrient_ids, ["nutrient_name"]), food_ids, ["code"])
     return facts.select("food_id", "nutrient_id", "value_per_100g", "sample_count", "std_deviation")
 
 
@@ -103,14 +116,14 @@ def ratio_pieces() -> Column:
     return F.when(F.array_size(pieces) >= wanted, F.slice(pieces, 1, wanted))
 
 
-def _food_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
-    foods = numbered_foods(cleaned)
+def _food_tables(raw: DataFrame) -> dict[str, DataFrame]:
+    foods = numbered_foods(raw)
     categories = name_table(foods, "category")
     return {"categories": categories, "foods": _link(foods, "category", categories)}
 
 
-def _nutrient_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
-    nutrients = _number_in_column_order(nutrient_rows(cleaned))
+def _nutrient_tables(raw: DataFrame) -> dict[str, DataFrame]:
+    nutrients = _number_in_column_order(nutrient_rows(raw))
     groups = name_table(nutrients, "nutrient_category")
     return {"nutrient_categories": groups, "nutrients": _link(nutrients, "nutrient_category", groups)}
 

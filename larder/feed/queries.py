@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.feed import accounting, normalize
-from larder.feed.cleaning import clean
+from larder.feed.cleaning import clean, clean_distinct
 from larder.sources.deliveries import file_manifest, unpack_files
 from larder.sources.tables import read_table, write_table
 
@@ -26,47 +26,52 @@ def feed_file_manifest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with trimmed, typed columns."""
-    return clean(read_table(spark, data_dir, "feed_records"))
+    return clean(_records(spark, data_dir))
 
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's food categories, numbered by name."""
-    return normalize.name_table(clean_feed(spark, data_dir), "category")
+    return normalize.name_table(clean_distinct(_records(spark, data_dir), ["category"]), "category")
 
 
 def build_nutrient_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's nutrient groups, numbered by name."""
-    return normalize.name_table(clean_feed(spark, data_dir), "nutrient_category")
+    groups = clean_distinct(_records(spark, data_dir), ["nutrient_category"])
+    return normalize.name_table(groups, "nutrient_category")
 
 
 def build_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's distinct foods, numbered by code."""
-    return normalize.food_table(clean_feed(spark, data_dir))
+    return normalize.food_table(_records(spark, data_dir))
 
 
 def build_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's nutrients, numbered by group and name, with the fat ratio as three components."""
-    return normalize.nutrient_table(clean_feed(spark, data_dir))
+    return normalize.nutrient_table(_records(spark, data_dir))
 
 
 def split_ratio_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three component measurements of every fat ratio in the feed."""
-    return normalize.measurements(clean_feed(spark, data_dir).where(normalize.is_ratio()))
+    return normalize.ratio_measurements(_records(spark, data_dir))
 
 
 def build_food_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's measurements, keyed by the new food and nutrient ids."""
-    return normalize.normalize(clean_feed(spark, data_dir)).food_nutrients
+    return normalize.normalize(_records(spark, data_dir)).food_nutrients
 
 
 def feed_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank texts that a build turns into null numbers."""
-    return accounting.parse_losses(read_table(spark, data_dir, "feed_records"))
+    return accounting.parse_losses(_records(spark, data_dir))
 
 
 def reconcile_feed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many feed rows a build drops, loads, splits or multiplies."""
-    return accounting.reconcile(clean_feed(spark, data_dir))
+    return accounting.reconcile(_records(spark, data_dir))
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_records")
 
 
 def _read_files(spark: SparkSession, data_dir: str, output_dir: str | None, suffix: str) -> DataFrame:

@@ -62,7 +62,7 @@ def sliced_window(
                 for name, function in functions.items()
             ),
         )
-        .dropna(how="all", subset=list(carried.values()))
+        .where(" OR ".join(f"{column} IS NOT NULL" for column in carried.values()))
     )
     same_part = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in carry_keys.items()]
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)

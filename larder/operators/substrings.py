@@ -14,7 +14,7 @@ from larder.functions.text import grams
 from larder.operators.joins import measured, skew_join, spread
 
 GRAM_WIDTH = 3
-_BYTES_PER_CHARACTER = 4
+_BLOCK_LENGTH = 64
 
 
 def trigram_postings(texts: DataFrame) -> DataFrame:
@@ -55,22 +55,21 @@ def _long_hits(texts: DataFrame, terms: DataFrame, postings: DataFrame | None) -
     openings = terms.groupBy(F.left("term", F.lit(GRAM_WIDTH)).alias("gram")).agg(
         F.collect_set(F.length("term")).alias("_lengths")
     )
-    first_byte = (F.col("pos") - 1) * _BYTES_PER_CHARACTER
-    byte_count = F.col("_length") * _BYTES_PER_CHARACTER
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
     pieces = (
         skew_join(postings, openings, ["gram"])
-        .join(texts.select(*key, _fixed_width("text").alias("_bytes")), key)
+        .join(texts.select(*key, blocks.alias("_blocks")), key)
         .withColumn("_length", F.explode("_lengths"))
-        .where(first_byte + byte_count <= F.length("_bytes"))
-        .select(*key, F.substr("_bytes", first_byte + 1, byte_count).alias("_piece"))
+        .select(*key, _cut(F.col("_blocks"), F.col("pos") - 1, F.col("_length")).alias("term"))
     )
-    hits = skew_join(pieces, terms.withColumn("_piece", _fixed_width("term")), ["_piece"])
-    return hits.select("term", *key).distinct()
+    return skew_join(pieces, terms, ["term"], "left_semi").distinct()
 
 
-def _fixed_width(text: str) -> Column:
-    """In UTF-32 a position is an offset. In UTF-8 every cut would count from the start of the text."""
-    return F.encode(text, "UTF-32")
+def _cut(blocks: Column, start: Column, length: Column) -> Column:
+    """A substring of a text held in blocks. In one long string, every cut would count from its beginning."""
+    first_block, offset = (start / _BLOCK_LENGTH).cast("int"), start % _BLOCK_LENGTH
+    spanned = F.slice(blocks, first_block + 1, ((offset + length) / _BLOCK_LENGTH).cast("int") + 1)
+    return F.substr(F.concat_ws("", spanned), offset + 1, length)
 
 
 def _is_long() -> Column:

@@ -1,7 +1,6 @@
 """The full build: clean the feed, normalize it, write tables and search indexes, and report."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -11,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.catalog.browse import row_counts
-from larder.feed.cleaning import clean
 from larder.feed.normalize import normalize
 from larder.search.index import FOOD_INDEX, NUTRIENT_INDEX, food_index, nutrient_index, write_index
 from larder.session import run_together
-from larder.sources.deliveries import unpack_files
+from larder.sources.feeds import Feed
 from larder.sources.filesystem import Location
 from larder.sources.lookups import write_layouts
 from larder.sources.release import BuildState, Release, open_release
-from larder.sources.scratch import scratch_scope
+from larder.sources.scratch import materialize, scratch_scope
 from larder.sources.tables import literal_table, write_table
 from larder.vocabulary import RATIO_PREFIX
 
@@ -44,81 +42,54 @@ class BuildReport:
         return literal_table(spark, [(*counts.values(), self.fts_enabled)], schema)
 
 
-@dataclass(frozen=True)
-class FileCounts:
-    files_read: int
-    files_rejected: int
-
-
-def build(
-    raw: DataFrame,
-    output_dir: str,
-    report_path: str | None = None,
-    *,
-    input_name: str = "",
-    search_indexes: bool = True,
-    warnings: Sequence[str] = (),
-) -> BuildReport:
-    """Build a release from rows with the 14 raw fields, in place of what an earlier build wrote there.
+def build(feed: Feed, output_dir: str, report_path: str | None = None, *, search_indexes: bool = True) -> BuildReport:
+    """Build a release from a feed, in place of what an earlier build wrote to the folder.
 
     Readers refuse the folder from the first write until the last, and after a stop until a rerun has
     finished. A release is usable without search indexes, so their absence is a warning, not a failure.
+    So are delivered files that could not be read; they are listed in the table ``rejected_files``.
     """
-    spark = raw.sparkSession
+    spark = feed.records.sparkSession
+    warnings = []
     with scratch_scope(spark):
-        release = normalize(clean(raw))
+        release = normalize(feed.records)
         BuildState(complete=False).save(spark, output_dir)
         _, indexed = run_together(
             spark,
             [
-                partial(write_release, release, output_dir),
+                lambda: write_release(release, output_dir),
                 lambda: search_indexes and _try_to_index(release, output_dir),
             ],
         )
+    if not indexed:
+        warnings.append(NO_SEARCH_WARNING)
+    if feed.delivery and (rejected := write_table(feed.delivery.rejected, output_dir, "rejected_files").count()):
+        warnings.append(f"files rejected: {rejected}")
     BuildState(complete=True, indexed=indexed).save(spark, output_dir)
 
     written = open_release(spark, output_dir)
     ratio_nutrients = written.nutrients.where(F.col("name").startswith(RATIO_PREFIX))
-    counts = row_counts({"total_records": raw, **written.tables(), "ratio": ratio_nutrients}).first().asDict()
-    ratio_count = counts.pop("ratio")
-    report = BuildReport(input_name, counts, ratio_count, indexed, [*warnings, *([] if indexed else [NO_SEARCH_WARNING])])
+    counted = {"total_records": feed.records, **written.tables(), "ratio_nutrients": ratio_nutrients}
+    counts = row_counts(counted).first().asDict()
+    ratio_count = counts.pop("ratio_nutrients")
+    report = BuildReport(feed.name, counts, ratio_count, indexed, warnings)
     if report_path:
         Location(spark, report_path).write_json(asdict(report))
     return report
 
 
-def build_from_table(
-    spark: SparkSession, input_path: str, output_dir: str, report_path: str | None = None, **options
-) -> BuildReport:
-    """``build`` from a Parquet table of raw records; fails if it is missing or lacks a field."""
-    return build(read_raw_table(spark, input_path), output_dir, report_path, input_name=input_path, **options)
-
-
-def build_from_files(
-    files: DataFrame, output_dir: str, report_path: str | None = None, **options
-) -> tuple[BuildReport, FileCounts]:
-    """``build`` from the records of all readable files. The others are listed in ``rejected_files``."""
-    with scratch_scope(files.sparkSession):
-        delivery = unpack_files(files)
-        write_table(delivery.rejected, output_dir, "rejected_files")
-        is_ok = F.col("status") == "ok"
-        counts = FileCounts(*delivery.statuses.agg(F.count_if(is_ok), F.count_if(~is_ok)).first())
-        warnings = [f"files rejected: {counts.files_rejected}"] if counts.files_rejected else []
-        return build(delivery.records, output_dir, report_path, warnings=warnings, **options), counts
-
-
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read by the stored schema: a declared one would turn the wrong table into a feed of nulls."""
-    Location(spark, path).require("input")
-    return spark.read.parquet(path)
-
-
 def write_release(release: Release, folder: str) -> None:
     """Write the five tables, in every order that a lookup needs."""
+
+    def write_large_tables() -> None:
+        # Each stored order samples and then sorts the facts, so they are parsed and joined once beforehand.
+        facts = materialize(release.food_nutrients)
+        write_layouts(release.spark, {**release.tables(), "food_nutrients": facts}, folder)
+
     run_together(
         release.spark,
         [
-            partial(write_layouts, release.spark, release.tables(), folder),
+            write_large_tables,
             partial(write_table, release.categories, folder, "categories"),
             partial(write_table, release.nutrient_categories, folder, "nutrient_categories"),
         ],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larder.plans.build import BuildReport, build
 from larder.plans.publish import ReleaseShelf
 from larder.quality.validation import DEFAULT_THRESHOLDS, Thresholds, Validation, validate_stored
+from larder.sources.feeds import Feed
 
 REPORT_FILE = "report.json"
 SUMMARY_FILE = "summary.md"
@@ -50,22 +51,18 @@ class MonthlyRun:
 
 
 def run_monthly(
-    raw: DataFrame,
-    releases_dir: str,
-    run_date: date,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    input_name: str = "",
+    feed: Feed, releases_dir: str, run_date: date, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> MonthlyRun:
-    """Build a release from raw records, and publish it under a dated version if it passes every check.
+    """Build a release from a feed, and publish it under a dated version if it passes every check.
 
     A failed check is an outcome, not an error. The build is then kept under ``rejected/``, where readers
     do not look and the quality jobs can be run on it. Earlier releases are never touched.
     """
-    spark = raw.sparkSession
+    spark = feed.records.sparkSession
     shelf = ReleaseShelf(spark, releases_dir)
     rejects = ReleaseShelf(spark, shelf.path(REJECTED_FOLDER))
     with shelf.staging() as staged:
-        report = build(raw, staged.path, (staged / REPORT_FILE).path, input_name=input_name)
+        report = build(feed, staged.path, (staged / REPORT_FILE).path)
         validation = validate_stored(spark, staged.path, thresholds, require_indexes=True)
         version = shelf.next_version(run_date)
         target = shelf.root / version if validation.passed else rejects.root / rejects.next_version(run_date)

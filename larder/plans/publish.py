@@ -1,6 +1,6 @@
 """Dated, checksummed releases that never change once they are visible.
 
-A release is assembled in a staging folder, checksummed, moved to its version's name and verified there.
+A release is assembled in a staging folder, checksummed, verified and moved to its version's name.
 Only then is its marker written. Readers go by the marker, because a move is not atomic on object stores.
 """
 
@@ -71,11 +71,11 @@ class ReleaseShelf:
     def publish(self, staged: Location, version: str) -> None:
         """Make a staged release visible under a version that is not taken."""
         write_checksums(self.spark, staged.path)
+        damaged = verify_checksums(self.spark, staged.path).where(~F.col("ok")).first()
+        if damaged:
+            raise ChecksumError(f"{damaged.file} of {version} does not match {CHECKSUM_FILE}")
         target = self.root / version
         staged.rename(target)
-        damaged = verify_checksums(self.spark, target.path).where(~F.col("ok")).first()
-        if damaged:
-            raise ChecksumError(f"{damaged.file} in {target.path} does not match {CHECKSUM_FILE}")
         (target / _PUBLISHED_MARKER).write_text([version, "\n"])
 
     def package(self, release: Release, run_date: date) -> str:

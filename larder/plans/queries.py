@@ -1,15 +1,15 @@
 """Whole jobs over the tables in a folder. Without an output folder they write to a temporary one."""
 
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans.build import build_from_files, build_from_table, read_raw_table
+from larder.plans.build import build
 from larder.plans.monthly import run_monthly
 from larder.plans.playground import FOOD_PREVIEW, run_sql
 from larder.plans.publish import ReleaseShelf, describe_published
+from larder.sources.feeds import open_feed
 from larder.sources.lookups import describe_layouts, write_layouts
 from larder.sources.release import open_release
 from larder.sources.scratch import scratch_path
@@ -19,25 +19,25 @@ from larder.sources.tables import read_table, table_path
 def build_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a whole release from ``feed_records``, and return its report as one row."""
     output_dir = output_dir or scratch_path(spark, "release")
-    feed = table_path(data_dir, "feed_records")
-    return build_from_table(spark, feed, output_dir, f"{output_dir}/report.json").to_frame(spark)
+    feed = open_feed(spark, table_path(data_dir, "feed_records"), "records")
+    return build(feed, output_dir, f"{output_dir}/report.json").to_frame(spark)
 
 
 def build_release_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a whole release from ``feed_files``, and return its report and file counts as one row."""
     output_dir = output_dir or scratch_path(spark, "release")
-    files, name = read_table(spark, data_dir, "feed_files"), table_path(data_dir, "feed_files")
-    report, counts = build_from_files(files, output_dir, f"{output_dir}/report.json", input_name=name)
-    return report.to_frame(spark).withColumns({kind: F.lit(n).cast("long") for kind, n in asdict(counts).items()})
+    feed = open_feed(spark, table_path(data_dir, "feed_files"), "file-table")
+    file_counts = {kind: F.lit(count).cast("long") for kind, count in feed.delivery.file_counts().items()}
+    return build(feed, output_dir, f"{output_dir}/report.json").to_frame(spark).withColumns(file_counts)
 
 
 def run_monthly_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = date(2025, 6, 1)
 ) -> DataFrame:
     """Build from ``feed_records``, validate, publish if every check passes, and return the checks."""
-    feed = table_path(data_dir, "feed_records")
+    feed = open_feed(spark, table_path(data_dir, "feed_records"), "records")
     releases_dir = output_dir or scratch_path(spark, "releases")
-    return run_monthly(read_raw_table(spark, feed), releases_dir, run_date, input_name=feed).to_frame(spark)
+    return run_monthly(feed, releases_dir, run_date).to_frame(spark)
 
 
 def package_release(

@@ -2,6 +2,7 @@
 
 A line matches every food whose Chinese name equals its ingredient exactly, and every measurement of such
 a food counts. An unknown ingredient adds nothing; ``ingredient_matches`` shows which those are.
+With ``match_on="code"`` the ingredients are food codes instead.
 
 Measurements are summed per name before they meet the lines. The total is the same, and a line then
 joins one row per nutrient however many foods share the name.
@@ -26,14 +27,16 @@ RECIPE_NUTRIENTS = tuple(ENERGY_AND_MACROS.values())
 _EXACT_FACTOR = "decimal(18, 6)"
 
 
-def rounded_totals(release: Release, lines: DataFrame, nutrients: Collection[str] = RECIPE_NUTRIENTS) -> DataFrame:
+def rounded_totals(
+    release: Release, lines: DataFrame, nutrients: Collection[str] = RECIPE_NUTRIENTS, match_on: str = "name_zh"
+) -> DataFrame:
     """The ``total`` per recipe, nutrient name and unit, to one decimal.
 
     The sum is taken in decimal arithmetic, so a half rounds the same way under any partitioning. Only a
     recipe with a factor of a trillion or more falls back to floating point.
     """
     value, grams = F.col("value"), F.col("grams")
-    per_name = _values_per_name(release, nutrients).agg(
+    per_name = _values_per_name(release, nutrients, match_on).agg(
         F.sum(value).alias("value"),
         _sum_if_complete(value.try_cast(_EXACT_FACTOR), value).try_cast(_EXACT_FACTOR).alias("exact_value"),
     )
@@ -42,10 +45,12 @@ def rounded_totals(release: Release, lines: DataFrame, nutrients: Collection[str
     return _lines_per_total(lines, per_name).agg(total.alias("total"))
 
 
-def edible_totals(release: Release, lines: DataFrame, nutrients: Collection[str] = RECIPE_NUTRIENTS) -> DataFrame:
+def edible_totals(
+    release: Release, lines: DataFrame, nutrients: Collection[str] = RECIPE_NUTRIENTS, match_on: str = "name_zh"
+) -> DataFrame:
     """The unrounded totals for weights as bought, of which each food's waste is not eaten."""
     waste = F.least(F.greatest(finite(F.col("waste_rate")), F.lit(0.0)), F.lit(100.0))
-    per_name = _values_per_name(release, nutrients).agg(F.sum(F.col("value") * (1 - waste / 100)).alias("value"))
+    per_name = _values_per_name(release, nutrients, match_on).agg(F.sum(F.col("value") * (1 - waste / 100)).alias("value"))
     return _lines_per_total(lines, per_name).agg(F.sum(in_portion(F.col("value"), F.col("grams"))).alias("total"))
 
 
@@ -77,9 +82,9 @@ def ingredient_matches(foods: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _values_per_name(release: Release, nutrients: Collection[str]) -> GroupedData:
+def _values_per_name(release: Release, nutrients: Collection[str], match_on: str) -> GroupedData:
     values = measurements_of(release, nutrients).withColumn("value", finite(F.col("value_per_100g")))
-    foods = foods_by_id(release, F.col("name_zh").alias("ingredient"), "waste_rate")
+    foods = foods_by_id(release, F.col(match_on).alias("ingredient"), "waste_rate")
     return skew_join(values, foods, ["food_id"]).groupBy("ingredient", "nutrient_name", "unit")
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import fold_case, fold_literal
-from larder.operators.joins import spread
+from larder.operators.joins import skew_join, spread
 from larder.operators.substrings import GRAM_WIDTH, trigram_postings
 from larder.sources.filesystem import Location
 from larder.sources.release import BuildState
+from larder.sources.scratch import materialize
 from larder.sources.tables import read_table, table_path, write_table
 
 FOOD_INDEX = "food_trigrams"
@@ -75,24 +76,32 @@ def match_phrase(index: DataFrame, phrase: str) -> DataFrame:
     )
 
 
-def entries_by_code(foods: DataFrame) -> DataFrame:
-    """The food index keyed by code, which unlike an id stays the same from release to release.
+def texts_by_code(foods: DataFrame) -> DataFrame:
+    """The distinct folded texts by ``code`` and ``field``. Unlike an id, a code outlasts a release."""
+    return _folded_fields(foods.dropna(subset="code"), ["code"]).distinct()
 
-    Takes foods or the cleaned feed. Foods that share a code pool their entries.
+
+def entries_by_code(texts: DataFrame) -> DataFrame:
+    """The index of ``texts_by_code``. Foods that share a code pool their entries."""
+    return trigram_postings(spread(texts, "code", "text")).distinct()
+
+
+def index_changes(old_texts: DataFrame, new_texts: DataFrame) -> DataFrame:
+    """The entries on one side only, with the ``action``, add or remove, that leads from old to new.
+
+    Whole texts are compared first, and only the fields in which they differ are cut into trigrams.
     """
-    named = foods.select("code", *SEARCHED_FIELDS).distinct().dropna(subset="code")
-    return trigram_postings(spread(_folded_fields(named, ["code"]), "code", "text")).distinct()
+    texts = old_texts.withColumn("is_new", F.lit(False)).unionByName(new_texts.withColumn("is_new", F.lit(True)))
+    texts = materialize(texts)
 
+    def on_one_side(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        sides = rows.groupBy(*key).agg(F.bool_and("is_new").alias("only_new"), F.bool_or("is_new").alias("is_new"))
+        return sides.where(F.col("only_new") | ~F.col("is_new"))
 
-def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The entries on one side only, with the ``action``, add or remove, that leads from old to new."""
-    both = old.withColumn("step", F.lit(-1)).unionByName(new.withColumn("step", F.lit(1)))
-    return (
-        both.groupBy(*_ENTRY)
-        .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
-        .select(*_ENTRY, F.when(F.col("step") > 0, "add").otherwise("remove").alias("action"))
-    )
+    differing = on_one_side(texts, ["code", "field", "text"]).select("code", "field").distinct()
+    entries = trigram_postings(spread(skew_join(texts, differing, ["code", "field"], "left_semi"), "code", "text"))
+    action = F.when(F.col("is_new"), "add").otherwise("remove")
+    return on_one_side(entries, _ENTRY).select(*_ENTRY, action.alias("action"))
 
 
 def apply_index_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.feed.cleaning import clean
+from larder.feed.cleaning import clean_distinct
 from larder.search import index, synonyms, terms
+from larder.search.phrase import rows_with_phrase
+from larder.session import run_together
 from larder.sources.release import open_release
 from larder.sources.tables import read_requests, read_table, write_table
 
+CHICKEN_THIGH = "雞腿排"
+
 
 def index_food_trigrams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The substring index over food names and aliases. Writes ``food_trigrams``."""
@@ -19,6 +23,17 @@ def index_nutrient_trigrams(spark: SparkSession, data_dir: str, output_dir: str
     return index.write_index(index.nutrient_index(nutrients), output_dir, index.NUTRIENT_INDEX)
 
 
+def search_food_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, phrase: str = CHICKEN_THIGH
+) -> DataFrame:
+    """The foods whose names contain a phrase, found through the index. Writes ``food_trigrams`` if needed."""
+    stored = index.stored_indexes(spark, data_dir).get(index.FOOD_INDEX)
+    if stored is None:
+        stored = index_food_trigrams(spark, data_dir, output_dir)
+    found = rows_with_phrase(_foods(spark, data_dir), index.SEARCHED_FIELDS, phrase, stored)
+    return found.select(found.id.alias("food_id"), *index.SEARCHED_FIELDS)
+
+
 def match_food_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All foods for every search term of three or more characters."""
     stored = index.stored_indexes(spark, data_dir).get(index.FOOD_INDEX)
@@ -53,9 +68,16 @@ def refresh_food_index(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes ``code_trigrams``, ``code_trigram_changes`` and, with those applied, ``code_trigrams_refreshed``.
     """
-    old = index.write_index(index.entries_by_code(_foods(spark, data_dir)), output_dir, "code_trigrams")
-    new = index.entries_by_code(clean(read_table(spark, data_dir, "feed_records")))
-    changes = write_table(index.index_changes(old, new), output_dir, "code_trigram_changes")
+    stored = index.texts_by_code(_foods(spark, data_dir))
+    named = clean_distinct(read_table(spark, data_dir, "feed_records"), ("code", *index.SEARCHED_FIELDS))
+    fed = index.texts_by_code(named)
+    old, changes = run_together(
+        spark,
+        [
+            lambda: write_table(index.entries_by_code(stored), output_dir, "code_trigrams"),
+            lambda: write_table(index.index_changes(stored, fed), output_dir, "code_trigram_changes"),
+        ],
+    )
     index.write_index(index.apply_index_changes(old, changes), output_dir, "code_trigrams_refreshed")
     return changes
 

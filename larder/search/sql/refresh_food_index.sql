@@ -1,6 +1,6 @@
 -- uses: clean_feed
 WITH texts AS (
-    SELECT code, action, field, translate(lower(text), 'ςµſ', 'σμs') AS text
+    SELECT code, action, field, translate(lower(replace(text, 'İ', chr(1))), 'ςµſ' || chr(1), 'σμsİ') AS text
     FROM (
         SELECT code, 'remove' AS action, name_zh, name_en, alias FROM foods
         UNION SELECT code, 'add', name_zh, name_en, alias FROM clean_feed

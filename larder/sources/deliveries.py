@@ -2,7 +2,7 @@
 
 A table of files has the columns ``file_name`` (unique), ``landed_at`` and ``content``. Neither an
 archive nor a JSON array can be split, so a file is the unit of parallelism. One very large feed
-should come as JSON lines and be read with ``read_json_feed``.
+should come as JSON lines, which ``larder.sources.feeds`` reads in splits.
 """
 
 from dataclasses import dataclass
@@ -38,6 +38,11 @@ class Delivery:
     def rejected(self) -> DataFrame:
         return self.statuses.where(F.col("status") != "ok").select("file_name", "status", "reason")
 
+    def file_counts(self) -> dict[str, int]:
+        is_ok = F.col("status") == "ok"
+        counts = self.statuses.agg(F.count_if(is_ok).alias("files_read"), F.count_if(~is_ok).alias("files_rejected"))
+        return counts.first().asDict()
+
 
 def landed_files(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
     """One file, or all files below a landing folder, as a table of files named relative to that folder."""
@@ -53,15 +58,6 @@ def landed_files(spark: SparkSession, path: str, *, stream: bool = False) -> Dat
     )
 
 
-def read_json_feed(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read trusted JSON with Spark's own reader, which splits large files of one object per line.
-
-    ``multiline`` is for arrays laid out over several lines. A malformed record fails the read.
-    """
-    schema = ", ".join(f"`{key}` string" for key in FEED_KEYS.values())
-    return spark.read.json(path, schema, multiLine=multiline, mode="FAILFAST").toDF(*FEED_KEYS)
-
-
 def unpack_files(files: DataFrame) -> Delivery:
     """Unpack and parse every file, once. A file with any fault gives no records and stops no other."""
     rows = materialize(_unpack(files, FEED_KEYS))

@@ -1,5 +1,7 @@
 """Streams that feed a release: laboratory files and corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,23 @@ class FileIngestion(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.records = AppendTable(self.folder / "clean_records", SCHEMAS["clean_records"])
-        self.taken = AppendTable(self.folder / "taken_files", "sha256 string, file_name string")
+        self.taken = AppendTable(self.folder / "taken_files", "sha256 string, suffix string, file_name string")
         self.rejected = AppendTable(self.folder / "rejected_files", "file_name string, status string, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        digests = batch.select("file_name", content_digest())
-        unseen = materialize(skew_join(digests, self.taken.read(before=batch_id), ["sha256"], "left_anti"))
-        delivery = unpack_files(batch.join(unseen, "file_name", "left_semi"))
-        readable = unseen.join(delivery.rejected, "file_name", "left_anti")
-        taken, _ = run_together(
-            self.spark,
-            [
-                lambda: self.taken.append(batch_id, readable.groupBy("sha256").agg(F.min("file_name").alias("file_name"))),
-                lambda: self.rejected.append(batch_id, delivery.rejected),
-            ],
-        )
-        self.records.append(batch_id, clean(skew_join(delivery.records, taken, ["file_name"], "left_semi")))
+        """Files with the same bytes and suffix share their fate, so only the first of them is unpacked."""
+        alike = ["sha256", "suffix"]
+        files = batch.select("file_name", content_digest(), F.regexp_extract("file_name", r"\.[^.]*\z", 0).alias("suffix"))
+        unseen = materialize(skew_join(files, self.taken.read(before=batch_id), alike, "left_anti"))
+        firsts = unseen.groupBy(*alike).agg(F.min("file_name").alias("file_name"))
+        delivery = unpack_files(batch.join(firsts, "file_name", "left_semi"))
+        faults = firsts.join(delivery.rejected, "file_name").drop("file_name")
+        additions = {
+            self.records: clean(delivery.records),
+            self.taken: firsts.join(delivery.rejected, "file_name", "left_anti"),
+            self.rejected: skew_join(unseen, faults, alike),
+        }
+        run_together(self.spark, [partial(table.append, batch_id, rows) for table, rows in additions.items()])
 
     def result(self) -> DataFrame:
         return self.records.read()
