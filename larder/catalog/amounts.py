@@ -40,6 +40,12 @@ def measurements_of(release: Release, names: Collection[str] | None = None) -> D
     return skew_join(release.food_nutrients, nutrients, ["nutrient_id"])
 
 
+def narrowed_to(release: Release, asked: DataFrame) -> Release:
+    """The release with only the nutrients that some row's ``nutrient_name`` asks for."""
+    names = asked.select(F.col("nutrient_name").alias("name")).distinct()
+    return release.replace(nutrients=release.nutrients.join(names, "name", "left_semi"))
+
+
 def known_values(facts: DataFrame) -> DataFrame:
     """The fact rows that have a finite value."""
     return facts.where(is_finite(F.col("value_per_100g")))

@@ -15,8 +15,7 @@ CHICKEN = "雞"
 
 def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of foods, nutrients and categories, for a dashboard."""
-    tables = open_release(spark, data_dir).tables()
-    return browse.row_counts({name: tables[name] for name in ("foods", "nutrients", "categories")})
+    return browse.row_counts(open_release(spark, data_dir).tables(["foods", "nutrients", "categories"]))
 
 
 def find_foods_by_name(spark: SparkSession, data_dir: str, text: str = CHICKEN) -> DataFrame:

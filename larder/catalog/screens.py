@@ -5,13 +5,12 @@ A food without an amount of a screened nutrient never passes.
 
 import math
 from collections.abc import Mapping
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.catalog.amounts import food_amounts, foods_by_id, long_amounts, with_category
+from larder.catalog.amounts import food_amounts, foods_by_id, long_amounts, narrowed_to, with_category
 from larder.functions.numbers import finite
 from larder.operators.joins import skew_join, spread
 from larder.operators.ranges import assign_slots
@@ -73,9 +72,7 @@ def answer_screens(release: Release, requests: DataFrame, k: int = 10) -> DataFr
 
 
 def _screened_amounts(release: Release, bounds: DataFrame) -> DataFrame:
-    names = bounds.select(F.col("nutrient_name").alias("name")).distinct()
-    screened = replace(release, nutrients=release.nutrients.join(names, "name", "left_semi"))
-    amounts = long_amounts(screened).join(foods_by_id(release), "food_id", "left_semi")
+    amounts = long_amounts(narrowed_to(release, bounds)).join(foods_by_id(release), "food_id", "left_semi")
     return amounts.withColumnRenamed("amount", "value")
 
 

@@ -32,7 +32,7 @@ def released_values(release: Release, nutrient_names: list[str] | None = None) -
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The changes that can be applied. A delete is marked ``deleted``, and only an upsert has a value."""
     deleted = F.col("op") == "delete"
-    return changes.where(_fault().isNull()).select(
+    return changes.where(fault().isNull()).select(
         *PAIR,
         F.when(~deleted, finite(F.col("value_per_100g"))).alias("value_per_100g"),
         deleted.alias("deleted"),
@@ -43,7 +43,7 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """The other changes, each once, with the ``reason``."""
-    return changes.withColumn("reason", _fault()).dropna(subset="reason").distinct()
+    return changes.withColumn("reason", fault()).dropna(subset="reason").distinct()
 
 
 def deciding_changes(valid: DataFrame) -> DataFrame:
@@ -51,6 +51,11 @@ def deciding_changes(valid: DataFrame) -> DataFrame:
     return top_per_group(valid, PAIR, [F.desc("changed_at"), F.desc("change_id")], 1).drop("place")
 
 
+def last_of_each_instant(valid: DataFrame) -> DataFrame:
+    """Of a pair's changes that take effect at the same time, the only one that ever holds."""
+    return top_per_group(valid, [*PAIR, "changed_at"], [F.desc("change_id")], 1).drop("place")
+
+
 def apply_changes(values: DataFrame, changes: DataFrame) -> DataFrame:
     """The pairs that remain, with their value and deciding ``change_id``. An upsert may add a pair."""
     deciding = deciding_changes(valid_changes(changes)).withColumnRenamed("value_per_100g", "new_value")
@@ -68,7 +73,7 @@ def history(values: DataFrame, changes: DataFrame) -> DataFrame:
 
     The released value is the first version and has no start. A delete ends a version without opening one.
     """
-    changed = top_per_group(valid_changes(changes), [*PAIR, "changed_at"], [F.desc("change_id")], 1).drop("place")
+    changed = last_of_each_instant(valid_changes(changes))
     touched = valid_changes(changes).select(*PAIR).distinct()
     released = values.join(touched, PAIR, "left_semi").withColumn("deleted", F.lit(False))
     events = changed.unionByName(released, allowMissingColumns=True)
@@ -89,7 +94,8 @@ def history(values: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _fault() -> Column:
+def fault() -> Column:
+    """Why a change cannot be applied; null if it can."""
     unknown_op = F.isnull("op") | ~F.col("op").isin("upsert", "delete")
     nulls = [F.when(F.isnull(column), f"{column} is null") for column in (*PAIR, "changed_at")]
     return F.coalesce(F.when(unknown_op, "op is neither upsert nor delete"), *nulls)

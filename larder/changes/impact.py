@@ -5,44 +5,28 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.changes.corrections import deciding_changes, released_values, valid_changes
+from larder.changes.corrections import deciding_changes, last_of_each_instant, released_values, valid_changes
 from larder.diary.intake import USER_DAY, amounts_by_food_code, portion_sums, usable_entries
 from larder.functions.numbers import finite, is_positive
+from larder.operators.as_of import as_of_join
 from larder.operators.joins import skew_join
-from larder.operators.ordering import last_known, sliced_window
 from larder.operators.ranking import top_per_group
 from larder.sources.release import Release
 from larder.vocabulary import ENERGY
 
 
 def energy_as_eaten(release: Release, log: DataFrame, changes: DataFrame) -> DataFrame:
-    """Daily energy by the stored values, and by the value that each food had at the moment it was eaten.
-
-    Entries and changes are merged into one timeline per code, along which the latest value is carried
-    forward. No entry is paired with each change of its food, and a staple's timeline spans many tasks.
-    """
-    entries = usable_entries(log).select(
-        "food_code", F.col("eaten_at").alias("at"), F.lit(True).alias("is_entry"), "entry_id", "user_id", "grams"
-    )
-    # NaN stands for a change that leaves no amount, since null would let the previous value through.
-    revisions = _energy_changes(changes).select(
+    """Daily energy by the stored values, and by the value that each food had at the moment it was eaten."""
+    # NaN stands for a change that leaves no amount, since null means that there was no change.
+    revisions = last_of_each_instant(_energy_changes(changes)).select(
         F.col("code").alias("food_code"),
-        F.col("changed_at").alias("at"),
-        F.lit(False).alias("is_entry"),
-        "change_id",
-        F.coalesce("value_per_100g", F.lit(math.nan)).alias("revision"),
-    )
-    timeline = sliced_window(
-        entries.unionByName(revisions, allowMissingColumns=True),
-        ["food_code"],
-        ["at", "is_entry", "change_id", "entry_id"],
-        revised=last_known("revision"),
+        F.col("changed_at").alias("eaten_at"),
+        F.coalesce("value_per_100g", F.lit(math.nan)).alias("value"),
     )
-    revised = F.col("revised")
-    stored = amounts_by_food_code(release, {"stored_energy": ENERGY})
+    entries = as_of_join(usable_entries(log), revisions, "food_code", "eaten_at")
+    revised = F.col("value")
     return (
-        skew_join(timeline.where("is_entry"), stored, ["food_code"], "left")
-        .withColumn("eaten_on", F.to_date("at"))
+        skew_join(entries, amounts_by_food_code(release, {"stored_energy": ENERGY}), ["food_code"], "left")
         .withColumn("energy_as_of", F.when(revised.isNull(), F.col("stored_energy")).otherwise(finite(revised)))
         .groupBy(*USER_DAY)
         .agg(*portion_sums(["stored_energy", "energy_as_of"]), F.count(revised).alias("revised_entries"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.catalog.amounts import code_amounts, long_code_amounts
 from larder.functions.numbers import denoised, in_portion, is_positive
-from larder.operators.joins import measured, skew_join, spread
+from larder.operators.joins import measured, skew_join
 from larder.operators.ranking import top_per_group
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
@@ -57,20 +57,32 @@ def daily_totals(release: Release, log: DataFrame, nutrients: Mapping[str, str]
 def nutrient_profiles(release: Release, log: DataFrame) -> DataFrame:
     """Per user and nutrient: the ``total``, its mean ``per_day``, and the share of the diet that it covers.
 
-    Entries are summed per user and food first, since each of those rows then fans out to all the food's
-    nutrients.
+    A food has dozens of nutrients, so the step from foods to nutrients comes last: after entries have been
+    summed per user and food, and those rows sorted by user. The many rows that it makes are then summed
+    where they arise instead of being shuffled. Sorting by range lets a very busy account span tasks.
     """
     entries = materialize(usable_entries(log).select("user_id", "eaten_on", "food_code", "grams"))
     diets = entries.groupBy("user_id").agg(
         F.count_distinct("eaten_on").alias("days"), F.sum("grams").alias("all_grams")
     )
+    name_keys = release.nutrients.groupBy(F.col("name").alias("nutrient_name")).agg(F.min("id").alias("key"))
+    contents = (
+        skew_join(long_code_amounts(release), name_keys, ["nutrient_name"])
+        .groupBy(F.col("code").alias("food_code"))
+        .agg(F.collect_list(F.struct("key", "amount")).alias("content"))
+        .select("food_code", F.col("content.key").alias("keys"), F.col("content.amount").alias("amounts"))
+    )
     eaten = entries.groupBy("user_id", "food_code").agg(F.sum("grams").alias("grams"))
-    amounts = measured(long_code_amounts(release).withColumnRenamed("code", "food_code"))
+    intake = in_portion(F.col("amounts")[F.col("index")], F.col("grams"))
     return (
-        skew_join(spread(eaten, "user_id", "food_code"), amounts, ["food_code"])
-        .groupBy("user_id", "nutrient_name")
-        .agg(F.sum(in_portion(F.col("amount"), F.col("grams"))).alias("total"), F.sum("grams").alias("grams"))
+        skew_join(eaten, measured(contents), ["food_code"])
+        .repartitionByRange("user_id", "food_code")
+        .sortWithinPartitions("user_id")
+        .select("user_id", "grams", "amounts", F.posexplode("keys").alias("index", "key"))
+        .groupBy("user_id", "key")
+        .agg(F.sum(intake).alias("total"), F.sum("grams").alias("grams"))
         .join(diets, "user_id")
+        .join(name_keys, "key")
         .select(
             "user_id",
             "nutrient_name",

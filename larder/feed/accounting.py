@@ -1,17 +1,18 @@
 """What a build silently loses or multiplies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.feed.cleaning import FIELD_RULES, clean, trim_fields
-from larder.feed.normalize import distinct_foods, is_ratio, nutrient_rows, ratio_pieces
-from larder.functions.numbers import add_up, parse_number
-from larder.functions.text import trim_spaces
+from larder.feed.normalize import distinct_foods, nutrient_rows, split_values
+from larder.functions.numbers import parse_number
 from larder.operators.joins import measured, skew_join
 from larder.session import run_together
 from larder.sources.schemas import NUMERIC_FIELDS
 from larder.sources.tables import literal_table
-from larder.vocabulary import RATIO_COMPONENTS
+from larder.vocabulary import RATIO_ANALYTE, RATIO_COMPONENTS
 
 OUTCOMES = ("no_code", "no_nutrient", "bad_ratio", "ratio", "plain")
 
@@ -19,7 +20,7 @@ OUTCOMES = ("no_code", "no_nutrient", "bad_ratio", "ratio", "plain")
 def parse_losses(raw: DataFrame) -> DataFrame:
     """The non-blank texts that become null numbers: per field and text, in how many rows and codes."""
     is_lost = {field: FIELD_RULES[field](F.col(field)).isNull() for field in NUMERIC_FIELDS}
-    is_lost["value_raw"] = ~is_ratio() & parse_number(F.col("value_raw")).isNull()
+    is_lost["value_raw"] = (F.col("nutrient_name") != RATIO_ANALYTE) & parse_number(F.col("value_raw")).isNull()
     return (
         trim_fields(raw)
         .select("code", *(F.when(lost, F.col(field)).alias(field) for field, lost in is_lost.items()))
@@ -42,36 +43,29 @@ def reconcile(raw: DataFrame) -> DataFrame:
     without being built.
     """
     spark = raw.sparkSession
-    cleaned = clean(raw, ("code", "nutrient_name", "value_raw"))
-    foods = distinct_foods(raw).groupBy("code").agg(F.count("*").alias("foods"))
+    foods = distinct_foods(raw).groupBy("code").count().toDF("code", "foods")
     nutrients = nutrient_rows(raw).groupBy("name").count().toDF("nutrient_name", "nutrients")
-    foods, nutrients = run_together(spark, [lambda: measured(foods), lambda: measured(nutrients)])
-    per_component = dict(nutrients.where(F.col("nutrient_name").isin(*RATIO_COMPONENTS)).collect())
+    foods, nutrients = run_together(spark, [partial(measured, foods), partial(measured, nutrients)])
+    ambiguous_components = nutrients.where(F.col("nutrient_name").isin(*RATIO_COMPONENTS) & (F.col("nutrients") > 1))
 
+    from_ratio, is_first = F.col("from_ratio"), F.col("piece") == 0
     outcome = (
-        F.when(F.col("code").isNull(), "no_code")
-        .when(F.col("nutrient_name").isNull(), "no_nutrient")
-        .when(~is_ratio(), "plain")
-        .when(ratio_pieces().isNull(), "bad_ratio")
-        .otherwise("ratio")
-    )
-    plain, ratio = F.col("outcome") == "plain", F.col("outcome") == "ratio"
-    null_components = add_up(
-        parse_number(trim_spaces(ratio_pieces()[index])).isNull().cast("long") * per_component.get(name, 0)
-        for index, name in enumerate(RATIO_COMPONENTS)
+        F.when(F.isnull("code"), "no_code")
+        .when(from_ratio.isNull(), "no_nutrient")
+        .when(F.isnull("piece"), "bad_ratio")
+        .when(from_ratio, "ratio")
+        .otherwise("plain")
     )
-    unreadable = parse_number(F.col("value_raw")).isNull()
-    facts = F.col("foods") * F.when(plain, F.col("nutrients")).when(ratio, sum(per_component.values()))
-    null_facts = F.col("foods") * F.when(plain & unreadable, F.col("nutrients")).when(ratio, null_components)
+    facts = F.col("foods") * F.col("nutrients")
+    is_multiplied = (facts > 1) | (from_ratio & F.lit(not ambiguous_components.isEmpty()))
     totals = (
-        skew_join(skew_join(cleaned, nutrients, ["nutrient_name"], "left"), foods, ["code"], "left")
-        .withColumn("outcome", outcome)
-        .groupBy("outcome")
+        skew_join(skew_join(split_values(raw), nutrients, ["nutrient_name"], "left"), foods, ["code"], "left")
+        .groupBy(outcome.alias("outcome"))
         .agg(
-            F.count("*").alias("feed_rows"),
+            F.count_if(is_first | F.isnull("piece")).alias("feed_rows"),
             F.sum(facts).alias("fact_rows"),
-            F.sum(null_facts).alias("null_fact_rows"),
-            F.count_if(facts > F.when(ratio, len(RATIO_COMPONENTS)).otherwise(1)).alias("multiplied_rows"),
+            F.sum(F.when(F.isnull("value_per_100g"), facts)).alias("null_fact_rows"),
+            F.count_if(is_first & is_multiplied).alias("multiplied_rows"),
         )
     )
     outcomes = literal_table(spark, [(name,) for name in OUTCOMES], "outcome string")

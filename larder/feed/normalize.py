@@ -29,7 +29,7 @@ def normalize(raw: DataFrame) -> Release:
         raw.sparkSession, [partial(_food_tables, raw), partial(_nutrient_tables, raw)]
     )
     facts = fact_table(raw, foods["foods"], nutrients["nutrients"])
-    return Release(**foods, **nutrients, food_nutrients=facts)
+    return Release.of(**foods, **nutrients, food_nutrients=facts)
 
 
 def name_table(rows: DataFrame, column: str) -> DataFrame:
@@ -57,9 +57,9 @@ def nutrient_rows(raw: DataFrame) -> DataFrame:
     A group that reports the fat ratio gets its three components, even if no ratio in it can be read.
     """
     analytes = clean_distinct(raw, ("nutrient_category", "nutrient_name", "unit"))
-    names = F.when(is_ratio(), F.lit(list(RATIO_COMPONENTS))).otherwise(F.array("nutrient_name"))
+    names = F.when(_is_ratio(), F.lit(list(RATIO_COMPONENTS))).otherwise(F.array("nutrient_name"))
     return (
-        analytes.withColumn("unit", F.when(~is_ratio(), F.col("unit")))
+        analytes.withColumn("unit", F.when(~_is_ratio(), F.col("unit")))
         .distinct()
         .select("nutrient_category", F.explode(names).alias("name"), "unit")
         .dropna(subset="name")
@@ -76,18 +76,31 @@ def measurements(raw: DataFrame) -> DataFrame:
     An unreadable value keeps its row, as null. A row without a nutrient name gives none, and neither
     does a ratio with fewer than three pieces.
     """
-    values = F.when(is_ratio(), ratio_pieces()).when(~is_ratio(), F.array("value_raw"))
-    component = F.get(F.lit(list(RATIO_COMPONENTS)), F.col("index"))
+    pieces = split_values(raw).dropna(subset="piece")
+    return pieces.select("code", "nutrient_name", "value_per_100g", "sample_count", "std_deviation")
+
+
+def split_values(raw: DataFrame) -> DataFrame:
+    """The measurements with ``from_ratio`` and their ``piece`` number from 0 within the feed row.
+
+    A feed row that gives no measurement stays, once, with a null ``piece``.
+    """
+    parts = F.split("value_raw", "/", len(RATIO_COMPONENTS) + 1)
+    components = F.when(F.array_size(parts) >= len(RATIO_COMPONENTS), F.slice(parts, 1, len(RATIO_COMPONENTS)))
+    texts = F.when(_is_ratio(), components).when(~_is_ratio(), F.array("value_raw"))
+    component_name = F.get(F.lit(list(RATIO_COMPONENTS)), F.col("piece"))
     return (
         clean(raw, _MEASUREMENT_FIELDS)
-        .select("*", F.posexplode(values).alias("index", "piece"))
-        .withColumn("piece", F.when(is_ratio(), trim_spaces("piece")).otherwise(F.col("piece")))
+        .select("*", F.posexplode_outer(texts).alias("piece", "text"))
+        .withColumn("text", F.when(_is_ratio(), trim_spaces("text")).otherwise(F.col("text")))
         .select(
             "code",
-            F.when(is_ratio(), component).otherwise(F.col("nutrient_name")).alias("nutrient_name"),
-            parse_number(F.col("piece")).alias("value_per_100g"),
+            F.when(_is_ratio(), component_name).otherwise(F.col("nutrient_name")).alias("nutrient_name"),
+            parse_number(F.col("text")).alias("value_per_100g"),
             "sample_count",
             "std_deviation",
+            _is_ratio().alias("from_ratio"),
+            "piece",
         )
     )
 
@@ -105,17 +118,10 @@ def fact_table(raw: DataFrame, foods: DataFrame, nutrients: DataFrame) -> DataFr
     return facts.select("food_id", "nutrient_id", "value_per_100g", "sample_count", "std_deviation")
 
 
-def is_ratio() -> Column:
+def _is_ratio() -> Column:
     return F.col("nutrient_name") == RATIO_ANALYTE
 
 
-def ratio_pieces() -> Column:
-    """The first three slash-separated pieces of ``value_raw``, or null if it has fewer."""
-    wanted = len(RATIO_COMPONENTS)
-    pieces = F.split("value_raw", "/", wanted + 1)
-    return F.when(F.array_size(pieces) >= wanted, F.slice(pieces, 1, wanted))
-
-
 def _food_tables(raw: DataFrame) -> dict[str, DataFrame]:
     foods = numbered_foods(raw)
     categories = name_table(foods, "category")

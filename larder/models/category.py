@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.catalog.amounts import food_amounts
+from larder.catalog.amounts import food_amounts, foods_by_id
 from larder.models.features import english_words, name_pieces, tokenize
 from larder.models.holdout import with_token_statistics
 from larder.operators.joins import skew_join
@@ -11,6 +11,8 @@ from larder.operators.ranking import top_per_group
 from larder.sources.release import Release
 from larder.vocabulary import MACROS
 
+_KNOWN = "known_category_id"
+_PREDICTED = "predicted_category_id"
 _FALLBACK_WEIGHT = 0.001
 
 
@@ -21,30 +23,36 @@ def predict_categories(release: Release) -> DataFrame:
     weighs the square of that category's share, so the word for a kind of food outweighs any number of
     brand names and cooking methods, which occur everywhere.
     """
-    known = release.categories.select(F.col("id").alias("category_id"), F.col("id").alias("known_category_id"))
-    foods = skew_join(food_amounts(release, MACROS, "code", "name_zh", "name_en", "category_id"), known, ["category_id"], "left")
-    tokens = tokenize(foods, F.concat(name_pieces(), english_words(), F.array(_macro_band())), "known_category_id")
+    known = release.categories.select(F.col("id").alias("category_id"), F.col("id").alias(_KNOWN))
+    foods = food_amounts(release, MACROS, "code", "name_zh", "name_en", "category_id")
+    pieces = F.concat(name_pieces(), english_words(), F.array(_macro_band()))
+    tokens = tokenize(skew_join(foods, known, ["category_id"], "left"), pieces, _KNOWN)
+    just_itself = F.when(F.isnotnull(_KNOWN), F.create_map(_KNOWN, F.lit(1).cast("long")))
+    votes = _votes(with_token_statistics(tokens, _foods_per_category, just_itself))
+    winners = top_per_group(votes, ["food_id"], [F.desc("score"), _PREDICTED], 1)
+    every_food = skew_join(foods_by_id(release, "category_id"), known, ["category_id"], "left")
+    return every_food.join(winners, "food_id", "left").select("food_id", _KNOWN, _PREDICTED)
 
-    def foods_per_category(keys: list[str]) -> DataFrame:
-        counts = tokens.dropna(subset="known_category_id").groupBy(*keys, "known_category_id").count()
-        return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("known_category_id", "count"))))
 
+def _foods_per_category(tokens: DataFrame, keys: list[str]) -> DataFrame:
+    counts = tokens.dropna(subset=_KNOWN).groupBy(*keys, _KNOWN).count()
+    return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(_KNOWN, "count"))))
+
+
+def _votes(tokens: DataFrame) -> DataFrame:
     def without_own(entry: Column) -> Column:
         others = entry["value"] - F.zeroifnull(F.try_element_at("own", entry["key"]))
         return F.struct(others.alias("foods"), entry["key"].alias("category"))
 
     share = F.col("best.foods") / F.aggregate("others.foods", F.lit(1.0), lambda total, count: total + count)
-    votes = (
-        with_token_statistics(tokens, foods_per_category)
-        .withColumn("others", F.transform(F.map_entries("overall"), without_own))
+    weight = F.pow(share, 2) * F.when(F.col("is_fallback"), _FALLBACK_WEIGHT).otherwise(1.0)
+    return (
+        tokens.withColumn("others", F.transform(F.map_entries("overall"), without_own))
         .withColumn("best", F.array_max("others"))
-        .groupBy("food_id", F.col("best.category").alias("predicted_category_id"))
-        .agg(F.sum(_exact(F.pow(share, 2) * F.when(F.col("is_fallback"), _FALLBACK_WEIGHT).otherwise(1.0))).alias("score"))
+        .groupBy("food_id", F.col("best.category").alias(_PREDICTED))
+        .agg(F.sum(_exact(weight)).alias("score"))
         .where(F.col("score") > 0)
     )
-    winners = top_per_group(votes, ["food_id"], [F.desc("score"), "predicted_category_id"], 1)
-    predicted = tokens.where("is_fallback").join(winners, "food_id", "left")
-    return predicted.select("food_id", "known_category_id", "predicted_category_id")
 
 
 def _macro_band() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import fold_ascii, grams
-from larder.operators.joins import spread
+from larder.operators.joins import skew_join, spread
 from larder.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def english_words() -> Column:
 
 
 def tokenize(foods: DataFrame, pieces: Column, *kept: str, within: str | None = None) -> DataFrame:
-    """One row of ``food_id``, ``code``, ``token`` and the kept columns per food and distinct piece.
+    """One row of ``food_id``, ``code``, ``shares_code``, ``token`` and the kept columns per food and piece.
 
     Codes and tokens become hashes. With ``within``, a piece is a different token for each value of that
     column. Every food also gets one token that all foods share, marked ``is_fallback``, so that a food
@@ -28,9 +28,9 @@ def tokenize(foods: DataFrame, pieces: Column, *kept: str, within: str | None =
     piece = F.col("piece")
     token = F.when(piece.isNotNull(), F.xxhash64(piece, *([within] if within else []))).otherwise(0)
     with_fallback = F.array_append(F.array_distinct(pieces), F.lit(None).cast("string"))
-    exploded = spread(foods, "food_id").withColumn("piece", F.explode(with_fallback))
-    return materialize(
-        exploded.select(
-            "food_id", F.xxhash64("code").alias("code"), token.alias("token"), piece.isNull().alias("is_fallback"), *kept
-        )
+    foods = foods.withColumn("code", F.xxhash64("code"))
+    codes = foods.groupBy("code").agg((F.count("*") > 1).alias("shares_code"))
+    foods = materialize(spread(skew_join(foods, codes, ["code"]), "food_id"))
+    return foods.withColumn("piece", F.explode(with_fallback)).select(
+        "food_id", "code", "shares_code", token.alias("token"), piece.isNull().alias("is_fallback"), *kept
     )

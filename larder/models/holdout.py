@@ -1,11 +1,15 @@
 """Two ways to keep a group's own answers out of its predictions."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import skew_join
+from larder.operators.joins import measured, skew_join
+from larder.session import run_together
+
+Summarize = Callable[[DataFrame, list[str]], DataFrame]
 
 
 def fold_of(group: str, folds: int) -> Column:
@@ -13,13 +17,16 @@ def fold_of(group: str, folds: int) -> Column:
     return F.pmod(F.xxhash64(group), F.lit(folds)).cast("int")
 
 
-def with_token_statistics(tokens: DataFrame, summarize: Callable[[list[str]], DataFrame]) -> DataFrame:
-    """Add to rows of ``code`` and ``token`` that token's statistics: ``overall``, and of the ``own`` code.
+def with_token_statistics(tokens: DataFrame, summarize: Summarize, of_one_food: Column) -> DataFrame:
+    """Add to each of a food's tokens that token's statistics: ``overall``, and of the food's ``own`` code.
 
     For counts and sums, their difference is exactly what a model trained without that code would have
-    seen, so one pass stands for one model per code. ``summarize`` gets the grouping columns and returns
-    them with one column of statistics. Tokens without statistics are dropped; ``own`` may be null.
+    seen, so one pass stands for one model per code. ``summarize`` groups token rows by some columns into
+    one column of statistics. ``of_one_food`` gives the same from a single row, which is all that a food
+    with a code of its own needs. Tokens without statistics are dropped; ``own`` may be null.
     """
-    overall = summarize(["token"]).toDF("token", "overall")
-    own = summarize(["code", "token"]).toDF("code", "token", "own")
-    return skew_join(skew_join(tokens, own, ["code", "token"], "left"), overall, ["token"])
+    overall = summarize(tokens, ["token"]).toDF("token", "overall")
+    shared = summarize(tokens.where("shares_code"), ["code", "token"]).toDF("code", "token", "own")
+    overall, shared = run_together(tokens.sparkSession, [partial(measured, side) for side in (overall, shared)])
+    joined = skew_join(skew_join(tokens, shared, ["code", "token"], "left"), overall, ["token"])
+    return joined.withColumn("own", F.coalesce("own", of_one_food))

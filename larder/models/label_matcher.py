@@ -32,12 +32,10 @@ def match_labels(foods: DataFrame, log: DataFrame) -> DataFrame:
             "entry_id", "user_id", fold_of("user_id", _FOLDS).alias("fold"), fold_case(clean_label()).alias("label"), "code"
         )
     )
-    questions = entries.select("label", "fold").dropna().distinct()
-    confirmations = entries.select("label", "code", "fold", "user_id").dropna().distinct()
-    confirmed = skew_join(confirmations.select("label", "code").distinct(), questions, ["label"])
+    questions = materialize(entries.select("label", "fold").dropna().distinct())
     votes = (
-        _with_votes(confirmed, confirmations, ["label", "code"])
-        .unionByName(_votes_of_names(foods, questions, confirmations))
+        _votes_of_users(entries, questions)
+        .unionByName(_votes_of_names(foods, questions))
         .groupBy("label", "fold", "code")
         .agg(F.sum("votes").alias("votes"))
         .where(F.col("votes") > 0)
@@ -48,31 +46,33 @@ def match_labels(foods: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def _votes_of_names(foods: DataFrame, questions: DataFrame, confirmations: DataFrame) -> DataFrame:
-    """One vote per label and fold, for the most often confirmed of the foods that have its nearest name."""
+def _votes_of_users(entries: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each label and fold, the votes of all confirming users, and as negative votes those of the fold."""
+    per_fold = (
+        entries.dropna(subset=["label", "code"])
+        .groupBy("label", "code", "fold")
+        .agg(F.count_distinct("user_id").alias("votes"))
+    )
+    overall = per_fold.groupBy("label", "code").agg(F.sum("votes").alias("votes"))
+    return skew_join(overall, questions, ["label"]).unionByName(per_fold.withColumn("votes", -F.col("votes")))
+
+
+def _votes_of_names(foods: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each label and fold, one vote for the first food that has the nearest name."""
     names = materialize(
         foods.unpivot("code", ["name_zh", "name_en"], "field", "name")
         .select("name", "code")
         .union(synonym_pairs(foods, "code").select("synonym", "code"))
-        .select(fold_case(trim_spaces("name")).alias("text"), "code")
-        .distinct()
         .dropna()
+        .groupBy(fold_case(trim_spaces("name")).alias("text"))
+        .agg(F.min("code").alias("code"), (F.min("code") == F.max("code")).alias("is_unique"))
         .withColumn("id", F.xxhash64("text"))
     )
-    nearest = materialize(closest_texts(with_allowed_edits(questions.select("label").distinct()), names))
-    asked = questions.join(nearest.withColumnRenamed("query", "label"), "label")
-    holders = skew_join(names.select("id", "code"), asked.select("id", "fold").distinct(), ["id"])
-    favourites = top_per_group(_with_votes(holders, confirmations, ["code"]), ["id", "fold"], [F.desc("votes"), "code"], 1)
-    favourites = favourites.join(names.groupBy("id").agg(F.count("*").alias("holders")), "id")
-    is_sure = (F.col("distance") == 0) & (F.col("holders") == 1)
-    return skew_join(asked, favourites, ["id", "fold"]).select(
-        "label", "fold", "code", F.when(is_sure, _SURE_NAME_VOTES).otherwise(_LIKELY_NAME_VOTES).alias("votes")
+    nearest = closest_texts(with_allowed_edits(questions.select("label").distinct()), names)
+    is_sure = (F.col("distance") == 0) & F.col("is_unique")
+    votes = skew_join(nearest, names, ["id"]).select(
+        F.col("query").alias("label"),
+        "code",
+        F.when(is_sure, _SURE_NAME_VOTES).otherwise(_LIKELY_NAME_VOTES).alias("votes"),
     )
-
-
-def _with_votes(candidates: DataFrame, confirmations: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``votes``: the confirmations with a candidate's keys that come from folds other than its own."""
-    per_fold = confirmations.groupBy(*keys, "fold").agg(F.count("*").alias("own"))
-    overall = per_fold.groupBy(*keys).agg(F.sum("own").alias("overall"))
-    counted = skew_join(skew_join(candidates, overall, keys, "left"), per_fold, [*keys, "fold"], "left")
-    return counted.withColumn("votes", F.zeroifnull("overall") - F.zeroifnull("own")).drop("overall", "own")
+    return questions.join(votes, "label")

@@ -1,6 +1,6 @@
 """Estimates minerals from foods of the same category with similar names."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +28,15 @@ def estimate_minerals(release: Release, nutrient_names: Sequence[str] = MINERALS
     whole_category = F.array(F.lit(""))
     tokens = tokenize(foods, F.concat(name_pieces(), whole_category), *nutrients, within="category_id")
 
-    def log_sums(keys: list[str]) -> DataFrame:
+    def log_sums(total: Callable[[Column], Column]) -> Column:
         def of(amount: Column) -> Column:
             steps = F.floor(F.log1p(F.abs(amount)) / _LOG_STEP + 0.5)
-            return F.struct(F.count(amount).alias("foods"), F.sum(steps).alias("steps"))
+            return F.struct(total(amount.isNotNull().cast("long")).alias("foods"), total(steps).alias("steps"))
 
-        measured = tokens.dropna(how="all", subset=list(nutrients))
-        return measured.groupBy(*keys).agg(F.struct(*(of(F.col(column)).alias(column) for column in nutrients)))
+        return F.struct(*(of(F.col(column)).alias(column) for column in nutrients))
+
+    def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(log_sums(F.sum))
 
     def result(column: str) -> Column:
         foods, steps = (
@@ -49,7 +51,7 @@ def estimate_minerals(release: Release, nutrient_names: Sequence[str] = MINERALS
         )
 
     return (
-        with_token_statistics(tokens, log_sums)
+        with_token_statistics(tokens, summarize, of_one_food=log_sums(F.zeroifnull))
         .groupBy("food_id")
         .agg(F.array(*map(result, nutrients)).alias("results"))
         .select("food_id", F.inline("results"))

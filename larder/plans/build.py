@@ -83,8 +83,7 @@ def write_release(release: Release, folder: str) -> None:
 
     def write_large_tables() -> None:
         # Each stored order samples and then sorts the facts, so they are parsed and joined once beforehand.
-        facts = materialize(release.food_nutrients)
-        write_layouts(release.spark, {**release.tables(), "food_nutrients": facts}, folder)
+        write_layouts(release.replace(food_nutrients=materialize(release.food_nutrients)), folder)
 
     run_together(
         release.spark,

@@ -53,7 +53,7 @@ def package_release(
 def write_lookup_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the release in the orders that its seven lookups need, and describe each one's keys."""
     output_dir = output_dir or scratch_path(spark, "lookups")
-    write_layouts(spark, open_release(spark, data_dir).tables(), output_dir)
+    write_layouts(open_release(spark, data_dir), output_dir)
     return describe_layouts(spark, output_dir)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.catalog.amounts import long_code_amounts
+from larder.catalog.amounts import long_code_amounts, narrowed_to
 from larder.quality import integrity, plausibility
 from larder.quality.package_labels import check_declared_amounts
 from larder.quality.validation import validate_stored
@@ -47,5 +47,6 @@ def implausible_foods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_package_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each amount declared on a package lies within 20% of the stored value."""
-    amounts = long_code_amounts(open_release(spark, data_dir))
-    return check_declared_amounts(read_table(spark, data_dir, "package_labels"), amounts)
+    labels = read_table(spark, data_dir, "package_labels")
+    declared = narrowed_to(open_release(spark, data_dir), labels.selectExpr("inline(declared)"))
+    return check_declared_amounts(labels, long_code_amounts(declared))

@@ -4,7 +4,6 @@ Each table is stored in the order of its first lookup, and once more under ``loo
 one. A filter on the sort column reads only the row groups and pages whose range holds the value.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.session import run_together
 from larder.sources.filesystem import Location
+from larder.sources.release import Release
 from larder.sources.schemas import SCHEMAS
 from larder.sources.tables import table_path, write_table
 
@@ -44,9 +44,9 @@ LAYOUTS = (
 )
 
 
-def write_layouts(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_layouts(release: Release, folder: str) -> None:
     """Write foods, nutrients and food_nutrients in every order that a lookup needs."""
-    run_together(spark, [partial(layout.write, tables[layout.table], folder) for layout in LAYOUTS])
+    run_together(release.spark, [partial(layout.write, release.table(layout.table), folder) for layout in LAYOUTS])
 
 
 def look_up(spark: SparkSession, folder: str, table: str, column: str, value: object) -> DataFrame:

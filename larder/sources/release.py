@@ -6,13 +6,16 @@ Ids are unique and never null. Nothing else is enforced: any other column may be
 dangle, and a food may be measured several times for one nutrient.
 """
 
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.filesystem import Location
 from larder.sources.tables import read_table
 
+RELEASE_TABLES = ("categories", "nutrient_categories", "foods", "nutrients", "food_nutrients")
 _STATE_FILE = "_build.json"
 
 
@@ -20,9 +23,8 @@ class IncompleteReleaseError(RuntimeError):
     """The folder holds a build that is still running or was stopped."""
 
 
-@dataclass(frozen=True)
 class Release:
-    """The five tables, stored or not."""
+    """The five tables, stored or not. Each is opened when first used, so a job lists only its own files."""
 
     categories: DataFrame
     nutrient_categories: DataFrame
@@ -30,15 +32,25 @@ class Release:
     nutrients: DataFrame
     food_nutrients: DataFrame
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.foods.sparkSession
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark = spark
+        self.table = cache(open_table)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> "Release":
+        return cls(tables["foods"].sparkSession, tables.__getitem__)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in RELEASE_TABLES}
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RELEASE_TABLES:
+            raise AttributeError(name)
+        return self.table(name)
 
+    def tables(self, names: Iterable[str] = RELEASE_TABLES) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in names}
 
-RELEASE_TABLES = tuple(field.name for field in fields(Release))
+    def replace(self, **tables: DataFrame) -> "Release":
+        """The same release with some tables exchanged."""
+        return Release(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
 
 @dataclass(frozen=True)
@@ -67,4 +79,4 @@ def open_release(spark: SparkSession, folder: str) -> Release:
     Location(spark, folder).require("release")
     if not BuildState.load(spark, folder).complete:
         raise IncompleteReleaseError(f"the build into {folder} has not finished")
-    return Release(*(read_table(spark, folder, name) for name in RELEASE_TABLES))
+    return Release(spark, partial(read_table, spark, folder))

@@ -29,7 +29,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.parquet(path)
+    # Without dictionaries the write is a third faster, and the size on disk is nearer to that in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,12 +14,15 @@ from larder.operators.ordering import running_sum, sliced_window
 from larder.operators.ranking import top_per_group
 from larder.session import run_together
 from larder.sources.release import Release
-from larder.sources.schemas import SCHEMAS
 from larder.sources.scratch import materialize
 from larder.streaming.job import StreamJob
 from larder.streaming.tables import AppendTable, UpsertTable, within_span
 from larder.vocabulary import ENERGY, MAIN_NUTRIENTS, SODIUM
 
+_ENTRY = (
+    "entry_id bigint, user_id bigint, eaten_at timestamp_ntz, received_at timestamp_ntz, "
+    "food_code string, grams double"
+)
 _ENTRY_OF_DAY = "user_id bigint, eaten_on date, entry_id bigint, eaten_at timestamp_ntz"
 
 
@@ -34,14 +37,13 @@ class DailyTotals(StreamJob):
             f"user_id bigint, eaten_on date, entries bigint, late_entries bigint, {sums}",
             USER_DAY,
         )
-        self.set_aside = UpsertTable(self.folder / "set_aside", f"{SCHEMAS['intake_log']}, reason string", ["entry_id"])
+        self.set_aside = AppendTable(self.folder / "set_aside", f"{_ENTRY}, reason string")
+        self._entries = AppendTable(self.folder / "entries", _ENTRY)
         self._amounts = amounts_by_food_code(release)
         self._late_after = late_after
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["entry_id"])
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self._entries.append_unseen(batch_id, batch, "entry_id", "received_at")
         is_late = F.col("received_at") - F.col("eaten_at") > self._late_after
         reason = F.when(~is_usable(), "unusable").when(is_late, "late")
         aside = batch.withColumn("reason", reason).dropna(subset="reason")
@@ -59,7 +61,7 @@ class DailyTotals(StreamJob):
             self.spark,
             [
                 lambda: self.totals.add(batch_id, added, span_column="eaten_on"),
-                lambda: self.set_aside.upsert(batch_id, aside),
+                lambda: self.set_aside.append(batch_id, aside),
             ],
         )
 
@@ -114,12 +116,10 @@ class MealSessions(StreamJob):
             MEAL,
         )
         self._amounts = amounts_by_food_code(release, {"energy": ENERGY})
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = stream.where(is_usable()).select("entry_id", "user_id", "eaten_at", "food_code", "grams")
-        return usable.dropDuplicates(["entry_id"])
+        self._entries = AppendTable(self.folder / "entries", _ENTRY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self._entries.append_unseen(batch_id, batch.where(is_usable()), "entry_id", "received_at")
         reach = batch.groupBy("user_id").agg(
             (F.min("eaten_at") - MEAL_PAUSE).alias("earliest"), (F.max("eaten_at") + MEAL_PAUSE).alias("latest")
         )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.changes.corrections import PAIR, deciding_changes, invalid_changes, released_values, valid_changes
+from larder.changes.corrections import PAIR, fault, invalid_changes, released_values, valid_changes
 from larder.feed.cleaning import clean
 from larder.operators.joins import skew_join
 from larder.session import run_together
@@ -48,7 +48,8 @@ class FileIngestion(StreamJob):
 class CurrentValues(StreamJob):
     """Merges corrections into a release's measurements.
 
-    A deleted pair keeps its row and the time of its delete, so that an older upsert cannot revive it.
+    The stream's state holds the deciding change of each corrected pair, deletes included. So an older change
+    can neither overwrite a newer one nor revive a pair, and a batch never has to read the table.
     """
 
     def __init__(self, release: Release, folder: str):
@@ -64,19 +65,16 @@ class CurrentValues(StreamJob):
         )
         self.values.upsert(BEFORE_FIRST_BATCH, released_values(release).withColumn("deleted", F.lit(False)))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each pair's deciding change so far. An invalid change passes through as a group of its own."""
+        latest = F.max(F.struct("changed_at", "change_id", "received_at", "op", "value_per_100g"))
+        own_group = F.when(fault().isNotNull(), F.col("change_id"))
+        return stream.groupBy(*PAIR, own_group).agg(latest.alias("latest")).select(*PAIR, "latest.*")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A released value has no time, and a struct with a null sorts before any other.
-        version = F.struct("changed_at", "change_id")
-        stored = self.values.read(before=batch_id).select(*PAIR, version.alias("stored"))
-        newer = (
-            deciding_changes(valid_changes(batch))
-            .join(stored, PAIR, "left")
-            .where(F.isnull("stored") | (version > F.col("stored")))
-        )
-        run_together(
-            self.spark,
-            [lambda: self.values.upsert(batch_id, newer), lambda: self.invalid.upsert(batch_id, invalid_changes(batch))],
-        )
+        batch = materialize(batch)
+        updates = {self.values: valid_changes(batch), self.invalid: invalid_changes(batch)}
+        run_together(self.spark, [partial(table.upsert, batch_id, rows) for table, rows in updates.items()])
 
     def result(self) -> DataFrame:
         return self.values.read().drop("changed_at")

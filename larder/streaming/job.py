@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.sources.filesystem import Location
 from larder.sources.schemas import SCHEMAS
-from larder.sources.scratch import scratch_path, scratch_scope
+from larder.sources.scratch import scratch_scope
 from larder.sources.tables import table_path
 
-# State without a watermark only grows, so it belongs on disk and is checkpointed by its changes.
+# State can be as large as a table, so it belongs on disk and is checkpointed by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         """Run in the background under a trigger such as ``processingTime="1 minute"``."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._handle).trigger(**trigger)
         with _defaults(self.spark, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+            return writer.start(outputMode="update", checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -63,14 +63,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute the batch once, and reread it in the job's own session.
-
-        The session of a stateful stream has no adaptive execution, and so could not split a hot key.
-        """
         with scratch_scope(self.spark):
-            path = scratch_path(self.spark, "batch")
-            batch.write.parquet(path)
-            self.process(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+            self.process(batch, batch_id)
 
 
 @contextmanager

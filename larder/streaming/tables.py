@@ -20,8 +20,9 @@ BEFORE_FIRST_BATCH = -1
 
 def within_span(rows: DataFrame, column: str) -> Column:
     """A filter for the span that these rows cover in a column, by which a scan skips other files."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(first, last)
+    # As text, a local time stays what it is; as a Python datetime it would come back with a zone.
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in ends))
 
 
 class AppendTable:
@@ -39,6 +40,18 @@ class AppendTable:
             rows.to(self.schema).write.mode("overwrite").parquet(folder.path)
         return self.read_batches([batch_id])
 
+    def append_unseen(self, batch_id: int, rows: DataFrame, key: str, span_column: str) -> DataFrame:
+        """Add, once each, the rows whose key no earlier batch had, and return them.
+
+        Rows with the same key must be copies, and so agree in ``span_column``, a time that is never null.
+        Only stored rows within the batch's span of it are read. ``dropDuplicates`` would instead hold every
+        key ever seen in executor state, to be reloaded whenever an executor is lost.
+        """
+        unseen = rows.to(self.schema).distinct()
+        if self.batches(before=batch_id):
+            unseen = unseen.join(self.read(before=batch_id).where(within_span(rows, span_column)), key, "left_anti")
+        return self.append(batch_id, unseen)
+
     def batches(self, before: int | None = None) -> list[int]:
         """The ids of the committed batches, in order."""
         for name in set(self.location.children()) - self._known_committed:
@@ -84,6 +97,8 @@ class UpsertTable:
 
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Put new rows in place of old ones, removing the old keys that do not come back."""
+        if not self._changes.batches(before=batch_id):
+            return self.upsert(batch_id, new)
         new = materialize(new)
         self.upsert(batch_id, new, removed=old.join(new, self.key, "left_anti"))
 
@@ -92,6 +107,8 @@ class UpsertTable:
 
         Only stored rows within the increments' span of ``span_column``, a date in the key, are read.
         """
+        if not self._changes.batches(before=batch_id):
+            return self.upsert(batch_id, increments)
         increments = materialize(increments)
         stored = self.read(before=batch_id).where(within_span(increments, span_column))
         touched = stored.join(increments, [stored[key].eqNullSafe(increments[key]) for key in self.key], "left_semi")

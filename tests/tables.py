@@ -68,7 +68,7 @@ def release_of(spark: SparkSession, foods: Sequence[dict]) -> Release:
             for name, value in food["amounts"].items()
         ],
     }
-    return Release(**{name: table(spark, name, rows[name]) for name in RELEASE_TABLES})
+    return Release.of(**{name: table(spark, name, rows[name]) for name in RELEASE_TABLES})
 
 
 def record(**fields: str | None) -> dict:

@@ -1,7 +1,6 @@
 """Models are accurate on held-out rows, and no answer informs its own prediction."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -44,7 +43,7 @@ def error_against_the_median(rows, actual: str, predicted: str) -> float:
 def with_other_values(release, which_foods, nutrient_names):
     ids = [nutrient.id for nutrient in release.nutrients.collect() if nutrient.name in nutrient_names]
     value = F.when(which_foods & F.col("nutrient_id").isin(ids), 333.0).otherwise(F.col("value_per_100g"))
-    return replace(release, food_nutrients=release.food_nutrients.withColumn("value_per_100g", value))
+    return release.replace(food_nutrients=release.food_nutrients.withColumn("value_per_100g", value))
 
 
 def test_energy_accuracy(sample):
@@ -77,7 +76,7 @@ def test_category_accuracy(sample):
 def test_categories_are_held_out_and_given_to_every_food(awkward, has_shared_code, as_if_large):
     moved = F.when(F.col("code") == SHARED_CODE, 2).otherwise(F.col("category_id"))
     before = predict_categories(awkward)
-    after = predict_categories(replace(awkward, foods=awkward.foods.withColumn("category_id", moved)))
+    after = predict_categories(awkward.replace(foods=awkward.foods.withColumn("category_id", moved)))
     assert_same_rows(*(rows.where(has_shared_code).drop("known_category_id") for rows in (before, after)))
     rows = before.collect()
     assert len(rows) == awkward.foods.count()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from larder.operators.as_of import as_of_join
 from larder.operators.components import connected_components
 from larder.operators.edit_distance import closest_texts
 from larder.operators.neighbours import nearest_in_space, nearest_on_line
@@ -74,6 +75,23 @@ def test_sliced_windows_equal_plain_ones(spark, rng):
     assert_same_rows(sliced_window(frame, ["key"], ["at"], **functions), expected)
 
 
+def test_as_of_join_on_quiet_and_busy_keys(spark, rng):
+    versions = {(rng.choice("aaaaaaaabc"), rng.randrange(5, 100)): rng.choice([math.nan, rng.random()]) for _ in range(60)}
+    rows = [(id_, rng.choice([*"aaabcd", None]), rng.choice([50, rng.randrange(100)])) for id_ in range(500)]
+    expected = []
+    for id_, key, at in rows:
+        latest = max((time for k, time in versions if k == key and time <= at), default=None)
+        expected.append((id_, key, at, versions.get((key, latest))))
+    joined = as_of_join(
+        literal_table(spark, rows, "id int, key string, at int"),
+        literal_table(spark, [(*when, value) for when, value in versions.items()], "key string, at int, value double"),
+        "key",
+        "at",
+        few_versions=15,
+    )
+    assert_same_rows(joined.select("id", "key", "at", "value"), expected)
+
+
 def test_quantiles_are_exact(spark, rng):
     groups = {1: [4.0], 2: [1.0, 2.0], 3: [rng.gauss(0, 9) for _ in range(701)], 4: [5.0] * 300 + [6.0] * 100}
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "most": 1.0}
