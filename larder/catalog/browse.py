@@ -22,15 +22,16 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def find_foods(release: Release, text: str, limit: int = 20) -> DataFrame:
     """The first foods that have a category and whose Chinese name contains the text."""
-    foods = foods_by_id(release, "code", "name_zh", "name_en", "category_id").where(contains_ascii_folded("name_zh", text))
+    foods = foods_by_id(release, "code", "name_zh", "name_en", "category_id")
+    foods = foods.where(contains_ascii_folded("name_zh", text))
     found = with_category(foods, release, "inner").select("food_id", "code", "name_zh", "name_en", "category")
     return found.orderBy("food_id").limit(limit)
 
 
 def find_nutrients(release: Release, text: str) -> DataFrame:
     """The nutrients whose name contains the text, placed by name."""
-    found = release.nutrients.where(contains_ascii_folded("name", text)).select(F.col("id").alias("nutrient_id"), "name", "unit")
-    return _placed(found, ["name", "nutrient_id"])
+    nutrients = release.nutrients.select(F.col("id").alias("nutrient_id"), "name", "unit")
+    return _placed(nutrients.where(contains_ascii_folded("name", text)), ["name", "nutrient_id"])
 
 
 def food_profile(release: Release, which: Column) -> DataFrame:

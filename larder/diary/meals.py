@@ -5,13 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.diary.intake import portion_sums
+from larder.diary.intake import amounts_by_food_code, portion_sums, usable_entries
 from larder.operators.joins import skew_join
+from larder.sources.release import Release
+from larder.vocabulary import ENERGY
 
 MEAL = ["user_id", "started_at"]
 MEAL_PAUSE = timedelta(minutes=30)
 
 
+def meals_of(release: Release, log: DataFrame) -> DataFrame:
+    """Each meal's user, ``started_at``, ``ended_at``, and its ``entries``, ``grams`` and ``energy``."""
+    return merge_meals(meal_pieces(usable_entries(log), amounts_by_food_code(release, {"energy": ENERGY})))
+
+
 def meal_pieces(entries: DataFrame, amounts: DataFrame) -> DataFrame:
     """Total usable entries per user and half hour of the clock, within which no pause can end a meal.
 

@@ -7,8 +7,8 @@ from larder.catalog.amounts import food_amounts
 from larder.diary.intake import portion_sums
 from larder.functions.numbers import is_positive
 from larder.functions.text import blank_to_null, trim_spaces
-from larder.operators.edit_distance import MAX_EDITS, closest_texts
 from larder.operators.joins import skew_join
+from larder.search.fuzzy import nearest_foods
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
 from larder.vocabulary import ENERGY_AND_MACROS
@@ -18,18 +18,11 @@ def clean_label() -> Column:
     return blank_to_null(trim_spaces("photo_label"))
 
 
-def with_allowed_edits(labels: DataFrame) -> DataFrame:
-    """Turn each ``label`` into a fuzzy query that keeps more than half of its characters."""
-    allowed = F.least(F.lit(MAX_EDITS), F.floor((F.length("label") - 1) / 2))
-    return labels.select(F.col("label").alias("query"), allowed.alias("max_edits"))
-
-
 def best_foods(foods: DataFrame, log: DataFrame) -> DataFrame:
     """For each distinct ``label`` the food whose Chinese name is fewest edits away, or nulls if none is near."""
-    labels = materialize(log.dropna(subset="photo_label").select(clean_label().alias("label")).distinct().dropna())
-    closest = closest_texts(with_allowed_edits(labels), foods.select("id", F.col("name_zh").alias("text")))
-    named = skew_join(closest, foods.select("id", "name_zh"), ["id"]).withColumnRenamed("query", "label")
-    return labels.join(named, "label", "left").select("label", F.col("id").alias("food_id"), "name_zh", "distance")
+    labels = log.dropna(subset="photo_label").select(clean_label().alias("query")).dropna()
+    labels = materialize(labels.distinct())
+    return labels.join(nearest_foods(foods, labels), "query", "left").withColumnRenamed("query", "label")
 
 
 def meal_totals(release: Release, log: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.diary import intake, photos, trends
+from larder.diary import intake, meals, photos, trends
 from larder.sources.release import open_release
 from larder.sources.tables import read_table
 from larder.vocabulary import SODIUM
@@ -41,6 +41,11 @@ def top_sodium_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.withColumnRenamed("intake", "sodium")
 
 
+def meal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole diary grouped into meals by pauses, as a backfill or a check of the streamed meals."""
+    return meals.meals_of(open_release(spark, data_dir), _log(spark, data_dir))
+
+
 def approx_food_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many users eat each food, to see whom a wrong value would affect."""
     return intake.food_reach(_log(spark, data_dir))

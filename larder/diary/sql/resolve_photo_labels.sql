@@ -1,17 +1,5 @@
--- DuckDB's levenshtein counts bytes. So each character becomes one byte first: the place where the label
--- first has it, or 0 if the label lacks it. That holds for labels of up to 126 characters.
-WITH photo_labels AS (
-    SELECT DISTINCT regexp_replace(photo_label, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS label FROM intake_log
-), candidates AS (
-    SELECT label, id AS food_id, name_zh, levenshtein(
-               array_to_string([chr(1 + instr(label, letter)::INTEGER) FOR letter IN string_split(label, '')], ''),
-               array_to_string([chr(1 + instr(label, letter)::INTEGER) FOR letter IN string_split(name_zh, '')], '')
-           )::INTEGER AS distance
-    FROM photo_labels JOIN foods ON abs(length(label) - length(name_zh)) <= 2 AND name_zh <> ''
-    WHERE contains(name_zh, label[1]) OR contains(name_zh, label[2]) OR contains(name_zh, label[3])
-)
+-- uses: nearest_food_names
 SELECT label, food_id, name_zh, distance
-FROM photo_labels
-LEFT JOIN (SELECT * FROM candidates WHERE distance <= 2 AND 2 * distance < length(label)) USING (label)
+FROM (SELECT DISTINCT regexp_replace(photo_label, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS label FROM intake_log)
+LEFT JOIN nearest_food_names ON query = label
 WHERE label <> ''
-QUALIFY row_number() OVER (PARTITION BY label ORDER BY distance, food_id) = 1

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.feed.cleaning import FIELD_RULES, clean, trim_fields
-from larder.feed.normalize import distinct_foods, nutrient_rows, split_values
+from larder.feed.cleaning import FIELD_RULES, trim_fields
+from larder.feed.normalize import distinct_foods, measurements, nutrient_rows, split_values
 from larder.functions.numbers import parse_number
 from larder.operators.joins import measured, skew_join
 from larder.session import run_together
@@ -36,6 +36,18 @@ def parse_losses(raw: DataFrame) -> DataFrame:
     )
 
 
+def value_conflicts(raw: DataFrame) -> DataFrame:
+    """Each code and nutrient name with differing values. A build keeps them all, and readers see the greatest."""
+    value = F.col("value_per_100g")
+    return (
+        measurements(raw)
+        .dropna(subset="code")
+        .groupBy("code", "nutrient_name")
+        .agg(F.count(value).alias("value_count"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
+        .where(F.col("min_value") < F.col("max_value"))
+    )
+
+
 def reconcile(raw: DataFrame) -> DataFrame:
     """Per outcome, the feed rows and the facts that they give.
 
@@ -57,7 +69,7 @@ def reconcile(raw: DataFrame) -> DataFrame:
         .otherwise("plain")
     )
     facts = F.col("foods") * F.col("nutrients")
-    is_multiplied = (facts > 1) | (from_ratio & F.lit(not ambiguous_components.isEmpty()))
+    is_multiplied = (facts > 1) | ((outcome == "ratio") & F.lit(not ambiguous_components.isEmpty()))
     totals = (
         skew_join(skew_join(split_values(raw), nutrients, ["nutrient_name"], "left"), foods, ["code"], "left")
         .groupBy(outcome.alias("outcome"))

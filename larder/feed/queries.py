@@ -70,6 +70,11 @@ def reconcile_feed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.reconcile(_records(spark, data_dir))
 
 
+def feed_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The foods and nutrients for which the feed reports several different values."""
+    return accounting.value_conflicts(_records(spark, data_dir))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_records")
 

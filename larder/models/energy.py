@@ -60,6 +60,5 @@ def _fit_factors(foods: DataFrame) -> np.ndarray:
 
 
 def _energy(factors: np.ndarray, fold: Column) -> Column:
-    return add_up(
-        F.col(column) * F.get(F.lit(per_fold), fold) for column, per_fold in zip(MACROS, factors.T.tolist(), strict=True)
-    )
+    per_fold = dict(zip(MACROS, factors.T.tolist(), strict=True))
+    return add_up(F.col(column) * F.get(F.lit(per_fold[column]), fold) for column in MACROS)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.diary.photos import clean_label, with_allowed_edits
+from larder.diary.photos import clean_label
 from larder.functions.text import fold_case, trim_spaces
 from larder.models.holdout import fold_of
-from larder.operators.edit_distance import closest_texts
 from larder.operators.joins import skew_join
 from larder.operators.ranking import top_per_group
+from larder.search.fuzzy import nearest_names
 from larder.search.synonyms import synonym_pairs
 from larder.sources.scratch import materialize
 
@@ -27,11 +27,8 @@ def match_labels(foods: DataFrame, log: DataFrame) -> DataFrame:
     """
     codes = foods.select(F.col("code").alias("food_code"), F.col("code").alias("code")).distinct()
     entries = log.dropna(subset="photo_label").select("entry_id", "user_id", "photo_label", "food_code").distinct()
-    entries = materialize(
-        skew_join(entries, codes, ["food_code"], "left").select(
-            "entry_id", "user_id", fold_of("user_id", _FOLDS).alias("fold"), fold_case(clean_label()).alias("label"), "code"
-        )
-    )
+    entries = entries.withColumns({"fold": fold_of("user_id", _FOLDS), "label": fold_case(clean_label())})
+    entries = materialize(skew_join(entries, codes, ["food_code"], "left").drop("photo_label", "food_code"))
     questions = materialize(entries.select("label", "fold").dropna().distinct())
     votes = (
         _votes_of_users(entries, questions)
@@ -68,9 +65,8 @@ def _votes_of_names(foods: DataFrame, questions: DataFrame) -> DataFrame:
         .agg(F.min("code").alias("code"), (F.min("code") == F.max("code")).alias("is_unique"))
         .withColumn("id", F.xxhash64("text"))
     )
-    nearest = closest_texts(with_allowed_edits(questions.select("label").distinct()), names)
     is_sure = (F.col("distance") == 0) & F.col("is_unique")
-    votes = skew_join(nearest, names, ["id"]).select(
+    votes = nearest_names(names, questions.select(F.col("label").alias("query")).distinct()).select(
         F.col("query").alias("label"),
         "code",
         F.when(is_sure, _SURE_NAME_VOTES).otherwise(_LIKELY_NAME_VOTES).alias("votes"),

@@ -30,7 +30,7 @@ def estimate_minerals(release: Release, nutrient_names: Sequence[str] = MINERALS
 
     def log_sums(total: Callable[[Column], Column]) -> Column:
         def of(amount: Column) -> Column:
-            steps = F.floor(F.log1p(F.abs(amount)) / _LOG_STEP + 0.5)
+            steps = F.floor(F.log1p(F.abs(amount)) / _LOG_STEP)
             return F.struct(total(amount.isNotNull().cast("long")).alias("foods"), total(steps).alias("steps"))
 
         return F.struct(*(of(F.col(column)).alias(column) for column in nutrients))

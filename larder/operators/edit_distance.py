@@ -16,6 +16,7 @@ from larder.sources.scratch import materialize
 MAX_EDITS = 2
 _LONGEST_SHORT_QUERY = 20
 _SEGMENTS = MAX_EDITS + 1
+_SEGMENT_KEY = ["length", "part", "segment"]
 
 
 def closest_texts(queries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -29,9 +30,11 @@ def closest_texts(queries: DataFrame, texts: DataFrame) -> DataFrame:
     exact = tried.dropna(subset="id").select("query", "id", F.lit(0).alias("distance"))
     unmatched = tried.where(F.col("id").isNull() & (F.col("max_edits") > 0)).drop("id")
     is_short = F.length("query") <= _LONGEST_SHORT_QUERY
-    candidates = _by_deletions(unmatched.where(is_short), texts).unionByName(
-        _by_segments(unmatched.where(~is_short), texts)
-    )
+    short_texts = texts.where(F.length("text") <= _LONGEST_SHORT_QUERY + MAX_EDITS)
+    long_texts = texts.where(F.length("text") > _LONGEST_SHORT_QUERY - MAX_EDITS)
+    candidates = _by_deletions(unmatched.where(is_short), short_texts)
+    if not long_texts.isEmpty():
+        candidates = candidates.unionByName(_by_segments(unmatched.where(~is_short), long_texts))
     near = candidates.where(F.col("distance").between(0, F.col("max_edits")))
     return exact.unionByName(top_per_group(near, ["query"], ["distance", "id"], 1).select(*exact.columns))
 
@@ -41,7 +44,6 @@ def _by_deletions(queries: DataFrame, texts: DataFrame) -> DataFrame:
 
     A rest therefore meets a number of rows that depends on its length only, however many texts share it.
     """
-    texts = texts.where(F.length("text") <= _LONGEST_SHORT_QUERY + MAX_EDITS)
     text_rests = (
         _deletions(texts, "text", F.lit(MAX_EDITS))
         .groupBy("rest", "text_gap", "text_next_gap")
@@ -82,24 +84,49 @@ def _without(text: Column, place: Column) -> Column:
 
 
 def _by_segments(queries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Some third is intact with no more edits before it than thirds before it, and likewise after it."""
-    length, part, shift = F.col("length"), F.col("part"), F.col("shift")
-    start, end = (F.floor(length * index / _SEGMENTS).cast("int") for index in (part, part + 1))
-    parts = F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 1)))
-    text_segments = (
-        texts.withColumn("length", F.length("text"))
-        .where(length > _LONGEST_SHORT_QUERY - MAX_EDITS)
-        .withColumn("part", parts)
-        .withColumn("segment", F.substr("text", start + 1, end - start))
-    )
-    own_length = F.length("query")
-    query_segments = (
-        queries.withColumn("length", F.explode(F.sequence(own_length - MAX_EDITS, own_length + MAX_EDITS)))
-        .withColumn("part", parts)
+    """Compare the queries and texts that share a third.
+
+    Where so many queries share one that a text would have more comparisons than rests, deletions take over.
+    """
+    query_segments, text_segments = _query_segments(queries), _text_segments(texts)
+    crowded = query_segments.groupBy(*_SEGMENT_KEY).count().where(F.col("count") > F.pow("length", 2))
+    crowded = materialize(crowded)
+    compared = skew_join(
+        skew_join(query_segments, crowded, _SEGMENT_KEY, "left_anti"), text_segments.hint("merge"), _SEGMENT_KEY
+    ).select("query", "max_edits", "id", F.levenshtein("query", "text", MAX_EDITS).alias("distance"))
+    if crowded.isEmpty():
+        return compared
+    in_crowds = [
+        skew_join(segments, crowded, _SEGMENT_KEY, "left_semi").select(*rows.columns).distinct()
+        for segments, rows in ((query_segments, queries), (text_segments, texts))
+    ]
+    return compared.unionByName(_by_deletions(*in_crowds))
+
+
+def _text_segments(texts: DataFrame) -> DataFrame:
+    return _with_parts(texts.withColumn("length", F.length("text"))).withColumn("segment", _segment("text", 0))
+
+
+def _query_segments(queries: DataFrame) -> DataFrame:
+    """The pieces of a query that could be an intact third of a text of some ``length``.
+
+    Some third is intact with no more edits before it than thirds before it, and likewise after it. That
+    limits how far it can have shifted.
+    """
+    own_length, part, shift = F.length("query"), F.col("part"), F.col("shift")
+    lengths = F.sequence(own_length - MAX_EDITS, own_length + MAX_EDITS)
+    return (
+        _with_parts(queries.withColumn("length", F.explode(lengths)))
         .withColumn("shift", F.explode(F.sequence(-part, part)))
-        .where(F.abs(own_length - length - shift) <= MAX_EDITS - part)
-        .withColumn("segment", F.substr("query", start + shift + 1, end - start))
-    )
-    return skew_join(query_segments, text_segments.hint("merge"), ["length", "part", "segment"]).select(
-        "query", "max_edits", "id", F.levenshtein("query", "text", MAX_EDITS).alias("distance")
+        .where(F.abs(own_length - F.col("length") - shift) <= MAX_EDITS - part)
+        .withColumn("segment", _segment("query", shift))
     )
+
+
+def _with_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.explode(F.lit(list(range(_SEGMENTS)))))
+
+
+def _segment(column: str, shift: Column | int) -> Column:
+    start, end = (F.floor(F.col("length") * (F.col("part") + step) / _SEGMENTS).cast("int") for step in (0, 1))
+    return F.substr(column, start + shift + 1, end - start)

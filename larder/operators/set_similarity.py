@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from larder.operators.joins import skew_join, spread
 from larder.sources.scratch import materialize
 
+_MEMBERS_PER_TILE = 256
+
 
 def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     """``id`` < ``other_id`` and ``similarity`` of all rows whose arrays of ``tokens`` are that similar.
@@ -25,20 +27,32 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     near_sets = (
         _candidate_sets(sets, threshold)
         .join(sets, "set")
-        .join(sets.select(F.col("set").alias("other_set"), F.col("tokens").alias("other_tokens")), "other_set")
+        .join(sets.toDF("other_tokens", "other_set", "other_members"), "other_set")
         .withColumn("similarity", shared / (F.size("tokens") + F.size("other_tokens") - shared))
         .where(F.col("similarity") >= threshold)
-        .select("set", "other_set", "similarity")
+        .select("set", "other_set", "other_members", "similarity")
     )
     equal_sets = sets.where(F.col("members") > 1).select(
-        "set", F.col("set").alias("other_set"), F.lit(1.0).alias("similarity")
+        "set", F.col("set").alias("other_set"), F.col("members").alias("other_members"), F.lit(1.0).alias("similarity")
     )
-    members = materialize(skew_join(rows, sets, ["tokens"]).select("set", "id"))
-    halves = spread(skew_join(members, near_sets.unionByName(equal_sets), ["set"]), "id", "other_set")
+    return _member_pairs(rows, sets, near_sets.unionByName(equal_sets))
+
+
+def _member_pairs(rows: DataFrame, sets: DataFrame, set_pairs: DataFrame) -> DataFrame:
+    """Spell pairs of sets out as pairs of rows. A large set is cut into tiles, which go to different tasks."""
+
+    def tiles(members: str) -> Column:
+        return F.ceil(F.col(members) / _MEMBERS_PER_TILE)
+
+    tile = F.pmod(F.xxhash64("id"), tiles("members")).alias("tile")
+    members = materialize(skew_join(rows, sets, ["tokens"]).select("set", "id", tile))
+    halves = spread(skew_join(members.drop("tile"), set_pairs, ["set"]), "id", "other_set")
+    halves = halves.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles("other_members") - 1)))
+    lower, higher = F.least("id", "other_id"), F.greatest("id", "other_id")
     return (
-        skew_join(halves, members.toDF("other_set", "other_id"), ["other_set"])
+        skew_join(halves, members.toDF("other_set", "other_id", "tile"), ["other_set", "tile"])
         .where((F.col("set") != F.col("other_set")) | (F.col("id") < F.col("other_id")))
-        .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"), "similarity")
+        .select(lower.alias("id"), higher.alias("other_id"), "similarity")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.recipes import totals
+from larder.recipes import ingredients, totals
 from larder.recipes.nesting import nested_energy
 from larder.sources.release import open_release
 from larder.sources.tables import read_table
@@ -21,7 +21,13 @@ def edible_recipe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The food behind each ingredient, by official or common name, and the unknown and ambiguous ones."""
     foods = open_release(spark, data_dir).foods
-    return totals.ingredient_matches(foods, read_table(spark, data_dir, "recipe_items"))
+    return ingredients.ingredient_matches(foods, read_table(spark, data_dir, "recipe_items"))
+
+
+def suggest_ingredient_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The food that each unknown ingredient is probably a misspelling of."""
+    foods = open_release(spark, data_dir).foods
+    return ingredients.spelling_suggestions(foods, read_table(spark, data_dir, "recipe_items"))
 
 
 def nested_recipe_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Gram-weighted nutrient totals of recipes.
 
 A line matches every food whose Chinese name equals its ingredient exactly, and every measurement of such
-a food counts. An unknown ingredient adds nothing; ``ingredient_matches`` shows which those are.
+a food counts. An unknown ingredient adds nothing; ``larder.recipes.ingredients`` shows which those are.
 With ``match_on="code"`` the ingredients are food codes instead.
 
 Measurements are summed per name before they meet the lines. The total is the same, and a line then
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.catalog.amounts import foods_by_id, measurements_of
 from larder.functions.numbers import finite, in_portion
-from larder.functions.text import blank_to_null, trim_spaces
 from larder.operators.joins import skew_join
-from larder.search.synonyms import synonym_pairs
 from larder.sources.release import Release
 from larder.vocabulary import ENERGY_AND_MACROS
 
@@ -32,8 +30,8 @@ def rounded_totals(
 ) -> DataFrame:
     """The ``total`` per recipe, nutrient name and unit, to one decimal.
 
-    The sum is taken in decimal arithmetic, so a half rounds the same way under any partitioning. Only a
-    recipe with a factor of a trillion or more falls back to floating point.
+    The sum is taken in decimal arithmetic, so a half is rounded the same way under any partitioning.
+    Only a recipe with a factor of a trillion or more falls back to floating point.
     """
     value, grams = F.col("value"), F.col("grams")
     per_name = _values_per_name(release, nutrients, match_on).agg(
@@ -50,38 +48,11 @@ def edible_totals(
 ) -> DataFrame:
     """The unrounded totals for weights as bought, of which each food's waste is not eaten."""
     waste = F.least(F.greatest(finite(F.col("waste_rate")), F.lit(0.0)), F.lit(100.0))
-    per_name = _values_per_name(release, nutrients, match_on).agg(F.sum(F.col("value") * (1 - waste / 100)).alias("value"))
+    edible_value = F.col("value") * (1 - waste / 100)
+    per_name = _values_per_name(release, nutrients, match_on).agg(F.sum(edible_value).alias("value"))
     return _lines_per_total(lines, per_name).agg(F.sum(in_portion(F.col("value"), F.col("grams"))).alias("total"))
 
 
-def ingredient_matches(foods: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each ingredient as written: how it matches (name, synonym or none), how many foods, and its use."""
-
-    def candidates(names: DataFrame, kind: str) -> DataFrame:
-        found = F.struct(F.lit(kind).alias("matched_by"), F.min("id").alias("food_id"), F.count("*").alias("foods"))
-        return names.toDF("name", "id").groupBy("name").agg(found.alias(f"by_{kind}"))
-
-    used = (
-        lines.dropna(subset="ingredient")
-        .groupBy("ingredient")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("recipe_id").alias("recipe_count"))
-        .withColumn("name", blank_to_null(trim_spaces("ingredient")))
-    )
-    match = F.coalesce("by_name", "by_synonym")
-    return (
-        used.join(candidates(foods.select("name_zh", "id"), "name"), "name", "left")
-        .join(candidates(synonym_pairs(foods).select("synonym", "food_id"), "synonym"), "name", "left")
-        .select(
-            "ingredient",
-            F.coalesce(match["matched_by"], F.lit("none")).alias("matched_by"),
-            match["food_id"].alias("food_id"),
-            F.zeroifnull(match["foods"]).alias("candidate_count"),
-            "line_count",
-            "recipe_count",
-        )
-    )
-
-
 def _values_per_name(release: Release, nutrients: Collection[str], match_on: str) -> GroupedData:
     values = measurements_of(release, nutrients).withColumn("value", finite(F.col("value_per_100g")))
     foods = foods_by_id(release, F.col(match_on).alias("ingredient"), "waste_rate")

@@ -12,6 +12,8 @@ from larder.sources.scratch import scratch_path
 
 # A quarter of Parquet's default, because the row group is the unit that a lookup skips or reads.
 _CLUSTERED_ROW_GROUP_BYTES = 32 * 1024 * 1024
+# Keeps a file small enough for one task to checksum.
+_MOST_ROWS_PER_FILE = 5_000_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,7 +45,7 @@ def write_table(rows: DataFrame, folder: str | None, name: str, cluster_by: Sequ
     writer = rows.write
     if cluster_by:
         writer = rows.orderBy(*cluster_by).write.option("parquet.block.size", _CLUSTERED_ROW_GROUP_BYTES)
-    writer.mode("overwrite").parquet(path)
+    writer.option("maxRecordsPerFile", _MOST_ROWS_PER_FILE).mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -90,9 +90,8 @@ class SodiumAlerts(StreamJob):
         in_span, days = within_span(added, "eaten_on"), added.select(*USER_DAY).distinct()
 
         earlier = skew_join(self._contributions.read(before=batch_id).where(in_span), days, USER_DAY, "left_semi")
-        running = sliced_window(
-            added.unionByName(earlier).distinct(), USER_DAY, ["eaten_at", "entry_id"], sodium_so_far=running_sum("sodium")
-        )
+        entries = added.unionByName(earlier).distinct()
+        running = sliced_window(entries, USER_DAY, ["eaten_at", "entry_id"], sodium_so_far=running_sum("sodium"))
         over = running.where(denoised(F.col("sodium_so_far")) > self._limit)
         self.alerts.replace(
             batch_id,

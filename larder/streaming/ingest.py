@@ -29,7 +29,8 @@ class FileIngestion(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Files with the same bytes and suffix share their fate, so only the first of them is unpacked."""
         alike = ["sha256", "suffix"]
-        files = batch.select("file_name", content_digest(), F.regexp_extract("file_name", r"\.[^.]*\z", 0).alias("suffix"))
+        suffix = F.regexp_extract("file_name", r"\.[^.]*\z", 0).alias("suffix")
+        files = batch.select("file_name", content_digest(), suffix)
         unseen = materialize(skew_join(files, self.taken.read(before=batch_id), alike, "left_anti"))
         firsts = unseen.groupBy(*alike).agg(F.min("file_name").alias("file_name"))
         delivery = unpack_files(batch.join(firsts, "file_name", "left_semi"))

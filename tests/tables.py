@@ -135,15 +135,20 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     terms = [
         *names,
         *(f"{WIDE_SPACE}雞腿{HARD_SPACE}", "𩸽", "Ω", "ω", "A", "aB", "abcd", "οδος", "aaaa", "%", "_", "__%", "%雞%"),
-        *("_魚%", "%a%b%", "a\\%", "兩_行%", "100%", "%.%", "維生素", "維生素b", "b1", "油炸雞排", "鮮雞腿", "雞雞腿排排"),
+        *("_魚%", "%a%b%", "a\\%", "兩_行%", "100%", "%.%", "維生素", "維生素b", "b1"),
+        *("油炸雞排", "鮮雞腿", "雞雞腿排排"),
         "一二三四五六七八九十" * 2 + "一二四五六七八九千",
     ]
-    aliases = [None, "", "白飯", "香米,白飯、 香米 ", f"甲;乙，{WIDE_SPACE}丙", "丙,丁", "、、", "Chicken Leg", "雞腿排;腿"]
-    nutrient_names = [*MAIN_NUTRIENTS.values(), WATER, ASH, *MINERALS[:2], "熱量", "粗蛋白", "維生素B12", "維生素B2", None]
+    aliases = [None, "", "白飯", "香米,白飯、 香米 ", f"甲;乙，{WIDE_SPACE}丙", "丙,丁", "、、"]
+    aliases += ["Chicken Leg", "雞腿排;腿"]
+    nutrient_names = [*MAIN_NUTRIENTS.values(), WATER, ASH, *MINERALS[:2]]
+    nutrient_names += ["熱量", "粗蛋白", "維生素B12", "維生素B2", None]
     asked_names = [*nutrient_names, "鋰"]
-    numbers = [None, "", " 1.5 ", "2", "2.0", ".5", "5.", "-2.5", "1e2", "1e999", "3d", "NaN", "1,250", "８", "\t7\n", "3e9"]
+    numbers = [None, "", " 1.5 ", "2", "2.0", ".5", "5.", "-2.5", "1e2"]
+    numbers += ["1e999", "3d", "NaN", "1,250", "８", "\t7\n", "3e9"]
     times = [None, *(START + timedelta(minutes=15 * step) for step in range(24))]
     times += [START + timedelta(days=days) for days in (-9, -3, -2, -1, 1, 2, 3, 8)]
+    sub_recipes = [*[None] * 70, *range(45)]
     limits = [None, None, math.nan, math.inf, 0.0, 2.1, 5.0, 22.0]
 
     feed_foods = draw(
@@ -178,7 +183,9 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         ],
         "categories": draw(5, "id", name=[None, "穀物", "豆類"]),
         "nutrient_categories": draw(3, "id", name=[None, "一般"]),
-        "nutrients": draw(len(nutrient_names), "id", name=iter(nutrient_names).__next__, category_id=[None, 0, 9], unit=[None, "g"]),
+        "nutrients": draw(
+            len(nutrient_names), "id", name=iter(nutrient_names).__next__, category_id=[None, 0, 9], unit=[None, "g"]
+        ),
         "foods": draw(
             70,
             "id",
@@ -227,7 +234,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             )
         ),
         "recipe_items": redelivered(
-            draw(160, recipe_id=range(40), ingredient=[*names, "香米", "丙"], grams=grams, sub_recipe_id=[*[None] * 70, *range(45)])
+            draw(160, recipe_id=range(40), ingredient=[*names, "香米", "丙"], grams=grams, sub_recipe_id=sub_recipes)
         ),
         "catalog_requests": draw(
             500,

@@ -28,7 +28,8 @@ CASES = [
     ("std_deviation", "5.", 5),
     ("std_deviation", "\t5\r\n", 5),
     ("std_deviation", "5\N{LINE SEPARATOR}", None),
-    *(("std_deviation", text, None) for text in ("NaN", "Infinity", "3d", "3f", "0x1p3", "1,250", "８", ".", "1e", "1e999")),
+    *(("std_deviation", text, None) for text in ("NaN", "Infinity", "3d", "3f", "0x1p3")),
+    *(("std_deviation", text, None) for text in ("1,250", "８", ".", "1e", "1e999")),
     ("sample_count", "7.0", 7),
     ("sample_count", "7.5", 8),
     ("sample_count", "-2.5", -3),

@@ -108,7 +108,8 @@ def test_label_accuracy(spark, sample, medium_dir):
 
 def test_a_nickname_is_learned_from_other_users_only(spark):
     foods = [{"id": 1, "code": "K1", "name_zh": "糙米飯", "name_en": "Brown rice", "alias": "玄米、胚芽飯"}]
-    entries = [(1, "阿嬤的味道", "K1"), (1, "阿嬤的味道", None), (2, "阿嬤的味道", "k1"), (2, " BROWN RICCE", None), (2, "玄米", None), (2, " ", None)]
+    entries = [(1, "阿嬤的味道", "K1"), (1, "阿嬤的味道", None), (2, "阿嬤的味道", "k1")]
+    entries += [(2, " BROWN RICCE", None), (2, "玄米", None), (2, " ", None)]
     log = [
         {"entry_id": number, "user_id": user, "photo_label": label, "food_code": code}
         for number, (user, label, code) in enumerate(entries)

@@ -46,8 +46,9 @@ def test_a_sound_feed_becomes_five_linked_tables(spark, as_if_large):
             (6, 3, SATURATED, None),
         ],
     )
-    plain = [(1, 1, 350.0), (1, 2, 7.5), (2, 1, 50.0), (2, 4, 1.4), (2, 5, 3.5), (2, 6, 1.0), (3, 1, 120.0), (3, 3, 22.0)]
-    assert_same_rows(release.food_nutrients, [(2, 2, 4.9, 3, 0.2), *((*fact, None, None) for fact in plain)])
+    plain = [(1, 1, 350.0), (1, 2, 7.5), (2, 1, 50.0), (3, 1, 120.0), (3, 3, 22.0)]
+    ratio = [(2, 4, 1.4), (2, 5, 3.5), (2, 6, 1.0)]
+    assert_same_rows(release.food_nutrients, [(2, 2, 4.9, 3, 0.2), *((*fact, None, None) for fact in plain + ratio)])
 
 
 def test_ratios_split_into_three_measurements_or_none(spark):

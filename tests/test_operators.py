@@ -56,7 +56,8 @@ def test_rows_are_numbered_in_code_point_order(spark, rng):
 
 def test_sliced_windows_equal_plain_ones(spark, rng):
     marks = {3: 1.0, 4: math.nan, 5: 2.0, 6: math.nan, 7: math.nan, 500: 3.0}
-    rows = [(rng.choice([None, None, "hot", "hot", "hot", str(at)]), at, rng.randint(-3, 3), marks.get(at)) for at in range(600)]
+    hot_keys = [None, None, "hot", "hot", "hot"]
+    rows = [(rng.choice([*hot_keys, str(at)]), at, rng.randint(-3, 3), marks.get(at)) for at in range(600)]
     frame = literal_table(spark, rows, "key string, at int, amount bigint, mark double")
     in_order = Window.partitionBy("key").orderBy("at")
     expected = frame.select(
@@ -76,7 +77,9 @@ def test_sliced_windows_equal_plain_ones(spark, rng):
 
 
 def test_as_of_join_on_quiet_and_busy_keys(spark, rng):
-    versions = {(rng.choice("aaaaaaaabc"), rng.randrange(5, 100)): rng.choice([math.nan, rng.random()]) for _ in range(60)}
+    versions = {
+        (rng.choice("aaaaaaaabc"), rng.randrange(5, 100)): rng.choice([math.nan, rng.random()]) for _ in range(60)
+    }
     rows = [(id_, rng.choice([*"aaabcd", None]), rng.choice([50, rng.randrange(100)])) for id_ in range(500)]
     expected = []
     for id_, key, at in rows:
@@ -143,9 +146,21 @@ def test_the_closest_text_is_never_missed_at_any_length(spark, rng):
     assert_same_rows(closest_texts(queries, numbered_texts(spark, texts)), expected)
 
 
+def test_long_texts_that_nearly_all_end_alike(spark):
+    ending = " of one and the same kind"
+    texts = [f"{number}{ending}" for number in range(1000, 2000, 97)]
+    queries = [f"{number}{ending}" for number in range(1000, 2200)]
+    nearest = [
+        (query, *min((edit_distance(query[:4], text[:4]), id_) for id_, text in enumerate(texts))) for query in queries
+    ]
+    asked = literal_table(spark, [(query, 2) for query in queries], "query string, max_edits int")
+    found = closest_texts(asked, numbered_texts(spark, texts)).select("query", "distance", "id")
+    assert_same_rows(found, [row for row in nearest if row[1] <= 2])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_similar_sets_are_all_found(spark, rng, threshold):
-    sets = [set(word) for word in words(rng, "abcdefghijklm", 150, 0, 25)] + [{"x", "y"}] * 20
+    sets = [set(word) for word in words(rng, "abcdefghijklm", 150, 0, 25)] + [{"x", "y"}] * 300 + [{"x", "y", "z"}]
     expected = [
         (first, second, similarity)
         for (first, a), (second, b) in itertools.combinations(enumerate(sets), 2)
@@ -156,7 +171,9 @@ def test_similar_sets_are_all_found(spark, rng, threshold):
 
 
 def test_least_items_of_ranges(spark, rng):
-    points = [(rng.choice("aab"), float(rng.randint(0, 150)), {"cost": rng.randint(0, 99), "id": n}) for n in range(400)]
+    points = [
+        (rng.choice("aab"), float(rng.randint(0, 150)), {"cost": rng.randint(0, 99), "id": id_}) for id_ in range(400)
+    ]
     ranges = {(rng.choice("abc"), float(rng.randint(-5, 155)), float(rng.randint(-5, 155))) for _ in range(300)}
     expected = []
     for key, low, high in ranges:
@@ -193,8 +210,9 @@ def test_neighbours_in_space_are_exact_in_dense_and_sparse_regions(spark, rng, c
     for id_, here in enumerate(points):
         others = sorted((math.dist(here, there), other) for other, there in enumerate(points) if other != id_)
         expected += [(id_, place, other, distance) for place, (distance, other) in enumerate(others[:5], 1)]
-    rows = literal_table(spark, [(id_, *at) for id_, at in enumerate(points)], "id bigint, x double, y double, z double")
-    assert_same_rows(nearest_in_space(rows, list("xyz"), 5, 100.0).select("id", "place", "other_id", "distance"), expected)
+    rows = [(id_, *at) for id_, at in enumerate(points)]
+    found = nearest_in_space(literal_table(spark, rows, "id bigint, x double, y double, z double"), [*"xyz"], 5, 100.0)
+    assert_same_rows(found.select("id", "place", "other_id", "distance"), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, rng):

@@ -24,7 +24,8 @@ def test_totals_round_once_and_halves_away_from_zero(spark):
 
 
 def test_loops_outrank_missing_recipes_and_both_spread_upwards(spark):
-    uses = [(1, 1), (2, 3), (3, 4), (4, 2), (5, 2), (5, 99), (6, 99), (7, 6), (7, 8), (9, 10), (11, 8), (12, 11), (12, 8)]
+    uses = [(1, 1), (2, 3), (3, 4), (4, 2), (5, 2), (5, 99)]
+    uses += [(6, 99), (7, 6), (7, 8), (9, 10), (11, 8), (12, 11), (12, 8)]
     lines = [(8, "米", 200.0, None), (10, "米", 0.0, None), *((user, "米", 50.0, used) for user, used in uses)]
     result = nested_energy(energy_release(spark, ("米", 300.0)), recipe_lines(spark, lines))
     assert_same_rows(

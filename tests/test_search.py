@@ -30,7 +30,8 @@ def test_trigrams_that_lie_apart_or_in_different_fields_are_no_match(spark):
 
 def test_bulk_search_can_use_the_stored_index(spark, awkward_dir, stored_index):
     foods, requests = read_table(spark, awkward_dir, "foods"), read_requests(spark, awkward_dir, "search")
-    assert_matches_definition(terms.foods_for_long_terms(foods, requests, stored_index), "match_food_terms", awkward_dir)
+    found = terms.foods_for_long_terms(foods, requests, stored_index)
+    assert_matches_definition(found, "match_food_terms", awkward_dir)
 
 
 def test_a_refreshed_index_equals_a_rebuilt_one_and_stays_so(spark, awkward_dir, tmp_path):
