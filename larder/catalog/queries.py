@@ -107,12 +107,15 @@ def cooking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def protein_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every food, the five of its category that are closest in protein."""
-    return substitutes.closest_in_protein(open_release(spark, data_dir))
+    closest = substitutes.closest_in_nutrient(open_release(spark, data_dir), PROTEIN)
+    return closest.withColumnsRenamed({"amount": "protein", "substitute_amount": "substitute_protein"})
 
 
 def healthier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every food, the three leanest of its category with similar protein and less fat."""
-    return substitutes.leaner_foods(open_release(spark, data_dir))
+    leaner = substitutes.lighter_foods(open_release(spark, data_dir), keep=PROTEIN, reduce=FAT)
+    names = {"kept": "alternative_protein", "reduced": "alternative_fat", "saved": "fat_saved"}
+    return leaner.withColumnsRenamed(names)
 
 
 def similar_food_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

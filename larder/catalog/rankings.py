@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from larder.catalog.amounts import foods_by_id, known_values, measurements_of
 from larder.functions.numbers import finite
-from larder.operators.joins import skew_join
+from larder.operators.joins import measured, skew_join
 from larder.operators.ranking import top, top_per_group
 from larder.sources.release import Release
 
+_HEATS_PER_PLACE = 10
+
 
 def top_measurements(release: Release, nutrient_name: str, k: int = 10) -> DataFrame:
     """The ``k`` highest single measurements of a nutrient; a food measured twice can appear twice."""
@@ -20,9 +22,14 @@ def top_measurements(release: Release, nutrient_name: str, k: int = 10) -> DataF
 
 
 def richest_foods(release: Release, k: int = 5) -> DataFrame:
-    """For every nutrient id the ``k`` foods with the greatest value, each food once."""
+    """For every nutrient id the ``k`` foods with the greatest value, each food once.
+
+    A first scan finds a value that ``k`` foods are sure to reach. Only measurements that high are shuffled.
+    """
+    facts = known_values(release.food_nutrients)
     values = (
-        known_values(release.food_nutrients)
+        skew_join(facts, measured(_reached_by(release, k)), ["nutrient_id"], "left")
+        .where(F.isnull("reached") | (F.col("value_per_100g") >= F.col("reached")))
         .groupBy("nutrient_id", "food_id")
         .agg(F.max("value_per_100g").alias("value_per_100g"))
         .join(foods_by_id(release), "food_id", "left_semi")
@@ -34,3 +41,15 @@ def richest_foods(release: Release, k: int = 5) -> DataFrame:
         .join(foods_by_id(release, "name_zh"), "food_id")
         .select("nutrient_id", "nutrient_name", "unit", "place", "food_id", "name_zh", "value_per_100g")
     )
+
+
+def _reached_by(release: Release, k: int) -> DataFrame:
+    """Foods are dealt into heats. The winners are different foods, so ``k`` foods reach the k-th best of them."""
+    winners = (
+        known_values(release.food_nutrients)
+        .groupBy("nutrient_id", F.pmod(F.xxhash64("food_id"), F.lit(k * _HEATS_PER_PLACE)))
+        .agg(F.max_by("food_id", "value_per_100g").alias("food_id"), F.max("value_per_100g").alias("reached"))
+        .join(foods_by_id(release), "food_id")
+    )
+    best = top_per_group(winners, ["nutrient_id"], [F.desc("reached")], k)
+    return best.where(F.col("place") == k).select("nutrient_id", "reached")

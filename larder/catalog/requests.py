@@ -30,17 +30,19 @@ def profiles_by_exact_name(release: Release, requests: DataFrame) -> DataFrame:
     )
 
 
-def variants_by_partial_name(release: Release, requests: DataFrame, limit: int = 20) -> DataFrame:
+def variants_by_partial_name(
+    release: Release, requests: DataFrame, nutrients: Mapping[str, str] = _VARIANT_NUTRIENTS, limit: int = 20
+) -> DataFrame:
     """How many foods have ``term`` in their Chinese name, and the first of them with their main amounts."""
     asked = requests.select("request_id", fold_ascii(trim_spaces("term")).alias("term"))
     hits = materialize(find_terms(chinese_names(release.foods), asked.select("term").distinct()))
     answers = (
         top_per_group(hits, ["term"], ["food_id"], limit)
         .join(hits.groupBy("term").agg(F.count("*").alias("match_count")), "term")
-        .join(food_amounts(release, _VARIANT_NUTRIENTS, "name_zh"), "food_id")
+        .join(food_amounts(release, nutrients, "name_zh"), "food_id")
     )
     answered = skew_join(asked, answers, ["term"])
-    return answered.select("request_id", "food_id", "name_zh", "match_count", *_VARIANT_NUTRIENTS)
+    return answered.select("request_id", "food_id", "name_zh", "match_count", *nutrients)
 
 
 def comparisons(release: Release, requests: DataFrame, nutrients: Mapping[str, str] = MAIN_NUTRIENTS) -> DataFrame:

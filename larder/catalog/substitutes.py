@@ -10,7 +10,7 @@ from larder.operators.neighbours import nearest_in_space, nearest_on_line
 from larder.operators.ranges import least_in_ranges
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
-from larder.vocabulary import FAT, MACROS, PROTEIN
+from larder.vocabulary import MACROS
 
 WHOLE_PORTION = 100.0
 
@@ -18,47 +18,51 @@ WHOLE_PORTION = 100.0
 _ROUNDED_AWAY = 0.499999 * 10**-COMPARED_DECIMALS
 
 
-def closest_in_protein(release: Release, k: int = 5, max_gap: float = 2.0) -> DataFrame:
-    """The ``k`` foods of the same category whose protein is closest, and no further than ``max_gap``."""
-    foods = food_amounts(release, {"value": PROTEIN}, "category_id").dropna().withColumnRenamed("food_id", "id")
-    return nearest_on_line(foods, "category_id", k, max_gap).select(
+def closest_in_nutrient(
+    release: Release, nutrient_name: str, k: int = 5, max_gap: float = 2.0, *, same_category: bool = True
+) -> DataFrame:
+    """The ``k`` other foods whose ``amount`` of a nutrient is closest, and no further off than ``max_gap``."""
+    foods = food_amounts(release, {"value": nutrient_name}, "category_id").withColumnRenamed("food_id", "id")
+    if not same_category:
+        foods = foods.withColumn("category_id", F.lit(0))
+    return nearest_on_line(foods.dropna(), "category_id", k, max_gap).select(
         F.col("id").alias("food_id"),
         "place",
         F.col("other_id").alias("substitute_id"),
-        F.col("value").alias("protein"),
-        F.col("other_value").alias("substitute_protein"),
+        F.col("value").alias("amount"),
+        F.col("other_value").alias("substitute_amount"),
         F.col("distance").alias("gap"),
     )
 
 
-def leaner_foods(release: Release, k: int = 3, max_protein_gap: float = 2.0) -> DataFrame:
-    """The ``k`` leanest foods of the same category with similar protein and strictly less fat.
+def lighter_foods(release: Release, keep: str, reduce: str, k: int = 3, max_gap: float = 2.0) -> DataFrame:
+    """Of the category's foods with about as much of one nutrient, the ``k`` with least of another, if that is less.
 
-    The leanest foods around a protein value are the same for all foods with that value. They are found
-    once per value, and each food keeps those that are leaner than itself.
+    The best foods around a ``kept`` amount are the same for all foods with that amount. They are found once
+    per amount, and each food takes those whose ``reduced`` amount is below its own.
     """
-    protein, fat = F.col("protein"), F.col("fat")
-    foods = food_amounts(release, {"protein": PROTEIN, "fat": FAT}, "category_id")
-    foods = materialize(foods.dropna().where((protein >= 0) & (fat >= 0)))
-    reach = max_protein_gap + _ROUNDED_AWAY
-    level = ["category_id", "protein"]
-    leanest = least_in_ranges(
-        foods.select("category_id", protein.alias("value"), F.struct("fat", "food_id", "protein").alias("item")),
-        foods.select(*level).distinct().withColumns({"low": protein - reach, "high": protein + reach}),
+    kept, reduced = F.col("kept"), F.col("reduced")
+    foods = food_amounts(release, {"kept": keep, "reduced": reduce}, "category_id")
+    foods = materialize(foods.dropna().where((kept >= 0) & (reduced >= 0)))
+    reach = max_gap + _ROUNDED_AWAY
+    level = ["category_id", "kept"]
+    lightest = least_in_ranges(
+        foods.select("category_id", kept.alias("value"), F.struct("reduced", "food_id", "kept").alias("item")),
+        foods.select(*level).distinct().withColumns({"low": kept - reach, "high": kept + reach}),
         "category_id",
         k,
     )
     return (
-        skew_join(foods, leanest, level)
-        .select("food_id", "fat", F.posexplode("items").alias("index", "other"))
-        .where(F.col("other.fat") < fat)
+        skew_join(foods, lightest, level)
+        .select("food_id", "reduced", F.posexplode("items").alias("index", "other"))
+        .where(F.col("other.reduced") < reduced)
         .select(
             "food_id",
             (F.col("index") + 1).alias("place"),
             F.col("other.food_id").alias("alternative_id"),
-            F.col("other.protein").alias("alternative_protein"),
-            F.col("other.fat").alias("alternative_fat"),
-            (fat - F.col("other.fat")).alias("fat_saved"),
+            "other.kept",
+            "other.reduced",
+            (reduced - F.col("other.reduced")).alias("saved"),
         )
     )
 

@@ -9,7 +9,7 @@ from larder.changes.corrections import deciding_changes, last_of_each_instant, r
 from larder.diary.intake import USER_DAY, amounts_by_food_code, portion_sums, usable_entries
 from larder.functions.numbers import finite, is_positive
 from larder.operators.as_of import as_of_join
-from larder.operators.joins import skew_join
+from larder.operators.joins import measured, skew_join
 from larder.operators.ranking import top_per_group
 from larder.sources.release import Release
 from larder.vocabulary import ENERGY
@@ -43,7 +43,8 @@ def changed_recipes(release: Release, lines: DataFrame, changes: DataFrame) -> D
     new_energy = F.when(F.isnull("change_id"), F.col("old_energy")).otherwise(F.col("value_per_100g"))
     per_code = before.join(after, "code", "full").select("code", "old_energy", new_energy.alias("new_energy"))
     names = release.foods.select(F.col("name_zh").alias("ingredient"), "id", "code")
-    per_name = skew_join(top_per_group(names, ["ingredient"], ["id"], 1), per_code, ["code"])
+    first_foods = top_per_group(names, ["ingredient"], ["id"], 1)
+    per_name = measured(skew_join(first_foods, per_code, ["code"]).select("ingredient", "old_energy", "new_energy"))
     is_changed = ~F.col("old_energy").eqNullSafe(F.col("new_energy"))
     return (
         skew_join(lines.where(is_positive(F.col("grams"))), per_name, ["ingredient"])

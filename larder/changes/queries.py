@@ -9,14 +9,11 @@ from larder.sources.tables import read_table, write_table
 
 
 def apply_value_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The release's measurements after all corrections.
-
-    Writes ``released_values``, ``invalid_changes`` and the result, ``current_values``.
-    """
+    """The release's measurements with all corrections merged in. Writes ``current_values`` and ``invalid_changes``."""
     changes = _changes(spark, data_dir)
-    released = write_table(corrections.released_values(open_release(spark, data_dir)), output_dir, "released_values")
     write_table(corrections.invalid_changes(changes), output_dir, "invalid_changes")
-    return write_table(corrections.apply_changes(released, changes), output_dir, "current_values")
+    values = write_table(corrections.released_values(open_release(spark, data_dir)), output_dir, "current_values")
+    return write_table(corrections.apply_changes(values, changes), output_dir, "current_values")
 
 
 def value_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

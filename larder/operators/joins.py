@@ -48,7 +48,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Spark sizes tasks by the bytes they read, which says nothing about the rows they will generate.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(partitions), *keys)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

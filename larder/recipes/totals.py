@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.catalog.amounts import foods_by_id, measurements_of
 from larder.functions.numbers import finite, in_portion
-from larder.operators.joins import skew_join
+from larder.operators.joins import measured, skew_join
 from larder.sources.release import Release
 from larder.vocabulary import ENERGY_AND_MACROS
 
@@ -61,7 +61,7 @@ def _values_per_name(release: Release, nutrients: Collection[str], match_on: str
 
 def _lines_per_total(lines: DataFrame, per_name: DataFrame) -> GroupedData:
     lines = lines.select("recipe_id", "ingredient", finite(F.col("grams")).alias("grams"))
-    return skew_join(lines, per_name, ["ingredient"]).groupBy("recipe_id", "nutrient_name", "unit")
+    return skew_join(lines, measured(per_name), ["ingredient"]).groupBy("recipe_id", "nutrient_name", "unit")
 
 
 def _sum_if_complete(exact: Column, approximate: Column) -> Column:

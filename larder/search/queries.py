@@ -66,7 +66,7 @@ def match_name_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_food_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The index entries to add and remove to get from the stored foods to those of the feed.
 
-    Writes ``code_trigrams``, ``code_trigram_changes`` and, with those applied, ``code_trigrams_refreshed``.
+    Writes them as ``code_trigram_changes``, and applies them to ``code_trigrams``, the index of the stored foods.
     """
     stored = index.texts_by_code(_foods(spark, data_dir))
     named = clean_distinct(read_table(spark, data_dir, "feed_records"), ("code", *index.SEARCHED_FIELDS))
@@ -78,7 +78,7 @@ def refresh_food_index(spark: SparkSession, data_dir: str, output_dir: str | Non
             lambda: write_table(index.index_changes(stored, fed), output_dir, "code_trigram_changes"),
         ],
     )
-    index.write_index(index.apply_index_changes(old, changes), output_dir, "code_trigrams_refreshed")
+    index.write_index(index.apply_index_changes(old, changes), output_dir, "code_trigrams")
     return changes
 
 

@@ -1,12 +1,16 @@
 """Small files and folder listings on whatever file system Spark itself can reach."""
 
 import json
+import uuid
 from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark does not look into folders whose name starts with an underscore.
+REPLACED_FOLDER = "_replaced"
+
 
 class Location:
     """A path on HDFS, an object store or a local disk, handled through Hadoop's file system client."""
@@ -55,6 +59,13 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
+    def set_aside(self) -> None:
+        """Free this name. What was there is kept in ``_replaced`` beside it, for its owner to dispose of."""
+        if self.exists():
+            keep = Location(self.spark, self._files.makeQualified(self._path).getParent().toString()) / REPLACED_FOLDER
+            keep.make_folder()
+            self.rename(keep / f"{self._path.getName()}-{uuid.uuid4().hex}")
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -1,5 +1,6 @@
 """Named Parquet tables in a folder: table ``foods`` is the file or folder ``foods.parquet``."""
 
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.sources.filesystem import Location
 from larder.sources.schemas import SCHEMAS
 from larder.sources.scratch import scratch_path
 
@@ -32,21 +34,26 @@ def read_requests(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str | None, name: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of an earlier one of that name, and return it as read back.
+    """Write a table and return it as read back. Without a folder it lasts as long as the application.
 
-    Without a folder the table is kept for the life of the application only.
+    An earlier table of that name stays until the new one is complete, so the rows may be derived from it.
+    It is then set aside, not deleted.
 
     ``cluster_by`` sorts the rows across files, so that a filter on its first column skips nearly all
     row groups and pages by their min/max statistics. Its further columns let a very frequent value
     spread over many files instead of filling one task.
     """
     spark = rows.sparkSession
-    path = table_path(folder or scratch_path(spark, "output"), name)
+    target = Location(spark, table_path(folder or scratch_path(spark, "output"), name))
     writer = rows.write
     if cluster_by:
         writer = rows.orderBy(*cluster_by).write.option("parquet.block.size", _CLUSTERED_ROW_GROUP_BYTES)
-    writer.option("maxRecordsPerFile", _MOST_ROWS_PER_FILE).mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = Location(spark, f"{target.path}.new-{uuid.uuid4().hex}") if target.exists() else target
+    writer.option("maxRecordsPerFile", _MOST_ROWS_PER_FILE).parquet(written.path)
+    if written is not target:
+        target.set_aside()
+        written.rename(target)
+    return spark.read.schema(rows.schema).parquet(target.path)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

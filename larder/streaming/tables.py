@@ -35,9 +35,10 @@ class AppendTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch's rows unless they are there already, and return them as stored."""
-        folder = self.location / f"batch_{batch_id}"
+        folder = Location(self.location.spark, self.batch_path(batch_id))
         if not folder.is_committed():
-            rows.to(self.schema).write.mode("overwrite").parquet(folder.path)
+            folder.set_aside()
+            rows.to(self.schema).write.parquet(folder.path)
         return self.read_batches([batch_id])
 
     def append_unseen(self, batch_id: int, rows: DataFrame, key: str, span_column: str) -> DataFrame:
@@ -68,7 +69,10 @@ class AppendTable:
         spark = self.location.spark
         if not batch_ids:
             return spark.range(0).select().to(self.schema)
-        return spark.read.schema(self.schema).parquet(*(f"{self.location.path}/batch_{n}" for n in batch_ids))
+        return spark.read.schema(self.schema).parquet(*map(self.batch_path, batch_ids))
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.location.path}/batch_{batch_id}"
 
 
 class UpsertTable:
@@ -119,6 +123,14 @@ class UpsertTable:
         """The current rows, or those that were current before a given batch."""
         return self._newest_rows(before).drop("_batch", "_removed")
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a read nor a replay needs any more, for a retention job to remove."""
+        snapshots = self._snapshots.batches()
+        if len(snapshots) < 2:
+            return []
+        changes = self._changes.batches(before=snapshots[-2] + 1)
+        return [*map(self._snapshots.batch_path, snapshots[:-2]), *map(self._changes.batch_path, changes)]
+
     def _newest_rows(self, before: int | None) -> DataFrame:
         snapshot = self._snapshots.batches(before)[-1:]
         later = [batch_id for batch_id in self._changes.batches(before) if not snapshot or batch_id > snapshot[0]]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from larder.catalog.queries import foods_in_category, high_protein_low_fat
 from larder.feed.queries import clean_feed
 from larder.operators.joins import measured, skew_join
-from larder.sources.filesystem import OwnFolder
+from larder.sources.filesystem import REPLACED_FOLDER, OwnFolder
 from larder.sources.scratch import materialize, scratch_scope, shared_folder
+from larder.sources.tables import write_table
 
 
 @pytest.fixture
@@ -76,6 +77,13 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert kept.count() == 3
 
 
+def test_a_table_can_replace_its_own_source_and_the_earlier_one_is_kept(spark, tmp_path):
+    earlier = write_table(spark.range(3), str(tmp_path), "numbers")
+    assert write_table(earlier.where("id > 0"), str(tmp_path), "numbers").count() == 2
+    (kept,) = (tmp_path / REPLACED_FOLDER).iterdir()
+    assert spark.read.parquet(str(kept)).count() == 3
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))

@@ -36,7 +36,7 @@ def test_bulk_search_can_use_the_stored_index(spark, awkward_dir, stored_index):
 
 def test_a_refreshed_index_equals_a_rebuilt_one_and_stays_so(spark, awkward_dir, tmp_path):
     changes = queries.refresh_food_index(spark, awkward_dir, str(tmp_path))
-    refreshed = spark.read.parquet(f"{tmp_path}/code_trigrams_refreshed.parquet")
+    refreshed = spark.read.parquet(f"{tmp_path}/code_trigrams.parquet")
     columns, rows = run_definition("build_foods", awkward_dir)
     new_foods = table(spark, "foods", [dict(zip(columns, row, strict=True)) for row in rows])
     assert_same_rows(refreshed, index.entries_by_code(index.texts_by_code(new_foods)))

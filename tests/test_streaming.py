@@ -144,3 +144,4 @@ def test_an_upsert_table_across_snapshots_and_half_written_batches(spark, tmp_pa
     assert_same_rows(stored.read(before=3), [(1, 0), (2, 0), (None, 2)])
     stored.upsert(4, literal_table(spark, [(2, 9)], schema))
     assert_same_rows(stored.read(), [(2, 9), (3, 0), (None, 3)])
+    assert stored.superseded() == [f"{tmp_path}/changes/batch_{batch_id}" for batch_id in range(3)]
