@@ -13,45 +13,52 @@ from larder.vocabulary import MACROS
 
 _KNOWN = "known_category_id"
 _PREDICTED = "predicted_category_id"
-_FALLBACK_WEIGHT = 0.001
+_VOTES_PER_TOKEN = 2
+# Votes are whole numbers, which add up the same in any order, so a close result is the same on every run.
+_FULL_VOTE = 1e9
 
 
 def predict_categories(release: Release) -> DataFrame:
     """``known_category_id`` and ``predicted_category_id`` of every food.
 
-    Each of a food's tokens votes for the category in which other foods most often have it. The vote
-    weighs the square of that category's share, so the word for a kind of food outweighs any number of
-    brand names and cooking methods, which occur everywhere.
+    Each of a food's tokens votes for the categories that hold over a third of the other foods with that
+    token, by the square of that share. So the word for a kind of food decides, while brand names and cooking
+    methods, which occur everywhere, abstain. A food without any vote gets the largest category.
     """
     known = release.categories.select(F.col("id").alias("category_id"), F.col("id").alias(_KNOWN))
     foods = food_amounts(release, MACROS, "code", "name_zh", "name_en", "category_id")
     pieces = F.concat(name_pieces(), english_words(), F.array(_macro_band()))
     tokens = tokenize(skew_join(foods, known, ["category_id"], "left"), pieces, _KNOWN)
-    just_itself = F.when(F.isnotnull(_KNOWN), F.create_map(_KNOWN, F.lit(1).cast("long")))
-    votes = _votes(with_token_statistics(tokens, _foods_per_category, just_itself))
-    winners = top_per_group(votes, ["food_id"], [F.desc("score"), _PREDICTED], 1)
+    one = F.lit(1).cast("long")
+    just_itself = F.when(F.isnotnull(_KNOWN), _tally(one, F.array(one), F.array(_KNOWN)))
+    scores = _scores(with_token_statistics(tokens, _foods_per_category, just_itself))
+    winners = top_per_group(scores, ["food_id"], ["is_fallback", F.desc("score"), F.desc(_PREDICTED)], 1)
     every_food = skew_join(foods_by_id(release, "category_id"), known, ["category_id"], "left")
     return every_food.join(winners, "food_id", "left").select("food_id", _KNOWN, _PREDICTED)
 
 
+def _tally(total: Column, foods: Column, categories: Column) -> Column:
+    return F.struct(total.alias("total"), foods.alias("foods"), categories.alias("categories"))
+
+
 def _foods_per_category(tokens: DataFrame, keys: list[str]) -> DataFrame:
+    """The tally of each group, with the largest category first."""
     counts = tokens.dropna(subset=_KNOWN).groupBy(*keys, _KNOWN).count()
-    return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(_KNOWN, "count"))))
-
+    ranked = F.sort_array(F.collect_list(F.struct("count", _KNOWN)), asc=False)
+    return counts.groupBy(*keys).agg(_tally(F.sum("count"), ranked["count"], ranked[_KNOWN]))
 
-def _votes(tokens: DataFrame) -> DataFrame:
-    def without_own(entry: Column) -> Column:
-        others = entry["value"] - F.zeroifnull(F.try_element_at("own", entry["key"]))
-        return F.struct(others.alias("foods"), entry["key"].alias("category"))
 
-    share = F.col("best.foods") / F.aggregate("others.foods", F.lit(1.0), lambda total, count: total + count)
-    weight = F.pow(share, 2) * F.when(F.col("is_fallback"), _FALLBACK_WEIGHT).otherwise(1.0)
+def _scores(tokens: DataFrame) -> DataFrame:
+    # Leaving out the own code demotes only its own categories, so only that many more can move up.
+    contenders = F.slice("overall.categories", 1, F.zeroifnull(F.array_size("own.categories")) + _VOTES_PER_TOKEN)
+    own_foods = F.get("own.foods", F.array_position("own.categories", F.col(_PREDICTED)).cast("int") - 1)
+    foods = F.col("overall.foods")[F.col("index")] - F.zeroifnull(own_foods)
+    share = foods / (F.col("overall.total") - F.zeroifnull("own.total") + 1)
     return (
-        tokens.withColumn("others", F.transform(F.map_entries("overall"), without_own))
-        .withColumn("best", F.array_max("others"))
-        .groupBy("food_id", F.col("best.category").alias(_PREDICTED))
-        .agg(F.sum(_exact(weight)).alias("score"))
-        .where(F.col("score") > 0)
+        tokens.select("*", F.posexplode(contenders).alias("index", _PREDICTED))
+        .where(share > F.when(F.col("is_fallback"), 0.0).otherwise(1 / (_VOTES_PER_TOKEN + 1)))
+        .groupBy("food_id", "is_fallback", _PREDICTED)
+        .agg(F.sum(F.ceil(F.pow(share, 2) * _FULL_VOTE)).alias("score"))
     )
 
 
@@ -59,8 +66,3 @@ def _macro_band() -> Column:
     """The order of magnitude of each macronutrient, which is all there is to go by for a food without names."""
     bands = (F.floor(F.log2(F.abs(F.col(column)) + 1)).cast("string") for column in MACROS)
     return F.array_join(F.array(*bands), "/", "?")
-
-
-def _exact(weight: Column) -> Column:
-    """Whole numbers add up the same in any order, so close votes come out the same on every run."""
-    return F.ceil(weight * 1e12)

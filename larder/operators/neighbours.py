@@ -9,7 +9,7 @@ Results have ``id``, ``place`` (from 1, by distance and then id), ``other_id`` a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import COMPARED_DECIMALS, add_up, denoised
@@ -19,6 +19,7 @@ from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
 
 _CURVE_BITS = 20
+_STRETCH = 4096
 _RADIUS_SLACK = 1e-9
 # Distances are compared at the width of a step. Two further steps cover all that may tie at that width.
 _TIE_STEPS = 2
@@ -35,8 +36,10 @@ def nearest_on_line(rows: DataFrame, key: str, k: int, max_distance: float) -> D
     sites = materialize(sites)
     steps = number_rows(sites.select(key, "step").distinct(), [key, "step"], "rank")
     sites = sites.join(steps, [key, "step"]).select(*position, "rank", "ids")
+    reach = k + _TIE_STEPS
     candidates = (
-        _ranks_within(sites.drop("ids"), k + _TIE_STEPS)
+        spread(sites.drop("ids"), "rank")
+        .withColumn("other_rank", F.explode(F.sequence(F.col("rank") - reach, F.col("rank") + reach)))
         .join(sites.toDF(key, "other_value", "other_rank", "ids"), [key, "other_rank"])
         .withColumn("distance", denoised(F.abs(F.col("value") - F.col("other_value"))))
         .where(F.col("distance") <= max_distance)
@@ -57,14 +60,7 @@ def nearest_in_space(rows: DataFrame, axes: Sequence[str], k: int, extent: float
     others = sites.toDF("other_rank", *(f"other_{axis}" for axis in axes), "ids")
     distance = F.sqrt(add_up(F.pow(F.col(axis) - F.col(f"other_{axis}"), 2) for axis in axes))
 
-    kth_distance = F.array_max(F.slice(F.sort_array(F.collect_list(distance)), 1, k + 1))
-    balls = materialize(
-        _ranks_within(sites.drop("ids"), 2 * k)
-        .join(others, "other_rank")
-        .groupBy(*axes)
-        .agg((kth_distance + _RADIUS_SLACK).alias("radius"))
-        .withColumn("width", F.pow(2.0, F.ceil(F.log2("radius"))))
-    )
+    balls = materialize(_with_radius(sites, axes, k).withColumn("width", F.pow(2.0, F.ceil(F.log2("radius")))))
     # Powers of two between the slack and the extent: a few dozen at most.
     widths = [row.width for row in balls.select("width").distinct().collect()] or [extent]
 
@@ -88,9 +84,17 @@ def _sites(rows: DataFrame, position: Sequence[str], k: int) -> DataFrame:
     return lowest.groupBy(*position).agg(F.collect_list("id").alias("ids"))
 
 
-def _ranks_within(sites: DataFrame, reach: int) -> DataFrame:
-    ranks = F.sequence(F.col("rank") - reach, F.col("rank") + reach)
-    return spread(sites, "rank").withColumn("other_rank", F.explode(ranks)).hint("merge")
+def _with_radius(sites: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+    """Each site's distance to the k-th nearest of those ranked around it. The last stretch takes the remainder."""
+    stretch = F.least(F.floor(F.col("rank") / _STRETCH), F.lit(max(sites.count() // _STRETCH - 1, 0)))
+    around = Window.partitionBy("stretch").orderBy("rank").rowsBetween(-3 * k, 3 * k)
+    squared = F.transform("around", lambda other: add_up(F.pow(F.col(axis) - other[axis], 2) for axis in axes))
+    radius = F.sqrt(F.array_max(F.slice(F.sort_array(squared), 1, k + 1))) + _RADIUS_SLACK
+    return (
+        sites.withColumn("stretch", stretch)
+        .withColumn("around", F.collect_list(F.struct(*axes)).over(around))
+        .select(*axes, radius.alias("radius"))
+    )
 
 
 def _z_order(axes: Sequence[str], extent: float) -> Column:

@@ -58,8 +58,9 @@ def _long_hits(texts: DataFrame, terms: DataFrame, postings: DataFrame | None) -
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
     pieces = (
         skew_join(postings, openings, ["gram"])
-        .join(texts.select(*key, blocks.alias("_blocks")), key)
+        .join(texts.select(*key, blocks.alias("_blocks"), F.length("text").alias("_end")), key)
         .withColumn("_length", F.explode("_lengths"))
+        .where(F.col("pos") + F.col("_length") - 1 <= F.col("_end"))
         .select(*key, _cut(F.col("_blocks"), F.col("pos") - 1, F.col("_length")).alias("term"))
     )
     return skew_join(pieces, terms, ["term"], "left_semi").distinct()
@@ -69,7 +70,8 @@ def _cut(blocks: Column, start: Column, length: Column) -> Column:
     """A substring of a text held in blocks. In one long string, every cut would count from its beginning."""
     first_block, offset = (start / _BLOCK_LENGTH).cast("int"), start % _BLOCK_LENGTH
     spanned = F.slice(blocks, first_block + 1, ((offset + length) / _BLOCK_LENGTH).cast("int") + 1)
-    return F.substr(F.concat_ws("", spanned), offset + 1, length)
+    text = F.when(offset + length <= _BLOCK_LENGTH, F.get(blocks, first_block)).otherwise(F.concat_ws("", spanned))
+    return F.substr(text, offset + 1, length)
 
 
 def _is_long() -> Column:

@@ -129,7 +129,7 @@ def test_a_pattern_with_many_wildcards_does_not_backtrack_forever(spark):
 
 
 def test_the_closest_text_is_never_missed_at_any_length(spark, rng):
-    texts = [*words(rng, "ab𩸽d", 60, 0, 8), *words(rng, "ab𩸽d", 25, 17, 26)] * 2
+    texts = [*words(rng, "ab𩸽d", 60, 0, 8), *words(rng, "ab𩸽d", 60, 11, 26)] * 2
     allowed = {}
     for query in texts * 3:
         for _ in range(rng.randint(0, 3)):
@@ -200,7 +200,9 @@ def test_neighbours_on_a_line_include_ties_made_by_rounding(spark, rng):
 
 
 @pytest.mark.parametrize("count", [1, 4, 400])
-def test_neighbours_in_space_are_exact_in_dense_and_sparse_regions(spark, rng, count):
+def test_neighbours_in_space_are_exact_in_dense_and_sparse_regions(spark, rng, monkeypatch, count):
+    monkeypatch.setattr("larder.operators.neighbours._STRETCH", 16)
+
     def point() -> tuple:
         width = rng.choice([0, 0.001, 1, 50])
         return tuple(50 + rng.uniform(-width, width) for _ in "xyz")
