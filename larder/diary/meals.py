@@ -10,7 +10,6 @@ from larder.operators.joins import skew_join
 from larder.sources.release import Release
 from larder.vocabulary import ENERGY
 
-MEAL = ["user_id", "started_at"]
 MEAL_PAUSE = timedelta(minutes=30)
 
 
@@ -48,7 +47,7 @@ def merge_meals(pieces: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("opening", F.when(opens_meal, F.col("started_at")))
         .withColumn("started_at", F.max("opening").over(in_order))
-        .groupBy(*MEAL)
+        .groupBy("user_id", "started_at")
         .agg(
             F.max("ended_at").alias("ended_at"),
             *(F.sum(column).alias(column) for column in ("entries", "grams", "energy")),

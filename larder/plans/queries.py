@@ -1,4 +1,8 @@
-"""Whole jobs over the tables in a folder. Without an output folder they write to a temporary one."""
+"""Whole jobs over the tables in a folder. Without an output folder they write to a temporary one.
+
+Their default run dates are fixed, so that a trial run gives the same result on any day. The ``monthly`` and
+``package`` commands default to today.
+"""
 
 from datetime import date
 

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # Spark does not look into folders whose name starts with an underscore.
 REPLACED_FOLDER = "_replaced"
 
+# Writer options that leave the marker which ``is_committed`` looks for, whatever the cluster's default.
+MARK_COMMITTED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Location:
     """A path on HDFS, an object store or a local disk, handled through Hadoop's file system client."""

@@ -13,7 +13,7 @@ from larder.sources.filesystem import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str = "rows") -> str:
@@ -61,9 +61,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/larder-{uuid.uuid4().hex}")
+    root = shared_folder(spark).rstrip("/")
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, f"{root}/larder-{uuid.uuid4().hex}")
         folder.remove_at_exit()
-        _application_folders[application] = folder.path
-    return _application_folders[application]
+        _application_folders[key] = folder.path
+    return _application_folders[key]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.sources.filesystem import Location
+from larder.sources.filesystem import MARK_COMMITTED, Location
 from larder.sources.schemas import SCHEMAS
 from larder.sources.scratch import scratch_path
 
@@ -49,7 +49,7 @@ def write_table(rows: DataFrame, folder: str | None, name: str, cluster_by: Sequ
     if cluster_by:
         writer = rows.orderBy(*cluster_by).write.option("parquet.block.size", _CLUSTERED_ROW_GROUP_BYTES)
     written = Location(spark, f"{target.path}.new-{uuid.uuid4().hex}") if target.exists() else target
-    writer.option("maxRecordsPerFile", _MOST_ROWS_PER_FILE).parquet(written.path)
+    writer.options(maxRecordsPerFile=_MOST_ROWS_PER_FILE, **MARK_COMMITTED).parquet(written.path)
     if written is not target:
         target.set_aside()
         written.rename(target)

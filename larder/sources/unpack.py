@@ -18,6 +18,9 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What is known about the file, and one of its JSON objects.
+Row = tuple[dict, dict]
+
 _JSON_SPACE = " \t\r\n"
 _ROWS_PER_BATCH = 10_000
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -37,16 +40,16 @@ def unpack_batches(
     rows = []
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
-            for row in _file_rows(name.as_py(), content.as_py(), keys):
+            for row in _file_rows(name.as_py(), content.as_py(), with_records=bool(keys)):
                 rows.append(row)
                 if len(rows) == _ROWS_PER_BATCH:
-                    yield _to_batch(rows, schema)
+                    yield _to_batch(rows, schema, keys)
                     rows = []
     if rows:
-        yield _to_batch(rows, schema)
+        yield _to_batch(rows, schema, keys)
 
 
-def _file_rows(file_name: str, content: bytes, keys: Mapping[str, str]) -> Iterator[dict]:
+def _file_rows(file_name: str, content: bytes, with_records: bool) -> Iterator[Row]:
     origin = {"file_name": file_name}
     try:
         if file_name.endswith(".zip"):
@@ -56,12 +59,11 @@ def _file_rows(file_name: str, content: bytes, keys: Mapping[str, str]) -> Itera
         records = _json_objects(content)
     except RejectedFile as rejection:
         status, reason = rejection.args
-        yield {**origin, "status": status, "reason": reason}
+        yield {**origin, "status": status, "reason": reason}, {}
         return
-    yield {**origin, "status": "ok", "record_count": len(records)}
-    if keys:
-        for record in records:
-            yield origin | {column: _as_text(record.get(key)) for column, key in keys.items()}
+    yield {**origin, "status": "ok", "record_count": len(records)}, {}
+    if with_records:
+        yield from ((origin, record) for record in records)
 
 
 def _data_member(content: bytes) -> tuple[str, bytes]:
@@ -96,20 +98,20 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not valid JSON")
 
 
-def _as_text(value: object) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
-
-
-def _to_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+def _to_batch(rows: list[Row], schema: pa.Schema, keys: Mapping[str, str]) -> pa.RecordBatch:
+    origins, records = zip(*rows, strict=True)
+    origin_type = pa.struct([field for field in schema if field.name not in keys])
+    record_type = pa.struct([(key, pa.string()) for key in keys.values()])
     try:
-        return pa.RecordBatch.from_pylist(rows, schema)
-    except UnicodeEncodeError:
-        mended = [{column: _encodable(value) for column, value in row.items()} for row in rows]
-        return pa.RecordBatch.from_pylist(mended, schema)
+        fields = pa.array(records, record_type)
+    except (pa.ArrowException, UnicodeEncodeError):
+        fields = pa.array([{key: _as_text(value) for key, value in record.items()} for record in records], record_type)
+    return pa.RecordBatch.from_arrays([*pa.array(origins, origin_type).flatten(), *fields.flatten()], schema=schema)
 
 
-def _encodable(value: object) -> object:
-    """JSON can escape half a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
-    if not isinstance(value, str):
-        return value
-    return value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+def _as_text(value: object) -> str | None:
+    """Other values than text become JSON. Half a surrogate pair, which UTF-8 cannot hold, becomes U+FFFD."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

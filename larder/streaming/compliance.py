@@ -1,8 +1,11 @@
 """The stream of scanned package labels."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.catalog.amounts import long_code_amounts
+from larder.changes.corrections import PAIR
+from larder.operators.joins import measured, skew_join
 from larder.quality.package_labels import WEEK, WEEKLY_COUNTS, weekly_counts, with_failure_rate
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
@@ -20,7 +23,10 @@ class LabelCompliance(StreamJob):
         self._amounts = materialize(long_code_amounts(release))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.weeks.add(batch_id, weekly_counts(batch, self._amounts), span_column="week_start")
+        """The release may be far larger than a batch, so it is cut down to the batch's foods before any shuffle."""
+        declared = batch.select(F.col("food_code").alias("code"), F.inline("declared")).select(*PAIR).distinct()
+        amounts = skew_join(self._amounts, measured(declared), PAIR, "left_semi")
+        self.weeks.add(batch_id, weekly_counts(batch, amounts), span_column="week_start")
 
     def result(self) -> DataFrame:
         return with_failure_rate(self.weeks.read())

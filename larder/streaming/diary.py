@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.diary.intake import USER_DAY, amounts_by_food_code, is_usable, portion_sums
-from larder.diary.meals import MEAL, MEAL_PAUSE, meal_pieces, merge_meals
+from larder.diary.meals import MEAL_PAUSE, meal_pieces, merge_meals
 from larder.diary.trends import DAILY_VALUES
 from larder.functions.numbers import denoised, in_portion
 from larder.operators.joins import skew_join
@@ -16,7 +16,7 @@ from larder.session import run_together
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
 from larder.streaming.job import StreamJob
-from larder.streaming.tables import AppendTable, UpsertTable, within_span
+from larder.streaming.tables import AppendTable, UpsertTable, span_of, within_span
 from larder.vocabulary import ENERGY, MAIN_NUTRIENTS, SODIUM
 
 _ENTRY = (
@@ -84,9 +84,9 @@ class SodiumAlerts(StreamJob):
         self._limit = limit
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        priced = skew_join(_dated(batch), self._amounts, ["food_code"])
+        matched = skew_join(_dated(batch), self._amounts, ["food_code"])
         sodium = in_portion(F.col("sodium"), F.col("grams"))
-        added = self._contributions.append(batch_id, priced.withColumn("sodium", sodium))
+        added = self._contributions.append(batch_id, matched.withColumn("sodium", sodium))
         in_span, days = within_span(added, "eaten_on"), added.select(*USER_DAY).distinct()
 
         earlier = skew_join(self._contributions.read(before=batch_id).where(in_span), days, USER_DAY, "left_semi")
@@ -112,27 +112,33 @@ class MealSessions(StreamJob):
             self.folder / "meals",
             "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "entries bigint, grams double, energy double",
-            MEAL,
+            ["user_id", "ended_at"],
         )
         self._amounts = amounts_by_food_code(release, {"energy": ENERGY})
         self._entries = AppendTable(self.folder / "entries", _ENTRY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = self._entries.append_unseen(batch_id, batch.where(is_usable()), "entry_id", "received_at")
-        reach = batch.groupBy("user_id").agg(
-            (F.min("eaten_at") - MEAL_PAUSE).alias("earliest"), (F.max("eaten_at") + MEAL_PAUSE).alias("latest")
-        )
-        nearby = materialize(
-            self.meals.read(before=batch_id)
-            .join(reach, "user_id")
-            .where((F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest")))
-            .drop("earliest", "latest")
-        )
-        self.meals.replace(batch_id, old=nearby, new=merge_meals(meal_pieces(batch, self._amounts).unionByName(nearby)))
+        nearby = materialize(self._meals_near(batch, batch_id))
+        merged = merge_meals(meal_pieces(batch, self._amounts).unionByName(nearby))
+        self.meals.replace(batch_id, old=nearby, new=merged)
 
     def result(self) -> DataFrame:
         return self.meals.read()
 
+    def _meals_near(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Meals are keyed by their end, so that the scan can skip all that ended well before the batch."""
+        first, _ = span_of(entries, "eaten_at")
+        per_user = entries.groupBy("user_id").agg(F.min("eaten_at").alias("first"), F.max("eaten_at").alias("last"))
+        return (
+            self.meals.read(before=batch_id)
+            .where(F.col("ended_at") >= first - MEAL_PAUSE)
+            .join(per_user, "user_id")
+            .where(F.col("ended_at") >= F.col("first") - MEAL_PAUSE)
+            .where(F.col("started_at") <= F.col("last") + MEAL_PAUSE)
+            .drop("first", "last")
+        )
+
 
 def _dated(batch: DataFrame) -> DataFrame:
     return batch.where(is_usable()).withColumn("eaten_on", F.to_date("eaten_at"))

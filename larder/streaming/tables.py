@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.ranking import top_per_group
-from larder.sources.filesystem import Location
+from larder.sources.filesystem import MARK_COMMITTED, Location
 from larder.sources.scratch import materialize
 
 BEFORE_FIRST_BATCH = -1
 
 
-def within_span(rows: DataFrame, column: str) -> Column:
-    """A filter for the span that these rows cover in a column, by which a scan skips other files."""
+def span_of(rows: DataFrame, column: str) -> list[Column]:
+    """The first and last date or time in a column, as literals."""
     # As text, a local time stays what it is; as a Python datetime it would come back with a zone.
     ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in ends))
+    return [F.lit(end).cast(rows.schema[column].dataType) for end in ends]
+
+
+def within_span(rows: DataFrame, column: str) -> Column:
+    """A filter for the span that these rows cover, by which a scan skips the files of other times."""
+    return F.col(column).between(*span_of(rows, column))
 
 
 class AppendTable:
@@ -38,7 +43,7 @@ class AppendTable:
         folder = Location(self.location.spark, self.batch_path(batch_id))
         if not folder.is_committed():
             folder.set_aside()
-            rows.to(self.schema).write.parquet(folder.path)
+            rows.to(self.schema).write.options(**MARK_COMMITTED).parquet(folder.path)
         return self.read_batches([batch_id])
 
     def append_unseen(self, batch_id: int, rows: DataFrame, key: str, span_column: str) -> DataFrame:
@@ -102,7 +107,8 @@ class UpsertTable:
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Put new rows in place of old ones, removing the old keys that do not come back."""
         if not self._changes.batches(before=batch_id):
-            return self.upsert(batch_id, new)
+            self.upsert(batch_id, new)
+            return
         new = materialize(new)
         self.upsert(batch_id, new, removed=old.join(new, self.key, "left_anti"))
 
@@ -112,7 +118,8 @@ class UpsertTable:
         Only stored rows within the increments' span of ``span_column``, a date in the key, are read.
         """
         if not self._changes.batches(before=batch_id):
-            return self.upsert(batch_id, increments)
+            self.upsert(batch_id, increments)
+            return
         increments = materialize(increments)
         stored = self.read(before=batch_id).where(within_span(increments, span_column))
         touched = stored.join(increments, [stored[key].eqNullSafe(increments[key]) for key in self.key], "left_semi")

@@ -6,18 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from larder import create_session
+from tests.settings import AS_IF_LARGE, SESSION
 from tests.tables import awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = create_session("local[*]", settings)
+    session = create_session("local[*]", SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -39,14 +34,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Makes a few rows take the paths of many: nothing is broadcast, and groups span several partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -1,31 +1,46 @@
-"""Every job that has a SQL definition returns what it states."""
+"""Every job that has a SQL definition returns what it states, and every job copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from larder.definitions import defined_names
 from larder.jobs import all_jobs
 from tests.comparison import assert_matches_definition
+from tests.settings import AS_IF_LARGE
 
 JOBS = all_jobs()
 DEFINED = sorted(JOBS.keys() & defined_names())
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_definition(JOBS[name](spark, small_dir), name, small_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_in_many_partitions(spark, as_if_large, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_definition(result, name, empty_dir)
-    else:
-        report_rows = {"build_release_from_files": 1, "package_release": 5, "run_monthly_release": 14}
-        assert result.count() == report_rows.get(name, 0)
+CASES = [(tables, name) for tables in ("sample", "awkward") for name in DEFINED] + [("empty", name) for name in JOBS]
+REPORT_ROWS = {"build_release_from_files": 1, "package_release": 5, "run_monthly_release": 14}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, awkward_dir, empty_dir):
+    """Runs the selected cases side by side, since one job on tiny tables leaves most cores idle."""
+    demanding = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}.items():
+        demanding.conf.set(key, value)
+    setups = {
+        "sample": (spark, small_dir),
+        "awkward": (demanding, awkward_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
+
+    def check(tables: str, name: str) -> None:
+        session, folder = setups[tables]
+        result = JOBS[name](session, folder)
+        if name in DEFINED:
+            assert_matches_definition(result, name, folder)
+        else:
+            assert result.count() == REPORT_ROWS.get(name, 0)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job(outcomes, tables, name):
+    outcomes[tables, name].result()

@@ -83,9 +83,9 @@ def test_copies_point_to_the_earliest_then_least_named_file(spark):
 
 
 def test_bare_numbers_extra_keys_and_half_surrogates(spark):
-    content = '{"樣本數": 12, "標準差": 1.50, "other": [1], "俗名": "a\\ud800b"}'.encode()
+    content = '{"樣本數": 12, "標準差": 1.50, "other": [1], "廢棄率": true, "俗名": "a\\ud800b"}'.encode()
     row = unpack_files(table(spark, "feed_files", delivered({"a.json": content}))).records.first()
-    assert (row.sample_count, row.std_deviation, row.code) == ("12", "1.50", None)
+    assert (row.sample_count, row.std_deviation, row.waste_rate, row.code) == ("12", "1.50", "true", None)
     assert row.alias == "a\N{REPLACEMENT CHARACTER}b"
 
 

@@ -1,5 +1,6 @@
 """Properties of the plans that small results cannot show."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.catalog.queries import foods_in_category, high_protein_low_fat
+from larder.feed.cleaning import clean
+from larder.feed.normalize import measurements
 from larder.feed.queries import clean_feed
 from larder.operators.joins import measured, skew_join
 from larder.sources.filesystem import REPLACED_FOLDER, OwnFolder
 from larder.sources.scratch import materialize, scratch_scope, shared_folder
-from larder.sources.tables import write_table
+from larder.sources.tables import read_table, write_table
 
 
 @pytest.fixture
@@ -57,6 +60,13 @@ def test_cleaning_is_one_scan_in_the_jvm(spark, small_dir, final_plan):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("step", [clean, measurements])
+def test_generated_cleaning_code_is_small_enough_for_the_jit(spark, small_dir, capsys, step):
+    """The JVM only interprets a method of over 8,000 bytes, which makes cleaning four times slower."""
+    step(read_table(spark, small_dir, "feed_records")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_screen_reads_only_its_nutrients_and_columns(spark, small_dir, final_plan):
     plan = final_plan(high_protein_low_fat(spark, small_dir))
     assert "In(nutrient_id" in plan and "TakeOrderedAndProject" in plan
