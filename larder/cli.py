@@ -28,7 +28,7 @@ from larder.recipes.totals import rounded_totals
 from larder.search.phrase import search_foods, search_nutrient_names
 from larder.session import create_session
 from larder.sources.deliveries import landed_files
-from larder.sources.feeds import FEED_FORMATS, open_feed
+from larder.sources.feeds import FEED_FORMATS, Feed, open_feed
 from larder.sources.lookups import look_up
 from larder.sources.release import IncompleteReleaseError, open_release
 from larder.sources.tables import literal_table, write_table
@@ -47,14 +47,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         outcome = args.command(SparkSession.getActiveSession() or create_session(), args)
         return _present(outcome, args) if isinstance(outcome, DataFrame) else outcome
     except (FileNotFoundError, IncompleteReleaseError, ValueError, PySparkException) as error:
-        print(f"error: {error}", file=sys.stderr)
+        print(f"error: {str(error).strip()}", file=sys.stderr)
         return BAD_INPUT
 
 
 def _build(spark: SparkSession, args: Arguments) -> int:
     """build a release from a feed"""
-    feed = open_feed(spark, args.feed, args.format)
-    report = build(feed, args.release, args.report, search_indexes=not args.no_search_indexes)
+    report = build(_feed(spark, args), args.release, args.report, search_indexes=not args.no_search_indexes)
     print(json.dumps(asdict(report), ensure_ascii=False, indent=2))
     return SUCCESS
 
@@ -71,7 +70,7 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
 
 def _monthly(spark: SparkSession, args: Arguments) -> int:
     """build, validate, and publish under a dated version if every check passes"""
-    run = run_monthly(open_feed(spark, args.feed, args.format), args.releases, args.date, _thresholds(args))
+    run = run_monthly(_feed(spark, args), args.releases, args.date, _thresholds(args))
     print(f"{run.summary()}\nWritten to {run.folder}")
     return SUCCESS if run.published else CHECK_FAILED
 
@@ -123,7 +122,11 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
 def _recipe(spark: SparkSession, args: Arguments) -> DataFrame:
     """total the energy and macronutrients of one recipe"""
     lines = literal_table(spark, args.lines, "ingredient string, grams double").withColumn("recipe_id", F.lit(1))
-    return rounded_totals(open_release(spark, args.release), lines, match_on=args.by).drop("recipe_id")
+    release = open_release(spark, args.release)
+    known = release.foods.where(F.col(args.by).isin([name for name, _ in args.lines])).select(args.by)
+    for (unknown,) in lines.select("ingredient").subtract(known).collect():
+        print(f"warning: {unknown} matches no food and adds nothing", file=sys.stderr)
+    return rounded_totals(release, lines, match_on=args.by).drop("recipe_id")
 
 
 def _diff(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -138,6 +141,14 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return job(spark, args.tables, **({"output_dir": args.output} if writes_tables else {}))
 
 
+def _feed(spark: SparkSession, args: Arguments) -> Feed:
+    """Refuses input of which no file can be read, which would replace a release with an empty one."""
+    feed = open_feed(spark, args.feed, args.format)
+    if feed.delivery and not feed.delivery.file_counts()["files_read"]:
+        raise ValueError(f"no readable ZIP or JSON file in {args.feed}; is --format right?")
+    return feed
+
+
 def _present(rows: DataFrame, args: Arguments) -> int:
     if args.output:
         rows = write_table(rows, args.output, f"{args.name}_result")

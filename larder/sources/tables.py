@@ -23,8 +23,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one of the known tables by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Scan one of the known tables by its declared schema; fails if it is missing."""
+    path = table_path(folder, name)
+    Location(spark, path).require("table")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_requests(spark: SparkSession, folder: str, kind: str) -> DataFrame:

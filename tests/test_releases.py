@@ -101,6 +101,11 @@ def test_a_missing_input_fails(spark, tmp_path, command):
     assert not list(tmp_path.iterdir())
 
 
+def test_input_without_one_readable_file_builds_nothing(spark, landing, tmp_path):
+    assert larder("build", landing / "third.json", tmp_path / "release") == BAD_INPUT
+    assert not list(tmp_path.iterdir())
+
+
 def test_validation_lists_every_failure_and_sets_the_exit_status(built, capsys):
     assert larder("validate", built, "--require-indexes", *FITTING_OPTIONS) == SUCCESS
     assert larder("validate", built) == CHECK_FAILED
@@ -246,6 +251,12 @@ def test_query_commands(built, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_an_unknown_ingredient_is_pointed_out(built, capsys):
+    assert larder("recipe", built, "糙米=100", "龍肉=50") == SUCCESS
+    printed = capsys.readouterr()
+    assert "350.0" in printed.out and "龍肉" in printed.err and "糙米" not in printed.err
+
+
 def test_blank_sql_is_rejected(built):
     assert larder("sql", built, " ;\n") == BAD_INPUT
 
