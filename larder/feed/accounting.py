@@ -24,12 +24,7 @@ def parse_losses(raw: DataFrame) -> DataFrame:
     return (
         trim_fields(raw)
         .select("code", *(F.when(lost, F.col(field)).alias(field) for field, lost in is_lost.items()))
-        .select(
-            "code",
-            F.inline(
-                F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("raw_text")) for f in is_lost))
-            ),
-        )
+        .unpivot("code", list(is_lost), "field", "raw_text")
         .where(F.col("raw_text") != "")
         .groupBy("field", "raw_text")
         .agg(F.count("*").alias("row_count"), F.count_distinct("code").alias("code_count"))

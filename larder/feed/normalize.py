@@ -25,9 +25,7 @@ _MEASUREMENT_FIELDS = ("code", "nutrient_name", "value_raw", "sample_count", "st
 
 def normalize(raw: DataFrame) -> Release:
     """All five tables. Foods, nutrients and facts each scan only their own columns of the feed."""
-    foods, nutrients = run_together(
-        raw.sparkSession, [partial(_food_tables, raw), partial(_nutrient_tables, raw)]
-    )
+    foods, nutrients = run_together(raw.sparkSession, [partial(_food_tables, raw), partial(_nutrient_tables, raw)])
     facts = fact_table(raw, foods["foods"], nutrients["nutrients"])
     return Release.of(**foods, **nutrients, food_nutrients=facts)
 
@@ -39,6 +37,7 @@ def name_table(rows: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_foods(raw: DataFrame) -> DataFrame:
+    """Each combination of a code and the attributes of a food, once."""
     return clean_distinct(raw, ("code", *FOOD_ATTRIBUTES))
 
 
@@ -48,6 +47,7 @@ def numbered_foods(raw: DataFrame) -> DataFrame:
 
 
 def food_table(raw: DataFrame) -> DataFrame:
+    """Only the ``foods`` table."""
     return _food_tables(raw)["foods"]
 
 
@@ -67,6 +67,7 @@ def nutrient_rows(raw: DataFrame) -> DataFrame:
 
 
 def nutrient_table(raw: DataFrame) -> DataFrame:
+    """Only the ``nutrients`` table."""
     return _nutrient_tables(raw)["nutrients"]
 
 

@@ -19,7 +19,9 @@ from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
 
 _CURVE_BITS = 20
+# The curve is worked through in stretches of this many sites.
 _STRETCH = 4096
+# Keeps a neighbour at exactly the radius inside the ball despite floating-point error.
 _RADIUS_SLACK = 1e-9
 # Distances are compared at the width of a step. Two further steps cover all that may tie at that width.
 _TIE_STEPS = 2
@@ -32,15 +34,14 @@ def nearest_on_line(rows: DataFrame, key: str, k: int, max_distance: float) -> D
     """
     position = [key, "value"]
     rows = materialize(rows.select("id", *position))
-    sites = _sites(rows, position, k).withColumn("step", F.rint(F.col("value") * 10**COMPARED_DECIMALS))
-    sites = materialize(sites)
+    sites = materialize(_sites(rows, position, k).withColumn("step", F.rint(F.col("value") * 10**COMPARED_DECIMALS)))
     steps = number_rows(sites.select(key, "step").distinct(), [key, "step"], "rank")
     sites = sites.join(steps, [key, "step"]).select(*position, "rank", "ids")
     reach = k + _TIE_STEPS
     candidates = (
         spread(sites.drop("ids"), "rank")
         .withColumn("other_rank", F.explode(F.sequence(F.col("rank") - reach, F.col("rank") + reach)))
-        .join(sites.toDF(key, "other_value", "other_rank", "ids"), [key, "other_rank"])
+        .join(sites.toDF(key, "other_value", "other_rank", "ids").hint("merge"), [key, "other_rank"])
         .withColumn("distance", denoised(F.abs(F.col("value") - F.col("other_value"))))
         .where(F.col("distance") <= max_distance)
     )

@@ -35,21 +35,15 @@ def nested_energy(release: Release, lines: DataFrame) -> DataFrame:
     recipes = materialize(
         parts.groupBy("recipe_id").agg(F.sum("grams").alias("total_grams"), F.sum("energy").alias("own_energy"))
     )
-    terms = _first_terms(parts, recipes)
-    while True:
-        terms = materialize(_substitute(terms))
-        # Once no use leads to a solved recipe, each unsolved one uses another: all of them reach a loop.
-        if terms.where("gained").isEmpty():
-            break
-
+    nested = _solve(_first_terms(parts, recipes))
     status = F.when(F.col("open_uses") > 0, "cycle").when(F.col("missing"), "missing").otherwise("ok")
-    is_ok = status == "ok"
-    return recipes.join(_equations(terms), "recipe_id").select(
+    energy = F.when(F.col("depth") > 0, F.col("constant") * F.col("total_grams")).otherwise(F.col("own_energy"))
+    return recipes.join(nested, "recipe_id", "left").select(
         "recipe_id",
         status.alias("status"),
-        F.when(is_ok, F.col("depth")).cast("int").alias("depth"),
+        F.when(status == "ok", F.zeroifnull("depth")).cast("int").alias("depth"),
         "total_grams",
-        F.when(is_ok, F.col("constant") * F.col("total_grams")).alias("energy"),
+        F.when(status == "ok", energy).alias("energy"),
     )
 
 
@@ -71,17 +65,30 @@ def _parts(release: Release, lines: DataFrame) -> DataFrame:
 
 
 def _first_terms(parts: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Depths are doubles because they keep doubling inside a loop, where they mean nothing."""
-    total = F.col("total_grams")
-    constants = recipes.select(
+    """The equations of the recipes that use or are used; all others are already complete.
+
+    Depths are doubles because they keep doubling inside a loop, where they mean nothing.
+    """
+    total, links = F.col("total_grams"), parts.dropna(subset="uses")
+    linked = links.select(F.explode(F.array("recipe_id", "uses")).alias("recipe_id")).distinct()
+    constants = recipes.join(linked, "recipe_id", "left_semi").select(
         "recipe_id", (F.col("own_energy") / total).alias("weight"), F.lit(0.0).alias("depth")
     )
-    uses = skew_join(parts.dropna(subset="uses"), recipes, ["recipe_id"]).select(
+    uses = skew_join(links, recipes, ["recipe_id"]).select(
         "recipe_id", "uses", (F.col("grams") / total).alias("weight"), F.lit(1.0).alias("depth")
     )
     return uses.unionByName(constants, allowMissingColumns=True).withColumn("missing", F.lit(False))
 
 
+def _solve(terms: DataFrame) -> DataFrame:
+    """Substitute until no use leads to a solved recipe. Each unsolved one then uses another, so it reaches a loop."""
+    terms, replacement = materialize(terms), _replacement()
+    while True:
+        terms = materialize(_substitute(terms, replacement))
+        if terms.where("gained").isEmpty():
+            return _equations(terms)
+
+
 def _equations(terms: DataFrame) -> DataFrame:
     """One row per recipe. The ``next_`` columns describe its open use, if it has just one."""
     is_use = F.col("uses").isNotNull()
@@ -96,23 +103,27 @@ def _equations(terms: DataFrame) -> DataFrame:
     )
 
 
-def _substitute(terms: DataFrame) -> DataFrame:
-    """One pass. ``gained`` marks the constants that took in a solved or missing recipe."""
-    equations = _equations(terms)
-    equations = equations.select(F.col("recipe_id").alias("uses"), F.struct(*equations.columns[1:]).alias("used"))
+def _replacement() -> Column:
+    """What a term becomes, given the equation it has ``used``. ``gained`` marks taking in a solved or missing one."""
     uses, weight, depth, used = F.col("uses"), F.col("weight"), F.col("depth"), F.col("used")
     is_solved = used["open_uses"] == 0
     its_constant = _term(None, weight * used["constant"], depth + used["depth"], used["missing"], gained=is_solved)
     its_use = _term(used["next_use"], weight * used["next_weight"], depth + used["next_depth"], False, gained=False)
-    replacement = (
+    return (
         F.when(uses.isNull() | (used["open_uses"] > 1), F.array(_term(uses, weight, depth, F.col("missing"), False)))
         .when(used.isNull(), F.array(_term(None, 0.0, depth, missing=True, gained=True)))
         .when(is_solved, F.array(its_constant))
         .otherwise(F.array(its_constant, its_use))
     )
+
+
+def _substitute(terms: DataFrame, replacement: Column) -> DataFrame:
+    """One pass: replace every term, and merge those of a recipe that now depend on the same one."""
+    equations = _equations(terms)
+    equations = equations.select(F.col("recipe_id").alias("uses"), F.struct(*equations.columns[1:]).alias("used"))
     return (
-        skew_join(terms.where(uses.isNotNull()), equations, ["uses"], "left")
-        .unionByName(terms.where(uses.isNull()), allowMissingColumns=True)
+        skew_join(terms.where(F.isnotnull("uses")), equations, ["uses"], "left")
+        .unionByName(terms.where(F.isnull("uses")), allowMissingColumns=True)
         .select("recipe_id", F.inline(replacement))
         .groupBy("recipe_id", "uses")
         .agg(
