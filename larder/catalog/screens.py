@@ -7,14 +7,13 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.catalog.amounts import food_amounts, foods_by_id, long_amounts, narrowed_to, with_category
 from larder.functions.numbers import finite
-from larder.operators.joins import skew_join, spread
-from larder.operators.ranges import assign_slots
-from larder.operators.ranking import top_per_group
+from larder.operators.boxes import search_boxes
+from larder.operators.joins import skew_join
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
 
@@ -38,78 +37,31 @@ def screen_foods(release: Release, bounds: Mapping[str, Bound], *, categorized_o
 
 
 def answer_screens(release: Release, requests: DataFrame, k: int = 10) -> DataFrame:
-    """For each ``request_id`` and its ``bounds``: the number of passing foods, and the ``k`` of them that
-    are richest in the first bound's nutrient.
+    """For each request's ``bounds``: the number of passing foods, and the ``k`` richest in its first nutrient.
 
-    Requests are not paired with foods. Equal requests are one *screen*. The limits of all screens cut
-    each nutrient's scale into slots, and foods that fall into the same slots are one *profile*, which
-    no screen can tell apart. A screen visits only the profiles within its most selective bound, and a
-    profile offers only its count and its own ``k`` richest foods.
+    A food is a point with one axis per nutrient, and a screen is a box. Equal requests are answered once.
     """
     requests = requests.select("request_id", "bounds").where(F.size("bounds") > 0)
-    screens = materialize(requests.groupBy("bounds").agg(F.min("request_id").alias("screen")))
-    bounds = screens.select("screen", F.size("bounds").alias("needed"), F.posexplode("bounds")).select(
-        "screen",
-        "needed",
-        "pos",
-        "col.nutrient_name",
-        F.coalesce(finite(F.col("col.above")), F.lit(-math.inf)).alias("low"),
-        F.coalesce(finite(F.col("col.below")), F.lit(math.inf)).alias("high"),
+    screens = materialize(requests.groupBy("bounds").agg(F.min("request_id").alias("box")))
+    amounts = (
+        long_amounts(narrowed_to(release, screens.select(F.inline("bounds"))))
+        .join(foods_by_id(release), "food_id", "left_semi")
+        .select(F.col("food_id").alias("id"), F.xxhash64("nutrient_name").alias("axis"), F.col("amount").alias("value"))
     )
-    bounds = bounds.dropna(subset="nutrient_name")
-    amounts = materialize(_screened_amounts(release, bounds))
-    amounts, bounds = assign_slots(amounts, bounds, "nutrient_name", inclusive=False)
-
-    profiles = materialize(_profiles(amounts, k))
-    matches = materialize(_matches(bounds, profiles))
-    counts = matches.groupBy("screen").agg(F.sum("foods").alias("match_count"))
-    offers = skew_join(matches, profiles.select("slots", "slot", "richest"), ["slots", "slot"])
-    best = top_per_group(offers.select("screen", F.inline("richest")), ["screen"], [F.desc("value"), "food_id"], k)
-    answers = best.join(counts, "screen").join(screens, "screen")
-    return skew_join(requests, answers, ["bounds"]).select(
-        "request_id", "place", "food_id", F.col("value").alias("amount"), "match_count"
-    )
-
-
-def _screened_amounts(release: Release, bounds: DataFrame) -> DataFrame:
-    amounts = long_amounts(narrowed_to(release, bounds)).join(foods_by_id(release), "food_id", "left_semi")
-    return amounts.withColumnRenamed("amount", "value")
-
-
-def _profiles(amounts: DataFrame, k: int) -> DataFrame:
-    """One row per profile (``slots``) and ``slot`` in it: its number of ``foods`` and the ``richest`` there."""
-    foods = (
-        amounts.groupBy("food_id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("amounts"))
-        .withColumn("slots", F.col("amounts.slot"))
-    )
-    members = foods.select("slots", "food_id", F.inline("amounts"))
-    richest = (
-        top_per_group(members, ["slots", "slot"], [F.desc("value"), "food_id"], k)
-        .groupBy("slots", "slot")
-        .agg(F.collect_list(F.struct("food_id", "value")).alias("richest"))
+    found = search_boxes(amounts, screens.withColumn("limits", F.transform("bounds", _as_limits)), k)
+    return skew_join(requests, found.join(screens, "box"), ["bounds"]).select(
+        "request_id",
+        "place",
+        F.col("id").alias("food_id"),
+        F.col("value").alias("amount"),
+        F.col("count").alias("match_count"),
     )
-    return richest.join(foods.groupBy("slots").agg(F.count("*").alias("foods")), "slots")
 
 
-def _matches(bounds: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The profiles that pass each screen, with the ``slot`` in which they meet its first bound."""
-    span = F.struct("pos", "first_slot", "end_slot")
-    probes = (
-        bounds.groupBy("screen", "needed")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"), F.min_by(span, "point_count").alias("tightest"))
-        .where(F.size("spans") == F.col("needed"))
-    )
-    probes = spread(probes, "screen").withColumn(
-        "slot", F.explode(F.sequence(F.col("tightest.first_slot"), F.col("tightest.end_slot") - 1))
-    )
-    slots_met = F.transform(
-        "spans",
-        lambda span: F.array_min(F.filter("slots", lambda slot: (slot >= span.first_slot) & (slot < span.end_slot))),
-    )
-    return (
-        skew_join(probes, profiles.drop("richest").hint("merge"), ["slot"])
-        .withColumn("met", slots_met)
-        .where(F.forall("met", lambda slot: slot.isNotNull()))
-        .select("screen", "slots", "foods", F.col("met")[0].alias("slot"))
+def _as_limits(bound: Column) -> Column:
+    """An unknown limit does not restrict. A null bound or name gives an axis on which no food has a value."""
+    return F.struct(
+        F.xxhash64(bound["nutrient_name"]).alias("axis"),
+        F.coalesce(finite(bound["above"]), F.lit(-math.inf)).alias("low"),
+        F.coalesce(finite(bound["below"]), F.lit(math.inf)).alias("high"),
     )

@@ -5,8 +5,6 @@ Nothing is merged or repaired: a code with two sets of attributes gives two food
 two units gives two nutrients, and both receive the measurements. The quality checks report such cases.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from larder.operators.joins import skew_join
 from larder.operators.ordering import number_rows
 from larder.session import run_together
 from larder.sources.release import Release
+from larder.sources.scratch import materialize
 from larder.vocabulary import RATIO_ANALYTE, RATIO_COMPONENTS
 
 FOOD_ATTRIBUTES = ("name_zh", "name_en", "category", "alias", "description", "waste_rate", "serving_size")
@@ -24,10 +23,40 @@ _MEASUREMENT_FIELDS = ("code", "nutrient_name", "value_raw", "sample_count", "st
 
 
 def normalize(raw: DataFrame) -> Release:
-    """All five tables. Foods, nutrients and facts each scan only their own columns of the feed."""
-    foods, nutrients = run_together(raw.sparkSession, [partial(_food_tables, raw), partial(_nutrient_tables, raw)])
-    facts = fact_table(raw, foods["foods"], nutrients["nutrients"])
-    return Release.of(**foods, **nutrients, food_nutrients=facts)
+    """All five tables, computed once. Foods, nutrients and facts each scan only their own columns of the feed."""
+    foods, nutrients = _numbered_foods_and_nutrients(raw)
+    categories, groups, facts = run_together(
+        raw.sparkSession,
+        [
+            lambda: name_table(foods, "category"),
+            lambda: name_table(nutrients, "nutrient_category"),
+            lambda: materialize(_facts(raw, foods, nutrients)),
+        ],
+    )
+    return Release.of(
+        categories=categories,
+        nutrient_categories=groups,
+        foods=_link(foods, "category", categories),
+        nutrients=_link(nutrients, "nutrient_category", groups),
+        food_nutrients=facts,
+    )
+
+
+def food_table(raw: DataFrame) -> DataFrame:
+    """Only the ``foods`` table."""
+    foods = numbered_foods(raw)
+    return _link(foods, "category", name_table(foods, "category"))
+
+
+def nutrient_table(raw: DataFrame) -> DataFrame:
+    """Only the ``nutrients`` table."""
+    nutrients = _numbered_nutrients(raw)
+    return _link(nutrients, "nutrient_category", name_table(nutrients, "nutrient_category"))
+
+
+def fact_table(raw: DataFrame) -> DataFrame:
+    """Only the ``food_nutrients`` table."""
+    return _facts(raw, *_numbered_foods_and_nutrients(raw))
 
 
 def name_table(rows: DataFrame, column: str) -> DataFrame:
@@ -46,11 +75,6 @@ def numbered_foods(raw: DataFrame) -> DataFrame:
     return _number_in_column_order(distinct_foods(raw))
 
 
-def food_table(raw: DataFrame) -> DataFrame:
-    """Only the ``foods`` table."""
-    return _food_tables(raw)["foods"]
-
-
 def nutrient_rows(raw: DataFrame) -> DataFrame:
     """``nutrient_category``, ``name`` and ``unit`` of each nutrient, before numbering.
 
@@ -66,11 +90,6 @@ def nutrient_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def nutrient_table(raw: DataFrame) -> DataFrame:
-    """Only the ``nutrients`` table."""
-    return _nutrient_tables(raw)["nutrients"]
-
-
 def measurements(raw: DataFrame) -> DataFrame:
     """The feed's measurements by code and nutrient name, with each fat ratio split in three.
 
@@ -111,7 +130,7 @@ def ratio_measurements(raw: DataFrame) -> DataFrame:
     return measurements(raw.where(trim_spaces("nutrient_name") == RATIO_ANALYTE))
 
 
-def fact_table(raw: DataFrame, foods: DataFrame, nutrients: DataFrame) -> DataFrame:
+def _facts(raw: DataFrame, foods: DataFrame, nutrients: DataFrame) -> DataFrame:
     """Each measurement once for every food with its code and every nutrient with its name."""
     food_ids = foods.select("code", F.col("id").alias("food_id"))
     nutrient_ids = nutrients.select(F.col("name").alias("nutrient_name"), F.col("id").alias("nutrient_id"))
@@ -123,16 +142,12 @@ def _is_ratio() -> Column:
     return F.col("nutrient_name") == RATIO_ANALYTE
 
 
-def _food_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    foods = numbered_foods(raw)
-    categories = name_table(foods, "category")
-    return {"categories": categories, "foods": _link(foods, "category", categories)}
+def _numbered_nutrients(raw: DataFrame) -> DataFrame:
+    return _number_in_column_order(nutrient_rows(raw))
 
 
-def _nutrient_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    nutrients = _number_in_column_order(nutrient_rows(raw))
-    groups = name_table(nutrients, "nutrient_category")
-    return {"nutrient_categories": groups, "nutrients": _link(nutrients, "nutrient_category", groups)}
+def _numbered_foods_and_nutrients(raw: DataFrame) -> list[DataFrame]:
+    return run_together(raw.sparkSession, [lambda: numbered_foods(raw), lambda: _numbered_nutrients(raw)])
 
 
 def _number_in_column_order(rows: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def split_ratio_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_food_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's measurements, keyed by the new food and nutrient ids."""
-    return normalize.normalize(_records(spark, data_dir)).food_nutrients
+    return normalize.fact_table(_records(spark, data_dir))
 
 
 def feed_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,52 +8,24 @@ from larder.operators.ordering import running_sum, sliced_window
 from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
 
-_BEFORE_POINTS, _POINT, _AFTER_POINTS = -1, 0, 1
-
-
-def assign_slots(
-    points: DataFrame, ranges: DataFrame, key: str, *, inclusive: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Cut the number line of each key at the ends of all its ranges, and number the pieces.
-
-    ``points`` has a ``value`` and gains its ``slot``. ``ranges`` has ``low`` and ``high``, and gains
-    ``first_slot``, ``end_slot`` and ``point_count``. A point lies in a range exactly if
-    ``first_slot <= slot < end_slot``, which implies the same key. Points in one slot are therefore
-    interchangeable. Ranges without a point are dropped. Keys, values and ends must not be null.
-    """
-    low_side, high_side = (_BEFORE_POINTS, _AFTER_POINTS) if inclusive else (_AFTER_POINTS, _BEFORE_POINTS)
-    ends = F.stack(F.lit(2), F.col("low"), F.lit(low_side), F.col("high"), F.lit(high_side))
-    is_point = F.col("side") == _POINT
-    marks = (
-        points.select(key, "value", F.lit(_POINT).alias("side"))
-        .unionByName(ranges.select(key, ends.alias("value", "side")))
-        .groupBy(key, "value", "side")
-        .agg(F.count_if(is_point).alias("points"))
-        .withColumn("cuts", (~is_point).cast("int"))
-    )
-    marks = sliced_window(marks, [], [key, "value", "side"], slot=running_sum("cuts"), seen=running_sum("points"))
-
-    def marks_on(side: int, *names: str) -> DataFrame:
-        return marks.where(F.col("side") == side).select(key, "value", "slot", "seen").toDF(key, *names)
-
-    points = skew_join(points, marks_on(_POINT, "value", "slot", "_seen"), [key, "value"]).drop("_seen")
-    ranges = skew_join(ranges, marks_on(low_side, "low", "first_slot", "_before"), [key, "low"])
-    ranges = skew_join(ranges, marks_on(high_side, "high", "end_slot", "_through"), [key, "high"])
-    ranges = ranges.withColumn("point_count", F.col("_through") - F.col("_before")).drop("_before", "_through")
-    return points, ranges.where(F.col("point_count") > 0)
+# The order of things at one value, which makes both ends of a range inclusive.
+_LOW_END, _POINT, _HIGH_END = -1, 0, 1
 
 
 def least_in_ranges(points: DataFrame, ranges: DataFrame, key: str, k: int) -> DataFrame:
     """Add to each inclusive range the sorted array ``items`` of the ``k`` least ``item`` structs of its points.
 
-    Slots are merged into aligned blocks of 1, 2, 4, ... slots, and each block keeps its ``k`` least
-    items. Any range is the union of at most two blocks of each size, so it reads a logarithmic number
-    of rows, even if it holds every point.
+    A range has ``low`` and ``high``, and holds the points of its key with a ``value`` between them. None of
+    these may be null. Ranges without a point are dropped.
+
+    The ends of all ranges cut the line into slots. Slots are merged into aligned blocks of 1, 2, 4, ... and
+    each block keeps its ``k`` least items. Any range is the union of at most two blocks of each size, so it
+    reads a logarithmic number of rows, even if it holds every point.
     """
     range_columns = ranges.columns
     fields = points.schema["item"].dataType.names
     order = [f"item.{field}" for field in fields]
-    points, ranges = assign_slots(points, ranges, key, inclusive=True)
+    points, ranges = _assign_slots(points, ranges, key)
     ranges = materialize(ranges)
     widest = ranges.agg(F.max(F.col("end_slot") - F.col("first_slot"))).first()[0] or 1
     sizes = F.explode(F.lit([2**level for level in range(widest.bit_length())])).alias("size")
@@ -67,6 +39,25 @@ def least_in_ranges(points: DataFrame, ranges: DataFrame, key: str, k: int) -> D
     return found.groupBy(*range_columns).agg(least.alias("items"))
 
 
+def _assign_slots(points: DataFrame, ranges: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Number the slots, so that a point lies in a range exactly if ``first_slot <= slot < end_slot``."""
+    ends = F.stack(F.lit(2), F.col("low"), F.lit(_LOW_END), F.col("high"), F.lit(_HIGH_END))
+    marks = (
+        points.select(key, "value", F.lit(_POINT).alias("kind"))
+        .unionByName(ranges.select(key, ends.alias("value", "kind")))
+        .distinct()
+        .withColumn("cuts", (F.col("kind") != _POINT).cast("int"))
+    )
+    marks = materialize(sliced_window(marks, [], [key, "value", "kind"], slot=running_sum("cuts")))
+
+    def with_slot(rows: DataFrame, kind: int, column: str, name: str) -> DataFrame:
+        slots = marks.where(F.col("kind") == kind).select(key, "value", "slot").toDF(key, column, name)
+        return skew_join(rows, slots, [key, column])
+
+    ranges = with_slot(with_slot(ranges, _LOW_END, "low", "first_slot"), _HIGH_END, "high", "end_slot")
+    return with_slot(points, _POINT, "value", "slot"), ranges.where(F.col("first_slot") < F.col("end_slot"))
+
+
 def _covering_blocks() -> Column:
     """The blocks of one size that lie inside the range while their parent block does not."""
     first = F.expr("(first_slot + size - 1) div size")

@@ -7,7 +7,7 @@ pattern must cover the whole text.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import skew_join
+from larder.operators.joins import measured, skew_join, spread
 from larder.operators.ranking import top_per_group
 from larder.operators.substrings import find_terms
 from larder.sources.scratch import materialize
@@ -24,13 +24,6 @@ _TO_REGEX = (
 )
 
 
-def matches_pattern(text: Column, pattern: Column) -> Column:
-    """Whether a text fits a pattern."""
-    for search, replacement in _TO_REGEX:
-        pattern = F.regexp_replace(pattern, search, replacement)
-    return F.rlike(text, F.concat(F.lit(r"(?s)\A"), pattern, F.lit(r"\z")))
-
-
 def count_pattern_matches(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """``pattern``, ``match_count`` and ``first_id`` for each distinct pattern that fits some ``id``, ``text``.
 
@@ -52,8 +45,15 @@ def _by_rarest_run(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     hits = materialize(find_terms(texts.select("id", "text"), runs.select("term").distinct()))
     counted_runs = skew_join(runs, hits.groupBy("term").count(), ["term"], "left")
     rarest = top_per_group(counted_runs, ["pattern"], [F.asc_nulls_first("count"), "term"], 1)
-    candidates = skew_join(hits, rarest.select("pattern", "term"), ["term"]).join(texts, "id")
-    return _tally(candidates.where(matches_pattern(F.col("text"), F.col("pattern"))), "pattern")
+    probes = measured(rarest.select("pattern", "term", _as_regex(F.col("pattern")).alias("regex")))
+    candidates = skew_join(spread(hits, "id").join(texts, "id"), probes, ["term"])
+    return _tally(candidates.where(F.rlike("text", "regex")), "pattern")
+
+
+def _as_regex(pattern: Column) -> Column:
+    for search, replacement in _TO_REGEX:
+        pattern = F.regexp_replace(pattern, search, replacement)
+    return F.concat(F.lit(r"(?s)\A"), pattern, F.lit(r"\z"))
 
 
 def _by_length(texts: DataFrame, patterns: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from larder.sources.feeds import Feed
 from larder.sources.filesystem import Location
 from larder.sources.lookups import write_layouts
 from larder.sources.release import BuildState, Release, open_release
-from larder.sources.scratch import materialize, scratch_scope
+from larder.sources.scratch import scratch_scope
 from larder.sources.tables import literal_table, write_table
 from larder.vocabulary import RATIO_PREFIX
 
@@ -80,15 +80,10 @@ def build(feed: Feed, output_dir: str, report_path: str | None = None, *, search
 
 def write_release(release: Release, folder: str) -> None:
     """Write the five tables, in every order that a lookup needs."""
-
-    def write_large_tables() -> None:
-        # Each stored order samples and then sorts the facts, so they are parsed and joined once beforehand.
-        write_layouts(release.replace(food_nutrients=materialize(release.food_nutrients)), folder)
-
     run_together(
         release.spark,
         [
-            write_large_tables,
+            partial(write_layouts, release, folder),
             partial(write_table, release.categories, folder, "categories"),
             partial(write_table, release.nutrient_categories, folder, "nutrient_categories"),
         ],

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larder.operators.as_of import as_of_join
+from larder.operators.boxes import search_boxes
 from larder.operators.components import connected_components
 from larder.operators.edit_distance import closest_texts
 from larder.operators.neighbours import nearest_in_space, nearest_on_line
@@ -188,6 +189,34 @@ def test_least_items_of_ranges(spark, rng):
     assert_same_rows(found.select("key", "low", "high", F.posexplode("items.id")), expected)
 
 
+def test_boxes_across_many_tiles_and_lots(spark, rng):
+    def value() -> float:
+        return float(rng.choice([5, rng.randint(0, 20)]))
+
+    def limit() -> dict:
+        return {"axis": rng.randrange(5), "low": rng.choice([-math.inf, value()]), "high": value() + 5}
+
+    points = [{axis: value() for axis in rng.sample(range(4), 3)} for _ in range(200)]
+    boxes = [[limit() for _ in range(rng.randint(1, 3))] for _ in range(100)]
+    expected = []
+    for box, limits in enumerate(boxes):
+        inside = sorted(
+            (-point[limits[0]["axis"]], id_)
+            for id_, point in enumerate(points)
+            if all(each["low"] < point.get(each["axis"], math.nan) < each["high"] for each in limits)
+        )
+        expected += [(box, place, id_, -height, len(inside)) for place, (height, id_) in enumerate(inside[:4], 1)]
+    coordinates = [(id_, *coordinate) for id_, point in enumerate(points) for coordinate in point.items()]
+    box_schema = "box bigint, limits array<struct<axis: bigint, low: double, high: double>>"
+    found = search_boxes(
+        literal_table(spark, coordinates, "id bigint, axis bigint, value double"),
+        literal_table(spark, list(enumerate(boxes)), box_schema),
+        k=4,
+        tile_size=32,
+    )
+    assert_same_rows(found.select("box", "place", "id", "value", "count"), expected)
+
+
 def test_neighbours_on_a_line_include_ties_made_by_rounding(spark, rng):
     values = [*(rng.randint(0, 200) / 10 for _ in range(150)), *[5.0] * 60, *(7 + n * 1e-9 for n in range(40)), 90.0]
     rows = [(id_, rng.choice("aab"), value) for id_, value in enumerate(rng.sample(values, len(values)))]
