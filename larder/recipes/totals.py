@@ -10,10 +10,11 @@ joins one row per nutrient however many foods share the name.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.catalog.amounts import foods_by_id, measurements_of
+from larder.functions import exact
 from larder.functions.numbers import finite, in_portion
 from larder.operators.joins import measured, skew_join
 from larder.sources.release import Release
@@ -21,8 +22,8 @@ from larder.vocabulary import ENERGY_AND_MACROS
 
 RECIPE_NUTRIENTS = tuple(ENERGY_AND_MACROS.values())
 
-# Two of these multiply without rounding within Spark's 38 digits.
-_EXACT_FACTOR = "decimal(18, 6)"
+_NAME = ("ingredient", "nutrient_name", "unit")
+_TOTAL = ("recipe_id", "nutrient_name", "unit")
 
 
 def rounded_totals(
@@ -30,17 +31,23 @@ def rounded_totals(
 ) -> DataFrame:
     """The ``total`` per recipe, nutrient name and unit, to one decimal.
 
-    The sum is taken in decimal arithmetic, so a half is rounded the same way under any partitioning.
-    Only a recipe with a factor of a trillion or more falls back to floating point.
+    Factors are taken to six decimals, and their exact sum is rounded once, halves away from zero, however large
+    they are and however the rows are partitioned.
     """
-    value, grams = F.col("value"), F.col("grams")
-    per_name = _values_per_name(release, nutrients, match_on).agg(
-        F.sum(value).alias("value"),
-        _sum_if_complete(value.try_cast(_EXACT_FACTOR), value).try_cast(_EXACT_FACTOR).alias("exact_value"),
+    per_name = (
+        _values_by_name(release, nutrients, match_on)
+        .select("*", F.posexplode_outer(exact.limbs(F.col("value"))).alias("value_place", "value_limb"))
+        .groupBy(*_NAME, "value_place")
+        .agg(F.sum(F.col("value_limb").cast("decimal(9, 0)")).alias("value_limb"))
     )
-    hundredfold = _sum_if_complete(F.col("exact_value") * grams.try_cast(_EXACT_FACTOR), value * grams)
-    total = F.coalesce(F.round(hundredfold, -1).cast("double"), F.round(F.sum(value * grams), -1)) / 100
-    return _lines_per_total(lines, per_name).agg(total.alias("total"))
+    per_place = (
+        _matched_lines(lines, per_name, F.posexplode_outer(exact.limbs(_grams())).alias("grams_place", "grams_limb"))
+        .groupBy(*_TOTAL, (F.col("value_place") + F.col("grams_place")).alias("place"))
+        .agg(F.sum(F.col("value_limb") * F.col("grams_limb")).alias("amount"))
+    )
+    # A product has twice the decimals of a factor, and two more for the 100 g. All but one of them go.
+    total = exact.rounded_sum(F.col("place"), F.col("amount"), dropped_digits=2 * exact.DECIMALS + 1, decimals=1)
+    return per_place.groupBy(*_TOTAL).agg(total.alias("total"))
 
 
 def edible_totals(
@@ -49,21 +56,19 @@ def edible_totals(
     """The unrounded totals for weights as bought, of which each food's waste is not eaten."""
     waste = F.least(F.greatest(finite(F.col("waste_rate")), F.lit(0.0)), F.lit(100.0))
     edible_value = F.col("value") * (1 - waste / 100)
-    per_name = _values_per_name(release, nutrients, match_on).agg(F.sum(edible_value).alias("value"))
-    return _lines_per_total(lines, per_name).agg(F.sum(in_portion(F.col("value"), F.col("grams"))).alias("total"))
+    per_name = _values_by_name(release, nutrients, match_on).groupBy(*_NAME).agg(F.sum(edible_value).alias("value"))
+    matched = _matched_lines(lines, per_name, _grams().alias("grams"))
+    return matched.groupBy(*_TOTAL).agg(F.sum(in_portion(F.col("value"), F.col("grams"))).alias("total"))
 
 
-def _values_per_name(release: Release, nutrients: Collection[str], match_on: str) -> GroupedData:
+def _values_by_name(release: Release, nutrients: Collection[str], match_on: str) -> DataFrame:
     values = measurements_of(release, nutrients).withColumn("value", finite(F.col("value_per_100g")))
-    foods = foods_by_id(release, F.col(match_on).alias("ingredient"), "waste_rate")
-    return skew_join(values, foods, ["food_id"]).groupBy("ingredient", "nutrient_name", "unit")
+    return skew_join(values, foods_by_id(release, F.col(match_on).alias("ingredient"), "waste_rate"), ["food_id"])
 
 
-def _lines_per_total(lines: DataFrame, per_name: DataFrame) -> GroupedData:
-    lines = lines.select("recipe_id", "ingredient", finite(F.col("grams")).alias("grams"))
-    return skew_join(lines, measured(per_name), ["ingredient"]).groupBy("recipe_id", "nutrient_name", "unit")
+def _matched_lines(lines: DataFrame, per_name: DataFrame, weight: Column) -> DataFrame:
+    return skew_join(lines.select("recipe_id", "ingredient", weight), measured(per_name), ["ingredient"])
 
 
-def _sum_if_complete(exact: Column, approximate: Column) -> Column:
-    """The decimal sum, or null if some term was too large to become a decimal."""
-    return F.when(F.count(exact) == F.count(approximate), F.try_sum(exact))
+def _grams() -> Column:
+    return finite(F.col("grams"))

@@ -23,6 +23,21 @@ def test_totals_round_once_and_halves_away_from_zero(spark):
     assert dict(totals.select("recipe_id", "total").collect()) == {1: 1.2, 2: -1.2, 3: 0.1, 4: 1e15, 5: None}
 
 
+def test_huge_factors_leave_the_rest_of_a_total_exact(spark):
+    release = energy_release(spark, ("甲", 1.15), ("大", 1e12), ("巨", 1.5e300), ("微", 0.0000005))
+    beside = {
+        1: [("大", 0.0)],
+        2: [("巨", 1e200), ("巨", -1e200)],
+        3: [("大", 1.5e288), ("巨", -1.0)],
+        4: [("大", -100.0)],
+        5: [("巨", 100.0)],
+        6: [("微", 1e14)],
+    }
+    lines = [(recipe, *line, None) for recipe, others in beside.items() for line in [("甲", 100.0), *others]]
+    totals = dict(rounded_totals(release, recipe_lines(spark, lines)).select("recipe_id", "total").collect())
+    assert totals == {1: 1.2, 2: 1.2, 3: 1.2, 4: -999_999_999_998.9, 5: 1.5e300, 6: 1_000_001.2}
+
+
 def test_loops_outrank_missing_recipes_and_both_spread_upwards(spark):
     uses = [(1, 1), (2, 3), (3, 4), (4, 2), (5, 2), (5, 99)]
     uses += [(6, 99), (7, 6), (7, 8), (9, 10), (11, 8), (12, 11), (12, 8)]
