@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.catalog.amounts import food_amounts
 from larder.catalog.substitutes import WHOLE_PORTION
 from larder.functions.numbers import add_up
-from larder.models.holdout import fold_of
+from larder.models.holdout import code_group, fold_of
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
 from larder.vocabulary import ENERGY_AND_MACROS, KCAL_PER_GRAM, MACROS
@@ -25,7 +25,7 @@ _PRIOR_WEIGHT = 1e-6
 def predict_energy(release: Release) -> DataFrame:
     """``measured_energy`` and ``predicted_energy`` of every food whose three macronutrients are known."""
     foods = food_amounts(release, ENERGY_AND_MACROS, "code").dropna(subset=list(MACROS))
-    foods = materialize(foods.withColumn("fold", fold_of("code", _FOLDS)).drop("code"))
+    foods = materialize(foods.withColumn("fold", fold_of(code_group(), _FOLDS)).drop("code"))
     predicted = F.nanvl(_energy(_fit_factors(foods), F.col("fold")), F.lit(0.0))
     return foods.select(
         "food_id",

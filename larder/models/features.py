@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import fold_ascii, grams
+from larder.models.holdout import code_group
 from larder.operators.joins import skew_join, spread
 from larder.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def tokenize(foods: DataFrame, pieces: Column, *kept: str, within: str | None =
     piece = F.col("piece")
     token = F.when(piece.isNotNull(), F.xxhash64(piece, *([within] if within else []))).otherwise(0)
     with_fallback = F.array_append(F.array_distinct(pieces), F.lit(None).cast("string"))
-    foods = foods.withColumn("code", F.xxhash64("code"))
+    foods = foods.withColumn("code", code_group())
     codes = foods.groupBy("code").agg((F.count("*") > 1).alias("shares_code"))
     foods = materialize(spread(skew_join(foods, codes, ["code"]), "food_id"))
     return foods.withColumn("piece", F.explode(with_fallback)).select(

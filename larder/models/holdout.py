@@ -12,7 +12,12 @@ from larder.session import run_together
 Summarize = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def fold_of(group: str, folds: int) -> Column:
+def code_group() -> Column:
+    """What foods are held out by. Those that share a code go together, and one without a code goes alone."""
+    return F.when(F.isnull("code"), F.xxhash64("food_id")).otherwise(F.xxhash64("code"))
+
+
+def fold_of(group: Column | str, folds: int) -> Column:
     """A number below ``folds`` that all rows of a group share, for models that are fitted once per fold."""
     return F.pmod(F.xxhash64(group), F.lit(folds)).cast("int")
 

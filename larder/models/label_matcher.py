@@ -7,6 +7,7 @@ from larder.diary.photos import clean_label
 from larder.functions.text import fold_case, trim_spaces
 from larder.models.holdout import fold_of
 from larder.operators.joins import skew_join
+from larder.operators.ordering import number_rows
 from larder.operators.ranking import top_per_group
 from larder.search.fuzzy import nearest_names
 from larder.search.synonyms import synonym_pairs
@@ -56,15 +57,15 @@ def _votes_of_users(entries: DataFrame, questions: DataFrame) -> DataFrame:
 
 def _votes_of_names(foods: DataFrame, questions: DataFrame) -> DataFrame:
     """For each label and fold, one vote for the first food that has the nearest name."""
-    names = materialize(
+    distinct_names = (
         foods.unpivot("code", ["name_zh", "name_en"], "field", "name")
         .select("name", "code")
         .union(synonym_pairs(foods, "code").select("synonym", "code"))
         .dropna()
         .groupBy(fold_case(trim_spaces("name")).alias("text"))
         .agg(F.min("code").alias("code"), (F.min("code") == F.max("code")).alias("is_unique"))
-        .withColumn("id", F.xxhash64("text"))
     )
+    names = number_rows(distinct_names, ["text"])
     is_sure = (F.col("distance") == 0) & F.col("is_unique")
     votes = nearest_names(names, questions.select(F.col("label").alias("query")).distinct()).select(
         F.col("query").alias("label"),
