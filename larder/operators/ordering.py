@@ -33,8 +33,6 @@ class SlicedFunction(NamedTuple):
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "id") -> DataFrame:
     """Number the rows from 1 without gaps in the given order, which should leave no ties."""
     sliced = _sorted_slices(rows, order)
-    if _is_one_slice(sliced):
-        return sliced.select(*rows.columns, (F.col(_POSITION) + 1).alias(name))
     # One row per shuffle partition.
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect())
     shifts = [0] * (slices[-1][_SLICE] + 1 if slices else 1)
@@ -51,9 +49,6 @@ def sliced_window(
 ) -> DataFrame:
     """Add one column per function, as if over ``PARTITION BY keys ORDER BY order``."""
     sliced = _sorted_slices(rows, [*keys, *order])
-    if _is_one_slice(sliced):
-        window = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)
-        return sliced.select(*rows.columns, *(f.within_slice(window).alias(name) for name, f in functions.items()))
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = {name: f"_carried_{name}" for name in functions}
     carry_keys = {key: f"_carried_to_{key}" for key in (_SLICE, *keys)}
@@ -125,11 +120,6 @@ def next_value(column: str) -> SlicedFunction:
     )
 
 
-def _is_one_slice(sliced: DataFrame) -> bool:
-    """Adaptive execution merges the slices of a small table, which leaves nothing to carry between them."""
-    return len(sliced.inputFiles()) == 1
-
-
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
