@@ -4,7 +4,7 @@ A food without an amount of a screened nutrient never passes.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from larder.catalog.amounts import food_amounts, foods_by_id, long_amounts, narr
 from larder.functions.numbers import finite
 from larder.operators.boxes import search_boxes
 from larder.operators.joins import skew_join
+from larder.operators.ranking import top
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
 
@@ -36,32 +37,61 @@ def screen_foods(release: Release, bounds: Mapping[str, Bound], *, categorized_o
     return foods.select("food_id", "code", "name_zh", "category", *bounds)
 
 
+def best_in_category(release: Release, category: str, bounds: Sequence[Bound] = (), limit: int = 10) -> DataFrame:
+    """A category's foods that pass a screen, richest in its first nutrient first; without bounds, its first foods."""
+    columns = {f"amount_{number}": bound for number, bound in enumerate(bounds, 1)}
+    if columns:
+        foods = screen_foods(release, columns, categorized_only=True)
+    else:
+        foods = with_category(foods_by_id(release, "code", "name_zh", "category_id"), release, "inner")
+    order = [F.desc("amount_1"), "food_id"] if columns else ["food_id"]
+    best = top(foods.where(F.col("category") == category), order, limit)
+    return best.select("place", "food_id", "code", "name_zh", *columns)
+
+
 def answer_screens(release: Release, requests: DataFrame, k: int = 10) -> DataFrame:
-    """For each request's ``bounds``: the number of passing foods, and the ``k`` richest in its first nutrient.
+    """For each request's ``bounds``: the number of passing foods, and the ``k`` richest in its first nutrient."""
+    found = _search(release, requests, foods_by_id(release, F.lit(0).cast("bigint").alias("group")), k)
+    return found.select("request_id", "place", "food_id", "amount", "match_count")
 
-    A food is a point with one axis per nutrient, and a screen is a box. Equal requests are answered once.
-    """
-    requests = requests.select("request_id", "bounds").where(F.size("bounds") > 0)
-    screens = materialize(requests.groupBy("bounds").agg(F.min("request_id").alias("box")))
-    amounts = (
-        long_amounts(narrowed_to(release, screens.select(F.inline("bounds"))))
-        .join(foods_by_id(release), "food_id", "left_semi")
-        .select(F.col("food_id").alias("id"), F.xxhash64("nutrient_name").alias("axis"), F.col("amount").alias("value"))
-    )
-    found = search_boxes(amounts, screens.withColumn("limits", F.transform("bounds", _as_limits)), k)
-    return skew_join(requests, found.join(screens, "box"), ["bounds"]).select(
+
+def answer_screens_by_category(release: Release, requests: DataFrame) -> DataFrame:
+    """For each request and each category with a passing food: how many pass, and the richest of them."""
+    found = _search(release, requests, foods_by_id(release, F.col("category_id").alias("group")).dropna(), 1)
+    return with_category(found.withColumnRenamed("group", "category_id"), release, "inner").select(
         "request_id",
-        "place",
-        F.col("id").alias("food_id"),
-        F.col("value").alias("amount"),
-        F.col("count").alias("match_count"),
+        "category_id",
+        "category",
+        "match_count",
+        F.col("food_id").alias("best_food_id"),
+        F.col("amount").alias("best_amount"),
     )
 
 
-def _as_limits(bound: Column) -> Column:
-    """An unknown limit does not restrict. A null bound or name gives an axis on which no food has a value."""
-    return F.struct(
-        F.xxhash64(bound["nutrient_name"]).alias("axis"),
-        F.coalesce(finite(bound["above"]), F.lit(-math.inf)).alias("low"),
-        F.coalesce(finite(bound["below"]), F.lit(math.inf)).alias("high"),
+def _search(release: Release, requests: DataFrame, foods: DataFrame, k: int) -> DataFrame:
+    """A food is a point with one axis per nutrient name, and a screen is a box. Equal requests are answered once."""
+    requests = requests.select("request_id", "bounds").where(F.size("bounds") > 0)
+    screens = materialize(requests.groupBy("bounds").agg(F.min("request_id").alias("box")))
+    axes = release.nutrients.groupBy(F.col("name").alias("nutrient_name")).agg(F.min("id").alias("axis"))
+    amounts = long_amounts(narrowed_to(release, screens.select(F.inline("bounds")))).join(foods, "food_id")
+    points = skew_join(amounts, axes, ["nutrient_name"]).withColumnsRenamed({"food_id": "id", "amount": "value"})
+    found = search_boxes(points, _as_boxes(screens, axes), k).join(screens, "box")
+    names = {"id": "food_id", "value": "amount", "count": "match_count"}
+    return skew_join(requests, found, ["bounds"]).withColumnsRenamed(names)
+
+
+def _as_boxes(screens: DataFrame, axes: DataFrame) -> DataFrame:
+    """An unknown limit does not restrict. No food passes a screen with a null bound or an unknown nutrient."""
+    bounds = screens.select("box", F.posexplode("bounds").alias("pos", "bound")).select("box", "pos", "bound.*")
+    limits = F.struct(
+        "axis",
+        F.coalesce(finite(F.col("above")), F.lit(-math.inf)).alias("low"),
+        F.coalesce(finite(F.col("below")), F.lit(math.inf)).alias("high"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("pos", limits.alias("limits"))))["limits"]
+    return (
+        skew_join(bounds, axes, ["nutrient_name"], "left")
+        .groupBy("box")
+        .agg(in_order.alias("limits"), F.bool_and(F.isnotnull("axis")).alias("is_known"))
+        .where("is_known")
     )

@@ -1,15 +1,5 @@
--- uses: amounts_per_food
-WITH limits AS (
-    SELECT request_id, len(bounds) AS needed, unnest(bounds) AS bound, generate_subscripts(bounds, 1) AS pos
-    FROM catalog_requests WHERE kind = 'screen'
-), matches AS (
-    SELECT request_id, food_id, arg_min(amount, pos) AS amount
-    FROM limits JOIN amounts_per_food ON nutrient_name = bound.nutrient_name
-    WHERE (isfinite(bound.above) IS NOT TRUE OR amount > bound.above)
-      AND (isfinite(bound.below) IS NOT TRUE OR amount < bound.below)
-    GROUP BY request_id, food_id, needed HAVING count(*) = needed
-)
+-- uses: screen_matches
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY amount DESC, food_id))::INTEGER AS place,
        food_id, amount, count(*) OVER (PARTITION BY request_id) AS match_count
-FROM matches
+FROM screen_matches
 QUALIFY place <= 10

@@ -19,38 +19,39 @@ from larder.operators.ranking import top_per_group
 from larder.operators.tile_scan import scan_tile
 from larder.sources.scratch import materialize
 
-_TILE_RESULT = "box bigint, count bigint, id array<bigint>, value array<double>"
+_TILE = ("axis", "group", "tile")
+_TILE_RESULT = "box bigint, group bigint, count bigint, id array<bigint>, value array<double>"
 
 
 def search_boxes(coordinates: DataFrame, boxes: DataFrame, k: int, tile_size: int = 16_384) -> DataFrame:
-    """``box``, ``place``, ``id`` and ``value`` of each box's first ``k`` points, and the ``count`` of all.
+    """Per ``box`` and ``group``: the ``place``, ``id`` and ``value`` of its first ``k`` points, and their ``count``.
 
-    ``coordinates`` has a point's ``id`` and its ``value`` on a bigint ``axis``; a point may lack axes.
+    ``coordinates`` has a point's ``id``, its ``group``, and its ``value`` on a bigint ``axis``; a point may lack axes.
     ``boxes`` has a unique ``box`` and its ``limits``, a non-empty array of ``axis``, ``low`` and ``high``.
     Limits are exclusive, and ties go to the lower id. One call of the task code holds at most ``tile_size``
     points and about as many boxes.
     """
     boxes = materialize(boxes.select("box", "limits", F.col("limits")[0].alias("first")))
     tiles = _tiles(coordinates, boxes.select("first.axis").distinct(), tile_size)
-    spans = tiles.groupBy("axis", "tile").agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    spans = tiles.groupBy(*_TILE).agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
     lots = max(math.ceil(boxes.count() / tile_size), 1)
     visits = (
         skew_join(spread(boxes, "box").select("*", "first.axis"), measured(spans), ["axis"])
         .where((F.col("first.low") < F.col("highest")) & (F.col("first.high") > F.col("lowest")))
-        .select("axis", "tile", F.pmod(F.hash("box"), F.lit(lots)).alias("lot"), "box", "limits")
+        .select(*_TILE, F.pmod(F.hash("box"), F.lit(lots)).alias("lot"), "box", "limits")
     )
     tiles = tiles.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
     found = materialize(_scan(tiles, visits, k))
-    offers = found.select("box", F.inline(F.arrays_zip("id", "value")))
-    counts = found.groupBy("box").agg(F.sum("count").alias("count"))
-    return top_per_group(offers, ["box"], [F.desc("value"), "id"], k).join(counts, "box")
+    offers = found.select("box", "group", F.inline(F.arrays_zip("id", "value")))
+    counts = found.groupBy("box", "group").agg(F.sum("count").alias("count"))
+    return top_per_group(offers, ["box", "group"], [F.desc("value"), "id"], k).join(counts, ["box", "group"])
 
 
 def _tiles(coordinates: DataFrame, first_axes: DataFrame, tile_size: int) -> DataFrame:
     """Each point, with all its ``coordinates``, once for every first axis on which it has a value."""
-    points = coordinates.groupBy("id").agg(F.collect_list(F.struct("axis", "value")).alias("coordinates"))
+    points = coordinates.groupBy("id", "group").agg(F.collect_list(F.struct("axis", "value")).alias("coordinates"))
     along_axes = skew_join(points.select("*", F.inline("coordinates")), first_axes, ["axis"], "left_semi")
-    ranked = number_rows(along_axes, ["axis", F.desc("value"), "id"], "rank")
+    ranked = number_rows(along_axes, ["axis", "group", F.desc("value"), "id"], "rank")
     return ranked.withColumn("tile", F.floor(F.col("rank") / tile_size))
 
 
@@ -60,6 +61,5 @@ def _scan(tiles: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     def scan(points: pa.Table, boxes: pa.Table) -> pa.Table:
         return scan_tile(points, boxes, k, schema)
 
-    group = ["axis", "tile", "lot"]
-    tile_groups, visit_groups = (spread(side, *group).groupBy(*group) for side in (tiles, visits))
+    tile_groups, visit_groups = (spread(side, *_TILE, "lot").groupBy(*_TILE, "lot") for side in (tiles, visits))
     return tile_groups.cogroup(visit_groups).applyInArrow(scan, _TILE_RESULT)

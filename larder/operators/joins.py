@@ -10,6 +10,7 @@ from larder.sources.filesystem import Location
 from larder.sources.scratch import materialize, scratch_path
 
 _KEY_HASH = "_key_hash"
+_MOST_KEYS_IN_A_FILTER = 500
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -43,6 +44,20 @@ def measured(table: DataFrame) -> DataFrame:
     return stored.hint("merge")
 
 
+def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value in the one column of ``keys`` is among them.
+
+    A few keys become a literal filter, by which the scan of a table sorted on that column skips nearly all of it.
+    Many are joined.
+    """
+    (column,) = keys.columns
+    keys = keys.dropna().distinct()
+    few = keys.take(_MOST_KEYS_IN_A_FILTER + 1)
+    if len(few) <= _MOST_KEYS_IN_A_FILTER:
+        return rows.where(F.col(column).isin([key for (key,) in few]))
+    return skew_join(rows, measured(keys), [column], "left_semi")
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows over all shuffle partitions, by nearly unique keys, ahead of a step that multiplies them.
 

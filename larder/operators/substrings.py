@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import grams
-from larder.operators.joins import measured, skew_join, spread
+from larder.operators.joins import measured, skew_join, spread, with_key_in
 
 GRAM_WIDTH = 3
 _BLOCK_LENGTH = 64
@@ -49,12 +49,14 @@ def _short_hits(texts: DataFrame, terms: DataFrame) -> DataFrame:
 def _long_hits(texts: DataFrame, terms: DataFrame, postings: DataFrame | None) -> DataFrame:
     """Wherever a trigram that opens some term occurs, cut the text at the lengths of those terms."""
     key = _key(texts)
-    if postings is None:
-        postings = trigram_postings(spread(texts, *key))
     terms = terms.where(_is_long())
     openings = terms.groupBy(F.left("term", F.lit(GRAM_WIDTH)).alias("gram")).agg(
         F.collect_set(F.length("term")).alias("_lengths")
     )
+    if postings is None:
+        postings = trigram_postings(spread(texts, *key))
+    else:
+        postings = with_key_in(postings, openings.select("gram"))
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
     pieces = (
         skew_join(postings, openings, ["gram"])

@@ -1,4 +1,8 @@
-"""Tests the points of one tile against the boxes that reach it, for ``search_boxes``."""
+"""Answers all the boxes that reach one tile of points, for ``search_boxes``.
+
+No point is compared with a box. A limit is two binary searches in the sorted values of its axis, and the points
+between them are the difference of two bit sets, in which the limits of a box are combined 64 points at a time.
+"""
 
 import sys
 
@@ -15,24 +19,48 @@ def scan_tile(points: pa.Table, boxes: pa.Table, k: int, schema: pa.Schema) -> p
     if not points.num_rows or not boxes.num_rows:
         return schema.empty_table()
     points = points.sort_by("rank")
-    ids, values = points["id"].to_numpy(), points["value"].to_numpy()
-    columns = _columns_by_axis(points["coordinates"].combine_chunks())
-    found = []
-    for box in boxes.select(["box", "limits"]).to_pylist():
-        inside = np.ones(len(ids), dtype=bool)
-        for limit in box["limits"]:
-            column = columns.get(limit["axis"], np.nan)
-            inside &= (column > limit["low"]) & (column < limit["high"])
-        hits = np.flatnonzero(inside)
-        if hits.size:
-            found.append({"box": box["box"], "count": hits.size, "id": ids[hits[:k]], "value": values[hits[:k]]})
-    return pa.Table.from_pylist(found, schema)
-
-
-def _columns_by_axis(coordinates: pa.ListArray) -> dict[int, np.ndarray]:
-    """One dense column per axis. A point without that coordinate gets NaN, which lies within no limits."""
-    entries = coordinates.flatten()
-    axes, axis_of_entry = np.unique(entries.field("axis").to_numpy(), return_inverse=True)
-    columns = np.full((len(axes), len(coordinates)), np.nan)
-    columns[axis_of_entry, coordinates.value_parent_indices().to_numpy()] = entries.field("value").to_numpy()
-    return dict(zip(axes.tolist(), columns, strict=True))
+    point, point_axis, value = _flattened(points["coordinates"])
+    box, limit_axis, low, high = _flattened(boxes["limits"])
+    inside = np.full((len(boxes), -(-len(points) // 64)), ~np.uint64(0))
+    for axis in np.unique(limit_axis):
+        limits, has_value = np.flatnonzero(limit_axis == axis), point_axis == axis
+        limited, firsts = np.unique(box[limits], return_index=True)
+        tightest = np.maximum.reduceat(low[limits], firsts), np.minimum.reduceat(high[limits], firsts)
+        inside[limited] &= _points_between(point[has_value], value[has_value], *tightest, inside.shape[1])
+
+    counts = np.bitwise_count(inside).sum(axis=1, dtype=np.int64)
+    found = np.flatnonzero(counts)
+    best = points.select(["id", "value"]).take(_first_bits(inside[found], k)).combine_chunks()
+    bounds = np.concatenate([[0], np.cumsum(np.minimum(counts[found], k))])
+    lists = [pa.ListArray.from_arrays(bounds, column.combine_chunks()) for column in best.columns]
+    group = pa.repeat(points["group"][0], len(found))
+    return pa.table([boxes["box"].take(found), group, counts[found], *lists], schema=schema)
+
+
+def _flattened(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """The row of each struct in a column of lists, followed by the struct's fields."""
+    lists = lists.combine_chunks()
+    return [column.to_numpy() for column in (lists.value_parent_indices(), *lists.flatten().flatten())]
+
+
+def _points_between(point: np.ndarray, value: np.ndarray, low: np.ndarray, high: np.ndarray, words: int) -> np.ndarray:
+    """For each pair of limits, the bit set of the points whose value lies strictly between them."""
+    order = np.argsort(value)
+    point, value = point[order], value[order]
+    ranks = np.concatenate([np.searchsorted(value, low, "right"), np.searchsorted(value, high, "left")])
+    cuts, cut_of_limit = np.unique(ranks, return_inverse=True)
+    below = np.zeros((len(cuts) + 1, words), np.uint64)
+    next_cut = np.searchsorted(cuts, np.arange(len(point)), "right")
+    np.bitwise_or.at(below, (next_cut, point // 64), np.uint64(1) << (point % 64).astype(np.uint64))
+    np.bitwise_or.accumulate(below, axis=0, out=below)
+    return below[cut_of_limit[len(low) :]] & ~below[cut_of_limit[: len(low)]]
+
+
+def _first_bits(bit_sets: np.ndarray, k: int) -> np.ndarray:
+    """The positions of up to ``k`` set bits of each row, row after row."""
+    per_word = np.bitwise_count(bit_sets)
+    before = np.cumsum(per_word, axis=1, dtype=np.int32) - per_word
+    row, word = np.nonzero((per_word > 0) & (before < k))
+    bits = np.unpackbits(bit_sets[row, word].view(np.uint8), bitorder="little").reshape(-1, 64)
+    chosen, bit = np.nonzero(bits & (before[row, word, None] + np.cumsum(bits, axis=1, dtype=np.int32) <= k))
+    return word[chosen] * 64 + bit

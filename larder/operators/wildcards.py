@@ -13,6 +13,7 @@ from larder.operators.substrings import find_terms
 from larder.sources.scratch import materialize
 
 _LITERAL_RUN = "[^%_]+"
+_TESTS_PER_LOT = 1_000_000
 
 # Rewrites that turn a pattern into a regular expression, in order. A piece between two % is pinned to
 # its first occurrence, which loses no match and rules out exponential backtracking.
@@ -27,8 +28,9 @@ _TO_REGEX = (
 def count_pattern_matches(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """``pattern``, ``match_count`` and ``first_id`` for each distinct pattern that fits some ``id``, ``text``.
 
-    Equal texts are tested once. A pattern is tested only on the texts that contain its rarest run of
-    ordinary characters, and one made of wildcards alone is answered from the lengths of the texts.
+    The shapes ``x``, ``x%``, ``%x`` and ``%x%`` are answered by counting per run of ordinary characters, and
+    wildcards alone from the lengths of the texts. Any other pattern is tested on the distinct texts that have its
+    rarest run, at their start or end if that is where the pattern has it.
     """
     distinct_texts = materialize(
         texts.dropna(subset="text").groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("count"))
@@ -40,13 +42,53 @@ def count_pattern_matches(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _by_rarest_run(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    literal_runs = F.array_distinct(F.regexp_extract_all("pattern", F.lit(_LITERAL_RUN), 0))
-    runs = patterns.select("pattern", F.explode(literal_runs).alias("term"))
-    hits = materialize(find_terms(texts.select("id", "text"), runs.select("term").distinct()))
-    counted_runs = skew_join(runs, hits.groupBy("term").count(), ["term"], "left")
-    rarest = top_per_group(counted_runs, ["pattern"], [F.asc_nulls_first("count"), "term"], 1)
-    probes = measured(rarest.select("pattern", "term", _as_regex(F.col("pattern")).alias("regex")))
-    candidates = skew_join(spread(hits, "id").join(texts, "id"), probes, ["term"])
+    parts = F.split("pattern", "[%_]+")
+    runs = (
+        patterns.select("pattern", F.size(parts).alias("parts"), F.posexplode(parts).alias("part", "term"))
+        .where(F.col("term") != "")
+        .select("pattern", _run(F.col("part") == 0, F.col("part") == F.col("parts") - 1).alias("run"))
+    )
+    hits = materialize(_occurrences(texts, runs.select("run.term").distinct()))
+    tallies = materialize(hits.groupBy("run").agg(*_tallies(), F.count("*").alias("texts")))
+
+    is_one_run = F.col("pattern").rlike(rf"\A%*+{_LITERAL_RUN}+%*+\z")
+    answered = runs.where(is_one_run).join(tallies, "run").select("pattern", "match_count", "first_id")
+    counted_runs = skew_join(runs.where(~is_one_run), tallies, ["run"], "left")
+    rarest = top_per_group(counted_runs, ["pattern"], [F.asc_nulls_first("texts"), "run"], 1).dropna(subset="texts")
+    return answered.unionByName(_tested(texts, hits, materialize(rarest.select("pattern", "run", "texts"))))
+
+
+def _run(at_start: Column, at_end: Column) -> Column:
+    """A ``term``, and whether it must open the text, close it, or both, and so be all of it."""
+    return F.struct("term", at_start.alias("at_start"), at_end.alias("at_end"))
+
+
+def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each text with every ``run`` of these terms that it satisfies."""
+    text, term = F.col("text"), F.col("term")
+    anchors = {
+        (False, False): F.lit(True),
+        (True, False): text.startswith(term),
+        (False, True): text.endswith(term),
+        (True, True): text == term,
+    }
+    runs = F.array_compact(F.array(*(F.when(holds, _run(*map(F.lit, ends))) for ends, holds in anchors.items())))
+    found = find_terms(texts.select("id", "text"), terms).join(texts, "id")
+    return found.select("id", "count", F.explode(runs).alias("run"))
+
+
+def _tested(texts: DataFrame, hits: DataFrame, probes: DataFrame) -> DataFrame:
+    """Test each pattern on the texts with its run, which are dealt into more lots the more tests they need."""
+    lots = F.least(F.ceil(F.sum("texts") / _TESTS_PER_LOT), F.max("texts"))
+    shares = measured(probes.groupBy("run").agg(lots.alias("lots")))
+    dealt = skew_join(hits.drop("count"), shares, ["run"]).withColumn("lot", F.pmod(F.xxhash64("id"), F.col("lots")))
+    copies = skew_join(probes, shares, ["run"]).select(
+        "pattern",
+        "run",
+        _as_regex(F.col("pattern")).alias("regex"),
+        F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"),
+    )
+    candidates = spread(copies, "run", "lot").join(dealt.join(texts, "id"), ["run", "lot"])
     return _tally(candidates.where(F.rlike("text", "regex")), "pattern")
 
 
@@ -82,4 +124,8 @@ def _by_length(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _tally(matches: DataFrame, key: str) -> DataFrame:
-    return matches.groupBy(key).agg(F.sum("count").alias("match_count"), F.min("id").alias("first_id"))
+    return matches.groupBy(key).agg(*_tallies())
+
+
+def _tallies() -> list[Column]:
+    return [F.sum("count").alias("match_count"), F.min("id").alias("first_id")]

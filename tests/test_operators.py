@@ -189,7 +189,8 @@ def test_least_items_of_ranges(spark, rng):
     assert_same_rows(found.select("key", "low", "high", F.posexplode("items.id")), expected)
 
 
-def test_boxes_across_many_tiles_and_lots(spark, rng):
+@pytest.mark.parametrize("tile_size", [32, 1000])
+def test_boxes_across_many_tiles_and_lots(spark, rng, tile_size):
     def value() -> float:
         return float(rng.choice([5, rng.randint(0, 20)]))
 
@@ -206,13 +207,13 @@ def test_boxes_across_many_tiles_and_lots(spark, rng):
             if all(each["low"] < point.get(each["axis"], math.nan) < each["high"] for each in limits)
         )
         expected += [(box, place, id_, -height, len(inside)) for place, (height, id_) in enumerate(inside[:4], 1)]
-    coordinates = [(id_, *coordinate) for id_, point in enumerate(points) for coordinate in point.items()]
+    coordinates = [(id_, 0, *coordinate) for id_, point in enumerate(points) for coordinate in point.items()]
     box_schema = "box bigint, limits array<struct<axis: bigint, low: double, high: double>>"
     found = search_boxes(
-        literal_table(spark, coordinates, "id bigint, axis bigint, value double"),
+        literal_table(spark, coordinates, "id bigint, group bigint, axis bigint, value double"),
         literal_table(spark, list(enumerate(boxes)), box_schema),
         k=4,
-        tile_size=32,
+        tile_size=tile_size,
     )
     assert_same_rows(found.select("box", "place", "id", "value", "count"), expected)
 
