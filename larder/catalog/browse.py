@@ -34,17 +34,6 @@ def find_nutrients(release: Release, text: str) -> DataFrame:
     return _placed(nutrients.where(contains_ascii_folded("name", text)), ["name", "nutrient_id"])
 
 
-def food_profile(release: Release, which: Column) -> DataFrame:
-    """Every measurement of the foods that meet a condition, such as ``F.col("name_zh") == "白飯"``."""
-    foods = release.foods.where(which).select(F.col("id").alias("food_id"), "name_zh")
-    return (
-        measurements_of(release)
-        .join(foods, "food_id")
-        .select("food_id", "name_zh", "nutrient_id", "nutrient_name", "value_per_100g", "unit")
-        .orderBy("food_id", "nutrient_id")
-    )
-
-
 def category_sizes(release: Release) -> DataFrame:
     """The number of foods in every category, largest first; an empty category shows 0."""
     sizes = release.foods.groupBy("category_id").agg(F.count("*").alias("food_count"))

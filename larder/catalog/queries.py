@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.catalog import amounts, browse, rankings, requests, screens, substitutes, summaries
+from larder.catalog import amounts, browse, questions, rankings, requests, screens, substitutes, summaries
 from larder.catalog.screens import Bound
 from larder.operators.ranking import top
+from larder.sources.lookups import Lookups, missing_layouts, update_layouts
 from larder.sources.release import open_release
+from larder.sources.scratch import scratch_path
 from larder.sources.tables import read_requests, write_table
 from larder.vocabulary import FAT, MAIN_NUTRIENTS, PROTEIN, SODIUM, VITAMIN
 
 CHICKEN = "雞"
+CHICKEN_FILLET = "家常嫩雞柳"
+CHICKEN_RICE = (("家常香粳飯", 200.0), (CHICKEN_FILLET, 120.0), ("家常炒菜油", 10.0))
 
 
 def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +22,9 @@ def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.row_counts(open_release(spark, data_dir).tables(["foods", "nutrients", "categories"]))
 
 
-def find_foods_by_name(spark: SparkSession, data_dir: str, text: str = CHICKEN) -> DataFrame:
-    """Up to twenty foods whose Chinese name contains a text, with their category."""
-    return browse.find_foods(open_release(spark, data_dir), text)
+def find_foods_by_name(spark: SparkSession, data_dir: str, text: str = CHICKEN, limit: int = 20) -> DataFrame:
+    """The first foods whose Chinese name contains a text, with their category."""
+    return browse.find_foods(open_release(spark, data_dir), text, limit)
 
 
 def find_vitamins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +37,9 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.category_sizes(open_release(spark, data_dir))
 
 
-def foods_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten foods of every category."""
-    return browse.category_previews(open_release(spark, data_dir))
+def foods_in_category(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """The first foods of every category."""
+    return browse.category_previews(open_release(spark, data_dir), limit)
 
 
 def export_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,6 +79,31 @@ def answer_screen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.answer_screens(open_release(spark, data_dir), read_requests(spark, data_dir, "screen"))
 
 
+def screen_foods_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested screen, the categories that hold matching foods, how many, and the best of each."""
+    return screens.answer_screens_by_category(open_release(spark, data_dir), read_requests(spark, data_dir, "screen"))
+
+
+def answer_food_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, food_id: int = 1, name: str = CHICKEN_FILLET
+) -> DataFrame:
+    """One food's profile by id, one by name, and one recipe's totals. Writes the lookups unless they are current."""
+    folder = data_dir
+    if missing_layouts(spark, data_dir):
+        folder = output_dir or scratch_path(spark, "lookups")
+        update_layouts(spark, data_dir, folder)
+    lookups = Lookups(spark, data_dir, folder)
+
+    def answer(question: str, rows: DataFrame, value: str = "value_per_100g") -> DataFrame:
+        return rows.select(F.lit(question).alias("question"), "nutrient_name", F.col(value).alias("value"), "unit")
+
+    return (
+        answer("by_id", questions.food_profile(lookups, "id", food_id))
+        .union(answer("by_name", questions.food_profile(lookups, "name_zh", name)))
+        .union(answer("recipe", questions.one_recipe(lookups, CHICKEN_RICE), "total"))
+    )
+
+
 def lookup_food_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that each exact-name lookup asks for."""
     return requests.profiles_by_exact_name(open_release(spark, data_dir), read_requests(spark, data_dir, "lookup"))

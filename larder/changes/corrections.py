@@ -4,7 +4,7 @@ For each *pair* of code and nutrient name, the change that takes effect last dec
 the one with the greatest id. So neither the order of arrival nor a redelivery matters.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.catalog.amounts import foods_by_id, measurements_of
@@ -12,10 +12,15 @@ from larder.functions.numbers import finite
 from larder.operators.joins import skew_join
 from larder.operators.ordering import next_value, running_sum, sliced_window
 from larder.operators.ranking import top_per_group
+from larder.sources.filesystem import Location
+from larder.sources.patched import PatchedTable
 from larder.sources.release import Release
+from larder.sources.scratch import materialize
 
 PAIR = ["code", "nutrient_name"]
 
+_FACT_KEY = ["food_id", "nutrient_id"]
+
 
 def value_per_pair(measurements: DataFrame) -> DataFrame:
     """One row per pair without nulls, with its greatest finite ``value_per_100g``, or null if it has none."""
@@ -68,6 +73,37 @@ def apply_changes(values: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def current_values(spark: SparkSession, folder: str) -> PatchedTable:
+    """The corrected measurements that ``apply_value_changes`` keeps in a folder."""
+    schema = "code string, nutrient_name string, value_per_100g double, change_id bigint"
+    return PatchedTable(Location(spark, folder) / "current_values", schema, "code")
+
+
+def corrected_facts(release: Release, changes: DataFrame) -> DataFrame:
+    """``food_nutrients`` after the changes, each of which covers every food with its code and nutrient with its name.
+
+    The rows of covered combinations go. An upsert puts one in their place, without a sample count or deviation.
+    """
+    foods = foods_by_id(release, "code")
+    nutrients = release.nutrients.select(F.col("id").alias("nutrient_id"), F.col("name").alias("nutrient_name"))
+    deciding = skew_join(deciding_changes(valid_changes(changes)), nutrients, ["nutrient_name"])
+    covered = materialize(skew_join(foods, deciding, ["code"]).select(*_FACT_KEY, "value_per_100g", "deleted"))
+    untouched = skew_join(release.food_nutrients, covered, _FACT_KEY, "left_anti")
+    return untouched.unionByName(covered.where(~F.col("deleted")).drop("deleted"), allowMissingColumns=True)
+
+
+def unapplied_changes(release: Release, changes: DataFrame) -> DataFrame:
+    """The invalid changes, and those that name no food or no nutrient of the release, each once with the ``reason``."""
+    codes = release.foods.select("code", F.lit(True).alias("has_food")).distinct()
+    names = release.nutrients.select(F.col("name").alias("nutrient_name"), F.lit(True).alias("has_nutrient")).distinct()
+    unmatched = F.when(F.isnull("has_food"), "no food has this code").when(
+        F.isnull("has_nutrient"), "no nutrient has this name"
+    )
+    matched = skew_join(skew_join(changes, codes, ["code"], "left"), names, ["nutrient_name"], "left")
+    reason = F.coalesce(fault(), unmatched).alias("reason")
+    return matched.select(*changes.columns, reason).dropna(subset="reason").distinct()
+
+
 def history(values: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each corrected pair, and the period from ``valid_from`` to ``valid_to`` when it held.
 

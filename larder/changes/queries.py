@@ -4,16 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.changes import corrections, diff, impact
 from larder.feed import normalize
+from larder.sources.derived import fingerprint
 from larder.sources.release import open_release
+from larder.sources.scratch import scratch_path
 from larder.sources.tables import read_table, write_table
 
+_MEASURED_TABLES = ("foods", "nutrients", "food_nutrients")
+
 
 def apply_value_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The release's measurements with all corrections merged in. Writes ``current_values`` and ``invalid_changes``."""
-    changes = _changes(spark, data_dir)
+    """The release's measurements with all corrections merged in. Writes ``current_values`` and ``invalid_changes``.
+
+    The measurements are written once per release, and afterwards only the buckets whose corrections differ.
+    """
+    output_dir, changes = output_dir or scratch_path(spark, "corrections"), _changes(spark, data_dir)
     write_table(corrections.invalid_changes(changes), output_dir, "invalid_changes")
-    values = write_table(corrections.released_values(open_release(spark, data_dir)), output_dir, "current_values")
-    return write_table(corrections.apply_changes(values, changes), output_dir, "current_values")
+    released = corrections.released_values(open_release(spark, data_dir))
+    source = fingerprint(spark, data_dir, *_MEASURED_TABLES)
+    values = corrections.current_values(spark, output_dir)
+    values.update(released, source, changes.where(corrections.fault().isNull()), corrections.apply_changes)
+    return values.read()
 
 
 def value_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +39,22 @@ def diff_release_values(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(diff.diff_values(old, new), output_dir, "value_differences")
 
 
+def diff_published_releases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, old_dir: str | None = None
+) -> DataFrame:
+    """The measurements that differ from an older release's. Writes ``release_differences``.
+
+    That is the release in ``old_dir``, or else the tables beside this one whose names start with ``previous_``.
+    """
+    new = open_release(spark, data_dir)
+    if old_dir:
+        old = open_release(spark, old_dir)
+    else:
+        old = new.replace(**{name: read_table(spark, data_dir, f"previous_{name}") for name in _MEASURED_TABLES})
+    differences = diff.diff_values(corrections.released_values(old), corrections.released_values(new))
+    return write_table(differences, output_dir, "release_differences")
+
+
 def diff_release_foods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each code's stored id, its id in the feed, and the attributes that changed. Writes ``food_id_map``."""
     old = diff.comparable_foods(open_release(spark, data_dir))

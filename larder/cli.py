@@ -15,7 +15,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.catalog.browse import food_profile
+from larder.catalog.questions import food_profile, one_recipe
+from larder.catalog.screens import Bound, best_in_category
 from larder.changes.corrections import released_values
 from larder.changes.diff import diff_values
 from larder.jobs import AREAS, all_jobs, jobs_of
@@ -23,19 +24,21 @@ from larder.plans.build import build
 from larder.plans.monthly import run_monthly
 from larder.plans.playground import FOOD_PREVIEW, run_sql
 from larder.plans.publish import ReleaseShelf, verify_checksums
+from larder.plans.revise import publish_corrections, publish_update
 from larder.quality.validation import Thresholds, validate_stored
-from larder.recipes.totals import rounded_totals
+from larder.search.index import stored_indexes
 from larder.search.phrase import search_foods, search_nutrient_names
 from larder.session import create_session
-from larder.sources.deliveries import landed_files
 from larder.sources.feeds import FEED_FORMATS, Feed, open_feed
-from larder.sources.lookups import look_up
+from larder.sources.lookups import Lookups, look_up
 from larder.sources.release import IncompleteReleaseError, open_release
-from larder.sources.tables import literal_table, write_table
-from larder.streaming.ingest import FileIngestion
+from larder.sources.tables import write_table
+from larder.streaming.ingest import LandingIngestion
 
 SUCCESS, CHECK_FAILED, BAD_INPUT = 0, 1, 2
 
+_PARSERS = {int: int, float: float, date: date.fromisoformat}
+
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | int]
 
@@ -78,10 +81,24 @@ def _monthly(spark: SparkSession, args: Arguments) -> int:
 def _package(spark: SparkSession, args: Arguments) -> int:
     """publish a release as it is, under a dated version with checksums"""
     shelf = ReleaseShelf(spark, args.releases)
-    print(shelf.path(shelf.package(open_release(spark, args.release), args.date)))
+    version, _ = shelf.package(open_release(spark, args.release), args.date)
+    print(shelf.path(version))
+    return SUCCESS
+
+
+def _correct(spark: SparkSession, args: Arguments) -> int:
+    """publish a release with a table of corrections applied, under a dated version"""
+    shelf, changes = ReleaseShelf(spark, args.releases), spark.read.parquet(args.changes)
+    print(shelf.path(publish_corrections(open_release(spark, args.release), changes, shelf, args.date)))
     return SUCCESS
 
 
+def _update(spark: SparkSession, args: Arguments) -> DataFrame:
+    """publish what a feed builds under the ids of a stored release, with the changes that lead there"""
+    shelf = ReleaseShelf(spark, args.releases)
+    return publish_update(open_release(spark, args.release), _feed(spark, args).records, shelf, args.date)
+
+
 def _verify(spark: SparkSession, args: Arguments) -> int:
     """compare the files of a published release with its checksums"""
     status = SUCCESS
@@ -94,14 +111,13 @@ def _verify(spark: SparkSession, args: Arguments) -> int:
 def _ingest(spark: SparkSession, args: Arguments) -> int:
     """append the cleaned records of files that have landed since the last time"""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    files = landed_files(spark, args.landing, stream=True)
-    FileIngestion(spark, args.tables).start(files, **trigger).awaitTermination()
+    LandingIngestion(spark, args.tables, args.landing).watch(**trigger).awaitTermination()
     return SUCCESS
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """answer a SQL query over the five tables"""
-    return run_sql(open_release(spark, args.release), args.query)
+    """answer a SQL query over the five tables, search_foods(phrase) and search_nutrients(phrase)"""
+    return run_sql(open_release(spark, args.release), args.query, indexes=stored_indexes(spark, args.release))
 
 
 def _search(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -116,17 +132,21 @@ def _lookup(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """list every measurement of a food"""
-    return food_profile(open_release(spark, args.release), F.col(args.by) == args.food)
+    return food_profile(Lookups(spark, args.release), args.by, args.food).orderBy("food_id", "nutrient_id")
 
 
 def _recipe(spark: SparkSession, args: Arguments) -> DataFrame:
     """total the energy and macronutrients of one recipe"""
-    lines = literal_table(spark, args.lines, "ingredient string, grams double").withColumn("recipe_id", F.lit(1))
-    release = open_release(spark, args.release)
-    known = release.foods.where(F.col(args.by).isin([name for name, _ in args.lines])).select(args.by)
-    for (unknown,) in lines.select("ingredient").subtract(known).collect():
+    lookups, ingredients = Lookups(spark, args.release), [name for name, _ in args.lines]
+    known = lookups.rows_with("foods", args.by, ingredients).select(args.by).distinct().collect()
+    for unknown in sorted(set(ingredients) - {name for (name,) in known}):
         print(f"warning: {unknown} matches no food and adds nothing", file=sys.stderr)
-    return rounded_totals(release, lines, match_on=args.by).drop("recipe_id")
+    return one_recipe(lookups, args.lines, args.by)
+
+
+def _screen(spark: SparkSession, args: Arguments) -> DataFrame:
+    """list a category's best foods within some bounds, or without any its first foods"""
+    return best_in_category(open_release(spark, args.release), args.category, args.bounds, args.limit)
 
 
 def _diff(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -137,8 +157,14 @@ def _diff(spark: SparkSession, args: Arguments) -> DataFrame:
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """run a named job on a folder of tables"""
     job = all_jobs()[args.name]
-    writes_tables = "output_dir" in inspect.signature(job).parameters
-    return job(spark, args.tables, **({"output_dir": args.output} if writes_tables else {}))
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    parsers = {parameter.name: _PARSERS.get(type(parameter.default), str) for parameter in optional}
+    given = {"output_dir": args.output} if "output_dir" in parsers else {}
+    for name, _, value in (argument.partition("=") for argument in args.arguments):
+        if name not in parsers:
+            raise ValueError(f"{args.name} has no parameter {name}; it has {', '.join(parsers) or 'none'}")
+        given[name] = parsers[name](value)
+    return job(spark, args.tables, **given)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
@@ -165,6 +191,12 @@ def _recipe_line(text: str) -> tuple[str, float]:
     return ingredient, float(grams)
 
 
+def _bound(text: str) -> Bound:
+    nutrient, limits = text.rsplit("=", 1)
+    above, below = limits.split(":")
+    return Bound(nutrient, float(above or "-inf"), float(below or "inf"))
+
+
 def _job_list() -> str:
     lines = []
     for area in AREAS:
@@ -205,6 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_validate, "release", checks).add_argument("--require-indexes", action="store_true")
     add(_monthly, "feed releases", feed, checks, dated)
     add(_package, "release releases", dated)
+    add(_correct, "release changes releases", dated)
+    add(_update, "release feed releases", feed, dated, rows)
     add(_verify, "release")
     add(_ingest, "landing tables").add_argument("--every", help="keep running, at an interval such as '1 minute'")
     add(_sql, "release", rows).add_argument("query", nargs="?", default=FOOD_PREVIEW)
@@ -214,9 +248,13 @@ def _parser() -> argparse.ArgumentParser:
     recipe = add(_recipe, "release", rows)
     recipe.add_argument("lines", nargs="+", type=_recipe_line, metavar="ingredient=grams")
     recipe.add_argument("--by", choices=("name_zh", "code"), default="name_zh")
+    screen = add(_screen, "release category", rows)
+    screen.add_argument("bounds", nargs="*", type=_bound, metavar="nutrient=above:below")
+    screen.add_argument("--limit", type=int, default=10)
     add(_diff, "old new", rows)
     running = add(_run, "", rows)
     running.add_argument("name", choices=all_jobs(), metavar="job")
     running.add_argument("tables")
+    running.add_argument("arguments", nargs="*", metavar="parameter=value")
     running.epilog, running.formatter_class = _job_list(), argparse.RawDescriptionHelpFormatter
     return parser

@@ -39,9 +39,10 @@ def meal_pieces(entries: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
-def merge_meals(pieces: DataFrame) -> DataFrame:
+def merge_meals(pieces: DataFrame, *, cut_at_midnight: bool = False) -> DataFrame:
     """Merge pieces, or whole meals, that overlap or lie no more than the pause apart."""
-    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    days = [F.to_date("started_at")] if cut_at_midnight else []
+    in_order = Window.partitionBy("user_id", *days).orderBy("started_at")
     latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_meal = latest_end.isNull() | (F.col("started_at") - latest_end > MEAL_PAUSE)
     return (

@@ -50,6 +50,12 @@ def fold_case(text: Column | str) -> Column:
     return F.translate(text, "".join(foldings), "".join(foldings.values()))
 
 
+def fold_case_sql(expression: str) -> str:
+    """``fold_case`` as SQL text."""
+    foldings = _simple_foldings()
+    return f"translate({expression}, '{''.join(foldings)}', '{''.join(foldings.values())}')"
+
+
 def fold_literal(text: str) -> str:
     """``fold_case`` for a single Python string, such as a term typed on the command line."""
     return text.translate(str.maketrans(_simple_foldings()))

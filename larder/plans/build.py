@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from larder.catalog.browse import row_counts
 from larder.feed.normalize import normalize
-from larder.search.index import FOOD_INDEX, NUTRIENT_INDEX, food_index, nutrient_index, write_index
+from larder.search.index import FOOD_INDEX, INDEXES, NUTRIENT_INDEX, food_index, nutrient_index, write_index
 from larder.session import run_together
+from larder.sources.derived import fingerprint, record_source
 from larder.sources.feeds import Feed
 from larder.sources.filesystem import Location
-from larder.sources.lookups import write_layouts
+from larder.sources.lookups import record_layouts, write_layouts
 from larder.sources.release import BuildState, Release, open_release
 from larder.sources.scratch import scratch_scope
-from larder.sources.tables import literal_table, write_table
+from larder.sources.tables import literal_table, table_path, write_table
 from larder.vocabulary import RATIO_PREFIX
 
 logger = logging.getLogger(__name__)
@@ -54,18 +55,12 @@ def build(feed: Feed, output_dir: str, report_path: str | None = None, *, search
     with scratch_scope(spark):
         release = normalize(feed.records)
         BuildState(complete=False).save(spark, output_dir)
-        _, indexed = run_together(
-            spark,
-            [
-                lambda: write_release(release, output_dir),
-                lambda: search_indexes and _try_to_index(release, output_dir),
-            ],
-        )
+        indexed = store_release(release, output_dir, search_indexes=search_indexes)
     if not indexed:
         warnings.append(NO_SEARCH_WARNING)
     if feed.delivery and (rejected := write_table(feed.delivery.rejected, output_dir, "rejected_files").count()):
         warnings.append(f"files rejected: {rejected}")
-    BuildState(complete=True, indexed=indexed).save(spark, output_dir)
+    BuildState(complete=True).save(spark, output_dir)
 
     written = open_release(spark, output_dir)
     ratio_nutrients = written.nutrients.where(F.col("name").startswith(RATIO_PREFIX))
@@ -78,16 +73,25 @@ def build(feed: Feed, output_dir: str, report_path: str | None = None, *, search
     return report
 
 
-def write_release(release: Release, folder: str) -> None:
-    """Write the five tables, in every order that a lookup needs."""
-    run_together(
-        release.spark,
+def store_release(release: Release, folder: str, *, search_indexes: bool = True) -> bool:
+    """Write the five tables in every order that a lookup needs, and the indexes. Returns whether it has those."""
+    spark = release.spark
+    indexed, *_ = run_together(
+        spark,
         [
+            lambda: search_indexes and _try_to_index(release, folder),
             partial(write_layouts, release, folder),
             partial(write_table, release.categories, folder, "categories"),
             partial(write_table, release.nutrient_categories, folder, "nutrient_categories"),
         ],
     )
+    record_layouts(spark, folder, folder)
+    for name, table in INDEXES.items():
+        if indexed:
+            record_source(spark, folder, name, fingerprint(spark, folder, table))
+        else:
+            Location(spark, table_path(folder, name)).set_aside()
+    return indexed
 
 
 def _try_to_index(release: Release, folder: str) -> bool:

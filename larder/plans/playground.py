@@ -1,25 +1,102 @@
 """Ad-hoc, read-only SQL over a release, in Spark's dialect."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, SparkSession
 
+from larder.search.index import FOOD_INDEX, NUTRIENT_INDEX
+from larder.search.table_functions import define_search
 from larder.sources.release import Release
 
 FOOD_PREVIEW = "SELECT * FROM foods ORDER BY id LIMIT 10"
+VITAMINS_IN_CHICKEN = """
+    SELECT food_id, name_zh, nutrient_id, nutrients.name AS nutrient_name, value_per_100g, unit
+    FROM search_foods('Chicken') JOIN foods USING (id)
+    JOIN food_nutrients ON food_id = foods.id
+    JOIN nutrients ON nutrient_id = nutrients.id
+    WHERE nutrient_id IN (SELECT id FROM search_nutrients('維生素'))
+"""
+SEARCH_FUNCTIONS = {"search_foods": FOOD_INDEX, "search_nutrients": NUTRIENT_INDEX}
 
+_REFLECTION = {"reflect", "try_reflect", "java_method"}
+_FINAL_SEMICOLON = re.compile(r";(?=(?:[\s;]|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/)*\Z)", re.DOTALL)
 
-def run_sql(release: Release, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+
+class ForbiddenQueryError(ValueError):
+    """The query could run code, or reach files, outside the release."""
+
+
+def run_sql(
+    release: Release,
+    text: str,
+    parameters: Mapping[str, object] | None = None,
+    indexes: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Answer one query over the five tables, which become temporary views under their own names.
 
-    ``parameters`` fills ``:name`` markers. Blank text raises ``ValueError``. A faulty query raises Spark's
-    ``AnalysisException``, and so does any statement that is not a query, before it can change anything.
+    With ``indexes`` it may also call ``search_foods(phrase)`` and ``search_nutrients(phrase)``, tables of the ``id``
+    of each hit. ``parameters`` fills ``:name`` markers.
+
+    Blank text raises ``ValueError``. A faulty query raises Spark's ``AnalysisException``, and so does any statement
+    that is not a query. Scripts, reflection, paths and computed names raise ``ForbiddenQueryError``. All of that
+    happens before anything runs.
     """
-    query = text.strip().rstrip(";").strip()
-    if not query:
+    if not text.replace(";", "").strip():
         raise ValueError("the query is blank")
     spark = release.spark
-    spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    query, plan = _parse(spark, text.strip())
+    searched = set()
+    for kind, node in _nodes(spark, plan):
+        _refuse_if_unsafe(kind, node)
+        if kind == "UnresolvedTableValuedFunction":
+            searched.add(node.name().last().lower())
+    for function in searched & SEARCH_FUNCTIONS.keys():
+        if SEARCH_FUNCTIONS[function] not in (indexes or {}):
+            raise ValueError(f"{function} needs the index {SEARCH_FUNCTIONS[function]}, which is missing or stale")
+        define_search(function, indexes[SEARCH_FUNCTIONS[function]])
     for name, table in release.tables().items():
         table.createOrReplaceTempView(name)
     return spark.sql(query, args=dict(parameters or {}))
+
+
+def _parse(spark: SparkSession, text: str) -> tuple[str, JavaObject]:
+    """The query without its final semicolon. Only Spark's parser can tell that from one inside a literal."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    for semicolon in _FINAL_SEMICOLON.finditer(text):
+        try:
+            return text[: semicolon.start()], parser.parseQuery(text[: semicolon.start()])
+        except ParseException:
+            continue
+    return text, parser.parseQuery(text)
+
+
+def _nodes(spark: SparkSession, plan: JavaObject) -> Iterator[tuple[str, JavaObject]]:
+    """Every plan and expression node by its kind. Following all fields also reaches subqueries and named windows."""
+    product, iterable = map(spark._jvm.java.lang.Class.forName, ("scala.Product", "scala.collection.Iterable"))
+    pending = [plan]
+    while pending:
+        node = pending.pop()
+        if iterable.isInstance(node):
+            parts = node.iterator()
+        elif product.isInstance(node):
+            yield node.productPrefix(), node
+            parts = node.productIterator()
+        else:
+            continue
+        while parts.hasNext():
+            if isinstance(part := parts.next(), JavaObject):
+                pending.append(part)
+
+
+def _refuse_if_unsafe(kind: str, node: JavaObject) -> None:
+    if kind == "ScriptTransformation":
+        raise ForbiddenQueryError("a query may not run scripts")
+    if kind == "UnresolvedFunction" and node.nameParts().last().lower() in _REFLECTION:
+        raise ForbiddenQueryError("a query may not call Java methods")
+    if kind == "UnresolvedRelation" and node.multipartIdentifier().size() > 1:
+        raise ForbiddenQueryError(f"{node.name()} is not a table of the release")
+    if kind.endswith("WithUnresolvedIdentifier"):
+        raise ForbiddenQueryError("a query may not compute names with IDENTIFIER")

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import run_together
+from larder.sources.files import file_digest, list_files
 from larder.sources.filesystem import Location, OwnFolder
 from larder.sources.release import Release, open_release
+from larder.sources.scratch import materialize
 from larder.sources.tables import write_table
 
 CHECKSUM_FILE = "checksums.txt"
@@ -68,24 +70,24 @@ class ReleaseShelf:
         finally:
             folder.remove()
 
-    def publish(self, staged: Location, version: str) -> None:
-        """Make a staged release visible under a version that is not taken."""
+    def publish(self, staged: Location, version: str) -> DataFrame:
+        """Make a staged release visible under a version that is not taken. Returns the verification of its files."""
         write_checksums(self.spark, staged.path)
-        damaged = verify_checksums(self.spark, staged.path).where(~F.col("ok")).first()
-        if damaged:
+        verified = materialize(verify_checksums(self.spark, staged.path))
+        if damaged := verified.where(~F.col("ok")).first():
             raise ChecksumError(f"{damaged.file} of {version} does not match {CHECKSUM_FILE}")
         target = self.root / version
         staged.rename(target)
         (target / _PUBLISHED_MARKER).write_text([version, "\n"])
+        return verified
 
-    def package(self, release: Release, run_date: date) -> str:
-        """Publish the five tables exactly as they are, without validating them. Returns the version."""
+    def package(self, release: Release, run_date: date) -> tuple[str, DataFrame]:
+        """Publish the five tables as they are, without validating them. Returns the version and its verification."""
         with self.staging() as staged:
             writes = [partial(write_table, table, staged.path, name) for name, table in release.tables().items()]
             run_together(self.spark, writes)
             version = self.next_version(run_date)
-            self.publish(staged, version)
-        return version
+            return version, self.publish(staged, version)
 
 
 def write_checksums(spark: SparkSession, folder: str) -> None:
@@ -108,8 +110,8 @@ def verify_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return compared.select("file", "size_bytes", F.col("sha256").eqNullSafe(F.col("listed")).alias("ok"))
 
 
-def describe_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table of a published release: its rows, its distinct rows, and the state of its files."""
+def describe_published(spark: SparkSession, folder: str, verified: DataFrame) -> DataFrame:
+    """Per table of a published release: its rows, its distinct rows, and the state of its ``verified`` files."""
 
     def rows_of(name: str, table: DataFrame) -> DataFrame:
         return (
@@ -122,23 +124,16 @@ def describe_published(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
 
-    files = (
-        verify_checksums(spark, folder)
-        .groupBy(F.substring_index("file", ".parquet", 1).alias("table_name"))
-        .agg(
-            F.bool_and("ok").alias("checksums_ok"),
-            F.count("size_bytes").alias("file_count"),
-            F.sum("size_bytes").alias("size_bytes"),
-        )
+    files = verified.groupBy(F.substring_index("file", ".parquet", 1).alias("table_name")).agg(
+        F.bool_and("ok").alias("checksums_ok"),
+        F.count("size_bytes").alias("file_count"),
+        F.sum("size_bytes").alias("size_bytes"),
     )
     tables = open_release(spark, folder).tables()
     return reduce(DataFrame.unionByName, (rows_of(*table) for table in tables.items())).join(files, "table_name")
 
 
 def _data_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return files.select(
-        F.substr("path", F.lit(len(Location(spark, folder).uri) + 2)).alias("file"),
-        F.col("length").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+    files = list_files(spark, folder).withColumnRenamed("file_name", "file")
+    data_files = files.where(F.col("file").endswith(".parquet") & ~F.col("file").rlike("(^|/)[_.]"))
+    return data_files.select("file", "size_bytes", file_digest("path").alias("sha256"))

@@ -5,19 +5,23 @@ Their default run dates are fixed, so that a trial run gives the same result on
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans.build import build
 from larder.plans.monthly import run_monthly
-from larder.plans.playground import FOOD_PREVIEW, run_sql
+from larder.plans.playground import FOOD_PREVIEW, VITAMINS_IN_CHICKEN, run_sql
 from larder.plans.publish import ReleaseShelf, describe_published
+from larder.plans.revise import publish_corrections, publish_update
+from larder.search.index import INDEXES, current_index
+from larder.session import run_together
 from larder.sources.feeds import open_feed
-from larder.sources.lookups import describe_layouts, write_layouts
+from larder.sources.lookups import describe_layouts, update_layouts
 from larder.sources.release import open_release
 from larder.sources.scratch import scratch_path
-from larder.sources.tables import table_path
+from larder.sources.tables import read_table, table_path
 
 
 def build_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,18 +53,44 @@ def package_release(
 ) -> DataFrame:
     """Publish the stored tables as a dated, checksummed release, and describe the published copy."""
     shelf = ReleaseShelf(spark, output_dir or scratch_path(spark, "releases"))
-    version = shelf.package(open_release(spark, data_dir), run_date)
-    tables = describe_published(spark, shelf.path(version))
+    version, verified = shelf.package(open_release(spark, data_dir), run_date)
+    tables = describe_published(spark, shelf.path(version), verified)
     return tables.select("table_name", F.lit(version).alias("version"), *tables.columns[1:])
 
 
 def write_lookup_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the release in the orders that its seven lookups need, and describe each one's keys."""
     output_dir = output_dir or scratch_path(spark, "lookups")
-    write_layouts(open_release(spark, data_dir), output_dir)
+    update_layouts(spark, data_dir, output_dir)
     return describe_layouts(spark, output_dir)
 
 
 def playground_sql(spark: SparkSession, data_dir: str, query: str = FOOD_PREVIEW) -> DataFrame:
     """Answer any SQL query over the release; by default, a preview of ten foods."""
     return run_sql(open_release(spark, data_dir), query)
+
+
+def search_from_sql(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, query: str = VITAMINS_IN_CHICKEN
+) -> DataFrame:
+    """Answer SQL that may call ``search_foods`` and ``search_nutrients``. Writes the indexes unless they are current."""
+    indexes = run_together(spark, [partial(current_index, spark, data_dir, name, output_dir) for name in INDEXES])
+    return run_sql(open_release(spark, data_dir), query, indexes=dict(zip(INDEXES, indexes, strict=True)))
+
+
+def publish_corrected_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Publish the release with ``value_changes`` applied as a new version, and return its measurements."""
+    shelf = ReleaseShelf(spark, output_dir or scratch_path(spark, "releases"))
+    changes = read_table(spark, data_dir, "value_changes")
+    version = publish_corrections(open_release(spark, data_dir), changes, shelf, run_date)
+    return open_release(spark, shelf.path(version)).food_nutrients.select(F.lit(version).alias("version"), "*")
+
+
+def update_release_from_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = date(2025, 6, 1)
+) -> DataFrame:
+    """Publish what ``feed_records`` builds under the ids of the stored release, and count the changes per table."""
+    shelf = ReleaseShelf(spark, output_dir or scratch_path(spark, "releases"))
+    return publish_update(open_release(spark, data_dir), read_table(spark, data_dir, "feed_records"), shelf, run_date)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import add_up, is_finite
 from larder.operators.joins import skew_join
 from larder.search.index import INDEXES, NUTRIENT_INDEX, match_phrase, stored_indexes
+from larder.sources.filesystem import Location
 from larder.sources.lookups import missing_layouts
 from larder.sources.release import Release, open_release
-from larder.sources.tables import literal_table
+from larder.sources.tables import literal_table, table_path
 from larder.vocabulary import ENERGY, RATIO_COMPONENTS, VITAMIN
 
 VERDICT = "verdict"
@@ -100,15 +101,18 @@ def validate_tables(release: Release, thresholds: Thresholds = DEFAULT_THRESHOLD
 def validate_stored(
     spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, *, require_indexes: bool = False
 ) -> Validation:
-    """Check a stored release: its data, and that it has both search indexes or neither.
+    """Check a stored release: its data, and that it has both search indexes, complete and current, or neither.
 
     With ``require_indexes`` it must have both, and every lookup layout as well.
     """
     checks = validate_tables(open_release(spark, folder), thresholds).checks
     indexes = stored_indexes(spark, folder)
     faults = []
-    if indexes or require_indexes:
-        faults += [f"search index {name} is missing" for name in INDEXES if name not in indexes]
+    for name in sorted(INDEXES.keys() - indexes.keys()):
+        if Location(spark, table_path(folder, name)).exists():
+            faults.append(f"search index {name} is unfinished, or older than {INDEXES[name]}")
+        elif indexes or require_indexes:
+            faults.append(f"search index {name} is missing")
     if NUTRIENT_INDEX in indexes:
         by_scan = next(check.observed for check in checks if check.name == "vitamin_hits")
         by_index = match_phrase(indexes[NUTRIENT_INDEX], VITAMIN).count()

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from larder.functions.text import fold_case, fold_literal
 from larder.operators.joins import skew_join, spread
 from larder.operators.substrings import GRAM_WIDTH, trigram_postings
+from larder.sources.derived import fingerprint, is_current, record_source
 from larder.sources.filesystem import Location
-from larder.sources.release import BuildState
-from larder.sources.scratch import materialize
-from larder.sources.tables import read_table, table_path, write_table
+from larder.sources.patched import PatchedTable
+from larder.sources.release import open_release
+from larder.sources.scratch import materialize, scratch_path
+from larder.sources.tables import read_table, write_table
 
 FOOD_INDEX = "food_trigrams"
 NUTRIENT_INDEX = "nutrient_trigrams"
-INDEXES = (FOOD_INDEX, NUTRIENT_INDEX)
+INDEXES = {FOOD_INDEX: "foods", NUTRIENT_INDEX: "nutrients"}
 SEARCHED_FIELDS = ("name_zh", "name_en", "alias")
 
 _ENTRY = ["code", "field", "pos", "gram"]
@@ -43,12 +45,35 @@ def write_index(index: DataFrame, folder: str | None, name: str) -> DataFrame:
     return write_table(index, folder, name, cluster_by=("gram", index.columns[0]))
 
 
-def stored_indexes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The indexes that a stored release has, by name. Those of an earlier build do not count."""
-    if not BuildState.load(spark, folder).indexed:
-        return {}
-    present = [name for name in INDEXES if Location(spark, table_path(folder, name)).exists()]
-    return {name: read_table(spark, folder, name) for name in present}
+def index_release(spark: SparkSession, release_dir: str, name: str, folder: str | None = None) -> DataFrame:
+    """Write one index of a stored release, noting which state of its table it was cut from."""
+    folder, source = folder or scratch_path(spark, "index"), fingerprint(spark, release_dir, INDEXES[name])
+    cut = food_index if name == FOOD_INDEX else nutrient_index
+    index = write_index(cut(open_release(spark, release_dir).table(INDEXES[name])), folder, name)
+    record_source(spark, folder, name, source)
+    return index
+
+
+def stored_indexes(spark: SparkSession, release_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """The indexes of a release, in its own folder or another, by name. Unfinished and stale ones do not count."""
+    folder = folder or release_dir
+    return {
+        name: read_table(spark, folder, name)
+        for name, table in INDEXES.items()
+        if is_current(spark, folder, name, fingerprint(spark, release_dir, table))
+    }
+
+
+def current_index(spark: SparkSession, release_dir: str, name: str, folder: str | None = None) -> DataFrame:
+    """The release's own index, or else the one in ``folder``, which is written unless it is current."""
+    stored = stored_indexes(spark, release_dir, folder) | stored_indexes(spark, release_dir)
+    return stored[name] if name in stored else index_release(spark, release_dir, name, folder)
+
+
+def index_by_code(spark: SparkSession, folder: str) -> PatchedTable:
+    """The index that ``refresh_food_index`` keeps in a folder."""
+    schema = "code string, field string, pos int, gram string"
+    return PatchedTable(Location(spark, folder) / "code_trigrams", schema, "code")
 
 
 def match_phrase(index: DataFrame, phrase: str) -> DataFrame:

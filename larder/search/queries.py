@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.feed.cleaning import clean_distinct
 from larder.search import index, synonyms, terms
 from larder.search.phrase import rows_with_phrase
-from larder.session import run_together
+from larder.sources.derived import fingerprint
 from larder.sources.release import open_release
+from larder.sources.scratch import scratch_path
 from larder.sources.tables import read_requests, read_table, write_table
 
 CHICKEN_THIGH = "雞腿排"
@@ -14,22 +15,19 @@ CHICKEN_THIGH = "雞腿排"
 
 def index_food_trigrams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The substring index over food names and aliases. Writes ``food_trigrams``."""
-    return index.write_index(index.food_index(_foods(spark, data_dir)), output_dir, index.FOOD_INDEX)
+    return index.index_release(spark, data_dir, index.FOOD_INDEX, output_dir)
 
 
 def index_nutrient_trigrams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The substring index over nutrient names. Writes ``nutrient_trigrams``."""
-    nutrients = open_release(spark, data_dir).nutrients
-    return index.write_index(index.nutrient_index(nutrients), output_dir, index.NUTRIENT_INDEX)
+    return index.index_release(spark, data_dir, index.NUTRIENT_INDEX, output_dir)
 
 
 def search_food_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, phrase: str = CHICKEN_THIGH
 ) -> DataFrame:
     """The foods whose names contain a phrase, found through the index. Writes ``food_trigrams`` if needed."""
-    stored = index.stored_indexes(spark, data_dir).get(index.FOOD_INDEX)
-    if stored is None:
-        stored = index_food_trigrams(spark, data_dir, output_dir)
+    stored = index.current_index(spark, data_dir, index.FOOD_INDEX, output_dir)
     found = rows_with_phrase(_foods(spark, data_dir), index.SEARCHED_FIELDS, phrase, stored)
     return found.select(found.id.alias("food_id"), *index.SEARCHED_FIELDS)
 
@@ -67,18 +65,15 @@ def refresh_food_index(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The index entries to add and remove to get from the stored foods to those of the feed.
 
     Writes them as ``code_trigram_changes``, and applies them to ``code_trigrams``, the index of the stored foods.
+    That is written once, and afterwards only in the buckets whose changes differ. Read it with ``index_by_code``.
     """
+    output_dir, source = output_dir or scratch_path(spark, "index"), fingerprint(spark, data_dir, "foods")
     stored = index.texts_by_code(_foods(spark, data_dir))
     named = clean_distinct(read_table(spark, data_dir, "feed_records"), ("code", *index.SEARCHED_FIELDS))
     fed = index.texts_by_code(named)
-    old, changes = run_together(
-        spark,
-        [
-            lambda: write_table(index.entries_by_code(stored), output_dir, "code_trigrams"),
-            lambda: write_table(index.index_changes(stored, fed), output_dir, "code_trigram_changes"),
-        ],
-    )
-    index.write_index(index.apply_index_changes(old, changes), output_dir, "code_trigrams")
+    changes = write_table(index.index_changes(stored, fed), output_dir, "code_trigram_changes")
+    refreshed = index.index_by_code(spark, output_dir)
+    refreshed.update(index.entries_by_code(stored), source, changes, index.apply_index_changes)
     return changes
 
 

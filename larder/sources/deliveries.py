@@ -1,25 +1,25 @@
 """Files that laboratories deliver: JSON arrays, JSON lines, and ZIP archives holding either.
 
-A table of files has the columns ``file_name`` (unique), ``landed_at`` and ``content``. Neither an
-archive nor a JSON array can be split, so a file is the unit of parallelism. One very large feed
-should come as JSON lines, which ``larder.sources.feeds`` reads in splits.
+A table of files has the columns ``file_name`` (unique), ``landed_at`` and ``content``, or is a listing of
+``larder.sources.files``, whose files are streamed from their ``path``. Neither an archive nor a JSON array can be
+split, so a file is the unit of parallelism. One very large feed should come as JSON lines, which
+``larder.sources.feeds`` reads in splits.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.operators.joins import skew_join
-from larder.sources.filesystem import Location
+from larder.operators.joins import measured, skew_join
+from larder.sources.files import file_digest
 from larder.sources.schemas import FEED_KEYS
 from larder.sources.scratch import materialize
 from larder.sources.unpack import unpack_batches
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STATUS_SCHEMA = "file_name string, member_name string, status string, reason string, record_count bigint"
 
 
@@ -44,41 +44,27 @@ class Delivery:
         return counts.first().asDict()
 
 
-def landed_files(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
-    """One file, or all files below a landing folder, as a table of files named relative to that folder."""
-    location = Location(spark, path)
-    location.require("input")
-    reader = spark.readStream if stream else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path, recursiveFileLookup=True)
-    below_folder = F.nullif(F.substr("path", F.lit(len(location.uri) + 2)), F.lit(""))
-    return files.select(
-        F.coalesce(below_folder, F.substring_index("path", "/", -1)).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
-    )
-
-
 def unpack_files(files: DataFrame) -> Delivery:
     """Unpack and parse every file, once. A file with any fault gives no records and stops no other."""
     rows = materialize(_unpack(files, FEED_KEYS))
     is_record = F.col("status").isNull()
-    return Delivery(
-        records=rows.where(is_record).select("file_name", "member_name", *FEED_KEYS),
-        statuses=rows.where(~is_record).drop(*FEED_KEYS),
-    )
+    faulty = measured(rows.where(F.col("status") != "ok").select("file_name"))
+    records = skew_join(rows.where(is_record), faulty, ["file_name"], "left_anti")
+    return Delivery(records.select("file_name", "member_name", *FEED_KEYS), rows.where(~is_record).drop(*FEED_KEYS))
 
 
-def content_digest() -> Column:
-    return F.sha2("content", 256).alias("sha256")
+def with_digests(files: DataFrame) -> DataFrame:
+    """``file_name``, ``landed_at``, ``size_bytes`` and ``sha256`` of each file."""
+    if "path" in files.columns:
+        size, digest = F.col("size_bytes"), file_digest("path")
+    else:
+        size, digest = F.length("content").cast("long"), F.sha2("content", 256)
+    return files.select("file_name", "landed_at", size.alias("size_bytes"), digest.alias("sha256"))
 
 
 def file_manifest(files: DataFrame) -> DataFrame:
     """Each file's size, SHA-256, status and record count, and the earliest file that it is a copy of."""
-    digests = materialize(
-        files.select(
-            "file_name", "landed_at", F.length("content").cast("long").alias("size_bytes"), content_digest()
-        )
-    )
+    digests = materialize(with_digests(files))
     originals = digests.groupBy("sha256").agg(
         F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original")
     )
@@ -93,4 +79,4 @@ def file_manifest(files: DataFrame) -> DataFrame:
 def _unpack(files: DataFrame, keys: dict[str, str]) -> DataFrame:
     schema = StructType.fromDDL(", ".join([_STATUS_SCHEMA, *(f"{field} string" for field in keys)]))
     unpack = partial(unpack_batches, schema=to_arrow_schema(schema), keys=keys)
-    return files.select("file_name", "content").mapInArrow(unpack, schema)
+    return files.select("file_name", "path" if "path" in files.columns else "content").mapInArrow(unpack, schema)

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.deliveries import Delivery, landed_files, unpack_files
+from larder.sources.deliveries import Delivery, unpack_files
+from larder.sources.files import list_files
 from larder.sources.filesystem import Location
 from larder.sources.schemas import FEED_KEYS
 
@@ -38,7 +39,7 @@ def open_feed(spark: SparkSession, path: str, feed_format: str) -> Feed:
     Location(spark, path).require("input")
     match feed_format:
         case "files":
-            return Feed.from_files(landed_files(spark, path), path)
+            return Feed.from_files(list_files(spark, path), path)
         case "file-table":
             return Feed.from_files(spark.read.parquet(path), path)
         case "json-lines":

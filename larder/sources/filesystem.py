@@ -50,6 +50,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def data_files(self) -> list[tuple[str, int, int]]:
+        """The name, bytes and modification time of this file, or of the visible files below this folder, in order."""
+        found, folders = [], [self._path]
+        while folders:
+            for status in self._files.listStatus(folders.pop()):
+                if (name := status.getPath().getName()).startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    found.append((name, status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()

@@ -4,6 +4,7 @@ Each table is stored in the order of its first lookup, and once more under ``loo
 one. A filter on the sort column reads only the row groups and pages whose range holds the value.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import run_together
-from larder.sources.filesystem import Location
-from larder.sources.release import Release
+from larder.sources.derived import fingerprint, is_current, record_source
+from larder.sources.release import Release, open_release
 from larder.sources.schemas import SCHEMAS
 from larder.sources.tables import table_path, write_table
 
@@ -61,13 +62,50 @@ def look_up(spark: SparkSession, folder: str, table: str, column: str, value: ob
     return rows.where(F.col(column) == F.lit(value).cast(rows.schema[column].dataType))
 
 
-def missing_layouts(spark: SparkSession, folder: str) -> list[Layout]:
-    """The lookups that a stored release cannot serve."""
+def missing_layouts(spark: SparkSession, release_dir: str, folder: str | None = None) -> list[Layout]:
+    """The lookups for which a release's own folder, or another, holds no complete and current copy."""
+    sources = layout_sources(spark, release_dir)
     return [
-        layout for layout in LAYOUTS if not Location(spark, table_path(folder, layout.stored_as)).is_committed()
+        layout for layout in LAYOUTS if not is_current(spark, folder or release_dir, layout.stored_as, sources[layout])
     ]
 
 
+def layout_sources(spark: SparkSession, release_dir: str) -> dict[Layout, str]:
+    """The fingerprint of the table behind each layout."""
+    of_table = {table: fingerprint(spark, release_dir, table) for table in {layout.table for layout in LAYOUTS}}
+    return {layout: of_table[layout.table] for layout in LAYOUTS}
+
+
+def update_layouts(spark: SparkSession, release_dir: str, folder: str) -> None:
+    """Write the layouts of a stored release to a folder, unless all of them are there and current."""
+    if missing_layouts(spark, release_dir, folder):
+        write_layouts(open_release(spark, release_dir), folder)
+        record_layouts(spark, release_dir, folder)
+
+
+def record_layouts(spark: SparkSession, release_dir: str, folder: str) -> None:
+    for layout, source in layout_sources(spark, release_dir).items():
+        record_source(spark, folder, layout.stored_as, source)
+
+
+class Lookups:
+    """A stored release with those of its sorted copies that are current. Without one, its table is scanned."""
+
+    def __init__(self, spark: SparkSession, release_dir: str, folder: str | None = None):
+        self.release = open_release(spark, release_dir)
+        self._folder = folder or release_dir
+        current = set(LAYOUTS) - set(missing_layouts(spark, release_dir, folder))
+        self._layouts = {(layout.table, layout.column): layout for layout in current}
+
+    def sorted_by(self, table: str, column: str) -> DataFrame:
+        layout = self._layouts.get((table, column))
+        return layout.read(self.release.spark, self._folder) if layout else self.release.table(table)
+
+    def rows_with(self, table: str, column: str, values: Sequence[object]) -> DataFrame:
+        rows = self.sorted_by(table, column)
+        return rows.where(F.col(column).isin([F.lit(value).cast(rows.schema[column].dataType) for value in values]))
+
+
 def describe_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """For each lookup, how the written rows are distributed over its key."""
 

@@ -57,18 +57,16 @@ class Release:
 class BuildState:
     """What the last build into a folder got done.
 
-    Tables are replaced one by one, so this is what keeps readers from joining new tables to old ones,
-    or from searching an index that an earlier build left behind.
+    Tables are replaced one by one, so this is what keeps readers from joining new tables to old ones.
     """
 
     complete: bool = True
-    indexed: bool = True
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BuildState":
         """A folder without a state file was written by other means, and is taken as it is."""
         file = Location(spark, folder) / _STATE_FILE
-        return cls(**file.read_json()) if file.exists() else cls()
+        return cls(file.read_json()["complete"]) if file.exists() else cls()
 
     def save(self, spark: SparkSession, folder: str) -> None:
         (Location(spark, folder) / _STATE_FILE).write_json(asdict(self))

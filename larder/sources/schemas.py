@@ -55,3 +55,4 @@ SCHEMAS = {
         "declared array<struct<nutrient_name: string, amount: double>>"
     ),
 }
+SCHEMAS |= {f"previous_{name}": SCHEMAS[name] for name in ("foods", "nutrients", "food_nutrients")}

@@ -38,8 +38,8 @@ def read_requests(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str | None, name: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Write a table and return it as read back. Without a folder it lasts as long as the application.
 
-    An earlier table of that name stays until the new one is complete, so the rows may be derived from it.
-    It is then set aside, not deleted.
+    The table gets its name only once it is complete. An earlier one stays until then, so the rows may be derived
+    from it, and is then set aside, not deleted.
 
     ``cluster_by`` sorts the rows across files, so that a filter on its first column skips nearly all
     row groups and pages by their min/max statistics. Its further columns let a very frequent value
@@ -50,7 +50,7 @@ def write_table(rows: DataFrame, folder: str | None, name: str, cluster_by: Sequ
     writer = rows.write
     if cluster_by:
         writer = rows.orderBy(*cluster_by).write.option("parquet.block.size", _CLUSTERED_ROW_GROUP_BYTES)
-    written = Location(spark, f"{target.path}.new-{uuid.uuid4().hex}") if target.exists() else target
+    written = Location(spark, f"{target.path}.new-{uuid.uuid4().hex}") if folder else target
     writer.options(maxRecordsPerFile=_MOST_ROWS_PER_FILE, **MARK_COMMITTED).parquet(written.path)
     if written is not target:
         target.set_aside()

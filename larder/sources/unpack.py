@@ -1,29 +1,36 @@
-"""Turns the bytes of one delivered file into feed records. Runs inside tasks.
+"""Turns one delivered file into feed records, holding only a batch of them at a time. Runs inside tasks.
 
 Spark reads neither ZIP archives nor JSON on all-or-nothing terms, which a delivery needs: a file that
-was cut off must not contribute its first half.
+was cut off must not contribute its first half. So a file's status comes last, after its records.
 """
 
+import codecs
 import io
 import json
-import lzma
+import re
 import sys
 import zipfile
-import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from larder.sources.files import open_file
+
 # Tasks receive this module's code with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What is known about the file, and one of its JSON objects.
 Row = tuple[dict, dict]
 
-_JSON_SPACE = " \t\r\n"
+_NOT_SPACE = re.compile(r"[^ \t\r\n]")
 _ROWS_PER_BATCH = 10_000
-_ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+_BLOCK_BYTES = 1 << 20
+# A block that ends inside a keyword, a number or an escape makes an error at most this far from its end.
+_LONGEST_TOKEN = 16
 
 
 class RejectedFile(Exception):
@@ -33,65 +40,129 @@ class RejectedFile(Exception):
 def unpack_batches(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, keys: Mapping[str, str]
 ) -> Iterator[pa.RecordBatch]:
-    """For each file one row with its status, and one row without a status for each of its records.
+    """For each name with its bytes or path: one row without a status per record, then one with the file's status.
 
     ``keys`` maps output columns to JSON keys; without any, only the status rows are produced.
     """
     rows = []
     for batch in batches:
-        for name, content in zip(batch["file_name"], batch["content"], strict=True):
-            for row in _file_rows(name.as_py(), content.as_py(), with_records=bool(keys)):
-                rows.append(row)
-                if len(rows) == _ROWS_PER_BATCH:
-                    yield _to_batch(rows, schema, keys)
-                    rows = []
+        for name, source in zip(*batch.columns, strict=True):
+            with open_file(source.as_py()) if "path" in batch.schema.names else io.BytesIO(source.as_py()) as file:
+                for row in _file_rows(name.as_py(), file, with_records=bool(keys)):
+                    rows.append(row)
+                    if len(rows) == _ROWS_PER_BATCH:
+                        yield _to_batch(rows, schema, keys)
+                        rows = []
     if rows:
         yield _to_batch(rows, schema, keys)
 
 
-def _file_rows(file_name: str, content: bytes, with_records: bool) -> Iterator[Row]:
-    origin = {"file_name": file_name}
+def _file_rows(file_name: str, file: BinaryIO, with_records: bool) -> Iterator[Row]:
+    origin, count = {"file_name": file_name}, 0
     try:
-        if file_name.endswith(".zip"):
-            origin["member_name"], content = _data_member(content)
-        elif not file_name.endswith(".json"):
+        if not file_name.endswith((".zip", ".json")):
             raise RejectedFile("unknown_type", "the name ends in neither .json nor .zip")
-        records = _json_objects(content)
+        for record in _json_objects(_member_blocks(file, origin) if file_name.endswith(".zip") else _blocks(file)):
+            count += 1
+            if with_records:
+                yield origin, record
     except RejectedFile as rejection:
         status, reason = rejection.args
         yield {**origin, "status": status, "reason": reason}, {}
-        return
-    yield {**origin, "status": "ok", "record_count": len(records)}, {}
-    if with_records:
-        yield from ((origin, record) for record in records)
+    else:
+        yield {**origin, "status": "ok", "record_count": count}, {}
 
 
-def _data_member(content: bytes) -> tuple[str, bytes]:
-    """The name and bytes of the first top-level JSON member, by name."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            names = [name for name in archive.namelist() if name.endswith(".json") and "/" not in name]
-            if not names:
-                raise RejectedFile("no_json", "the archive has no top-level .json member")
-            return min(names), archive.read(min(names))
-    except _ARCHIVE_ERRORS as error:
-        raise RejectedFile("bad_archive", str(error)) from error
+def _blocks(file: BinaryIO) -> Iterator[bytes]:
+    return iter(partial(file.read, _BLOCK_BYTES), b"")
 
 
-def _json_objects(content: bytes) -> list[dict]:
+def _member_blocks(file: BinaryIO, origin: dict) -> Iterator[bytes]:
+    """The bytes of the first top-level JSON member, whose name is noted in ``origin``."""
+    try:
+        with zipfile.ZipFile(file) as archive:
+            names = [name for name in archive.namelist() if name.endswith(".json") and "/" not in name]
+            if names:
+                origin["member_name"] = min(names)
+                with archive.open(min(names)) as member:
+                    yield from _blocks(member)
+    # Damaged headers surface as almost any exception, from OverflowError to NotImplementedError.
+    except Exception as error:
+        raise RejectedFile("bad_archive", str(error) or type(error).__name__) from error
+    if not names:
+        raise RejectedFile("no_json", "the archive has no top-level .json member")
+
+
+def _json_objects(blocks: Iterator[bytes]) -> Iterator[dict]:
     """The objects of one JSON array, or of one object per line. Bare numbers keep their spelling."""
-    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant).decode
+    text = _JsonText(blocks)
     try:
-        text = content.decode("utf-8-sig").lstrip(_JSON_SPACE)
-        if text.startswith("["):
-            values = decode(text)
-        else:
-            values = [decode(line) for line in text.split("\n") if line.strip(_JSON_SPACE)]
+        for value in text.array_items() if text.peek() == "[" else text.line_values():
+            if not isinstance(value, dict):
+                raise ValueError("a record is not a JSON object")
+            yield value
     except (ValueError, RecursionError) as error:
-        raise RejectedFile("bad_json", str(error)) from error
-    if not all(isinstance(value, dict) for value in values):
-        raise RejectedFile("bad_json", "a record is not a JSON object")
-    return values
+        # An archive's checksum is tested at its end, and damage there is the better explanation.
+        deque(blocks, maxlen=0)
+        raise RejectedFile("bad_json", getattr(error, "msg", str(error))) from error
+
+
+class _JsonText:
+    """Feeds Python's JSON decoder one value at a time, from a buffer that is refilled as needed."""
+
+    def __init__(self, blocks: Iterator[bytes]):
+        self._pieces = codecs.iterdecode(blocks, "utf-8")
+        self._decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant)
+        self._buffer, self._at, self._is_start = "", 0, True
+
+    def peek(self) -> str:
+        """Skip white space, and return the next character, or none at the end."""
+        while not (found := _NOT_SPACE.search(self._buffer, self._at)):
+            self._at = len(self._buffer)
+            if not self._refill():
+                return ""
+        self._at = found.start()
+        return found[0]
+
+    def array_items(self) -> Iterator[object]:
+        separator = self._take("[")
+        if self.peek() == "]":
+            separator = self._take("]")
+        while separator != "]":
+            yield self._value()
+            separator = self._take(",", "]")
+        if self.peek():
+            raise ValueError("there is more after the array")
+
+    def line_values(self) -> Iterator[object]:
+        while self.peek():
+            while (end := self._buffer.find("\n", self._at)) < 0 and self._refill():
+                continue
+            start, self._at = self._at, len(self._buffer) if end < 0 else end
+            yield self._decoder.decode(self._buffer[start : self._at])
+
+    def _take(self, *expected: str) -> str:
+        if (character := self.peek()) not in expected:
+            raise ValueError(f"expected {' or '.join(expected)} in the array")
+        self._at += 1
+        return character
+
+    def _value(self) -> object:
+        while True:
+            self.peek()
+            try:
+                value, self._at = self._decoder.raw_decode(self._buffer, self._at)
+                return value
+            except json.JSONDecodeError as error:
+                may_go_on = error.msg.startswith("Unterminated") or error.pos > len(self._buffer) - _LONGEST_TOKEN
+                if not (may_go_on and self._refill()):
+                    raise
+
+    def _refill(self) -> bool:
+        piece = next(self._pieces, "")
+        skipped = self._is_start and piece.startswith("\N{BYTE ORDER MARK}")
+        self._buffer, self._at, self._is_start = self._buffer[self._at :] + piece, int(skipped), False
+        return bool(piece)
 
 
 def _refuse_constant(name: str) -> None:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from larder.catalog.amounts import long_code_amounts
 from larder.changes.corrections import PAIR
-from larder.operators.joins import measured, skew_join
+from larder.operators.joins import with_key_in
 from larder.quality.package_labels import WEEK, WEEKLY_COUNTS, weekly_counts, with_failure_rate
 from larder.sources.release import Release
-from larder.sources.scratch import materialize
+from larder.sources.tables import write_table
 from larder.streaming.job import StreamJob
 from larder.streaming.tables import UpsertTable
 
@@ -19,14 +19,14 @@ class LabelCompliance(StreamJob):
     def __init__(self, release: Release, folder: str):
         super().__init__(release.spark, folder)
         counts = ", ".join(f"{column} bigint" for column in WEEKLY_COUNTS)
-        self.weeks = UpsertTable(self.folder / "weekly_compliance", f"maker string, week_start date, {counts}", WEEK)
-        self._amounts = materialize(long_code_amounts(release))
+        schema = f"maker string, week_start date, {counts}"
+        self.weeks = UpsertTable(self.folder / "weekly_compliance", schema, WEEK, F.col("week_start"))
+        self._amounts = write_table(long_code_amounts(release), None, "amounts", cluster_by=PAIR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The release may be far larger than a batch, so it is cut down to the batch's foods before any shuffle."""
-        declared = batch.select(F.col("food_code").alias("code"), F.inline("declared")).select(*PAIR).distinct()
-        amounts = skew_join(self._amounts, measured(declared), PAIR, "left_semi")
-        self.weeks.add(batch_id, weekly_counts(batch, amounts), span_column="week_start")
+        """The release may be far larger than a batch, so only the amounts of the batch's foods are read."""
+        amounts = with_key_in(self._amounts, batch.select(F.col("food_code").alias("code")))
+        self.weeks.add(batch_id, weekly_counts(batch, amounts))
 
     def result(self) -> DataFrame:
         return with_failure_rate(self.weeks.read())

@@ -16,7 +16,7 @@ from larder.session import run_together
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
 from larder.streaming.job import StreamJob
-from larder.streaming.tables import AppendTable, UpsertTable, span_of, within_span
+from larder.streaming.tables import AppendTable, PartitionedTable, UpsertTable
 from larder.vocabulary import ENERGY, MAIN_NUTRIENTS, SODIUM
 
 _ENTRY = (
@@ -36,14 +36,15 @@ class DailyTotals(StreamJob):
             self.folder / "daily_totals",
             f"user_id bigint, eaten_on date, entries bigint, late_entries bigint, {sums}",
             USER_DAY,
+            F.col("eaten_on"),
         )
         self.set_aside = AppendTable(self.folder / "set_aside", f"{_ENTRY}, reason string")
-        self._entries = AppendTable(self.folder / "entries", _ENTRY)
+        self._entries = PartitionedTable(self.folder / "entries", _ENTRY, F.to_date("received_at"))
         self._amounts = amounts_by_food_code(release)
         self._late_after = late_after
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self._entries.append_unseen(batch_id, batch, "entry_id", "received_at")
+        batch = self._entries.append_unseen(batch_id, batch, "entry_id")
         is_late = F.col("received_at") - F.col("eaten_at") > self._late_after
         reason = F.when(~is_usable(), "unusable").when(is_late, "late")
         aside = batch.withColumn("reason", reason).dropna(subset="reason")
@@ -60,7 +61,7 @@ class DailyTotals(StreamJob):
         run_together(
             self.spark,
             [
-                lambda: self.totals.add(batch_id, added, span_column="eaten_on"),
+                lambda: self.totals.add(batch_id, added),
                 lambda: self.set_aside.append(batch_id, aside),
             ],
         )
@@ -78,24 +79,25 @@ class SodiumAlerts(StreamJob):
 
     def __init__(self, release: Release, folder: str, limit: float = DAILY_VALUES["sodium"]):
         super().__init__(release.spark, folder)
-        self.alerts = UpsertTable(self.folder / "alerts", f"{_ENTRY_OF_DAY}, sodium_so_far double", USER_DAY)
-        self._contributions = AppendTable(self.folder / "contributions", f"{_ENTRY_OF_DAY}, sodium double")
+        day = F.col("eaten_on")
+        self.alerts = UpsertTable(self.folder / "alerts", f"{_ENTRY_OF_DAY}, sodium_so_far double", USER_DAY, day)
+        self._contributions = PartitionedTable(self.folder / "contributions", f"{_ENTRY_OF_DAY}, sodium double", day)
         self._amounts = amounts_by_food_code(release, {"sodium": SODIUM}).dropna(subset="sodium")
         self._limit = limit
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         matched = skew_join(_dated(batch), self._amounts, ["food_code"])
         sodium = in_portion(F.col("sodium"), F.col("grams"))
-        added = self._contributions.append(batch_id, matched.withColumn("sodium", sodium))
-        in_span, days = within_span(added, "eaten_on"), added.select(*USER_DAY).distinct()
+        added = self._contributions.append_unseen(batch_id, matched.withColumn("sodium", sodium), "entry_id")
+        days = added.select(*USER_DAY).distinct()
 
-        earlier = skew_join(self._contributions.read(before=batch_id).where(in_span), days, USER_DAY, "left_semi")
-        entries = added.unionByName(earlier).distinct()
+        earlier = skew_join(self._contributions.read_near(batch_id, added), days, USER_DAY, "left_semi")
+        entries = added.unionByName(earlier)
         running = sliced_window(entries, USER_DAY, ["eaten_at", "entry_id"], sodium_so_far=running_sum("sodium"))
         over = running.where(denoised(F.col("sodium_so_far")) > self._limit)
         self.alerts.replace(
             batch_id,
-            old=self.alerts.read(before=batch_id).where(in_span).join(days, USER_DAY, "left_semi"),
+            old=self.alerts.read_near(batch_id, added).join(days, USER_DAY, "left_semi"),
             new=top_per_group(over, USER_DAY, ["eaten_at", "entry_id"], 1),
         )
 
@@ -104,7 +106,10 @@ class SodiumAlerts(StreamJob):
 
 
 class MealSessions(StreamJob):
-    """Keeps each user's meals. New entries are merged with the stored meals near them, not with old entries."""
+    """Keeps each user's meals. New entries are merged with the stored meals near them, not with old entries.
+
+    Meals are stored cut at midnight and joined again when read, so a batch needs no days but its own.
+    """
 
     def __init__(self, release: Release, folder: str):
         super().__init__(release.spark, folder)
@@ -112,32 +117,21 @@ class MealSessions(StreamJob):
             self.folder / "meals",
             "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "entries bigint, grams double, energy double",
-            ["user_id", "ended_at"],
+            ["user_id", "started_at"],
+            F.to_date("started_at"),
         )
         self._amounts = amounts_by_food_code(release, {"energy": ENERGY})
-        self._entries = AppendTable(self.folder / "entries", _ENTRY)
+        self._entries = PartitionedTable(self.folder / "entries", _ENTRY, F.to_date("received_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self._entries.append_unseen(batch_id, batch.where(is_usable()), "entry_id", "received_at")
-        nearby = materialize(self._meals_near(batch, batch_id))
-        merged = merge_meals(meal_pieces(batch, self._amounts).unionByName(nearby))
-        self.meals.replace(batch_id, old=nearby, new=merged)
+        batch = self._entries.append_unseen(batch_id, batch.where(is_usable()), "entry_id")
+        pieces = materialize(meal_pieces(batch, self._amounts))
+        stored = self.meals.read_near(batch_id, pieces).withColumn("eaten_on", F.to_date("started_at"))
+        nearby = materialize(stored.join(_dated(batch).select(*USER_DAY).distinct(), USER_DAY).drop("eaten_on"))
+        self.meals.replace(batch_id, old=nearby, new=merge_meals(pieces.unionByName(nearby), cut_at_midnight=True))
 
     def result(self) -> DataFrame:
-        return self.meals.read()
-
-    def _meals_near(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Meals are keyed by their end, so that the scan can skip all that ended well before the batch."""
-        first, _ = span_of(entries, "eaten_at")
-        per_user = entries.groupBy("user_id").agg(F.min("eaten_at").alias("first"), F.max("eaten_at").alias("last"))
-        return (
-            self.meals.read(before=batch_id)
-            .where(F.col("ended_at") >= first - MEAL_PAUSE)
-            .join(per_user, "user_id")
-            .where(F.col("ended_at") >= F.col("first") - MEAL_PAUSE)
-            .where(F.col("started_at") <= F.col("last") + MEAL_PAUSE)
-            .drop("first", "last")
-        )
+        return merge_meals(self.meals.read())
 
 
 def _dated(batch: DataFrame) -> DataFrame:

@@ -2,36 +2,47 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from larder.changes.corrections import PAIR, fault, invalid_changes, released_values, valid_changes
 from larder.feed.cleaning import clean
-from larder.operators.joins import skew_join
+from larder.operators.joins import skew_join, spread
 from larder.session import run_together
-from larder.sources.deliveries import content_digest, unpack_files
+from larder.sources.deliveries import unpack_files, with_digests
+from larder.sources.files import FILE_LISTING, list_files
+from larder.sources.filesystem import Location
 from larder.sources.release import Release
 from larder.sources.schemas import SCHEMAS
 from larder.sources.scratch import materialize
 from larder.streaming.job import StreamJob
-from larder.streaming.tables import BEFORE_FIRST_BATCH, AppendTable, UpsertTable
+from larder.streaming.tables import BEFORE_FIRST_BATCH, AppendTable, PartitionedTable, UpsertTable
+
+# No batch reads the corrected values, so their buckets only spread the merging over time.
+_VALUE_BUCKETS = 4
 
 
 class FileIngestion(StreamJob):
-    """Appends the cleaned records of landed files. Content that was taken once is never taken again."""
+    """Appends the cleaned records of landed files. Content that was taken once is never taken again.
+
+    The digests of taken files are kept in ``buckets``, which must not change, and a batch reads only its own.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         super().__init__(spark, folder)
         self.records = AppendTable(self.folder / "clean_records", SCHEMAS["clean_records"])
-        self.taken = AppendTable(self.folder / "taken_files", "sha256 string, suffix string, file_name string")
+        self.taken = PartitionedTable(
+            self.folder / "taken_files", "sha256 string, suffix string, file_name string", _bucket("sha256", buckets)
+        )
         self.rejected = AppendTable(self.folder / "rejected_files", "file_name string, status string, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Files with the same bytes and suffix share their fate, so only the first of them is unpacked."""
         alike = ["sha256", "suffix"]
         suffix = F.regexp_extract("file_name", r"\.[^.]*\z", 0).alias("suffix")
-        files = batch.select("file_name", content_digest(), suffix)
-        unseen = materialize(skew_join(files, self.taken.read(before=batch_id), alike, "left_anti"))
+        files = materialize(with_digests(batch).select("file_name", "sha256", suffix))
+        unseen = materialize(skew_join(files, self.taken.read_near(batch_id, files), alike, "left_anti"))
         firsts = unseen.groupBy(*alike).agg(F.min("file_name").alias("file_name"))
         delivery = unpack_files(batch.join(firsts, "file_name", "left_semi"))
         faults = firsts.join(delivery.rejected, "file_name").drop("file_name")
@@ -46,6 +57,28 @@ class FileIngestion(StreamJob):
         return self.records.read()
 
 
+class LandingIngestion(FileIngestion):
+    """Takes every file that appears below a folder, whatever its name or size. Move files there once complete.
+
+    Spark's file source would skip some, so the stream is a mere clock, and each of its ticks lists the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, landing: str, buckets: int = 16):
+        super().__init__(spark, folder, buckets)
+        Location(spark, landing).require("input")
+        self.landing = landing
+        self._listed = PartitionedTable(self.folder / "listed_files", FILE_LISTING, _bucket("file_name", buckets))
+
+    def watch(self, **trigger) -> StreamingQuery:
+        return self.start(self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), **trigger)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        listing = list_files(self.spark, self.landing)
+        landed = materialize(listing.join(self._listed.read(before=batch_id), "file_name", "left_anti"))
+        if not landed.isEmpty():
+            super().process(spread(self._listed.append_unseen(batch_id, landed, "file_name"), "file_name"), batch_id)
+
+
 class CurrentValues(StreamJob):
     """Merges corrections into a release's measurements.
 
@@ -60,9 +93,13 @@ class CurrentValues(StreamJob):
             "code string, nutrient_name string, value_per_100g double, deleted boolean, "
             "change_id bigint, changed_at timestamp_ntz",
             PAIR,
+            _bucket("code", _VALUE_BUCKETS),
         )
         self.invalid = UpsertTable(
-            self.folder / "invalid_changes", f"{SCHEMAS['value_changes']}, reason string", ["change_id"]
+            self.folder / "invalid_changes",
+            f"{SCHEMAS['value_changes']}, reason string",
+            ["change_id"],
+            _bucket("change_id", _VALUE_BUCKETS),
         )
         self.values.upsert(BEFORE_FIRST_BATCH, released_values(release).withColumn("deleted", F.lit(False)))
 
@@ -79,3 +116,7 @@ class CurrentValues(StreamJob):
 
     def result(self) -> DataFrame:
         return self.values.read().drop("changed_at")
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))

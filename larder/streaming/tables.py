@@ -1,8 +1,7 @@
 """Exactly-once Parquet sinks for ``foreachBatch``.
 
-Each micro-batch writes one folder, which counts only once Spark has committed it. A batch that is replayed
-after a stop sees the table as it was before that batch, so it comes to the same rows, and finds them either
-written or not at all.
+Each micro-batch writes one folder, which counts only once it is complete. A batch that is replayed after a stop
+sees the table as it was before that batch, so it comes to the same rows, and finds them either written or not at all.
 """
 
 from collections.abc import Sequence
@@ -13,86 +12,117 @@ from pyspark.sql.types import StructType
 
 from larder.operators.ranking import top_per_group
 from larder.sources.filesystem import MARK_COMMITTED, Location
+from larder.sources.partitions import Versions, partition_name, read_partitions, write_partitions
 from larder.sources.scratch import materialize
 
 BEFORE_FIRST_BATCH = -1
 
+# No row is copied by more than two merges, which bounds what any one batch writes.
+_MOST_MERGES = 2
 
-def span_of(rows: DataFrame, column: str) -> list[Column]:
-    """The first and last date or time in a column, as literals."""
-    # As text, a local time stays what it is; as a Python datetime it would come back with a zone.
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return [F.lit(end).cast(rows.schema[column].dataType) for end in ends]
-
-
-def within_span(rows: DataFrame, column: str) -> Column:
-    """A filter for the span that these rows cover, by which a scan skips the files of other times."""
-    return F.col(column).between(*span_of(rows, column))
+# Per partition, oldest first: the folders that hold a piece of it, and how often that piece has been merged.
+Pieces = dict[str, list[tuple[str, int]]]
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows, and which no batch reads."""
 
     def __init__(self, location: Location, schema: str):
         self.location = location
         self.schema = StructType.fromDDL(schema)
-        self._known_committed: set[str] = set()
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch's rows unless they are there already, and return them as stored."""
-        folder = Location(self.location.spark, self.batch_path(batch_id))
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows unless they are there already."""
+        folder = self.location / f"batch_{batch_id}"
         if not folder.is_committed():
             folder.set_aside()
             rows.to(self.schema).write.options(**MARK_COMMITTED).parquet(folder.path)
-        return self.read_batches([batch_id])
 
-    def append_unseen(self, batch_id: int, rows: DataFrame, key: str, span_column: str) -> DataFrame:
+    def read(self) -> DataFrame:
+        folders = (self.location / name for name in self.location.children() if name.startswith("batch_"))
+        paths, spark = [folder.path for folder in folders if folder.is_committed()], self.location.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.range(0).select().to(self.schema)
+
+
+class PartitionedTable:
+    """A table to which each batch adds rows, and of which it reads only its own partitions, such as days.
+
+    Once a partition has ``merge_after`` small pieces they are merged into one. Other partitions are not touched, so
+    what a batch reads and writes does not depend on how long the stream has run.
+    """
+
+    def __init__(self, location: Location, schema: str, partition: Column, merge_after: int = 8):
+        self.location, self.partition, self.merge_after = location, partition, merge_after
+        self.schema = StructType.fromDDL(schema)
+        self._versions = Versions(location)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows unless they are there already. Those from before the first batch are never merged."""
+        if self._versions.has(batch_id):
+            return
+        pieces, folder = self._versions.latest(before=batch_id), f"batch_{batch_id}"
+        for partition in write_partitions(rows.to(self.schema), self.location / folder, self.partition):
+            pieces.setdefault(partition, []).append((folder, _MOST_MERGES if batch_id == BEFORE_FIRST_BATCH else 0))
+        for merges in range(_MOST_MERGES):
+            self._merge(pieces, merges, f"merge_{batch_id}_{merges + 1}")
+        self._versions.publish(batch_id, pieces)
+
+    def append_unseen(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
         """Add, once each, the rows whose key no earlier batch had, and return them.
 
-        Rows with the same key must be copies, and so agree in ``span_column``, a time that is never null.
-        Only stored rows within the batch's span of it are read. ``dropDuplicates`` would instead hold every
+        Rows with the same key must fall in the same partition. ``dropDuplicates`` would instead hold every
         key ever seen in executor state, to be reloaded whenever an executor is lost.
         """
-        unseen = rows.to(self.schema).distinct()
-        if self.batches(before=batch_id):
-            unseen = unseen.join(self.read(before=batch_id).where(within_span(rows, span_column)), key, "left_anti")
-        return self.append(batch_id, unseen)
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The ids of the committed batches, in order."""
-        for name in set(self.location.children()) - self._known_committed:
-            if name.startswith("batch_") and (self.location / name).is_committed():
-                self._known_committed.add(name)
-        ids = sorted(int(name.removeprefix("batch_")) for name in self._known_committed)
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        unseen = rows.to(self.schema).distinct().join(self.read_near(batch_id, rows), key, "left_anti")
+        self.append(batch_id, unseen)
+        added = self.location / f"batch_{batch_id}"
+        return self.location.spark.read.schema(self.schema).parquet(added.path, recursiveFileLookup=True)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
-        return self.read_batches(self.batches(before))
+        """The table as it is, or as it was before a given batch."""
+        return self._read(self._versions.latest(before))
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        spark = self.location.spark
-        if not batch_ids:
-            return spark.range(0).select().to(self.schema)
-        return spark.read.schema(self.schema).parquet(*map(self.batch_path, batch_ids))
+    def read_near(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The partitions that these rows fall in, as they were before a batch."""
+        pieces = self._versions.latest(before=batch_id)
+        touched = rows.select(partition_name(self.partition)).distinct().collect() if pieces else []
+        return self._read({partition: pieces[partition] for (partition,) in touched if partition in pieces})
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.location.path}/batch_{batch_id}"
-
-
-class UpsertTable:
+    def superseded(self) -> list[str]:
+        """The folders that neither a read nor a replay needs any more, for a retention job to remove."""
+        last = max(self._versions.numbers(), default=BEFORE_FIRST_BATCH)
+        versions = self._versions.latest(before=last + 1), self._versions.latest(before=last)
+        needed = {folder for pieces in versions for held in pieces.values() for folder, _ in held}
+        written = [name for name in self.location.children() if name.startswith(("batch_", "merge_"))]
+        unneeded = [name for name in written if name not in needed and int(name.split("_")[1]) < last]
+        return [(self.location / name).path for name in unneeded]
+
+    def _read(self, pieces: Pieces) -> DataFrame:
+        return self._combined(pieces)
+
+    def _combined(self, pieces: Pieces) -> DataFrame:
+        places = ((folder, partition) for partition, held in pieces.items() for folder, _ in held)
+        return read_partitions(self.location, places, self.schema)
+
+    def _merge(self, pieces: Pieces, merges: int, folder: str) -> None:
+        """Wherever the newest pieces of a partition are enough of one size, put a single one in their place."""
+        newest = {partition: held[-self.merge_after :] for partition, held in pieces.items()}
+        due = {name: held for name, held in newest.items() if [n for _, n in held] == [merges] * self.merge_after}
+        if due:
+            for partition in write_partitions(self._combined(due), self.location / folder, self.partition):
+                pieces[partition][-self.merge_after :] = [(folder, merges + 1)]
+
+
+class UpsertTable(PartitionedTable):
     """A table with one row per key, in which each batch sets or removes some rows.
 
-    A batch writes only the rows it changes, and a read takes the newest row of each key. Every few batches
-    the result is stored as a snapshot, so that a read never merges more than that many folders.
+    A batch writes only the rows it changes, and a read takes the newest row of each key. The partition must
+    follow from the key.
     """
 
-    def __init__(self, location: Location, schema: str, key: Sequence[str], snapshot_every: int = 16):
-        stored_schema = f"{schema}, _batch bigint, _removed boolean"
+    def __init__(self, location: Location, schema: str, key: Sequence[str], partition: Column, merge_after: int = 8):
+        super().__init__(location, f"{schema}, _batch bigint, _removed boolean", partition, merge_after)
         self.key = list(key)
-        self._changes = AppendTable(location / "changes", stored_schema)
-        self._snapshots = AppendTable(location / "snapshots", stored_schema)
-        self._snapshot_every = snapshot_every
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Set these rows and remove the keys of ``removed``. No key may occur twice."""
@@ -100,48 +130,32 @@ class UpsertTable:
         if removed is not None:
             tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._changes.append(batch_id, changes.withColumn("_batch", F.lit(batch_id)))
-        if batch_id > 0 and batch_id % self._snapshot_every == 0:
-            self._snapshots.append(batch_id, self._newest_rows(before=batch_id + 1))
+        self.append(batch_id, changes.withColumn("_batch", F.lit(batch_id)))
 
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Put new rows in place of old ones, removing the old keys that do not come back."""
-        if not self._changes.batches(before=batch_id):
+        if not self._versions.latest(before=batch_id):
             self.upsert(batch_id, new)
             return
         new = materialize(new)
         self.upsert(batch_id, new, removed=old.join(new, self.key, "left_anti"))
 
-    def add(self, batch_id: int, increments: DataFrame, span_column: str) -> None:
-        """Add to the sums in all columns but the key. Null is a key like any other, and adds nothing to a sum.
-
-        Only stored rows within the increments' span of ``span_column``, a date in the key, are read.
-        """
-        if not self._changes.batches(before=batch_id):
+    def add(self, batch_id: int, increments: DataFrame) -> None:
+        """Add to the sums in all columns but the key. Null is a key like any other, and adds nothing to a sum."""
+        if not self._versions.latest(before=batch_id):
             self.upsert(batch_id, increments)
             return
         increments = materialize(increments)
-        stored = self.read(before=batch_id).where(within_span(increments, span_column))
+        stored = self.read_near(batch_id, increments)
         touched = stored.join(increments, [stored[key].eqNullSafe(increments[key]) for key in self.key], "left_semi")
         sums = [F.sum(column).alias(column) for column in stored.columns if column not in self.key]
         self.upsert(batch_id, increments.unionByName(touched).groupBy(*self.key).agg(*sums))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a given batch."""
-        return self._newest_rows(before).drop("_batch", "_removed")
+    def _read(self, pieces: Pieces) -> DataFrame:
+        return self._combined(pieces).where(~F.col("_removed")).drop("_batch", "_removed")
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a read nor a replay needs any more, for a retention job to remove."""
-        snapshots = self._snapshots.batches()
-        if len(snapshots) < 2:
-            return []
-        changes = self._changes.batches(before=snapshots[-2] + 1)
-        return [*map(self._snapshots.batch_path, snapshots[:-2]), *map(self._changes.batch_path, changes)]
-
-    def _newest_rows(self, before: int | None) -> DataFrame:
-        snapshot = self._snapshots.batches(before)[-1:]
-        later = [batch_id for batch_id in self._changes.batches(before) if not snapshot or batch_id > snapshot[0]]
-        rows = self._snapshots.read_batches(snapshot).unionByName(self._changes.read_batches(later))
-        if len(snapshot) + len(later) > 1:
+    def _combined(self, pieces: Pieces) -> DataFrame:
+        rows = super()._combined(pieces)
+        if any(len(held) > 1 for held in pieces.values()):
             rows = top_per_group(rows, self.key, [F.desc("_batch")], 1).drop("place")
-        return rows.where(~F.col("_removed"))
+        return rows

@@ -34,10 +34,12 @@ def run_definition(name: str, folder: Path | str) -> tuple[list[str], list[tuple
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: Path | str) -> None:
+def assert_matches_definition(result: DataFrame, name: str, folder: Path | str) -> int:
+    """Returns the number of rows that were compared."""
     columns, rows = run_definition(name, folder)
     assert result.columns == columns, f"{result.columns} != {columns}"
     assert_same_rows(result, rows)
+    return len(rows)
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -38,18 +38,26 @@ def as_if_large(configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(data_dir) -> str:
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_dir) -> str:
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1))
+    previous = {f"previous_{name}": rows for name, rows in awkward_rows(seed=2).items()}
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1), **previous)
 
 
 @pytest.fixture(scope="session")

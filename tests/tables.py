@@ -28,6 +28,9 @@ INPUT_TABLES = (
     "recipe_items",
     "catalog_requests",
     "package_labels",
+    "previous_foods",
+    "previous_nutrients",
+    "previous_food_nutrients",
 )
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 HARD_SPACE = "\N{NO-BREAK SPACE}"
@@ -53,11 +56,15 @@ def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
 
 
 def release_of(spark: SparkSession, foods: Sequence[dict]) -> Release:
-    """A release from foods that carry their ``amounts`` as ``{nutrient name: value}``."""
+    return Release.of(**{name: table(spark, name, rows) for name, rows in release_rows(foods).items()})
+
+
+def release_rows(foods: Sequence[dict]) -> dict[str, list[dict]]:
+    """The five tables for foods that carry their ``amounts`` as ``{nutrient name: value}``."""
     foods = [{"id": number, "amounts": {}, **food} for number, food in enumerate(foods, 1)]
     names = sorted({name for food in foods for name in food["amounts"]})
     categories = {food.get("category_id") for food in foods} - {None}
-    rows = {
+    return {
         "categories": [{"id": number, "name": f"category {number}"} for number in categories],
         "nutrient_categories": [],
         "foods": foods,
@@ -68,7 +75,6 @@ def release_of(spark: SparkSession, foods: Sequence[dict]) -> Release:
             for name, value in food["amounts"].items()
         ],
     }
-    return Release.of(**{name: table(spark, name, rows[name]) for name in RELEASE_TABLES})
 
 
 def record(**fields: str | None) -> dict:

@@ -1,15 +1,19 @@
 """Corrections and differences fit together."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from larder.changes.corrections import apply_changes, released_values, value_per_pair
+from larder.changes.corrections import apply_changes, current_values, released_values, value_per_pair
 from larder.changes.diff import diff_values
 from larder.changes.queries import apply_value_changes
 from larder.feed.normalize import measurements
 from larder.sources.release import open_release
 from larder.sources.tables import read_table
-from tests.comparison import assert_same_rows, run_definition
-from tests.tables import START
+from tests.comparison import assert_matches_definition, assert_same_rows, run_definition
+from tests.tables import START, arrow_table, awkward_rows, write_tables
 
 
 def test_applying_the_difference_to_the_old_values_gives_the_new(spark, awkward_dir):
@@ -35,3 +39,33 @@ def test_changes_apply_once_and_invalid_ones_are_set_aside(spark, awkward_dir, t
     valid = run_definition("valid_changes", awkward_dir)[1]
     assert len(aside) + len(valid) == changes.select("change_id").distinct().count()
     assert {row.reason for row in aside} >= {"op is neither upsert nor delete", "nutrient_name is null"}
+
+
+def test_a_later_run_rewrites_only_the_touched_bucket_and_a_stop_changes_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    def buckets_of(files: set[str]) -> set[str]:
+        return {Path(file).parent.name for file in files}
+
+    rows, output = awkward_rows(seed=1), f"{tmp_path}/out"
+    folder = write_tables(tmp_path / "in", **rows)
+    first = apply_value_changes(spark, folder, output)
+    written = set(Path(output, "current_values").rglob("*"))
+    assert set(apply_value_changes(spark, folder, output).inputFiles()) == set(first.inputFiles())
+    assert set(Path(output, "current_values").rglob("*")) == written
+
+    late = {"change_id": 10**6, "changed_at": START, "op": "upsert", "code": "Z", "nutrient_name": "鈉"}
+    pq.write_table(arrow_table("value_changes", [*rows["value_changes"], late]), f"{folder}/value_changes.parquet")
+    for step in ("larder.sources.patched.write_partitions", "larder.sources.partitions.Versions.publish"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(step, stop)
+            apply_value_changes(spark, folder, output)
+        assert_same_rows(current_values(spark, output).read(), first)
+    second = apply_value_changes(spark, folder, output)
+    assert_matches_definition(second, "apply_value_changes", folder)
+    files = set(second.inputFiles())
+    assert len(buckets_of(files - set(first.inputFiles()))) == 1 < len(buckets_of(files))
+
+    pq.write_table(arrow_table("foods", rows["foods"][:20]), f"{folder}/foods.parquet")
+    assert_matches_definition(apply_value_changes(spark, folder, output), "apply_value_changes", folder)

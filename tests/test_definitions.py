@@ -12,7 +12,12 @@ from tests.settings import AS_IF_LARGE
 JOBS = all_jobs()
 DEFINED = sorted(JOBS.keys() & defined_names())
 CASES = [(tables, name) for tables in ("sample", "awkward") for name in DEFINED] + [("empty", name) for name in JOBS]
-REPORT_ROWS = {"build_release_from_files": 1, "package_release": 5, "run_monthly_release": 14}
+REPORT_ROWS = {
+    "build_release_from_files": 1,
+    "package_release": 5,
+    "run_monthly_release": 14,
+    "update_release_from_feed": 5,
+}
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +36,8 @@ def outcomes(request, spark, small_dir, awkward_dir, empty_dir):
         session, folder = setups[tables]
         result = JOBS[name](session, folder)
         if name in DEFINED:
-            assert_matches_definition(result, name, folder)
+            compared = assert_matches_definition(result, name, folder)
+            assert compared or tables != "sample", "both sides are empty, which proves nothing"
         else:
             assert result.count() == REPORT_ROWS.get(name, 0)
 

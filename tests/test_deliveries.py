@@ -1,11 +1,15 @@
 """Reading delivered files. All files, and the damage to them, are made up for the tests."""
 
 import hashlib
+import io
+import struct
+import tracemalloc
 from datetime import timedelta
 
 import pytest
 
 from larder.feed.queries import feed_file_manifest, read_feed_archives, read_feed_json
+from larder.sources import unpack
 from larder.sources.deliveries import file_manifest, unpack_files
 from larder.sources.feeds import open_feed
 from larder.sources.schemas import FEED_KEYS
@@ -16,6 +20,17 @@ RECORDS = [record(name_zh=' "米"\n\N{LINE SEPARATOR}𩸽 ', alias=""), record()
 ARRAY = json_bytes(RECORDS)
 LINES = json_bytes(RECORDS, lines=True)
 
+
+def with_impossible_offset(archive: bytes) -> bytes:
+    """Gives the one member ``a.json`` a ZIP64 offset that no file position can hold."""
+    entry, end = archive.index(b"PK\x01\x02"), archive.index(b"PK\x05\x06")
+    damaged = bytearray(archive[:end] + struct.pack("<HHQ", 1, 8, 2**64 - 1) + archive[end:])
+    struct.pack_into("<H", damaged, entry + 30, 12)
+    struct.pack_into("<I", damaged, entry + 42, 0xFFFFFFFF)
+    struct.pack_into("<I", damaged, end + 24, end + 12 - entry)
+    return bytes(damaged)
+
+
 READABLE = {
     "compact.json": ARRAY,
     "indented.json": json_bytes(RECORDS, indent=2, ensure_ascii=False),
@@ -35,6 +50,8 @@ REJECTED = {
     "upper.JSON": (ARRAY, "unknown_type"),
     "cut.zip": (zip_bytes({"a.json": ARRAY})[:-30], "bad_archive"),
     "flipped.zip": (zip_bytes({"a.json": ARRAY}).replace(b"a.json", b"a.json\xff", 1), "bad_archive"),
+    "offset.zip": (with_impossible_offset(zip_bytes({"a.json": ARRAY})), "bad_archive"),
+    "comma.json": (b"[{},]", "bad_json"),
     "nothing.zip": (b"", "bad_archive"),
     "nested.zip": (zip_bytes({"inner/a.json": ARRAY}), "no_json"),
     "bad member.zip": (zip_bytes({"a.json": b"{", "b.json": ARRAY}), "bad_json"),
@@ -108,3 +125,38 @@ def test_feeds_on_disk(spark, tmp_path):
         assert_same_rows(records.select(*FEED_KEYS), [fields.values() for fields in RECORDS])
     with pytest.raises(FileNotFoundError):
         open_feed(spark, str(tmp_path / "absent"), "records")
+
+
+def test_every_landed_file_is_read_or_rejected_whatever_its_name_or_size(spark, tmp_path):
+    contents = {"_lab7.json": ARRAY, ".b.json": ARRAY, "_in/50%#?.json": ARRAY, "empty.json": b"", **READABLE}
+    (tmp_path / "_in").mkdir()
+    for name, content in (contents | {name: content for name, (content, _) in REJECTED.items()}).items():
+        (tmp_path / name).write_bytes(content)
+    feed = open_feed(spark, str(tmp_path), "files")
+    expected = [(name, "ok") for name in contents] + [(name, status) for name, (_, status) in REJECTED.items()]
+    assert_same_rows(feed.delivery.statuses.select("file_name", "status"), expected)
+    assert feed.records.count() == len(RECORDS) * (len(contents) - 1)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7])
+def test_where_blocks_end_changes_no_result(monkeypatch, block_bytes):
+    def outcome(name: str, content: bytes) -> tuple:
+        *records, (origin, _) = unpack._file_rows(name, io.BytesIO(content), with_records=True)
+        return origin["status"], records if origin["status"] == "ok" else None
+
+    contents = READABLE | {name: content[:5000] for name, (content, _) in REJECTED.items()}
+    contents["values.json"] = b'[{"a": -1.5e+10, "b": null, "c": [true, false], "d": "\\ud867\\ude3d"}, {}]'
+    expected = [outcome(*file) for file in contents.items()]
+    monkeypatch.setattr(unpack, "_BLOCK_BYTES", block_bytes)
+    assert [outcome(*file) for file in contents.items()] == expected
+
+
+@pytest.mark.parametrize("lines", [False, True])
+def test_a_large_member_is_never_held_whole(lines):
+    content = json_bytes([record(description="x" * 2000)] * 20_000, lines=lines)
+    archive = io.BytesIO(zip_bytes({"a.json": content}))
+    tracemalloc.start()
+    rows = sum(1 for _ in unpack._file_rows("a.zip", archive, with_records=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 20_001 and peak < len(content) / 5

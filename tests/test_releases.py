@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, PySparkRuntimeError
 
 from larder.cli import BAD_INPUT, CHECK_FAILED, SUCCESS, main
 from larder.plans.build import NO_SEARCH_WARNING, build
-from larder.plans.playground import run_sql
+from larder.plans.playground import ForbiddenQueryError, run_sql
 from larder.plans.publish import ReleaseShelf
 from larder.plans.queries import build_release_from_files, package_release, run_monthly_release, write_lookup_tables
 from larder.quality.validation import Thresholds, validate_stored, validate_tables
@@ -162,13 +162,13 @@ def test_packaging_copies_tables_unchanged(spark, awkward_dir, tmp_path):
 
 def test_releases_are_never_overwritten_or_half_visible(spark, built, tmp_path, monkeypatch):
     shelf, release, day = ReleaseShelf(spark, str(tmp_path)), open_release(spark, built), date(2031, 2, 1)
-    assert shelf.package(release, day) == "v20310201"
+    assert shelf.package(release, day)[0] == "v20310201"
     for step in ("write_checksums", "verify_checksums"):
         with monkeypatch.context() as patch, pytest.raises(PySparkRuntimeError):
             patch.setattr(f"larder.plans.publish.{step}", stop)
             shelf.package(release, day)
         assert shelf.versions() == ["v20310201"]
-    assert shelf.package(release, day) == "v20310201-2"
+    assert shelf.package(release, day)[0] == "v20310201-2"
     assert shelf.versions() == ["v20310201", "v20310201-2"]
     assert larder("verify", shelf.path("v20310201")) == SUCCESS
 
@@ -239,6 +239,9 @@ def test_sql_reports_faults_and_changes_nothing(spark, built, text):
     [
         (["sql"], "Silken Tofu"),
         (["search", "tofu"], "嫩豆腐"),
+        (["sql", "SELECT name_zh FROM search_foods('TOFU') JOIN foods USING (id); -- one hit"], "嫩豆腐"),
+        (["screen", "豆類"], "毛豆仁"),
+        (["screen", "豆類", "熱量=:100", "粗蛋白=4:"], "4.9"),
         (["lookup", "food_nutrients", "food_id", "3"], "120.0"),
         (["profile", "毛豆仁"], "維生素C"),
         (["profile", "3", "--by=id"], "維生素C"),
@@ -251,6 +254,46 @@ def test_query_commands(built, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT TRANSFORM(id) USING 'true' FROM categories",
+        "WITH inner AS (SELECT TRANSFORM(id) USING 'true' FROM categories) TABLE inner",
+        "SELECT 1 WHERE EXISTS (SELECT (SELECT `Reflect`('java.lang.Math', 'random')))",
+        "SELECT rank() OVER w FROM foods WINDOW w AS (ORDER BY java_method('java.lang.Math', 'random'))",
+        "SELECT transform(array(1), x -> try_reflect('java.lang.Math', 'random'))",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')",
+        "SELECT IDENTIFIER('reflect')('java.lang.Math', 'random')",
+        "SELECT * FROM foods WHERE code IN (SELECT value FROM text.`/some/file`)",
+        "SELECT * FROM IDENTIFIER('text.`/some/file`')",
+    ],
+)
+def test_sql_can_neither_run_code_nor_read_other_files(spark, built, text):
+    with pytest.raises(ForbiddenQueryError):
+        run_sql(open_release(spark, built), text)
+
+
+def test_a_semicolon_inside_a_literal_stays(spark, built):
+    assert run_sql(open_release(spark, built), "SELECT '; -- a'; /* b */ -- c").first()[0] == "; -- a"
+
+
+def test_sql_searches_for_constant_and_joined_phrases(spark, built):
+    def hits(query: str) -> list:
+        return run_sql(open_release(spark, built), query, indexes=stored_indexes(spark, built)).collect()
+
+    assert_same_rows(hits("SELECT id FROM search_foods('LKEN to')"), [(2,)])
+    assert hits("SELECT * FROM search_foods('豆腐') UNION ALL SELECT * FROM search_nutrients(NULL)") == []
+    joined = "SELECT p, id FROM VALUES ('青大豆'), ('tofu'), ('tofu silken') AS t(p), LATERAL search_foods(p)"
+    assert_same_rows(hits(joined), [("青大豆", 3), ("tofu", 2)])
+
+
+def test_a_named_job_takes_its_parameters(built, capsys):
+    assert larder("run", "find_foods_by_name", built, "text=豆", "limit=1") == SUCCESS
+    printed = capsys.readouterr().out
+    assert "嫩豆腐" in printed and "毛豆仁" not in printed
+    assert larder("run", "find_foods_by_name", built, "colour=red") == BAD_INPUT
+
+
 def test_an_unknown_ingredient_is_pointed_out(built, capsys):
     assert larder("recipe", built, "糙米=100", "龍肉=50") == SUCCESS
     printed = capsys.readouterr()

@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.catalog.queries import foods_in_category, high_protein_low_fat
+from larder.catalog.queries import answer_food_questions, foods_in_category, high_protein_low_fat
 from larder.feed.cleaning import clean
 from larder.feed.normalize import measurements
 from larder.feed.queries import clean_feed
 from larder.operators.joins import measured, skew_join
+from larder.plans.queries import search_from_sql
+from larder.search.queries import index_food_trigrams
+from larder.search.terms import foods_for_long_terms
 from larder.sources.filesystem import REPLACED_FOLDER, OwnFolder
 from larder.sources.scratch import materialize, scratch_scope, shared_folder
-from larder.sources.tables import read_table, write_table
+from larder.sources.tables import read_requests, read_table, write_table
 
 
 @pytest.fixture
@@ -73,6 +76,26 @@ def test_a_screen_reads_only_its_nutrients_and_columns(spark, small_dir, final_p
     assert "description" not in plan and "std_deviation" not in plan
 
 
+def scans_of(plan: str, table: str) -> list[str]:
+    """The filters that reach each scan of a table."""
+    return [line.partition("PushedFilters")[2] for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
+def test_single_questions_push_their_keys_into_the_sorted_copies(spark, small_dir, final_plan):
+    plan = final_plan(answer_food_questions(spark, small_dir))
+    scans = scans_of(plan, "food_nutrients_by_food_id")
+    assert scans and all(re.search(r"(EqualTo|In)\(food_id", filters) for filters in scans)
+    assert not scans_of(plan, "/food_nutrients.parquet")
+
+
+def test_searches_read_only_their_own_grams_of_an_index(spark, small_dir, final_plan):
+    foods, requests = read_table(spark, small_dir, "foods"), read_requests(spark, small_dir, "search")
+    in_bulk = foods_for_long_terms(foods, requests, index_food_trigrams(spark, small_dir))
+    for search in (search_from_sql(spark, small_dir), in_bulk):
+        scans = scans_of(final_plan(search), "_trigrams.parquet")
+        assert scans and all(re.search(r"(EqualTo|In)\(gram", filters) for filters in scans)
+
+
 def test_top_k_per_group_is_cut_before_the_shuffle(spark, small_dir, final_plan):
     plan = final_plan(foods_in_category(spark, small_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

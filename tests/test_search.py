@@ -1,12 +1,14 @@
 """Searching through a stored index, and keeping one current."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from larder.quality.validation import validate_stored
 from larder.search import index, queries, terms
 from larder.search.phrase import rows_with_phrase
 from larder.sources.tables import read_requests, read_table
 from tests.comparison import assert_matches_definition, assert_same_rows, run_definition
-from tests.tables import table
+from tests.tables import arrow_table, awkward_rows, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +38,26 @@ def test_bulk_search_can_use_the_stored_index(spark, awkward_dir, stored_index):
 
 def test_a_refreshed_index_equals_a_rebuilt_one_and_stays_so(spark, awkward_dir, tmp_path):
     changes = queries.refresh_food_index(spark, awkward_dir, str(tmp_path))
-    refreshed = spark.read.parquet(f"{tmp_path}/code_trigrams.parquet")
+    refreshed = index.index_by_code(spark, str(tmp_path)).read()
     columns, rows = run_definition("build_foods", awkward_dir)
     new_foods = table(spark, "foods", [dict(zip(columns, row, strict=True)) for row in rows])
     assert_same_rows(refreshed, index.entries_by_code(index.texts_by_code(new_foods)))
     assert_same_rows(index.apply_index_changes(refreshed, changes), refreshed)
+
+
+@pytest.mark.parametrize("fault", ["unfinished", "stale"])
+def test_a_faulty_index_is_reported_and_never_searched(spark, tmp_path, fault):
+    rows = awkward_rows(seed=1)
+    folder = write_tables(tmp_path, **rows | {"foods": rows["foods"][:3], "nutrients": rows["nutrients"][:3]})
+    for name, source in index.INDEXES.items():
+        if fault == "stale":
+            index.index_release(spark, folder, name, folder)
+            assert name in index.stored_indexes(spark, folder)
+        else:
+            (tmp_path / f"{name}.parquet").mkdir()
+            pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet" / "part-0.parquet")
+        pq.write_table(arrow_table(source, rows[source]), tmp_path / f"{source}.parquet")
+
+    assert len(validate_stored(spark, folder).storage_faults) == 2
+    for name in ("match_food_terms", "search_food_index", "answer_search_requests", "search_nutrients"):
+        assert assert_matches_definition(getattr(queries, name)(spark, folder), name, folder)

@@ -1,15 +1,19 @@
 """Streams give the results of their definitions in any order, in any batches and across stops."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from larder.cli import SUCCESS, main
+from larder.diary.intake import daily_totals
 from larder.feed.cleaning import clean
 from larder.sources.filesystem import Location
+from larder.sources.partitions import read_partitions
 from larder.sources.release import open_release
 from larder.sources.tables import literal_table
 from larder.streaming.compliance import LabelCompliance
@@ -35,13 +39,14 @@ class Source:
         return job.catch_up(stream_table(job.spark, str(self.folder), self.name))
 
 
-def stopping_before_commit(job: StreamJob) -> StreamJob:
+def stopping_before_commit(job: StreamJob, stop_at: int = 0) -> StreamJob:
     """The job writes its batch, then fails before Spark can record that."""
     process = job.process
 
     def process_and_stop(batch, batch_id):
         process(batch, batch_id)
-        raise RuntimeError("stopped by the test")
+        if batch_id >= stop_at:
+            raise RuntimeError("stopped by the test")
 
     job.process = process_and_stop
     return job
@@ -101,12 +106,16 @@ def test_files_are_taken_once_however_far_apart_their_copies_land(spark, tmp_pat
     assert_same_rows(restarted().rejected.read().drop("reason"), rejected)
 
 
-def test_ingesting_a_landing_folder(spark, tmp_path):
+def test_ingesting_a_landing_folder_misses_no_file(spark, tmp_path):
+    first, second = (json_bytes([fields]) for fields in sound_feed()[:2])
     (tmp_path / "landing").mkdir()
-    for number, fields in enumerate(sound_feed()[:2], 1):
-        (tmp_path / "landing" / f"{number}.json").write_bytes(json_bytes([fields]))
+    job = FileIngestion(spark, f"{tmp_path}/job")
+    for records, landed in [(1, {"_x.json": first, "empty.zip": b""}), (1, {}), (2, {".x.json": second})]:
+        for name, content in landed.items():
+            (tmp_path / "landing" / name).write_bytes(content)
         assert main(["ingest", f"{tmp_path}/landing", f"{tmp_path}/job"]) == SUCCESS
-        assert FileIngestion(spark, f"{tmp_path}/job").result().count() == number
+        assert job.result().count() == records
+    assert_same_rows(job.rejected.read().select("file_name", "status"), [("empty.zip", "bad_archive")])
 
 
 def test_late_and_unusable_entries_are_set_aside(soup, tmp_path):
@@ -131,17 +140,50 @@ def test_a_late_entry_merges_two_meals_across_midnight(soup, tmp_path):
     assert_same_rows(meals, [(START + timedelta(minutes=90), 3, 120.0), (START + timedelta(minutes=180.01), 1, 40.0)])
 
 
-def test_an_upsert_table_across_snapshots_and_half_written_batches(spark, tmp_path):
+def test_an_upsert_table_across_merges_and_half_written_batches(spark, tmp_path):
     schema = "key int, value int"
-    stored = UpsertTable(Location(spark, str(tmp_path)), schema, ["key"], snapshot_every=2)
+    stored = UpsertTable(Location(spark, str(tmp_path)), schema, ["key"], F.lit("all"), merge_after=2)
     for batch_id in range(4):
         rows = literal_table(spark, [(batch_id, 0), (None, batch_id)], schema)
         stored.upsert(batch_id, rows, removed=literal_table(spark, [(batch_id - 2, None)], schema))
-    (tmp_path / "changes" / "batch_4").mkdir()
-    (tmp_path / "changes" / "batch_4" / "part-0.parquet").write_bytes(b"half")
+    (tmp_path / "batch_4").mkdir()
+    (tmp_path / "batch_4" / "part-0.parquet").write_bytes(b"half")
 
     assert_same_rows(stored.read(), [(2, 0), (3, 0), (None, 3)])
     assert_same_rows(stored.read(before=3), [(1, 0), (2, 0), (None, 2)])
     stored.upsert(4, literal_table(spark, [(2, 9)], schema))
     assert_same_rows(stored.read(), [(2, 9), (3, 0), (None, 3)])
-    assert stored.superseded() == [f"{tmp_path}/changes/batch_{batch_id}" for batch_id in range(3)]
+    assert len(stored.read().inputFiles()) == 2
+    unneeded = ["batch_0", "batch_1", "batch_2", "batch_3", "merge_1_1", "merge_3_1"]
+    assert stored.superseded() == [f"{tmp_path}/{name}" for name in unneeded]
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(soup, tmp_path, monkeypatch):
+    """Forty batches, two a day, each with an entry from three days before and a redelivery, and a restart."""
+    batches = [[entry(2 * n, 720 * n), entry(2 * n + 1, 720 * (n - 6), hours_late=72)] for n in range(40)]
+    source, files_read = Source(tmp_path, "intake_log"), []
+    for number, rows in enumerate(batches):
+        file = source.files / f"{number}.parquet"
+        pq.write_table(arrow_table("intake_log", rows + batches[number // 2][:1]), file)
+        os.utime(file, (number, number))
+
+    def counting(*arguments):
+        rows = read_partitions(*arguments)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    def catch_up(stop_at: int):
+        job = DailyTotals(soup, f"{tmp_path}/job", late_after=timedelta(days=9))
+        return stopping_before_commit(job, stop_at).catch_up(stream_table(job.spark, str(tmp_path), "intake_log", 1))
+
+    monkeypatch.setattr("larder.streaming.tables.read_partitions", counting)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        catch_up(stop_at=20)
+    expected = daily_totals(soup, table(soup.spark, "intake_log", sum(batches, []))).drop("unmatched_entries")
+    assert_same_rows(catch_up(stop_at=40).drop("late_entries"), expected)
+
+    assert max(files_read[:-1]) <= 4
+    for number in range(40):
+        files = (tmp_path / "job").glob(f"*/batch_{number}/**/part-*")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == 4
+    assert not list((tmp_path / "job").glob("*/merge_*"))
