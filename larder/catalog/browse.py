@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.catalog.amounts import foods_by_id, measurements_of, with_category
+from larder.catalog.amounts import foods_by_id, with_category
 from larder.functions.text import contains_ascii_folded
 from larder.operators.joins import skew_join
 from larder.operators.ordering import number_rows

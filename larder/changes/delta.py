@@ -14,7 +14,12 @@ from larder.sources.release import Release
 from larder.sources.scratch import materialize
 
 # What tells that a built row and a stored one are the same thing.
-_NATURAL_KEYS = {"categories": ["name"], "nutrient_categories": ["name"], "foods": ["code"], "nutrients": ["name", "unit"]}
+_NATURAL_KEYS = {
+    "categories": ["name"],
+    "nutrient_categories": ["name"],
+    "foods": ["code"],
+    "nutrients": ["name", "unit"],
+}
 # Each table and column that refers to the ids of another table.
 _REFERENCES = (
     ("foods", "category_id", "categories"),

@@ -73,7 +73,7 @@ def playground_sql(spark: SparkSession, data_dir: str, query: str = FOOD_PREVIEW
 def search_from_sql(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, query: str = VITAMINS_IN_CHICKEN
 ) -> DataFrame:
-    """Answer SQL that may call ``search_foods`` and ``search_nutrients``. Writes the indexes unless they are current."""
+    """Answer SQL that may call ``search_foods`` and ``search_nutrients``. Writes the indexes if needed."""
     indexes = run_together(spark, [partial(current_index, spark, data_dir, name, output_dir) for name in INDEXES])
     return run_sql(open_release(spark, data_dir), query, indexes=dict(zip(INDEXES, indexes, strict=True)))
 

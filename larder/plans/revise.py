@@ -38,7 +38,8 @@ def publish_update(stored: Release, feed: DataFrame, shelf: ReleaseShelf, run_da
         deltas = dict(zip(RELEASE_TABLES, run_together(spark, steps), strict=True))
         steps = [partial(materialize, apply_delta(stored.table(name), deltas[name])) for name in RELEASE_TABLES]
         updated = Release.of(**dict(zip(RELEASE_TABLES, run_together(spark, steps), strict=True)))
-        folder = shelf.path(_publish(updated, {f"delta/{name}": rows for name, rows in deltas.items()}, shelf, run_date))
+        version = _publish(updated, {f"delta/{name}": rows for name, rows in deltas.items()}, shelf, run_date)
+    folder = shelf.path(version)
     published = {name: spark.read.parquet(table_path(folder, f"delta/{name}")) for name in RELEASE_TABLES}
     return describe_update(open_release(spark, folder), published)
 

@@ -18,7 +18,8 @@ def define_search(name: str, index: DataFrame) -> None:
     """
     key = [column for column in index.columns if column not in ("pos", "gram")]
     last = f"(length(phrase) - {GRAM_WIDTH})"
-    listed = ", ".join(f"substr(phrase, least({n * GRAM_WIDTH}, {last}) + 1, {GRAM_WIDTH})" for n in range(_LISTED_GRAMS))
+    starts = range(0, _LISTED_GRAMS * GRAM_WIDTH, GRAM_WIDTH)
+    listed = ", ".join(f"substr(phrase, least({start}, {last}) + 1, {GRAM_WIDTH})" for start in starts)
     offsets = f"array_union(sequence(0, greatest({last}, 0), {GRAM_WIDTH}), array({last}))"
     index.createOrReplaceTempView(f"{name}_index")
     index.sparkSession.sql(

@@ -58,7 +58,8 @@ class PatchedTable:
 
     def _write(self, rows: DataFrame, kind: str, buckets: int) -> dict[str, str]:
         folder = f"{kind}-{uuid.uuid4().hex}"
-        return dict.fromkeys(write_partitions(rows.to(self.schema), self.location / folder, self._bucket(buckets)), folder)
+        written = write_partitions(rows.to(self.schema), self.location / folder, self._bucket(buckets))
+        return dict.fromkeys(written, folder)
 
     def _read(self, folders: dict[str, str | None]) -> DataFrame:
         """A bucket without a folder is empty."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.diary.intake import USER_DAY, amounts_by_food_code, is_usable, portion_sums
-from larder.diary.meals import MEAL_PAUSE, meal_pieces, merge_meals
+from larder.diary.meals import meal_pieces, merge_meals
 from larder.diary.trends import DAILY_VALUES
 from larder.functions.numbers import denoised, in_portion
 from larder.operators.joins import skew_join

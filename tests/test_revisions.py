@@ -23,7 +23,8 @@ def test_a_corrected_release_serves_its_corrections(spark, awkward_dir, tmp_path
 
     changed = table_delta(open_release(spark, awkward_dir).food_nutrients, corrected.food_nutrients).first().food_id
     facts = corrected.food_nutrients
-    assert_same_rows(look_up(spark, folder, "food_nutrients", "food_id", changed), facts.where(facts.food_id == changed))
+    served = look_up(spark, folder, "food_nutrients", "food_id", changed)
+    assert_same_rows(served, facts.where(facts.food_id == changed))
     assert_same_rows(corrected_facts(corrected, read_table(spark, awkward_dir, "value_changes")), facts)
     reasons = {row.reason for row in spark.read.parquet(f"{folder}/unapplied_changes.parquet").collect()}
     assert "op is neither upsert nor delete" in reasons and any(reason.startswith("no ") for reason in reasons)

@@ -76,7 +76,8 @@ def test_the_name_outranks_the_description_and_a_raw_zero_gives_no_ratio(run):
 
 def test_energy_shares_need_three_known_amounts_that_are_not_all_zero(run):
     macros = {1: (5.0, 4.0, 11.0), 2: (0.0, 0.0, 0.0), 3: (5.0, None, 1.0), 4: (10.0, -1.0, 0.0)}
-    foods = [{"code": str(n), "amounts": dict(zip((PROTEIN, FAT, CARBOHYDRATE), macros[n], strict=True))} for n in macros]
+    names = (PROTEIN, FAT, CARBOHYDRATE)
+    foods = [{"code": str(n), "amounts": dict(zip(names, macros[n], strict=True))} for n in macros]
     log = [{"entry_id": n, "user_id": n, "eaten_at": START, "food_code": str(n), "grams": 200.0} for n in macros]
     unknown = (None, None, None)
     expected = [(1, 200.0, 20.0, 36.0, 44.0), (2, 0.0, *unknown), (3, None, *unknown), (4, 62.0, *unknown)]
@@ -108,9 +109,10 @@ def test_a_comparison_keeps_null_unknown_and_repeated_codes(run):
 def test_a_delete_ends_a_version_and_the_last_change_of_an_instant_wins(run):
     changes = [change("K", 1, 2.0), change("K", 1, 3.0), change("K", 2, None, "delete"), change("K", 3, 3.0)]
     foods = [{"code": "K", "amounts": {ENERGY: 1.0, FAT: 9.0}}]
+    day = [START + number * DAY for number in range(4)]
     assert_same_rows(
         run("value_history", foods, value_changes=numbered("change_id", changes) * 2).drop("code", "nutrient_name"),
-        [(1, 1.0, None, START + DAY, None), (2, 3.0, START + DAY, START + 2 * DAY, 2), (3, 3.0, START + 3 * DAY, None, 4)],
+        [(1, 1.0, None, day[1], None), (2, 3.0, day[1], day[2], 2), (3, 3.0, day[3], None, 4)],
     )
 
 
