@@ -43,12 +43,10 @@ def test_a_hand_worked_conversation(spark):
 def test_hostile_conversations_make_an_exact_round_trip_within_the_budget(spark, as_if_large, section_tokens):
     rng = random.Random(1)
     pieces = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "<\\/s>", "😀", "\n", " word"]
+    roles = ["user", "assistant", "assistant", "to[TEXT]ol"]
     conversations = {
         conv_id: [("system", "Be brief.")] * (conv_id % 2)
-        + [
-            (rng.choice(["user", "assistant", "assistant", "to[TEXT]ol"]), "".join(rng.choices(pieces, k=rng.randrange(9))))
-            for _ in range(length)
-        ]
+        + [(rng.choice(roles), "".join(rng.choices(pieces, k=rng.randrange(9)))) for _ in range(length)]
         for conv_id, length in enumerate([1, 0, 300, 300, 7, 12])
     }
     rows = [(conv_id, number, *turn) for conv_id, turns in conversations.items() for number, turn in enumerate(turns)]

@@ -43,7 +43,8 @@ def test_hits_equal_brute_force_in_one_shard_and_in_several(spark, shard_bytes):
     rows = [(i, text(rng.randint(0, 150))) for i in range(150)] + [(200, "a " * 50)] + odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
     found = find_benchmark_overlap(docs, literal_table(spark, items, ITEMS), window=5, shard_bytes=shard_bytes)
-    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), brute_force(rows, items, 5))
+    results = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert_same_rows(results, brute_force(rows, items, 5))
 
 
 def test_a_twentieth_drops_the_document_and_less_is_cut_out(spark):
@@ -66,9 +67,10 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark, medium_dir):
     rows = read_corpus_table(spark, medium_dir).select("doc_id", "text").collect()
+    items = read_corpus_table(spark, medium_dir, "benchmark").collect()
     expected = [
         (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), contaminated)
-        for *counts, ids, contaminated in brute_force(rows, read_corpus_table(spark, medium_dir, "benchmark").collect(), 13)
+        for *counts, ids, contaminated in brute_force(rows, items, 13)
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(measure_contamination(spark, medium_dir).drop("longest_match"), expected)

@@ -49,8 +49,10 @@ def test_the_whole_text_decides(spark, classifier):
 def test_texts_without_a_letter_are_undetermined(spark, classifier):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     for row in identify_language(docs, classifier).collect():
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in LANGUAGES and row.score > 0) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in LANGUAGES and row.score > 0
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     assert drop_unidentified(docs, classifier).columns == docs.columns
 
 
@@ -62,6 +64,6 @@ def test_without_labels_nothing_is_identified_and_no_prose_is_dropped(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
-    held_out = predict_languages(spark, medium_dir).where("held_out").join(read_corpus_table(spark, medium_dir), "doc_id")
-    right = [row.lang == row.lang_pred for row in held_out.collect()]
+    predicted = predict_languages(spark, medium_dir).join(read_corpus_table(spark, medium_dir), "doc_id")
+    right = [row.lang == row.lang_pred for row in predicted.where("held_out").collect()]
     assert len(right) > 250 and np.mean(right) > 0.98

@@ -42,7 +42,8 @@ def test_each_source_is_cut_at_its_exact_budget_in_key_order(spark, as_if_large)
 
     mixed = apply_mix(planned).collect()
     whole = {row.doc_id: row for row in rows}
-    assert all(len(spaced_words(row.text)) == row.taken and whole[row.doc_id].text.startswith(row.text) for row in mixed)
+    assert all(len(spaced_words(row.text)) == row.taken for row in mixed)
+    assert all(whole[row.doc_id].text.startswith(row.text) for row in mixed)
     assert sum(row.taken for row in mixed) == sum(row.taken for row in rows)
     assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed)
 
