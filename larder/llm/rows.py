@@ -10,7 +10,7 @@ _KEY = "_row_key"
 _COPY = "_row_copy"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows to the shared checkpoint folder, and free the shuffle files that produced them.
 
     Nothing can need those files again, yet Spark would keep them until some later garbage collection.
@@ -19,7 +19,7 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
