@@ -14,6 +14,7 @@ from larder.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from larder.llm.near_dedup import drop_near_copies
 from larder.llm.queries import SOURCE_WEIGHTS
 from larder.llm.rows import store
+from larder.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and read back for the next stage."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result_path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), result_path)
     return docs
 
 
