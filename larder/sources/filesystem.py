@@ -52,7 +52,7 @@ class Location:
 
     def data_files(self) -> list[tuple[str, int, int]]:
         """The name, bytes and modification time of this file, or of the visible files below this folder, in order."""
-        found, folders = [], [self._path]
+        found, folders = [], [self._path] if self.exists() else []
         while folders:
             for status in self._files.listStatus(folders.pop()):
                 if (name := status.getPath().getName()).startswith(("_", ".")):
