@@ -1,29 +1,38 @@
 """For many boxes at once: how many points lie inside, and which lie highest on the box's first axis.
 
-Along each axis the points are sorted and cut into tiles of even size, however many share a value. A box is
-sent only to the tiles that its first limits overlap. A task compares a tile's columns with those boxes and
-returns a count and a few points for each, so a pair of a box and a point never becomes a row.
+A *layout* is a copy of the points, sorted for one set of axes and cut into tiles of even size. Several axes are
+sorted along a Z-order curve through their ranks, so that a tile is compact on all of them (Qi, Tao, Chang and Zhang,
+2018). Each tile, and each run of tiles, has a summary: its extent, its count and its best points. A box takes the
+summaries of what lies wholly inside it, and visits only the tiles on its edge: two for one axis, and about the
+square root of their number for two axes.
+
+A set of axes gets its own layout once a tile's worth of boxes use it. Fewer boxes cost less than that copy would,
+even though they visit every tile that they overlap in the layout of their first axis.
 """
 
 import math
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.operators.joins import measured, skew_join, spread
-from larder.operators.ordering import number_rows
+from larder.operators.joins import skew_join, spread
+from larder.operators.ordering import group_sum, number_rows, running_sum, sliced_window
 from larder.operators.ranking import top_per_group
 from larder.operators.tile_scan import scan_tile
 from larder.sources.scratch import materialize
 
-_TILE = ("axis", "group", "tile")
+_TILE = ("layout", "group", "tile")
 _TILE_RESULT = "box bigint, group bigint, count bigint, id array<bigint>, value array<double>"
+_RANK_BITS = 20
 
 
-def search_boxes(coordinates: DataFrame, boxes: DataFrame, k: int, tile_size: int = 16_384) -> DataFrame:
+def search_boxes(
+    coordinates: DataFrame, boxes: DataFrame, k: int, tile_size: int = 16_384, fan_out: int = 32
+) -> DataFrame:
     """Per ``box`` and ``group``: the ``place``, ``id`` and ``value`` of its first ``k`` points, and their ``count``.
 
     ``coordinates`` has a point's ``id``, its ``group``, and its ``value`` on a bigint ``axis``; a point may lack axes.
@@ -31,35 +40,109 @@ def search_boxes(coordinates: DataFrame, boxes: DataFrame, k: int, tile_size: in
     Limits are exclusive, and ties go to the lower id. One call of the task code holds at most ``tile_size``
     points and about as many boxes.
     """
-    boxes = materialize(boxes.select("box", "limits", F.col("limits")[0].alias("first")))
-    tiles = _tiles(coordinates, boxes.select("first.axis").distinct(), tile_size)
-    spans = tiles.groupBy(*_TILE).agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    lots = max(math.ceil(boxes.count() / tile_size), 1)
-    visits = (
-        skew_join(spread(boxes, "box").select("*", "first.axis"), measured(spans), ["axis"])
-        .where((F.col("first.low") < F.col("highest")) & (F.col("first.high") > F.col("lowest")))
-        .select(*_TILE, F.pmod(F.hash("box"), F.lit(lots)).alias("lot"), "box", "limits")
-    )
-    tiles = tiles.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
-    found = materialize(_scan(tiles, visits, k))
+    boxes = materialize(_with_layouts(boxes.select("box", "limits"), tile_size))
+    most_axes = boxes.agg(F.max(F.size("layout"))).first()[0] or 1
+    tiles = _tiles(coordinates, boxes.select("layout").distinct(), most_axes, tile_size)
+    summarized, visits = _descend(boxes, _summaries(tiles, most_axes, k, fan_out), fan_out)
+    found = materialize(reduce(DataFrame.unionByName, summarized, _scan(tiles, visits, k, tile_size)))
     offers = found.select("box", "group", F.inline(F.arrays_zip("id", "value")))
     counts = found.groupBy("box", "group").agg(F.sum("count").alias("count"))
     return top_per_group(offers, ["box", "group"], [F.desc("value"), "id"], k).join(counts, ["box", "group"])
 
 
-def _tiles(coordinates: DataFrame, first_axes: DataFrame, tile_size: int) -> DataFrame:
-    """Each point, with all its ``coordinates``, once for every first axis on which it has a value."""
-    points = coordinates.groupBy("id", "group").agg(F.collect_list(F.struct("axis", "value")).alias("coordinates"))
-    along_axes = skew_join(points.select("*", F.inline("coordinates")), first_axes, ["axis"], "left_semi")
-    ranked = number_rows(along_axes, ["axis", "group", F.desc("value"), "id"], "rank")
+def _with_layouts(boxes: DataFrame, tile_size: int) -> DataFrame:
+    """Name each box's ``layout`` by its axes, the first one first."""
+    first = F.slice("limits.axis", 1, 1)
+    named = boxes.withColumn("axes", F.concat(first, F.sort_array(F.array_except("limits.axis", first))))
+    counted = skew_join(named, named.groupBy("axes").count(), ["axes"])
+    layout = F.when(F.col("count") < tile_size, first).otherwise(F.col("axes"))
+    return counted.select("box", "limits", layout.alias("layout"))
+
+
+def _tiles(coordinates: DataFrame, layouts: DataFrame, most_axes: int, tile_size: int) -> DataFrame:
+    """Each point, with all its ``coordinates``, once for every layout on all of whose axes it has a value."""
+    share = F.lit(0)
+    if most_axes > 1:
+        counts = {"through": running_sum("one"), "total": group_sum("one")}
+        coordinates = sliced_window(coordinates.withColumn("one", F.lit(1)), ["axis"], ["value", "id"], **counts)
+        share = F.floor((F.col("through") - 1) / F.col("total") * 2**_RANK_BITS)
+    points = coordinates.groupBy("id", "group").agg(
+        F.collect_list(F.struct("axis", "value", share.alias("share"))).alias("coordinates")
+    )
+    by_axis = F.map_from_arrays("coordinates.axis", "coordinates")
+    placed = (
+        skew_join(points.select("*", F.inline("coordinates")), layouts.withColumn("axis", F.col("layout")[0]), ["axis"])
+        .where(F.size(F.array_except("layout", "coordinates.axis")) == 0)
+        .withColumn("position", F.transform("layout", lambda axis: by_axis[axis]))
+    )
+    bits = F.transform(
+        F.sequence(F.lit(_RANK_BITS - 1), F.lit(0)),
+        lambda bit: F.transform("position.share", lambda on_axis: F.getbit(on_axis, bit)),
+    )
+    curved = placed.withColumn("curve", F.when(F.size("layout") > 1, F.flatten(bits)))
+    ranked = number_rows(curved, ["layout", "group", "curve", F.desc("value"), "id"], "rank")
     return ranked.withColumn("tile", F.floor(F.col("rank") / tile_size))
 
 
-def _scan(tiles: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+def _summaries(tiles: DataFrame, most_axes: int, k: int, fan_out: int) -> list[DataFrame]:
+    """Level by level, coarsest first. A ``tile`` of one level stands for ``fan_out`` of the next."""
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return materialize(
+            parts.groupBy(*_TILE).agg(
+                F.array(*(F.min(F.get("lowest", axis)) for axis in range(most_axes))).alias("lowest"),
+                F.array(*(F.max(F.get("highest", axis)) for axis in range(most_axes))).alias("highest"),
+                F.sum("count").alias("count"),
+                F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best"),
+            )
+        )
+
+    itself = F.array(F.struct((-F.col("value")).alias("depth"), "id"))
+    position = F.col("position.value")
+    levels = [combined(tiles.withColumns({"lowest": position, "highest": position, "count": F.lit(1), "best": itself}))]
+    last_tile = levels[0].agg(F.max("tile")).first()[0] or 0
+    while last_tile := last_tile // fan_out:
+        levels.append(combined(levels[-1].withColumn("tile", F.expr(f"tile DIV {fan_out}"))))
+    return levels[::-1]
+
+
+def _descend(boxes: DataFrame, levels: list[DataFrame], fan_out: int) -> tuple[list[DataFrame], DataFrame]:
+    """The summaries that lie inside each box, from every level, and the tiles that its edge runs through."""
+
+    def extent(side: str, limit: Column) -> Column:
+        """Null on an axis that the layout does not have."""
+        return F.get(side, F.array_position("layout", limit.axis).cast("int") - 1)
+
+    def misses(limit: Column) -> Column:
+        return ((limit.low >= extent("highest", limit)) | (limit.high <= extent("lowest", limit))).eqNullSafe(True)
+
+    def contains(limit: Column) -> Column:
+        return ((limit.low < extent("lowest", limit)) & (limit.high > extent("highest", limit))).eqNullSafe(True)
+
+    summarized, visits = [], spread(boxes, "box")
+    for depth, level in enumerate(levels):
+        key = ["layout", "group", "parent"] if depth else ["layout"]
+        parts = level.withColumn("parent", F.expr(f"tile DIV {fan_out}"))
+        met = skew_join(visits.withColumnRenamed("tile", "parent"), parts, key).where(~F.exists("limits", misses))
+        met = materialize(met.withColumn("is_inside", F.forall("limits", contains)).drop("lowest", "highest"))
+        values = F.transform("best.depth", lambda negated: -negated).alias("value")
+        summarized.append(met.where("is_inside").select("box", "group", "count", "best.id", values))
+        visits = met.where("NOT is_inside").select(*_TILE, "box", "limits")
+    return summarized, visits
+
+
+def _scan(tiles: DataFrame, visits: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """A tile is copied once for every lot of boxes that visit it."""
     schema = to_arrow_schema(StructType.fromDDL(_TILE_RESULT))
 
     def scan(points: pa.Table, boxes: pa.Table) -> pa.Table:
         return scan_tile(points, boxes, k, schema)
 
-    tile_groups, visit_groups = (spread(side, *_TILE, "lot").groupBy(*_TILE, "lot") for side in (tiles, visits))
+    lots = visits.groupBy(*_TILE).agg(F.ceil(F.count("*") / tile_size).alias("lots"))
+    every_lot, own_lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1)), F.pmod(F.xxhash64("box"), F.col("lots"))
+    sides = (
+        skew_join(tiles, lots, _TILE).select(*_TILE, every_lot.alias("lot"), "id", "value", "coordinates"),
+        skew_join(visits, lots, _TILE).select(*_TILE, own_lot.alias("lot"), "box", "limits"),
+    )
+    tile_groups, visit_groups = (spread(side, *_TILE, "lot").groupBy(*_TILE, "lot") for side in sides)
     return tile_groups.cogroup(visit_groups).applyInArrow(scan, _TILE_RESULT)

@@ -15,11 +15,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def scan_tile(points: pa.Table, boxes: pa.Table, k: int, schema: pa.Schema) -> pa.Table:
-    """For each box that holds any of the points: how many, and the ids and values of the first ``k`` by rank."""
+    """For each box that holds any of the points: how many, and the ids and values of the highest ``k``."""
     if not points.num_rows or not boxes.num_rows:
         return schema.empty_table()
-    points = points.sort_by("rank")
-    point, point_axis, value = _flattened(points["coordinates"])
+    points = points.sort_by([("value", "descending"), ("id", "ascending")])
+    point, point_axis, value, _ = _flattened(points["coordinates"])
     box, limit_axis, low, high = _flattened(boxes["limits"])
     inside = np.full((len(boxes), -(-len(points) // 64)), ~np.uint64(0))
     for axis in np.unique(limit_axis):

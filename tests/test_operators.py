@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larder.operators.as_of import as_of_join
-from larder.operators.boxes import search_boxes
+from larder.operators.boxes import _scan, search_boxes
 from larder.operators.components import connected_components
 from larder.operators.edit_distance import closest_texts
 from larder.operators.neighbours import nearest_in_space, nearest_on_line
@@ -189,7 +189,7 @@ def test_least_items_of_ranges(spark, rng):
     assert_same_rows(found.select("key", "low", "high", F.posexplode("items.id")), expected)
 
 
-@pytest.mark.parametrize("tile_size", [32, 1000])
+@pytest.mark.parametrize("tile_size", [4, 1000])
 def test_boxes_across_many_tiles_and_lots(spark, rng, tile_size):
     def value() -> float:
         return float(rng.choice([5, rng.randint(0, 20)]))
@@ -214,10 +214,31 @@ def test_boxes_across_many_tiles_and_lots(spark, rng, tile_size):
         literal_table(spark, list(enumerate(boxes)), box_schema),
         k=4,
         tile_size=tile_size,
+        fan_out=8,
     )
     assert_same_rows(found.select("box", "place", "id", "value", "count"), expected)
 
 
+def test_ten_times_the_points_and_boxes_cost_far_less_than_a_hundred_times_the_visits(spark, rng, monkeypatch):
+    visits = []
+
+    def counting(tiles, its_visits, *arguments):
+        visits.append(its_visits.count())
+        return _scan(tiles, its_visits, *arguments)
+
+    monkeypatch.setattr("larder.operators.boxes._scan", counting)
+    for size in (300, 3000):
+        points = [(id_, 0, axis, rng.random()) for id_ in range(size) for axis in (0, 1)]
+        boxes = [(box, [(0, rng.random(), math.inf), (1, -math.inf, rng.random())]) for box in range(size // 10)]
+        search_boxes(
+            literal_table(spark, points, "id bigint, group bigint, axis bigint, value double"),
+            literal_table(spark, boxes, "box bigint, limits array<struct<axis: bigint, low: double, high: double>>"),
+            k=1,
+            tile_size=8,
+        )
+    assert visits[1] < 45 * visits[0]
+
+
 def test_neighbours_on_a_line_include_ties_made_by_rounding(spark, rng):
     values = [*(rng.randint(0, 200) / 10 for _ in range(150)), *[5.0] * 60, *(7 + n * 1e-9 for n in range(40)), 90.0]
     rows = [(id_, rng.choice("aab"), value) for id_, value in enumerate(rng.sample(values, len(values)))]
