@@ -2,7 +2,7 @@
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z in lower case. Documents
 stream through a suffix automaton of the items where they lie. A benchmark too large for one automaton is dealt
-into shards of bounded size, at the cost of one scan of the documents for each.
+into shards of bounded size. One more scan then sifts out the few texts that the further shards need to see.
 """
 
 from collections.abc import Iterator
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from larder.llm.batches import annotate, whole_text
 from larder.llm.rows import store, text_digest
 from larder.llm.suffix_automaton import SuffixAutomaton
+from larder.llm.window_sieve import WindowSieve
 from larder.llm.words import NOT_ALPHANUMERIC, Words, code_point_offsets, split_words
-from larder.operators.joins import skew_join
+from larder.operators.joins import measured, skew_join
 from larder.operators.ordering import running_sum, sliced_window
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: int, end: int>>"
@@ -40,16 +41,24 @@ def find_benchmark_overlap(
     An item without words matches nothing. One without an id hits words like any other, but is not listed.
     """
     found = f"hit_spans {_SPANS}, item_ids array<{dict(benchmark.dtypes)['item_id']}>, longest_match bigint"
-    scanned = None
-    for items in _shards(benchmark, shard_bytes):
-        if scanned is None:
-            so_far = docs.withColumn(_EARLIER, F.lit(None).cast(f"struct<{found}>"))
-        else:
-            so_far = _with_earlier_hits(docs, scanned)
-        scanned = annotate(so_far, _Scanner(items, window), f"n_words bigint, {found}", whole_text(), _EARLIER)
+
+    def scan(rows: DataFrame, shard: DataFrame) -> DataFrame:
+        return annotate(rows, _Scanner(shard.toArrow(), window), f"n_words bigint, {found}", whole_text(), _EARLIER)
+
+    *other_shards, last_shard = _shards(benchmark, shard_bytes)
+    nothing_yet = F.lit(None).cast(f"struct<{found}>")
+    so_far = docs.withColumn(_EARLIER, nothing_yet)
+    if other_shards:
+        sieve = WindowSieve(window, shard_bytes * len(other_shards))
+        suspects = _sifted(docs, other_shards, sieve).withColumn(_EARLIER, nothing_yet)
+        for shard in other_shards:
+            hits = F.struct("hit_spans", "item_ids", "longest_match").alias(_EARLIER)
+            suspects = store(scan(suspects, shard).select("text", hits))
+        earlier = measured(suspects.select(text_digest().alias(_DIGEST), _EARLIER))
+        so_far = skew_join(docs.withColumn(_DIGEST, text_digest()), earlier, [_DIGEST], "left").drop(_DIGEST)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))
-    return scanned.drop(_EARLIER).withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
+    return scan(so_far, last_shard).drop(_EARLIER).withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
 
 
 def remove_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, **limits: int) -> DataFrame:
@@ -65,20 +74,21 @@ def remove_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, **limits: in
     return found.where(~F.col("contaminated")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The items, at most ``shard_bytes`` and one item more at a time; an empty benchmark is one empty shard."""
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The items in parts of at most ``shard_bytes`` and one item more; an empty benchmark is one empty shard."""
     items = benchmark.select("item_id", whole_text().alias("text")).withColumn("bytes", F.octet_length("text") + 1)
     summed = sliced_window(items, [], ["item_id", "text"], through=running_sum("bytes"))
-    sharded = summed.withColumn("shard", F.expr(f"(through - bytes) DIV {shard_bytes}"))
-    for shard in sorted(row.shard for row in sharded.select("shard").distinct().collect()) or [0]:
-        yield sharded.where(F.col("shard") == shard).select("item_id", "text").toArrow()
+    sharded = store(summed.withColumn("shard", F.expr(f"(through - bytes) DIV {shard_bytes}")))
+    numbers = sorted(row.shard for row in sharded.select("shard").distinct().collect()) or [0]
+    return [sharded.where(F.col("shard") == number).select("item_id", "text") for number in numbers]
 
 
-def _with_earlier_hits(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    hits = scanned.where(F.size("hit_spans") > 0).select(
-        text_digest().alias(_DIGEST), F.struct("hit_spans", "item_ids", "longest_match").alias(_EARLIER)
-    )
-    return skew_join(docs.withColumn(_DIGEST, text_digest()), store(hits.distinct()), [_DIGEST], "left").drop(_DIGEST)
+def _sifted(docs: DataFrame, shards: list[DataFrame], sieve: WindowSieve) -> DataFrame:
+    """The distinct texts that may hold a window of these shards."""
+    for shard in shards:
+        sieve.add(shard.toArrow()["text"].combine_chunks())
+    judged = annotate(docs.select("text"), sieve, "passes boolean", whole_text())
+    return judged.where("passes").select("text").distinct()
 
 
 class _Scanner:

@@ -1,14 +1,16 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from larder.llm.decontamination import find_benchmark_overlap, remove_benchmark_overlap
 from larder.llm.inputs import read_corpus_table
 from larder.llm.queries import measure_contamination
+from larder.llm.window_sieve import WindowSieve
 from larder.sources.tables import literal_table
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, plain_words, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plain_words, prose, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
 
@@ -74,3 +76,13 @@ def test_the_job_equals_brute_force_on_the_sample_corpus(spark, medium_dir):
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(measure_contamination(spark, medium_dir).drop("longest_match"), expected)
+
+
+def test_the_sieve_passes_the_texts_with_a_window_and_hardly_any_other():
+    rng = random.Random(2)
+    items = [prose(rng, 40) for _ in range(200)] + ["two words", ""]
+    sieve = WindowSieve(13, sum(map(len, items)))
+    sieve.add(pa.array(items))
+    quoting = ["TWO words", "", f"so {' '.join(items[7].split()[-13:])}"]
+    passes = sieve(pa.array(quoting + [prose(rng, 300) for _ in range(300)]))["passes"]
+    assert passes[:3].tolist() == [True, False, True] and passes[3:].sum() <= 1
