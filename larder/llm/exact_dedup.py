@@ -60,7 +60,8 @@ class DigestIndex:
 
         Admitting the same rows again changes nothing, so a job that stopped half-way is simply run again.
         """
-        candidates = candidates.repartition(self.buckets, "digest")
+        # Unless they are stored, Spark may move the anti-join below the aggregation that made them distinct.
+        candidates = store(candidates).repartition(self.buckets, "digest")
         with self.table() as name:
             known = self.spark.table(name).hint("merge")
             unseen = store(candidates.join(known, "digest", "left_anti"))
