@@ -12,6 +12,7 @@ from tests.settings import AS_IF_LARGE
 JOBS = all_jobs()
 DEFINED = sorted(JOBS.keys() & defined_names())
 CASES = [(tables, name) for tables in ("sample", "awkward") for name in DEFINED] + [("empty", name) for name in JOBS]
+EMPTY_ON_THE_SMALL_SAMPLE = {"search_food_index"}
 REPORT_ROWS = {
     "build_release_from_files": 1,
     "package_release": 5,
@@ -21,7 +22,7 @@ REPORT_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, small_dir, awkward_dir, empty_dir):
+def outcomes(request, spark, small_dir, medium_dir, awkward_dir, empty_dir):
     """Runs the selected cases side by side, since one job on tiny tables leaves most cores idle."""
     demanding = spark.newSession()
     for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}.items():
@@ -34,6 +35,8 @@ def outcomes(request, spark, small_dir, awkward_dir, empty_dir):
 
     def check(tables: str, name: str) -> None:
         session, folder = setups[tables]
+        if tables == "sample" and name in EMPTY_ON_THE_SMALL_SAMPLE:
+            folder = medium_dir
         result = JOBS[name](session, folder)
         if name in DEFINED:
             compared = assert_matches_definition(result, name, folder)
