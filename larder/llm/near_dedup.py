@@ -135,9 +135,25 @@ def _components(docs: DataFrame, distinct: DataFrame, rule: NearCopyRule) -> Dat
     def verified(candidates: DataFrame) -> DataFrame:
         return store(map_tiles(candidates, texts, rule.verify, "one bigint, other bigint", rule.block_rows))
 
-    around_centres = connected_components(verified(_against_centres(entries)))
-    further_links = verified(_across_components(entries, around_centres))
-    return around_centres if further_links.isEmpty() else connected_components(around_centres.union(further_links))
+    around_centres = _roots(verified(_against_centres(entries)))
+    # These links join whole components, so there are few of them.
+    merged = connected_components(verified(_across_components(entries, around_centres)))
+    return store(_followed(around_centres, merged).select("node", "component").union(merged))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Follow links to their ends, halving every path in each pass. A text has one link, to a more central one."""
+    while True:
+        pointers = links.toDF("node", "component")
+        followed = store(_followed(pointers, pointers))
+        links = followed.select("node", "component")
+        if followed.where("further IS NOT NULL").isEmpty():
+            return links
+
+
+def _followed(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+    joined = skew_join(pointers, onward.toDF("component", "further"), ["component"], "left")
+    return joined.withColumn("component", F.coalesce("further", "component"))
 
 
 def _against_centres(entries: DataFrame) -> DataFrame:
