@@ -134,7 +134,7 @@ def test_exchange_groups_are_tight_and_settled(request, release):
     assert (to_own**2).sum() <= 0.12 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_foods_without_codes_still_learn_from_one_another(awkward):
-    uncoded = awkward.replace(foods=awkward.foods.withColumn("code", F.lit(None).cast("string")))
+def test_foods_without_codes_still_learn_from_one_another(sample):
+    uncoded = sample.replace(foods=sample.foods.withColumn("code", F.lit(None).cast("string")))
     assert predict_categories(uncoded).where("predicted_category_id IS NULL").isEmpty()
     assert estimate_minerals(uncoded).where("estimated IS NULL").isEmpty()
