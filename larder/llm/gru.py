@@ -16,6 +16,8 @@ END = 0
 _LANES = 512
 _LEAST_UPDATES = 128
 _SCORED_AT_ONCE = 16_384
+# Single precision holds the exponentials of logits up to this size, and their sums.
+_SAFE_LOGIT = 70
 
 
 class Weights(NamedTuple):
@@ -81,9 +83,13 @@ class GatedNetwork:
         Every document has a lane of its own, whose state is carried from window to window. Lanes are sorted by
         length, so finished ones drop off the end and the windows of the others grow longer.
         """
+        lengths, totals = np.diff(bounds), np.zeros(len(bounds) - 1)
+        for lanes in np.split(np.argsort(-lengths, kind="stable"), range(_LANES, len(lengths), _LANES)):
+            totals[lanes] = self._score_lanes(tokens, bounds[lanes], lengths[lanes])
+        return totals
+
+    def _score_lanes(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         weights = self.unpack(self.parameters)
-        by_length = np.argsort(-np.diff(bounds), kind="stable")
-        starts, lengths = bounds[by_length], np.diff(bounds)[by_length]
         state = np.zeros((self.hidden, len(lengths)), self.parameters.dtype)
         totals, done = np.zeros(len(lengths)), 0
         while lanes := np.count_nonzero(lengths > done):
@@ -95,7 +101,7 @@ class GatedNetwork:
             scores, _ = self._predict(weights, _outputs(states)[real], tokens[places.ravel()[real]])
             totals[:lanes] += np.bincount(real % lanes, scores, lanes)
             state, done = states[-1], done + len(steps)
-        return totals[np.argsort(by_length)]
+        return totals
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's mean loss, not followed into earlier windows, and the state after it."""
@@ -126,13 +132,17 @@ class GatedNetwork:
 
     def _run(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
         hidden = self.hidden
-        pushes = weights.from_input @ weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
-        pushes += weights.gate_bias
-        for push, goes_on in zip(pushes, (inputs != END).astype(pushes.dtype), strict=True):
+        embedded = weights.embedding.take(inputs, axis=0)
+        bias = np.repeat(weights.gate_bias, inputs.shape[1], axis=1)
+        for embedding, goes_on in zip(embedded, (inputs != END).astype(embedded.dtype), strict=True):
             before = state * goes_on
-            recalled = weights.from_state @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (push[: 2 * hidden] + recalled[: 2 * hidden]))
-            candidate = np.tanh(push[2 * hidden :] + gates[hidden:] * recalled[2 * hidden :])
+            push, recalled = weights.from_input @ embedding.T, weights.from_state @ before
+            push += bias
+            gates, candidate = push[: 2 * hidden], push[2 * hidden :]
+            gates += recalled[: 2 * hidden]
+            _sigmoid_in_place(gates)
+            candidate += gates[hidden:] * recalled[2 * hidden :]
+            np.tanh(candidate, out=candidate)
             state = candidate + gates[:hidden] * (before - candidate)
             yield _Step(before, gates, recalled[2 * hidden :], candidate, state)
 
@@ -143,21 +153,23 @@ class GatedNetwork:
         order = np.argsort(self.token_class[targets], kind="stable")
         outputs, classes, ranks = outputs.take(order, 0), self.token_class[targets[order]], self.rank[targets[order]]
         scores, at_outputs = np.zeros(len(order), outputs.dtype), np.zeros((len(order), self.hidden), outputs.dtype)
+        # States lie between -1 and 1, so the weights bound the logits.
+        may_overflow = max(np.abs(layer).sum(axis=1).max() for layer in weights[-2:]) > _SAFE_LOGIT
 
         def softmax(layer: str, choices: slice, rows: slice, chosen: np.ndarray) -> None:
-            matrix, picked = getattr(weights, layer)[choices], (chosen, np.arange(len(chosen)))
-            logits = matrix @ outputs[rows].T
-            logits -= logits.max(axis=0)
-            scores[rows] += logits[picked]
-            totals = np.exp(logits, out=logits).sum(axis=0)
-            scores[rows] -= np.log(totals)
+            matrix, picked = getattr(weights, layer)[choices], chosen * len(chosen) + np.arange(len(chosen))
+            odds = matrix @ outputs[rows].T
+            if may_overflow:
+                odds -= odds.max(axis=0)
+            logits = odds.take(picked)
+            totals = np.exp(odds, out=odds).sum(axis=0)
+            scores[rows] += logits - np.log(totals)
             if slopes:
-                logits *= 1 / totals
-                logits[picked] -= 1
-                getattr(slopes, layer)[choices] = logits @ outputs[rows]
-                at_outputs[rows] += logits.T @ matrix[:, :-1]
+                odds.ravel()[picked] -= totals
+                getattr(slopes, layer)[choices] = odds @ (outputs[rows] / totals[:, None])
+                at_outputs[rows] += odds.T @ matrix[:, :-1] / totals[:, None]
 
-        softmax("to_class", slice(None), slice(None), classes)
+        softmax("to_class", slice(None), slice(None), classes.astype(np.intp))
         row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
         for (first, stop), rows in zip(pairwise(self.class_bounds), pairwise(row_bounds), strict=True):
             if stop - first > 1 and rows[0] < rows[1]:
@@ -197,6 +209,13 @@ class Trainer:
         self.network.parameters -= rate * self.mean / (np.sqrt(self.square) + 1e-4)
 
 
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
+
+
 def _outputs(states: list[np.ndarray]) -> np.ndarray:
     """One row per step and lane: the state, and a 1 for the bias."""
     hidden, lanes = states[0].shape

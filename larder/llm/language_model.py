@@ -22,7 +22,7 @@ from larder.llm.batches import annotate, offsets, text_slices, whole_text
 from larder.llm.gru import END, GatedNetwork, Trainer
 from larder.llm.rows import store
 from larder.llm.vectors import sum_of_vectors, vector_batch
-from larder.llm.words import WHITESPACE, Words, split_words
+from larder.llm.words import WHITESPACE, split_words
 from larder.operators.joins import skew_join
 
 SMOOTHING = 0.1
@@ -56,13 +56,15 @@ class Lexicon:
         words = pa.concat_arrays([self.words[: self.network_words]])
         return Lexicon(words, self.counts[: self.network_words], self.network_words, self.shape_totals)
 
-    def read(self, texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-        """Slice by slice: the words, their places in the lexicon (its length if absent), and their token ids."""
-        for part in text_slices(texts):
-            words = split_words(texts[part], WHITESPACE)
-            places = pc.index_in(words.values, self.words).fill_null(len(self.words)).to_numpy()
-            ids = np.where(places < self.network_words, _FIRST_WORD + places, _FIRST_SHAPE + _shapes(words.values))
-            yield words, places, ids.astype(np.min_scalar_type(_FIRST_WORD + self.network_words))
+    def read(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+        """Slice by slice: words, the texts' bounds, places in the lexicon (its length if absent), and token ids."""
+        slices = [split_words(texts[part], WHITESPACE)[:2] for part in text_slices(texts)]
+        # Arrow hashes the whole lexicon anew for every call, so all slices share one.
+        found = pc.index_in(pa.chunked_array([words for words, _ in slices]), self.words)
+        for words, bounds in slices:
+            places, found = found[: len(words)].fill_null(len(self.words)).to_numpy(), found[len(words) :]
+            ids = np.where(places < self.network_words, _FIRST_WORD + places, _FIRST_SHAPE + _shapes(words))
+            yield words, bounds, places, ids.astype(np.min_scalar_type(_FIRST_WORD + self.network_words))
 
 
 @dataclass(frozen=True)
@@ -182,7 +184,8 @@ def _train_copies(texts: DataFrame, network: GatedNetwork, lexicon: Lexicon, rat
     def weighted_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, seen = Trainer(copy.deepcopy(network), rate, window), 0
         for batch in filter(len, batches):
-            tokens = np.concatenate([_with_ends(words, ids) for words, _, ids in lexicon.read(batch["text"])])
+            slices = lexicon.read(batch["text"])
+            tokens = np.concatenate([np.insert(ids, bounds[1:], END) for _, bounds, _, ids in slices])
             trainer.learn(tokens)
             seen += len(tokens)
         if seen:
@@ -197,15 +200,15 @@ def _score(texts: pa.Array, network: GatedNetwork, lexicon: Lexicon) -> dict[str
     log_count = np.log10(np.append(lexicon.counts, 0) + SMOOTHING)
     log_shape_total = np.concatenate([[0], np.log10(lexicon.shape_totals), np.zeros(lexicon.network_words)])
     tokens, n_tokens, log_counts, within_shapes, absent = [], [], [], [], []
-    for words, places, ids in lexicon.read(texts):
-        n_words, of_word = np.diff(words.bounds), log_count[places]
+    for words, bounds, places, ids in lexicon.read(texts):
+        n_words, of_word = np.diff(bounds), log_count[places]
         text = np.repeat(np.arange(len(n_words)), n_words)
         missing = np.flatnonzero(places == len(lexicon.words))
-        tokens.append(_with_ends(words, ids))
+        tokens.append(np.insert(ids, bounds[1:], END))
         n_tokens.append(n_words + 1)
         log_counts.append(np.bincount(text, of_word, len(n_words)))
         within_shapes.append(np.bincount(text, (ids < _FIRST_WORD) * (of_word - log_shape_total[ids]), len(n_words)))
-        absent.append(pa.ListArray.from_arrays(np.searchsorted(missing, words.bounds), words.values.take(missing)))
+        absent.append(pa.ListArray.from_arrays(np.searchsorted(missing, bounds), words.take(missing)))
     n_tokens = np.concatenate(n_tokens)
     of_network = network.log_likelihoods(np.concatenate(tokens), offsets(n_tokens)) / math.log(10)
     return {
@@ -216,10 +219,6 @@ def _score(texts: pa.Array, network: GatedNetwork, lexicon: Lexicon) -> dict[str
     }
 
 
-def _with_ends(words: Words, ids: np.ndarray) -> np.ndarray:
-    return np.insert(ids, words.bounds[1:], END)
-
-
 def _shapes(words: pa.LargeStringArray) -> np.ndarray:
     if not len(words):
         return np.zeros(0, int)
