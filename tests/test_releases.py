@@ -310,3 +310,13 @@ def test_results_can_be_written(spark, built, small_dir, tmp_path):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), [("青大豆", 3, "毛豆仁", 1)])
     assert larder("diff", small_dir, built, "--output", tmp_path) == SUCCESS
     assert spark.read.parquet(f"{tmp_path}/diff_result.parquet").where("change_type = 'added'").count() == 9
+
+
+def test_corrections_and_updates_publish_new_versions(spark, built, landing, tmp_path):
+    change = {"change_id": 1, "changed_at": START, "op": "upsert", "code": "K1", "nutrient_name": "熱量"}
+    changes = write_tables(tmp_path / "in", value_changes=[change | {"value_per_100g": 360.0}])
+    shelf = ReleaseShelf(spark, f"{tmp_path}/shelf")
+    assert larder("correct", built, f"{changes}/value_changes.parquet", shelf.root.path, "--date=2031-02-01") == SUCCESS
+    assert shelf.latest().food_nutrients.where("value_per_100g = 360").count() == 1
+    assert larder("update", shelf.path("v20310201"), landing, shelf.root.path, "--date=2031-03-01") == SUCCESS
+    assert_same_rows(shelf.latest().food_nutrients, open_release(spark, built).food_nutrients)
