@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -125,6 +125,9 @@ def format_conversations(
     turns, in code points, so repeated answers are masked. ``n_tokens`` adds up the turns, each counted on its own.
     A turn too long for any window is kept whole, in a window over the budget.
 
+    A conversation ``is_long`` if it has more bytes than a section has tokens. The windows of any other lie together
+    and in order in one partition of the result, so they can be read in sequence without another shuffle.
+
     Null texts and roles are empty, and the null id is one conversation. Turns are ordered by ``turn``, null last,
     then by role and text; repeated rows are repeated turns. ``count_tokens`` may not exceed a text's UTF-8 bytes.
     """
@@ -133,52 +136,61 @@ def format_conversations(
     # Asks a copy, so that what a tokenizer loads on first use is not sent to the tasks.
     start_tokens = copy(count_tokens)(START)
 
+    def turns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Turn]:
+        for batch in batches:
+            for *place, rendered, tokens in zip(*batch.to_pydict().values(), strict=True):
+                yield _Turn(*place, rendered, count_tokens(rendered) if tokens is None else tokens)
+
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ((column.to_pylist() for column in batch.columns) for batch in batches)
-        rows = (_Turn(*row) for batch in columns for row in zip(*batch, strict=True))
-        sections = groupby(rows, lambda turn: (turn.conv_id, turn.section))
+        sections = groupby(turns_of(batches), lambda turn: (turn.conv_id, turn.section))
         windows = (window for _, section in sections for window in budget.windows(list(section), start_tokens))
         while chunk := list(islice(windows, _WINDOWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    plain = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    return (
-        _in_sections(plain, count_tokens, budget)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "purpose", *_turn_order())
-        .withColumn("rendered", render_turn(F.col("role"), F.col("text")))
-        .select(*_Turn._fields)
-        .mapInArrow(windows_of, schema)
-    )
+    def windowed(sections: DataFrame, is_long: bool) -> DataFrame:
+        return (
+            sections.repartition("conv_id", "section")
+            .sortWithinPartitions("conv_id", "section", "purpose", *_turn_order())
+            .withColumn("rendered", _rendered())
+            .select(*_Turn._fields)
+            .mapInArrow(windows_of, schema)
+            .withColumn("is_long", F.lit(is_long))
+        )
+
+    # Joins match a null inside an array, which they do not on its own.
+    key = F.array("conv_id").alias("key")
+    keyed = turns.select(key, "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    sizes = keyed.groupBy("key").agg(F.sum(F.octet_length(_rendered())).alias("bytes"))
+    long_ones = measured(sizes.where(F.col("bytes") > budget.section_tokens).select("key"))
+    # The others have fewer bytes than a section has tokens, so they lie in section 0 without being counted first.
+    uncounted = {"section": F.lit(0), "purpose": F.lit(_AS_OWN), "tokens": F.lit(None).cast("bigint")}
+    short = skew_join(keyed, long_ones, ["key"], "left_anti").withColumns(uncounted)
+    long = _in_sections(skew_join(keyed, long_ones, ["key"], "left_semi"), count_tokens, budget)
+    return windowed(short, is_long=False).union(windowed(long, is_long=True))
 
 
 def _turn_order() -> list:
     return [F.col("turn").asc_nulls_last(), "role", "text"]
 
 
+def _rendered() -> Column:
+    return render_turn(F.col("role"), F.col("text"))
+
+
 def _in_sections(turns: DataFrame, count_tokens: Callable[[str], int], budget: WindowBudget) -> DataFrame:
     """Give each turn its ``tokens`` and ``section``, and copy it to the sections that need it as context."""
-    rendered = render_turn(F.col("role"), F.col("text"))
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return annotate(rows, lambda texts: {"tokens": map(count_tokens, texts.to_pylist())}, "tokens bigint", rendered)
 
-    # Joins match a null inside an array, which they do not on its own.
-    keyed = turns.withColumn("key", F.array("conv_id"))
-    sizes = keyed.groupBy("key").agg(F.sum(F.octet_length(rendered)).alias("bytes"))
-    long_ones = measured(sizes.where(F.col("bytes") > budget.section_tokens).select("key"))
-    # The others have fewer bytes than a section has tokens, so they lie in section 0 without being summed.
-    short = counted(skew_join(keyed, long_ones, ["key"], "left_anti"))
-    long = store(counted(skew_join(keyed, long_ones, ["key"], "left_semi")))
+    def count_all(texts: pa.Array) -> dict[str, Iterator[int]]:
+        return {"tokens": map(count_tokens, texts.to_pylist())}
 
+    counted = store(annotate(turns, count_all, "tokens bigint", _rendered()))
     section, before = F.col("section"), F.col("through") - F.col("tokens")
-    summed = sliced_window(long, ["key"], _turn_order(), through=running_sum("tokens"))
+    summed = sliced_window(counted, ["key"], _turn_order(), through=running_sum("tokens"))
     own = summed.withColumn("section", F.expr(f"(through - tokens) DIV {budget.section_tokens}"))
     is_system = (before == 0) & (F.col("role") == "system")
     history = own.where(~is_system & (before >= (section + 1) * budget.section_tokens - budget.history_tokens))
     later_sections = own.where(section > 0).select("key", "section").distinct()
     parts = [
-        (short.withColumn("section", F.lit(0).cast("bigint")), _AS_OWN),
         (own, _AS_OWN),
         (history.withColumn("section", section + 1), _AS_HISTORY),
         (skew_join(later_sections, own.where(is_system).drop("section"), ["key"]), _AS_SYSTEM),

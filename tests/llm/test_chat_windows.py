@@ -8,6 +8,7 @@ import pytest
 from larder.llm.chat_template import CONTROL_STRINGS, parse_turns, unescape
 from larder.llm.chat_windows import RankFileTokenizer, WindowBudget, format_conversations
 from larder.llm.inputs import read_tokenizer
+from larder.llm.rows import store
 from larder.sources.tables import literal_table
 from tests.llm.corpus import with_clashing_columns
 
@@ -65,6 +66,18 @@ def test_hostile_conversations_make_an_exact_round_trip_within_the_budget(spark,
     assert any(window.n_repeated > 1 and (window.part == 0) == (section_tokens == 400) for window in found[3])
 
 
+def test_short_conversations_come_out_in_order_after_a_single_shuffle(spark, capsys):
+    lengths = {**dict.fromkeys(range(20), 12), 20: 100}
+    rows = [(conv_id, turn, "user", f"q{turn}") for conv_id, length in lengths.items() for turn in range(length)]
+    turns = store(literal_table(spark, random.Random(1).sample(rows, len(rows)), TURNS).repartition(3))
+    short = format_conversations(turns, len, WindowBudget(60, 12, 400)).where("NOT is_long")
+    runs = [(conv_id, list(run)) for conv_id, run in groupby(short.collect(), lambda window: window.conv_id)]
+    assert sorted(conv_id for conv_id, _ in runs) == list(range(20))
+    assert all(len(run) > 1 and new_turns(run) == [("user", f"q{turn}") for turn in range(12)] for _, run in runs)
+    short.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("ShuffleQueryStage") == 1
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = "word " * 200_000
     rows = [(None, None, "user", "last"), (None, 5, None, None), (None, 7, "user", "b"), (None, 7, "user", "a")]
