@@ -1,16 +1,16 @@
 """Unwraps the encodings that hide text inside text, and keeps track of where each decoded byte came from."""
 
 import base64
-import bz2
-import lzma
 import re
-import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import xxhash
 
+from larder.llm.decompression import inflate
+
 Span = tuple[int, int]
 
 _PERCENT_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
@@ -22,7 +22,7 @@ _CHARACTER_REFERENCE = re.compile(rb"&#(?:[xX]([0-9A-Fa-f]{1,6})|(?P<decimal>[0-
 _BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{22,}={0,2}")
 _WRAPPED_BASE64 = re.compile(rb"(?:(?:[A-Za-z0-9+/]{76}|[A-Za-z0-9+/]{64})\r?\n)+[A-Za-z0-9+/]+={0,2}")
 _FROM_URL_ALPHABET = bytes.maketrans(b"-_", b"+/")
-_GZIP_OR_ZLIB_HEADER = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+_ASCII_IN_UTF16 = re.compile(rb"\x00(?:[ -~]\x00){14}")
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,9 @@ def _decoded(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     yield from _unescaped(layer, "unicode", _BACKSLASH_ESCAPE, _escaped_character)
     yield from _unescaped(layer, "unicode", _CHARACTER_REFERENCE, _escaped_character)
     yield from _base64_layers(layer)
-    if layer.parent and (inflated := _inflate(layer.data, most_bytes)):
+    if _ASCII_IN_UTF16.search(layer.data):
+        yield from (_from_utf16(layer, skipped) for skipped in range(2))
+    if layer.parent and (inflated := inflate(layer.data, most_bytes)):
         yield Layer(inflated, layer, "compressed", lambda start, end: (0, len(layer.data)))
 
 
@@ -105,6 +107,14 @@ def _unescaped(layer: Layer, name: str, pattern: re.Pattern, decode: Callable[[r
         yield Layer(data, layer, name, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
 
 
+def _from_utf16(layer: Layer, skipped: int) -> Layer:
+    """One byte for each two. Big-endian ASCII reads as little-endian once its first byte is skipped."""
+    size = len(layer.data)
+    units = np.frombuffer(layer.data + b"\x00", "<u2", (size + 1 - skipped) // 2, skipped)
+    data = units.clip(max=0xFF).astype(np.uint8).tobytes()
+    return Layer(data, layer, "unicode", lambda start, end: (2 * start, min(2 * end + skipped, size)))
+
+
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     """Every run of base64 digits at each of four alignments, since other such characters may be stuck to its front."""
     wrapped_until = 0
@@ -129,25 +139,3 @@ def _from_base64(layer: Layer, first: int, stop: int) -> Layer:
         return place(start * 4 // 3), stop if end == len(data) else place((end * 4 - 1) // 3) + 1
 
     return Layer(data, layer, "base64", to_parent)
-
-
-def _inflate(data: bytes, most_bytes: int) -> bytes:
-    """What gzip, zlib, bzip2 or xz streams at the start of the data hold, as far as they are readable."""
-    inflated = b""
-    while len(inflated) < most_bytes and (stream := _decompressor(data)):
-        try:
-            inflated += stream.decompress(data, most_bytes - len(inflated))
-        except (OSError, zlib.error, lzma.LZMAError):
-            break
-        data = stream.unused_data
-    return inflated
-
-
-def _decompressor(data: bytes):
-    if _GZIP_OR_ZLIB_HEADER.match(data):
-        return zlib.decompressobj(zlib.MAX_WBITS | 32)
-    if data.startswith(b"BZh"):
-        return bz2.BZ2Decompressor()
-    if data.startswith(b"\xfd7zXZ\x00"):
-        return lzma.LZMADecompressor(memlimit=128 << 20)
-    return None

@@ -11,13 +11,15 @@ import zlib
 from urllib.parse import quote
 
 import pytest
+import zstandard
 
 from larder.llm import decoding
+from larder.llm.decompression import inflate
 from larder.llm.inputs import read_corpus_table
 from larder.llm.queries import scan_secrets
 from larder.llm.secret_scan import find_secrets
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 PLAIN_PATTERNS = {
@@ -49,6 +51,17 @@ def percent(text: str) -> str:
     return "".join(f"%{byte:02X}" for byte in text.encode())
 
 
+def bare_deflate(data: bytes) -> bytes:
+    return zlib.compress(data)[2:-4]
+
+
+def checked_zstandard(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(write_checksum=True).compress(data)
+
+
+WITH_CHECKSUMS = (gzip.compress, zlib.compress, bz2.compress, lzma.compress, checked_zstandard)
+
+
 def test_plain_findings_equal_the_patterns_on_random_and_odd_texts(spark):
     rng = random.Random(1)
     pieces = ["Token", "api_KEY", "ſecret", "=", " : ", '"', "é😀", " ", "AKIA", "ABCDEFG", "0123abcd", "x.y", "%41"]
@@ -61,7 +74,8 @@ def test_plain_findings_equal_the_patterns_on_random_and_odd_texts(spark):
 
 
 def test_an_encoded_secret_spans_the_characters_that_encode_it(spark):
-    packed = (gzip.compress, zlib.compress, bz2.compress, lzma.compress)
+    # Enough text that no format stores the secret as it is.
+    payload = f"{prose(random.Random(1), 200)} {ACCESS}".encode()
     cases = [
         (percent(ACCESS), ["url"]),
         ("AKIA%4D" + ACCESS[5:], ["url"]),
@@ -69,8 +83,9 @@ def test_an_encoded_secret_spans_the_characters_that_encode_it(spark):
         ("".join(f"\\u{ord(c):04x}" for c in ACCESS), ["unicode"]),
         ("".join(f"&#{ord(c)};" for c in ACCESS), ["unicode"]),
         (b64(ACCESS), ["base64"]),
+        *((b64(ACCESS.encode(order)), ["base64", "unicode"]) for order in ("utf-16-le", "utf-16-be")),
         (b64(b64(b64(b64(b64(b64(ACCESS)))))), ["base64"] * 6),
-        *((b64(compress(ACCESS.center(200).encode())), ["base64", "compressed"]) for compress in packed),
+        *((b64(compress(payload)), ["base64", "compressed"]) for compress in (*WITH_CHECKSUMS, bare_deflate)),
         (percent(b64(gzip.compress(b64(percent(ACCESS)).encode()))), ["url", "base64", "compressed", "base64", "url"]),
     ]
     found = scanned(spark, [f"é😀 {hidden} é" for hidden, _ in cases])
@@ -93,7 +108,7 @@ def test_a_decompression_bomb_is_reported_and_hides_nothing_in_plain_sight(spark
 
 
 def test_a_layer_that_unpacks_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(decoding, "_inflate", lambda data, most_bytes: data)
+    monkeypatch.setattr(decoding, "inflate", lambda data, most_bytes: data)
     layers = list(decoding.unwrap(b64(ACCESS).encode(), 1 << 20))
     assert len(layers) == 5 and all(is_complete for _, is_complete in layers)
 
@@ -104,6 +119,28 @@ def test_damaged_streams_are_left_alone(header):
     assert all(layer.decoder != "compressed" for layer, _ in decoding.unwrap(b64(damaged).encode(), 1 << 20))
 
 
+@pytest.mark.parametrize("compress", WITH_CHECKSUMS)
+def test_a_spoilt_or_missing_end_hides_nothing_before_it(compress):
+    payload = ACCESS.center(200).encode()
+    packed = compress(payload)
+    # Corrupted on purpose for the test.
+    spoilt = packed[:-3] + bytes(byte ^ 0xFF for byte in packed[-3:])
+    assert inflate(spoilt, 1000) == inflate(packed[:-3], 1000) == payload
+    assert inflate(packed + spoilt, 1000) == payload * 2
+
+
+@pytest.mark.parametrize("compress", [*WITH_CHECKSUMS, bare_deflate])
+def test_inflating_stops_at_the_limit_and_not_before(compress):
+    payload = bytes(1_000_000)
+    assert inflate(compress(payload), 1000) == payload[:1000]
+    assert inflate(compress(payload), 2_000_000) == payload
+
+
+def test_random_base64_holds_no_secret(spark):
+    rng = random.Random(1)
+    assert not any(scanned(spark, [b64(rng.randbytes(rng.randrange(17, 400))) for _ in range(3000)]))
+
+
 def test_the_job_reports_counts_and_digests(spark, medium_dir):
     expected = []
     for row in read_corpus_table(spark, medium_dir).collect():
