@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import skew_join
 from larder.operators.union_find import shorten_links
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns without nulls. Direction, repeats and self-links do not matter.
     """
-    links = _downhill(links)
+    links, passes = _downhill(links), Passes()
     while True:
-        links = materialize(links.mapInArrow(shorten_links, "node bigint, parent bigint"))
+        links = passes.advance(links.mapInArrow(shorten_links, "node bigint, parent bigint"))
         if _are_stars(links):
             return links.distinct().toDF("node", "component")
         links = _small_star(_large_star(links))

@@ -21,7 +21,7 @@ from larder.catalog.amounts import food_amounts
 from larder.functions.numbers import in_portion, is_positive
 from larder.operators.joins import skew_join
 from larder.sources.release import Release
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Passes, materialize
 from larder.vocabulary import ENERGY
 
 
@@ -82,9 +82,10 @@ def _first_terms(parts: DataFrame, recipes: DataFrame) -> DataFrame:
 
 def _solve(terms: DataFrame) -> DataFrame:
     """Substitute until no use leads to a solved recipe. Each unsolved one then uses another, so it reaches a loop."""
-    terms, replacement = materialize(terms), _replacement()
+    passes, replacement = Passes(), _replacement()
+    terms = passes.advance(terms)
     while True:
-        terms = materialize(_substitute(terms, replacement))
+        terms = passes.advance(_substitute(terms, replacement))
         if terms.where("gained").isEmpty():
             return _equations(terms)
 

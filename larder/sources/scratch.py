@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -34,6 +34,23 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """Stores the table of each pass of a loop, and removes that of the pass before, so that they do not pile up."""
+
+    def __init__(self):
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, write: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
+        """Materialize the rows. They may be derived from the previous table, which cannot be read afterwards."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, scratch_path(spark, "pass"))
+        stored = write(rows, (folder / "rows").path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the intermediate results made inside it.
