@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ _MOST_KEYS_IN_A_FILTER = 500
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
+class JoinSide(NamedTuple):
+    """Stored rows that carry the join strategy for their size."""
+
+    rows: DataFrame
+    is_broadcast: bool
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution is always free to split a hot key over many tasks.
 
@@ -36,12 +44,17 @@ def measured(table: DataFrame) -> DataFrame:
     shuffled. Beyond it the join is a sort-merge join, which spills and can be split. Spark's own
     estimate is of no use here: it is far too high after a join, and too low after an ``explode``.
     """
+    return measured_side(table).rows
+
+
+def measured_side(table: DataFrame) -> JoinSide:
+    """``measured``, for a caller whose plan depends on whether the other side will be shuffled."""
     spark = table.sparkSession
     path = scratch_path(spark)
     stored = materialize(table, path)
     if Location(spark, path).size() <= _broadcast_limit(spark):
-        return F.broadcast(stored)
-    return stored.hint("merge")
+        return JoinSide(F.broadcast(stored), is_broadcast=True)
+    return JoinSide(stored.hint("merge"), is_broadcast=False)
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:

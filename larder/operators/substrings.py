@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import grams
-from larder.operators.joins import measured, skew_join, spread, with_key_in
+from larder.operators.joins import JoinSide, measured, measured_side, skew_join, spread, with_key_in
 
 GRAM_WIDTH = 3
 _BLOCK_LENGTH = 64
@@ -48,26 +48,40 @@ def _short_hits(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _long_hits(texts: DataFrame, terms: DataFrame, postings: DataFrame | None) -> DataFrame:
     """Wherever a trigram that opens some term occurs, cut the text at the lengths of those terms."""
-    key = _key(texts)
     terms = terms.where(_is_long())
-    openings = terms.groupBy(F.left("term", F.lit(GRAM_WIDTH)).alias("gram")).agg(
-        F.collect_set(F.length("term")).alias("_lengths")
-    )
-    if postings is None:
-        postings = trigram_postings(spread(texts, *key))
-    else:
-        postings = with_key_in(postings, openings.select("gram"))
-    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
+    opening = F.left("term", F.lit(GRAM_WIDTH)).alias("gram")
+    openings = measured_side(terms.groupBy(opening).agg(F.collect_set(F.length("term")).alias("_lengths")))
+    starts = _scanned_starts(texts, openings) if postings is None else _indexed_starts(texts, openings, postings)
     pieces = (
-        skew_join(postings, openings, ["gram"])
-        .join(texts.select(*key, blocks.alias("_blocks"), F.length("text").alias("_end")), key)
-        .withColumn("_length", F.explode("_lengths"))
+        starts.withColumn("_length", F.explode("_lengths"))
         .where(F.col("pos") + F.col("_length") - 1 <= F.col("_end"))
-        .select(*key, _cut(F.col("_blocks"), F.col("pos") - 1, F.col("_length")).alias("term"))
+        .select(*_key(texts), _cut(F.col("_blocks"), F.col("pos") - 1, F.col("_length")).alias("term"))
     )
     return skew_join(pieces, terms, ["term"], "left_semi").distinct()
 
 
+def _scanned_starts(texts: DataFrame, openings: JoinSide) -> DataFrame:
+    """A text stays beside its trigrams unless they are shuffled, which would copy it once for each of them."""
+    key = _key(texts)
+    texts = spread(texts, *key)
+    if openings.is_broadcast:
+        return trigram_postings(_in_blocks(texts)).join(openings.rows, "gram")
+    return skew_join(trigram_postings(texts), openings.rows, ["gram"]).join(_in_blocks(texts), key)
+
+
+def _indexed_starts(texts: DataFrame, openings: JoinSide, postings: DataFrame) -> DataFrame:
+    """Reads the postings of the opening trigrams, and then only the texts that those point at."""
+    key = _key(texts)
+    wanted = with_key_in(postings, openings.rows.select("gram"))
+    starts = measured(skew_join(wanted, openings.rows, ["gram"]))
+    return _in_blocks(with_key_in(texts, starts.select(key[0]))).join(starts, key)
+
+
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
+    return texts.withColumns({"_blocks": blocks, "_end": F.length("text")})
+
+
 def _cut(blocks: Column, start: Column, length: Column) -> Column:
     """A substring of a text held in blocks. In one long string, every cut would count from its beginning."""
     first_block, offset = (start / _BLOCK_LENGTH).cast("int"), start % _BLOCK_LENGTH

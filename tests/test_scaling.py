@@ -11,13 +11,14 @@ from larder.catalog.queries import answer_food_questions, foods_in_category, hig
 from larder.feed.cleaning import clean
 from larder.feed.normalize import measurements
 from larder.feed.queries import clean_feed
+from larder.operators import substrings
 from larder.operators.joins import measured, skew_join
 from larder.plans.queries import search_from_sql
-from larder.search.queries import index_food_trigrams
+from larder.search.queries import CHICKEN_THIGH, index_food_trigrams
 from larder.search.terms import foods_for_long_terms
 from larder.sources.filesystem import REPLACED_FOLDER, OwnFolder
-from larder.sources.scratch import materialize, scratch_scope, shared_folder
-from larder.sources.tables import read_requests, read_table, write_table
+from larder.sources.scratch import Passes, materialize, scratch_scope, shared_folder
+from larder.sources.tables import literal_table, read_requests, read_table, write_table
 
 
 @pytest.fixture
@@ -88,7 +89,9 @@ def test_single_questions_push_their_keys_into_the_sorted_copies(spark, small_di
     assert not scans_of(plan, "/food_nutrients.parquet")
 
 
-def test_searches_read_only_their_own_grams_of_an_index(spark, small_dir, final_plan):
+def test_searches_read_only_their_own_grams_of_an_index(spark, small_dir, final_plan, monkeypatch):
+    # A stored step would hide its scans from the final plan.
+    monkeypatch.setattr(substrings, "measured", lambda rows: rows)
     foods, requests = read_table(spark, small_dir, "foods"), read_requests(spark, small_dir, "search")
     in_bulk = foods_for_long_terms(foods, requests, index_food_trigrams(spark, small_dir))
     for search in (search_from_sql(spark, small_dir), in_bulk):
@@ -96,6 +99,28 @@ def test_searches_read_only_their_own_grams_of_an_index(spark, small_dir, final_
         assert scans and all(re.search(r"(EqualTo|In)\(gram", filters) for filters in scans)
 
 
+def test_a_bulk_search_without_an_index_scans_the_names_once(spark, small_dir, final_plan):
+    foods, requests = read_table(spark, small_dir, "foods"), read_requests(spark, small_dir, "search")
+    plan = final_plan(foods_for_long_terms(foods, requests))
+    assert len(scans_of(plan, "/foods.parquet")) == 1 and plan.count("ShuffleQueryStage") == 2
+
+
+def test_a_bulk_search_with_an_index_reads_only_its_candidates(spark, medium_dir, final_plan):
+    requests = literal_table(spark, [(1, CHICKEN_THIGH)], "request_id bigint, term string")
+    foods, index = read_table(spark, medium_dir, "foods"), index_food_trigrams(spark, medium_dir)
+    (filters,) = scans_of(final_plan(foods_for_long_terms(foods, requests, index)), "/foods.parquet")
+    assert re.search(r"(EqualTo|In)\(id", filters)
+
+
+def test_a_bulk_search_finds_the_same_by_every_plan(spark, small_dir, configure):
+    foods, requests = read_table(spark, small_dir, "foods"), read_requests(spark, small_dir, "search")
+    indexes, found = (None, index_food_trigrams(spark, small_dir)), []
+    for limit in ("10MB", "-1"):
+        configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+        found += [sorted(foods_for_long_terms(foods, requests, index).collect()) for index in indexes]
+    assert found[0] and found == [found[0]] * 4
+
+
 def test_top_k_per_group_is_cut_before_the_shuffle(spark, small_dir, final_plan):
     plan = final_plan(foods_in_category(spark, small_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
@@ -110,6 +135,15 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert kept.count() == 3
 
 
+def test_a_loop_keeps_only_the_table_of_its_latest_pass(spark):
+    passes, rows, files = Passes(), spark.range(3), []
+    for _ in range(3):
+        rows = passes.advance(rows.withColumn("id", F.col("id") + 1))
+        files.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert sorted(row.id for row in rows.collect()) == [3, 4, 5]
+
+
 def test_a_table_can_replace_its_own_source_and_the_earlier_one_is_kept(spark, tmp_path):
     earlier = write_table(spark.range(3), str(tmp_path), "numbers")
     assert write_table(earlier.where("id > 0"), str(tmp_path), "numbers").count() == 2
