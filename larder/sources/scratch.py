@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -40,11 +40,11 @@ class Passes:
     def __init__(self):
         self._latest: OwnFolder | None = None
 
-    def advance(self, rows: DataFrame, write: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
+    def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize the rows. They may be derived from the previous table, which cannot be read afterwards."""
         spark = rows.sparkSession
         folder = OwnFolder(spark, scratch_path(spark, "pass"))
-        stored = write(rows, (folder / "rows").path)
+        stored = materialize(rows, (folder / "rows").path)
         if self._latest:
             self._latest.remove()
         self._latest = folder
