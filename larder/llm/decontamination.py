@@ -2,11 +2,12 @@
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z in lower case. Documents
 stream through a suffix automaton of the items where they lie. A benchmark too large for one automaton is dealt
-into shards of bounded size. One more scan then sifts out the few texts that the further shards need to see.
+into shards of bounded size, of which only the first travels with the tasks. One more scan sifts out the few texts
+that quote a further shard, and a join on window hashes sends each of them to just those shards, however many there are.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,18 +15,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from larder.llm.batches import annotate, whole_text
+from larder.llm.batches import annotate, text_slices, whole_text
 from larder.llm.rows import store, text_digest
 from larder.llm.suffix_automaton import SuffixAutomaton
-from larder.llm.window_sieve import WindowSieve
+from larder.llm.window_sieve import build_sieve, item_windows
 from larder.llm.words import NOT_ALPHANUMERIC, Words, code_point_offsets, split_words
-from larder.operators.joins import measured, skew_join
+from larder.operators.joins import measured, skew_join, spread
 from larder.operators.ordering import running_sum, sliced_window
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: int, end: int>>"
 _DIGEST = "_overlap_digest"
 _EARLIER = "_overlap_so_far"
+# The bytes of text that one automaton of a further shard is built for.
+_LOT_BYTES = 32 << 20
 
 
 def find_benchmark_overlap(
@@ -41,24 +46,17 @@ def find_benchmark_overlap(
     An item without words matches nothing. One without an id hits words like any other, but is not listed.
     """
     found = f"hit_spans {_SPANS}, item_ids array<{dict(benchmark.dtypes)['item_id']}>, longest_match bigint"
-
-    def scan(rows: DataFrame, shard: DataFrame) -> DataFrame:
-        return annotate(rows, _Scanner(shard.toArrow(), window), f"n_words bigint, {found}", whole_text(), _EARLIER)
-
-    *other_shards, last_shard = _shards(benchmark, shard_bytes)
-    nothing_yet = F.lit(None).cast(f"struct<{found}>")
-    so_far = docs.withColumn(_EARLIER, nothing_yet)
-    if other_shards:
-        sieve = WindowSieve(window, shard_bytes * len(other_shards))
-        suspects = _sifted(docs, other_shards, sieve).withColumn(_EARLIER, nothing_yet)
-        for shard in other_shards:
-            hits = F.struct("hit_spans", "item_ids", "longest_match").alias(_EARLIER)
-            suspects = store(scan(suspects, shard).select("text", hits))
-        earlier = measured(suspects.select(text_digest().alias(_DIGEST), _EARLIER))
+    items = _sharded(benchmark, shard_bytes)
+    further_items = items.where("shard > 0")
+    so_far = docs.withColumn(_EARLIER, F.lit(None).cast(f"struct<{found}>"))
+    if not further_items.isEmpty():
+        earlier = measured(_hits_per_text(_routed(docs, further_items, window), further_items, window, found))
         so_far = skew_join(docs.withColumn(_DIGEST, text_digest()), earlier, [_DIGEST], "left").drop(_DIGEST)
+    first_shard = _Scanner(items.where("shard = 0").toArrow(), window)
+    scanned = annotate(so_far, first_shard, f"n_words bigint, {found}", whole_text(), _EARLIER).drop(_EARLIER)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))
-    return scan(so_far, last_shard).drop(_EARLIER).withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
+    return scanned.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
 
 
 def remove_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, **limits: int) -> DataFrame:
@@ -74,21 +72,53 @@ def remove_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, **limits: in
     return found.where(~F.col("contaminated")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """The items in parts of at most ``shard_bytes`` and one item more; an empty benchmark is one empty shard."""
+def _sharded(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
+    """The items with their ``shard``, counted from 0. A shard holds at most ``shard_bytes`` and one item more."""
     items = benchmark.select("item_id", whole_text().alias("text")).withColumn("bytes", F.octet_length("text") + 1)
     summed = sliced_window(items, [], ["item_id", "text"], through=running_sum("bytes"))
-    sharded = store(summed.withColumn("shard", F.expr(f"(through - bytes) DIV {shard_bytes}")))
-    numbers = sorted(row.shard for row in sharded.select("shard").distinct().collect()) or [0]
-    return [sharded.where(F.col("shard") == number).select("item_id", "text") for number in numbers]
-
-
-def _sifted(docs: DataFrame, shards: list[DataFrame], sieve: WindowSieve) -> DataFrame:
-    """The distinct texts that may hold a window of these shards."""
-    for shard in shards:
-        sieve.add(shard.toArrow()["text"].combine_chunks())
-    judged = annotate(docs.select("text"), sieve, "passes boolean", whole_text())
-    return judged.where("passes").select("text").distinct()
+    return store(summed.select("item_id", "text", F.expr(f"(through - bytes) DIV {shard_bytes}").alias("shard")))
+
+
+def _routed(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each distinct ``text`` and its digest, once for every ``shard`` with which it shares the hash of a window."""
+
+    def each_window(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*columns, F.explode(F.array_distinct("windows")).alias("window"))
+
+    hashed = annotate(items, partial(item_windows, window=window), "windows array<bigint>, length int", "text")
+    windows = store(each_window(hashed, "shard", "length").distinct())
+    sifted = annotate(docs.select("text"), build_sieve(windows), "windows array<bigint>", whole_text())
+    passed = sifted.where(F.size("windows") > 0)
+    suspects = store(passed.select(text_digest().alias(_DIGEST), whole_text().alias("text"), "windows").distinct())
+    routes = skew_join(each_window(suspects, _DIGEST), windows, ["window"]).select(_DIGEST, "shard").distinct()
+    return store(routes).join(suspects.drop("windows"), _DIGEST)
+
+
+def _hits_per_text(routed: DataFrame, items: DataFrame, window: int, found: str) -> DataFrame:
+    """Stream the texts through their shards' automata. A much-quoted shard is copied for every lot of its texts."""
+    result = StructType.fromDDL(f"{_DIGEST} binary, {found}")
+    schema = to_arrow_schema(result)
+
+    def scan(shard: pa.Table, lot: pa.Table) -> pa.Table:
+        scanner, texts = _Scanner(shard, window), lot["text"].combine_chunks()
+        parts = (
+            pa.table({_DIGEST: lot[_DIGEST][part], **scanner(texts[part], pa.nulls(len(texts[part])))}, schema)
+            for part in text_slices(texts)
+        )
+        return pa.concat_tables([schema.empty_table(), *parts])
+
+    lots = measured(routed.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / _LOT_BYTES).alias("lots")))
+    every_lot, own_lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1)), F.pmod(F.xxhash64(_DIGEST), F.col("lots"))
+    sides = (
+        skew_join(items, lots, ["shard"]).select("shard", every_lot.alias("lot"), "item_id", "text"),
+        skew_join(routed, lots, ["shard"]).select("shard", own_lot.alias("lot"), _DIGEST, "text"),
+    )
+    shards, texts = (spread(side, "shard", "lot").groupBy("shard", "lot") for side in sides)
+    hits = F.struct(
+        *(F.flatten(F.collect_set(column)).alias(column) for column in ("hit_spans", "item_ids")),
+        F.max("longest_match").alias("longest_match"),
+    )
+    return shards.cogroup(texts).applyInArrow(scan, result).groupBy(_DIGEST).agg(hits.alias(_EARLIER))
 
 
 class _Scanner:

@@ -1,56 +1,90 @@
-"""A Bloom filter of the windows of a benchmark, which picks out the few texts that can overlap it."""
+"""Hashes the windows of a benchmark, and picks out the few runs of words in a text that can be one of them."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.llm.words import NOT_ALPHANUMERIC, Words, scramble, split_words
 
 _PROBES = 12
-_MOST_BYTES = 64 << 20
+_MOST_CELLS = 8 << 20
 
 
+@dataclass(frozen=True)
 class WindowSieve:
-    """Passes every text that holds a window of an added item.
+    """A Bloom filter in ``cells`` of 64 bits, over windows with the given ``lengths`` in words."""
 
-    It has a byte for each of the benchmark's, up to 64 MB, and so passes hardly any other text. Beyond that it
-    passes more of them, which costs time but changes no result.
-    """
+    lengths: frozenset[int]
+    cells: np.ndarray
 
-    def __init__(self, window: int, benchmark_bytes: int):
-        self.window = window
-        self.lengths: set[int] = set()
-        self.bits = np.zeros(min(benchmark_bytes, _MOST_BYTES), np.uint8)
-
-    def add(self, items: pa.Array) -> None:
-        words = split_words(items, NOT_ALPHANUMERIC)
-        n_words = np.diff(words.bounds)
-        window_length = np.repeat(np.minimum(n_words, self.window), n_words)
-        words_left = np.repeat(words.bounds[1:], n_words) - np.arange(len(words.values))
-        for length, hashes in self._runs(words):
-            windows = hashes[((window_length == length) & (words_left >= length))[: len(hashes)]]
-            self.lengths.update([length] if len(windows) else [])
+    def __call__(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """For each text, the hashes of all ``windows`` that it holds, and of hardly any other run of words."""
+        words = split_words(texts, NOT_ALPHANUMERIC)
+        places, passed = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for length, hashes in _runs(words, max(self.lengths, default=0)):
+            starts = np.arange(len(hashes) if length in self.lengths else 0)
             for probe in range(_PROBES):
-                np.bitwise_or.at(self.bits, *self._places(windows, probe))
+                cell, bit = _probe(hashes[starts], probe, len(self.cells))
+                starts = starts[self.cells[cell] & bit > 0]
+            places.append(starts)
+            passed.append(hashes[starts])
+        return {"windows": _per_text(words, np.concatenate(places), np.concatenate(passed))}
 
-    def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        words, passes = split_words(texts, NOT_ALPHANUMERIC), np.zeros(len(texts), bool)
-        for length, hashes in self._runs(words):
-            starts = np.arange(len(hashes) if length in self.lengths else 0)
+
+def item_windows(items: pa.Array, window: int) -> dict[str, np.ndarray | pa.Array]:
+    """For each item, the hashes of its ``windows`` and their ``length``: ``window`` words, or all of fewer."""
+    words = split_words(items, NOT_ALPHANUMERIC)
+    n_words = np.diff(words.bounds)
+    lengths = np.minimum(n_words, window)
+    length_at = np.repeat(lengths, n_words)
+    starts = np.flatnonzero(np.arange(len(length_at)) + length_at <= np.repeat(words.bounds[1:], n_words))
+    windows = np.zeros(len(starts), np.uint64)
+    for length, hashes in _runs(words, window):
+        fits = length_at[starts] == length
+        windows[fits] = hashes[starts[fits]]
+    return {"windows": _per_text(words, starts, windows), "length": lengths}
+
+
+def build_sieve(windows: DataFrame) -> WindowSieve:
+    """Fill a sieve from a table of ``window`` hashes and their ``length``. Only the finished cells are collected.
+
+    It has a cell for each window, up to 64 MB. Beyond that it passes more runs that are no window, which costs
+    time but changes no result.
+    """
+    per_length = dict(windows.groupBy("length").count().collect())
+    size = min(sum(per_length.values()) + 1, _MOST_CELLS)
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             for probe in range(_PROBES):
-                byte, bit = self._places(hashes[starts], probe)
-                starts = starts[self.bits[byte] & bit > 0]
-            passes[np.searchsorted(words.bounds, starts, "right") - 1] = True
-        return {"passes": passes}
-
-    def _runs(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length up to the window, a hash of the run of so many words that starts at each word."""
-        hashes = single = words.hashes()
-        for length in range(1, self.window + 1):
-            yield length, hashes
-            hashes = scramble(hashes[:-1]) + single[length:]
-
-    def _places(self, hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
-        mixed = scramble(hashes + np.uint64(probe))
-        return (mixed >> np.uint64(3)) % np.uint64(len(self.bits)), np.uint8(1) << (mixed.astype(np.uint8) & 7)
+                cell, bit = _probe(batch["window"].to_numpy().view(np.uint64), probe, size)
+                yield pa.record_batch({"cell": cell.astype(np.int32), "bit": bit.view(np.int64)})
+
+    bits = windows.select("window").mapInArrow(set_bits, "cell int, bit bigint")
+    filled, values = (column.to_numpy() for column in bits.groupBy("cell").agg(F.bit_or("bit")).toArrow().columns)
+    cells = np.zeros(size, np.uint64)
+    cells[filled] = values.view(np.uint64)
+    return WindowSieve(frozenset(per_length), cells)
+
+
+def _runs(words: Words, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to the longest, a hash of the run of so many words that starts at each word."""
+    hashes = single = words.hashes()
+    for length in range(1, longest + 1):
+        yield length, hashes
+        hashes = scramble(hashes[:-1]) + single[length:]
+
+
+def _probe(hashes: np.ndarray, probe: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    mixed = scramble(hashes + np.uint64(probe))
+    return (mixed >> np.uint64(6)) % np.uint64(cells), np.uint64(1) << (mixed & np.uint64(63))
+
+
+def _per_text(words: Words, starts: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """Deal the hashes of runs into a list per text, by the word at which each starts."""
+    order = np.argsort(starts, kind="stable")
+    return pa.ListArray.from_arrays(np.searchsorted(starts[order], words.bounds), hashes[order].view(np.int64))

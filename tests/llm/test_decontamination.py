@@ -7,7 +7,7 @@ import pytest
 from larder.llm.decontamination import find_benchmark_overlap, remove_benchmark_overlap
 from larder.llm.inputs import read_corpus_table
 from larder.llm.queries import measure_contamination
-from larder.llm.window_sieve import WindowSieve
+from larder.llm.window_sieve import build_sieve, item_windows
 from larder.sources.tables import literal_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, plain_words, prose, with_clashing_columns
@@ -33,8 +33,9 @@ def brute_force(rows: list[tuple], items: list[tuple], window: int) -> list[tupl
     return results
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
-def test_hits_equal_brute_force_in_one_shard_and_in_several(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 300, 1])
+def test_hits_equal_brute_force_in_one_shard_and_in_several(spark, as_if_large, monkeypatch, shard_bytes):
+    monkeypatch.setattr("larder.llm.decontamination._LOT_BYTES", 2000)
     rng = random.Random(1)
 
     def text(words: int) -> str:
@@ -78,11 +79,39 @@ def test_the_job_equals_brute_force_on_the_sample_corpus(spark, medium_dir):
     assert_same_rows(measure_contamination(spark, medium_dir).drop("longest_match"), expected)
 
 
-def test_the_sieve_passes_the_texts_with_a_window_and_hardly_any_other():
+def test_only_the_first_shard_leaves_the_executors_and_the_results_are_the_same(spark, monkeypatch):
+    rng = random.Random(3)
+    items = [(f"q{i}", prose(rng, 40)) for i in range(300)]
+    rows = [(i, f"é {items[i][1]} {items[-i][1]} {prose(rng, 50)} {items[2 * i][1]}") for i in range(100)]
+    docs, benchmark = documents(spark, rows + odd_rows(10)), literal_table(spark, items, "item_id string, text string")
+    in_one_shard = find_benchmark_overlap(docs, benchmark)
+    collected, to_arrow = [], type(docs).toArrow
+
+    def recording(table):
+        collected.append(to_arrow(table))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", recording)
+    in_many_shards = find_benchmark_overlap(docs, benchmark, shard_bytes=1000)
+    assert 0 < sum(len(table) for table in collected if "text" in table.column_names) <= 6
+    assert sorted(map(repr, in_many_shards.collect())) == sorted(map(repr, in_one_shard.collect()))
+
+
+@pytest.mark.parametrize("further_text", [None, "never quoted"])
+def test_further_shards_that_hit_nothing_change_nothing(spark, further_text):
+    items = [(1, "12"), (2, further_text)]
+    found = find_benchmark_overlap(documents(spark, odd_rows(10)), literal_table(spark, items, ITEMS), shard_bytes=1)
+    results = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert_same_rows(results, brute_force(odd_rows(10), items, 13))
+
+
+def test_the_sieve_passes_every_window_and_hardly_any_other_run(spark):
     rng = random.Random(2)
     items = [prose(rng, 40) for _ in range(200)] + ["two words", ""]
-    sieve = WindowSieve(13, sum(map(len, items)))
-    sieve.add(pa.array(items))
+    hashed = pa.table(item_windows(pa.array(items), 13)).to_pylist()
+    windows = [(window, item["length"]) for item in hashed for window in item["windows"]]
+    sieve = build_sieve(literal_table(spark, windows, "window bigint, length int"))
     quoting = ["TWO words", "", f"so {' '.join(items[7].split()[-13:])}"]
-    passes = sieve(pa.array(quoting + [prose(rng, 300) for _ in range(300)]))["passes"]
-    assert passes[:3].tolist() == [True, False, True] and passes[3:].sum() <= 1
+    passed = sieve(pa.array(quoting + [prose(rng, 300) for _ in range(300)]))["windows"].to_pylist()
+    assert passed[:3] == [hashed[200]["windows"], [], hashed[7]["windows"][-1:]]
+    assert len(windows) == 200 * 28 + 1 and sum(map(len, passed[3:])) <= 1
