@@ -2,9 +2,11 @@
 
 import base64
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from html.entities import html5
 
 import numpy as np
 import xxhash
@@ -13,11 +15,23 @@ from larder.llm.decompression import inflate
 
 Span = tuple[int, int]
 
-_PERCENT_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
+# The shortest secret, with one of its characters escaped.
+_ESCAPED_RUN = re.compile(rb"[ -~]{18}")
+_PERCENT_ESCAPE = re.compile(rb"%(?:(?P<byte>[0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4}))")
+_FORM_ESCAPE = re.compile(_PERCENT_ESCAPE.pattern + rb"|(?P<short>\+)")
+_PLUS_BESIDE_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}(?:\+|(?<=\+...))")
 _BACKSLASH_ESCAPE = re.compile(
-    rb"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|x([0-9A-Fa-f]{2})|u\{([0-9A-Fa-f]{1,6})\}|(?P<quoted>[\"'/]))"
+    rb"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|x([0-9A-Fa-f]{2})|u\{([0-9A-Fa-f]{1,6})\}|(?P<short>[\"'/\\nr]))"
+)
+_SHORT_ESCAPES = {b"+": b" ", b"n": b"\n", b"r": b"\r"}
+_CHARACTER_REFERENCE = re.compile(
+    rb"&(?:#[xX]([0-9A-Fa-f]{1,6});|#(?P<decimal>[0-9]{1,7});|(?P<name>[A-Za-z]{2,8};))"
+)
+# In UTF-8: full-width ASCII, the ideographic and the no-break space, the soft hyphen, and characters of no width.
+_LOOKALIKE = re.compile(
+    rb"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xe3\x80\x80|\xc2[\xa0\xad]"
+    rb"|\xe2\x80[\x8b-\x8f]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
-_CHARACTER_REFERENCE = re.compile(rb"&#(?:[xX]([0-9A-Fa-f]{1,6})|(?P<decimal>[0-9]{1,7}));")
 # 22 digits hold 16 bytes, the length of the shortest secret.
 _BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{22,}={0,2}")
 _WRAPPED_BASE64 = re.compile(rb"(?:(?:[A-Za-z0-9+/]{76}|[A-Za-z0-9+/]{64})\r?\n)+[A-Za-z0-9+/]+={0,2}")
@@ -69,9 +83,15 @@ def unwrap(text: bytes, most_bytes: int) -> Iterator[tuple[Layer, bool]]:
 
 
 def _decoded(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    yield from _unescaped(layer, "url", _PERCENT_ESCAPE, lambda escape: bytes([int(escape[1], 16)]))
-    yield from _unescaped(layer, "unicode", _BACKSLASH_ESCAPE, _escaped_character)
-    yield from _unescaped(layer, "unicode", _CHARACTER_REFERENCE, _escaped_character)
+    if _ESCAPED_RUN.search(layer.data):
+        yield from _unescaped(layer, "url", _PERCENT_ESCAPE, _escaped_character)
+        # In a form a plus is a space and elsewhere it is itself, so both readings are followed.
+        if _PLUS_BESIDE_ESCAPE.search(layer.data):
+            yield from _unescaped(layer, "url", _FORM_ESCAPE, _escaped_character)
+        yield from _unescaped(layer, "unicode", _BACKSLASH_ESCAPE, _escaped_character)
+        yield from _unescaped(layer, "unicode", _CHARACTER_REFERENCE, _escaped_character)
+    if _is_text_beyond_ascii(layer.data):
+        yield from _unescaped(layer, "unicode", _LOOKALIKE, _plain_character)
     yield from _base64_layers(layer)
     if _ASCII_IN_UTF16.search(layer.data):
         yield from (_from_utf16(layer, skipped) for skipped in range(2))
@@ -80,13 +100,28 @@ def _decoded(layer: Layer, most_bytes: int) -> Iterator[Layer]:
 
 
 def _escaped_character(escape: re.Match) -> bytes:
-    digits = escape[escape.lastindex]
-    if escape.lastgroup == "quoted":
-        return digits
-    code_point = int(digits, 10 if escape.lastgroup == "decimal" else 16)
+    kind, content = escape.lastgroup, escape[escape.lastindex]
+    if kind == "byte":
+        return bytes([int(content, 16)])
+    if kind == "short":
+        return _SHORT_ESCAPES.get(content, content)
+    if kind == "name":
+        return html5.get(content.decode(), "").encode() or escape[0]
+    code_point = int(content, 10 if kind == "decimal" else 16)
     return chr(min(code_point, 0x10FFFF)).encode(errors="replace")
 
 
+def _plain_character(lookalike: re.Match) -> bytes:
+    return unicodedata.normalize("NFKC", lookalike[0].decode()).encode("ascii", "ignore")
+
+
+def _is_text_beyond_ascii(data: bytes) -> bool:
+    try:
+        return not data.decode().isascii()
+    except UnicodeDecodeError:
+        return False
+
+
 def _unescaped(layer: Layer, name: str, pattern: re.Pattern, decode: Callable[[re.Match], bytes]) -> Iterator[Layer]:
     """The whole layer with its escapes replaced, since a secret may be escaped only in part."""
     decoded, escapes, replacements = bytearray(), [(0, 0)], [(0, 0)]

@@ -4,6 +4,7 @@ import bz2
 import io
 import lzma
 import re
+import struct
 import zlib
 from contextlib import suppress
 
@@ -14,18 +15,23 @@ _GZIP_OR_ZLIB_HEADER = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 _BZIP2_HEADER = b"BZh"
 _XZ_HEADER = b"\xfd7zXZ\x00"
 _ZSTANDARD_HEADER = b"\x28\xb5\x2f\xfd"
+_ZIP_HEADER = b"PK\x03\x04"
+# The header of a deflated member, up to the lengths of its name and its extra field.
+_ZIP_MEMBER = re.compile(_ZIP_HEADER + rb".{4}\x08\x00.{16}(?=.{4})", re.DOTALL)
 
 _DAMAGE = (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
 _MOST_WINDOW_BYTES = 128 << 20
 
 
 def inflate(data: bytes, most_bytes: int) -> bytes:
-    """The first ``most_bytes`` held by gzip, zlib, bzip2, xz, Zstandard or bare deflate data; nothing for other data.
+    """The first ``most_bytes`` held by gzip, zlib, bzip2, xz, Zstandard, ZIP or bare deflate data, or else nothing.
 
     A wrong checksum or a cut-off end does not hide what was decoded before it.
     """
     if data.startswith(_ZSTANDARD_HEADER):
         return _from_zstandard(data, most_bytes)
+    if data.startswith(_ZIP_HEADER):
+        return _from_zip(data, most_bytes)
     inflated = bytearray()
     while (room := most_bytes - len(inflated)) and (stream := _decompressor(data)):
         try:
@@ -65,6 +71,18 @@ def _from_zstandard(data: bytes, most_bytes: int) -> bytes:
     return bytes(inflated)
 
 
+def _from_zip(data: bytes, most_bytes: int) -> bytes:
+    """The deflated members, each followed by a line feed. They are found without the directory, which may be lost."""
+    inflated = bytearray()
+    for member in _ZIP_MEMBER.split(data)[1:]:
+        if (room := most_bytes - len(inflated)) <= 0:
+            break
+        start = 4 + sum(struct.unpack_from("<HH", member))
+        with suppress(*_DAMAGE):
+            inflated += zlib.decompressobj(-zlib.MAX_WBITS).decompress(member[start:], room) + b"\n"
+    return bytes(inflated[:most_bytes])
+
+
 def _from_bare_deflate(data: bytes, most_bytes: int) -> bytes:
     """With no header to go by, a stream counts only if it ends where the data does, or runs up to the limit."""
     stream = zlib.decompressobj(-zlib.MAX_WBITS)

@@ -4,11 +4,15 @@ import base64
 import bz2
 import gzip
 import hashlib
+import html
+import io
+import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -51,6 +55,18 @@ def percent(text: str) -> str:
     return "".join(f"%{byte:02X}" for byte in text.encode())
 
 
+def backslashed(text: str) -> str:
+    return "".join(f"\\u{ord(character):04x}" for character in text)
+
+
+def zipped(data: bytes) -> bytes:
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as archive:
+        for name, content in {"first.txt": b"nothing", "second.txt": data}.items():
+            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    return file.getvalue()
+
+
 def bare_deflate(data: bytes) -> bytes:
     return zlib.compress(data)[2:-4]
 
@@ -80,12 +96,16 @@ def test_an_encoded_secret_spans_the_characters_that_encode_it(spark):
         (percent(ACCESS), ["url"]),
         ("AKIA%4D" + ACCESS[5:], ["url"]),
         (quote(percent(ACCESS)), ["url", "url"]),
-        ("".join(f"\\u{ord(c):04x}" for c in ACCESS), ["unicode"]),
+        (backslashed(ACCESS).replace("\\", "%"), ["url"]),
+        (backslashed(ACCESS), ["unicode"]),
+        (json.dumps(backslashed(ACCESS))[1:-1], ["unicode", "unicode"]),
+        ("".join(chr(ord(c) + 0xFEE0) for c in ACCESS), ["unicode"]),
+        ("\N{ZERO WIDTH SPACE}".join(ACCESS), ["unicode"]),
         ("".join(f"&#{ord(c)};" for c in ACCESS), ["unicode"]),
         (b64(ACCESS), ["base64"]),
         *((b64(ACCESS.encode(order)), ["base64", "unicode"]) for order in ("utf-16-le", "utf-16-be")),
         (b64(b64(b64(b64(b64(b64(ACCESS)))))), ["base64"] * 6),
-        *((b64(compress(payload)), ["base64", "compressed"]) for compress in (*WITH_CHECKSUMS, bare_deflate)),
+        *((b64(compress(payload)), ["base64", "compressed"]) for compress in (*WITH_CHECKSUMS, bare_deflate, zipped)),
         (percent(b64(gzip.compress(b64(percent(ACCESS)).encode()))), ["url", "base64", "compressed", "base64", "url"]),
     ]
     found = scanned(spark, [f"é😀 {hidden} é" for hidden, _ in cases])
@@ -93,6 +113,44 @@ def test_an_encoded_secret_spans_the_characters_that_encode_it(spark):
         assert [tuple(secret) for secret in secrets] == [("access", 3, 3 + len(hidden), layers)]
 
 
+def test_assignments_are_found_in_forms_and_markup(spark):
+    assignment = 'password = "made+Up/Value123'
+    cases = [
+        (quote_plus(assignment), ["url"]),
+        (html.escape(assignment), ["unicode"]),
+        (html.escape(html.escape(assignment)), ["unicode", "unicode"]),
+    ]
+    found = scanned(spark, [f"é&x; {hidden} &unknown;" for hidden, _ in cases])
+    for (hidden, layers), secrets in zip(cases, found, strict=True):
+        assert [tuple(secret) for secret in secrets] == [("assign", 5, 5 + len(hidden), layers)]
+
+
+def test_base64_is_read_across_the_escaped_line_breaks_of_a_json_string(spark):
+    (secrets,) = scanned(spark, [json.dumps(base64.encodebytes(f"{'.' * 45}{ACCESS}{'.' * 60}".encode()).decode())])
+    assert [tuple(secret) for secret in secrets] == [("access", 61, 90, ["unicode", "base64"])]
+
+
+def test_every_layer_of_a_jumble_of_escapes_traces_back_into_the_text():
+    rng = random.Random(4)
+    pieces = ["\\", "u0041", "n", "%", "25", "5C", "+", "&", "amp;", "#37;", "％", "\N{SOFT HYPHEN}", "é", ACCESS]
+    for _ in range(500):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 40))).encode()
+        for layer, is_complete in decoding.unwrap(text, 1 << 20):
+            (start, end), _ = layer.trace(*sorted(rng.sample(range(len(layer.data) + 1), 2)))
+            assert is_complete and 0 <= start < end <= len(text)
+
+
+def test_an_archive_is_read_without_its_directory_and_only_up_to_the_limit():
+    archive = zipped(bytes(1_000_000))
+    assert inflate(archive[: archive.index(b"PK\x01\x02")], 2_000_000) == b"nothing\n" + bytes(1_000_000) + b"\n"
+    assert all(len(inflate(archive[:end], 1000)) <= 1000 for end in range(len(archive)))
+    assert inflate(archive, 8) == b"nothing\n"
+
+
+def test_a_large_attachment_is_not_taken_for_a_bomb(spark):
+    assert scanned(spark, [b64(random.Random(1).randbytes(3_000_000))], spare_bytes=0) == [[]]
+
+
 def test_base64_is_read_across_line_breaks_and_behind_a_prefix(spark):
     payload = "." * 45 + ACCESS + "." * 60
     wrapped, prefixed = scanned(spark, [base64.encodebytes(payload.encode()).decode(), "path/" + b64(payload)])
