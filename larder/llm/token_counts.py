@@ -6,7 +6,7 @@ score and its number of pieces for the next few positions: no lattice, no back p
 The rules are those of SentencePiece's unigram encoder. Scores add up in single precision and are shifted back to
 zero when they grow large. Of equal scores the path with the longer last piece wins. A character that is no piece
 scores 10 below the worst piece; it counts as its bytes if the vocabulary has byte pieces, and otherwise a run of
-such characters counts once.
+such characters counts once. A user-defined symbol scores 0.1 for each of its bytes but the first.
 """
 
 import re
@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from larder.llm.batches import SLICE_BYTES, annotate, offsets, ranges, text_slices, weighted_slices, whole_text
+from larder.llm.model_file import user_defined_ids
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10
+_SYMBOL_BONUS = 0.1
 _RECENTRE_BEYOND = 100_000
 _LONGEST_CHARACTER = 4
 
@@ -37,8 +39,7 @@ def count_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``n_pieces`` under the pieces, scores and normalisation of a SentencePiece model file's content.
 
     For a unigram model that is the length of its encoding. Any other model is read as a unigram vocabulary, so
-    the count is not that of its own merges. User-defined symbols are treated as pieces with their stored score.
-    Null and empty texts have no pieces, and no start or end token is counted.
+    the count is not that of its own merges. Null and empty texts have no pieces, and no start or end token is counted.
     """
     return annotate(docs, _PieceCounter(model), "n_pieces bigint", whole_text(), slice_bytes=_SLICE_BYTES)
 
@@ -53,8 +54,11 @@ class _PieceCounter:
         self.model = model
         source = SentencePieceProcessor(model_proto=model)
         special = (source.is_control, source.is_unknown, source.is_unused, source.is_byte)
+        bonuses = {
+            piece: _SYMBOL_BONUS * (len(source.id_to_piece(piece).encode()) - 1) for piece in user_defined_ids(model)
+        }
         score_of = {
-            source.id_to_piece(piece).replace(_SPACE_MARK, " "): source.get_score(piece)
+            source.id_to_piece(piece).replace(_SPACE_MARK, " "): bonuses.get(piece, source.get_score(piece))
             for piece in range(len(source))
             if not any(test(piece) for test in special)
         }

@@ -11,11 +11,11 @@ from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 # Appended to a model file, these protobuf fields override its type with "unigram".
 AS_UNIGRAM = b"\x12\x02\x18\x01"
-NORMAL, UNKNOWN = 1, 2
+NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
 
 
-def unigram_model(scores: dict[str, float]) -> bytes:
-    """A model file with the given pieces and no byte fallback."""
+def unigram_model(scores: dict[str, float], symbols: list[str] = ()) -> bytes:
+    """A model file with the given pieces and user-defined symbols, and no byte fallback."""
 
     def first_field(content: bytes) -> bytes:
         return b"\x0a" + bytes([len(content)]) + content
@@ -23,7 +23,9 @@ def unigram_model(scores: dict[str, float]) -> bytes:
     def entry(piece: str, score: float, kind: int) -> bytes:
         return first_field(first_field(piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    return b"".join([entry("<unk>", 0, UNKNOWN), *(entry(*scored, NORMAL) for scored in scores.items()), AS_UNIGRAM])
+    pieces = [entry(*scored, NORMAL) for scored in scores.items()]
+    pieces += [entry(symbol, 0, USER_DEFINED) for symbol in symbols]
+    return b"".join([entry("<unk>", 0, UNKNOWN), *pieces, AS_UNIGRAM])
 
 
 def assert_counts_equal_the_encoder(rows: list, model: bytes) -> None:
@@ -42,6 +44,15 @@ def test_counts_equal_the_encoder_with_ties_and_unknown_characters(spark, alphab
     assert_counts_equal_the_encoder(count_pieces(documents(spark, rows), model).collect(), model)
 
 
+@pytest.mark.parametrize("worst_score", [-0.6, -14])
+def test_counts_equal_the_encoder_with_overlapping_user_defined_symbols(spark, worst_score):
+    rng = random.Random(2)
+    pieces = list(dict.fromkeys(["▁", "a", *("".join(rng.choices("abé▁", k=rng.randint(1, 4))) for _ in range(50))]))
+    model = unigram_model({piece: rng.uniform(worst_score, 0) for piece in pieces[:-12]}, pieces[-12:])
+    rows = [(i, "".join(rng.choices("aabbé  z", k=length))) for i, length in enumerate([*range(200), 60_000])]
+    assert_counts_equal_the_encoder(count_pieces(documents(spark, rows), model).collect(), model)
+
+
 def test_a_tie_goes_to_the_longer_last_piece(spark):
     model = unigram_model({"▁": -1, "a": -1, "b": -1, "c": -1, "▁ab": -3, "bc": -2})
     assert count_pieces(documents(spark, [(1, "abc")]), model).first().n_pieces == 3
