@@ -6,7 +6,7 @@ import re
 from pyspark.sql import SparkSession
 
 from larder.sources.filesystem import Location
-from larder.sources.tables import table_path
+from larder.sources.tables import stored_table, table_path
 
 _SOURCE_FILE = "_source.txt"
 # Spark puts the id of the write into each name, so a copy of such a file is known whatever its time stamp.
@@ -18,7 +18,7 @@ def fingerprint(spark: SparkSession, folder: str, *tables: str) -> str:
     listing = [
         (table, name, size, None if _UNIQUE_NAME.match(name) else modified)
         for table in tables
-        for name, size, modified in Location(spark, table_path(folder, table)).data_files()
+        for name, size, modified in stored_table(spark, folder, table).data_files()
     ]
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 

@@ -32,6 +32,14 @@ class Location:
         """The absolute path with its scheme, as Spark's file sources report it."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -78,9 +86,9 @@ class Location:
     def set_aside(self) -> None:
         """Free this name. What was there is kept in ``_replaced`` beside it, for its owner to dispose of."""
         if self.exists():
-            keep = Location(self.spark, self._files.makeQualified(self._path).getParent().toString()) / REPLACED_FOLDER
+            keep = self.parent / REPLACED_FOLDER
             keep.make_folder()
-            self.rename(keep / f"{self._path.getName()}-{uuid.uuid4().hex}")
+            self.rename(keep / f"{self.name}-{uuid.uuid4().hex}")
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:

@@ -1,5 +1,6 @@
 """Named Parquet tables in a folder: table ``foods`` is the file or folder ``foods.parquet``."""
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -16,17 +17,27 @@ from larder.sources.scratch import scratch_path
 _CLUSTERED_ROW_GROUP_BYTES = 32 * 1024 * 1024
 # Keeps a file small enough for one task to checksum.
 _MOST_ROWS_PER_FILE = 5_000_000
+_DRAFT = ".new-"
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> Location:
+    """Where a table is: under its name, or under that of its successor if a replacement stopped between the two."""
+    table = Location(spark, table_path(folder, name))
+    if table.exists():
+        return table
+    drafts = (table.parent / sibling for sibling in table.parent.children() if sibling.startswith(table.name + _DRAFT))
+    return max((draft for draft in drafts if draft.is_committed()), key=lambda draft: draft.name, default=table)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one of the known tables by its declared schema; fails if it is missing."""
-    path = table_path(folder, name)
-    Location(spark, path).require("table")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = stored_table(spark, folder, name)
+    table.require("table")
+    return spark.read.schema(SCHEMAS[name]).parquet(table.path)
 
 
 def read_requests(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -39,7 +50,7 @@ def write_table(rows: DataFrame, folder: str | None, name: str, cluster_by: Sequ
     """Write a table and return it as read back. Without a folder it lasts as long as the application.
 
     The table gets its name only once it is complete. An earlier one stays until then, so the rows may be derived
-    from it, and is then set aside, not deleted.
+    from it, and is then set aside, not deleted. After a stop at that point ``stored_table`` finds the new one.
 
     ``cluster_by`` sorts the rows across files, so that a filter on its first column skips nearly all
     row groups and pages by their min/max statistics. Its further columns let a very frequent value
@@ -50,7 +61,7 @@ def write_table(rows: DataFrame, folder: str | None, name: str, cluster_by: Sequ
     writer = rows.write
     if cluster_by:
         writer = rows.orderBy(*cluster_by).write.option("parquet.block.size", _CLUSTERED_ROW_GROUP_BYTES)
-    written = Location(spark, f"{target.path}.new-{uuid.uuid4().hex}") if folder else target
+    written = Location(spark, f"{target.path}{_DRAFT}{time.time_ns()}-{uuid.uuid4().hex}") if folder else target
     writer.options(maxRecordsPerFile=_MOST_ROWS_PER_FILE, **MARK_COMMITTED).parquet(written.path)
     if written is not target:
         target.set_aside()
