@@ -83,6 +83,8 @@ class WindowBudget:
     def windows(self, turns: list[_Turn], start_tokens: int) -> Iterator[dict]:
         """Cover a section's own turns from the left, ending each window on an assistant turn where one fits."""
         opens = turns[0].role == "system" and (turns[0].section == 0 or turns[0].purpose == _AS_SYSTEM)
+        if opens and start_tokens + turns[0].tokens >= self.tokens:
+            opens, turns = False, [turn for turn in turns if turn.purpose != _AS_SYSTEM]
         system, turns = turns[:opens], turns[opens:]
         room = self.tokens - start_tokens - sum(turn.tokens for turn in system)
         before = [0, *accumulate(turn.tokens for turn in turns)]
@@ -123,7 +125,8 @@ def format_conversations(
     A window's ``text`` has ``n_repeated`` turns of context, the conversation's opening system turn first, and then
     ``n_new`` turns. Every turn is new in exactly one window. ``loss_spans`` covers the texts of the new assistant
     turns, in code points, so repeated answers are masked. ``n_tokens`` adds up the turns, each counted on its own.
-    A turn too long for any window is kept whole, in a window over the budget.
+    A turn too long for any window is kept whole, in a window over the budget. A system turn that fills a window by
+    itself is written once, since repeating it would put every window over the budget.
 
     A conversation ``is_long`` if it has more bytes than a section has tokens. The windows of any other lie together
     and in order in one partition of the result, so they can be read in sequence without another shuffle.

@@ -26,10 +26,11 @@ from larder.llm.probminhash import (
     similarity_ceilings,
     weighted_shingles,
 )
-from larder.llm.rows import keep_rows, store, text_digest
+from larder.llm.rows import freeing_shuffles, keep_rows, store, text_digest
 from larder.llm.tiles import drop_lonely, map_tiles
 from larder.operators.components import connected_components
 from larder.operators.joins import skew_join
+from larder.sources.scratch import Passes
 
 # Room for rounding, in the single-precision ceilings and in the exact sums.
 _CEILING_SLACK = 1e-3
@@ -143,9 +144,11 @@ def _components(docs: DataFrame, distinct: DataFrame, rule: NearCopyRule) -> Dat
 
 def _roots(links: DataFrame) -> DataFrame:
     """Follow links to their ends, halving every path in each pass. A text has one link, to a more central one."""
+    passes = Passes()
     while True:
         pointers = links.toDF("node", "component")
-        followed = store(_followed(pointers, pointers))
+        with freeing_shuffles(links.sparkSession):
+            followed = passes.advance(_followed(pointers, pointers))
         links = followed.select("node", "component")
         if followed.where("further IS NOT NULL").isEmpty():
             return links

@@ -1,6 +1,9 @@
 """Storing intermediate tables, and carrying decisions back to documents whose ids may be null or repeated."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.sources.scratch import materialize
@@ -11,17 +14,20 @@ _COPY = "_row_copy"
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to the shared checkpoint folder, and free the shuffle files that produced them.
+    """Write the rows to the shared checkpoint folder, and free the shuffle files that produced them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, path)
 
-    Nothing can need those files again, yet Spark would keep them until some later garbage collection.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in the block remove its shuffle files, which Spark would keep until a garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows, path)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def text_digest(text: Column | str = "text") -> Column:

@@ -89,5 +89,14 @@ def test_odd_rows_have_their_stated_results(spark):
     assert [window.n_tokens > 2048 for window in found[2]] == [False, True, False]
 
 
+@pytest.mark.parametrize("section_tokens", [1 << 17, 400])
+def test_a_system_turn_that_fills_a_window_is_written_once(spark, section_tokens):
+    turns = [("system", "rule " * 70), *[("user", "q"), ("assistant", "a")] * 40]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
+    first, *others = windows_by_conversation(spark, rows, WindowBudget(60, 14, section_tokens))[1]
+    assert new_turns([first]) == turns[:1] and new_turns(others) == turns[1:]
+    assert targets(others) == ["a"] * 40 and all(window.n_tokens <= 60 for window in others)
+
+
 def test_no_turns_give_no_windows(spark):
     assert windows_by_conversation(spark, [], WindowBudget()) == {}
