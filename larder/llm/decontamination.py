@@ -143,7 +143,8 @@ class _Scanner:
         for text, first_word, run in self._runs_of_known_words(words):
             holders = {}
             for start, end, matched, items in self.automaton.occurrences(run):
-                hits[text].add(first_word + start, first_word + end, matched)
+                # A match shorter than a window may reach beyond the hit, into words of an item that is not hit.
+                hits[text].add(first_word + start, first_word + end, matched if matched >= self.window else end - start)
                 holders[id(items)] = items
             hits[text].item_ids.update(self.item_ids[item] for items in holders.values() for item in items)
         return {

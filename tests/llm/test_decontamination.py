@@ -63,6 +63,13 @@ def test_a_twentieth_drops_the_document_and_less_is_cut_out(spark):
     assert_same_rows(longest, [(1, 15), (2, 15), (3, 0), (4, 0)])
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1])
+def test_the_longest_match_ignores_items_that_are_not_hit(spark, shard_bytes):
+    benchmark = literal_table(spark, [(1, "c d"), (2, "a b c d e")], ITEMS)
+    found = find_benchmark_overlap(documents(spark, [(1, "a b c d")]), benchmark, shard_bytes=shard_bytes)
+    assert_same_rows(found.select("n_hit", "item_ids", "longest_match"), [(2, [1], 2)])
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     docs = documents(spark, odd_rows(10))
     assert_same_rows(remove_benchmark_overlap(docs, literal_table(spark, [], ITEMS)), docs)
