@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.catalog.amounts import code_amounts, long_code_amounts
 from larder.functions.numbers import denoised, in_portion, is_positive
-from larder.operators.joins import measured, skew_join
+from larder.operators.joins import lookup_side, measured, skew_join
 from larder.operators.ranking import top_per_group
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
@@ -33,7 +33,7 @@ def usable_entries(log: DataFrame) -> DataFrame:
 
 def amounts_by_food_code(release: Release, nutrients: Mapping[str, str] = MAIN_NUTRIENTS) -> DataFrame:
     """The table that entries look their ``food_code`` up in, stored and sized for that join."""
-    return measured(code_amounts(release, nutrients).withColumnRenamed("code", "food_code"))
+    return lookup_side(code_amounts(release, nutrients).withColumnRenamed("code", "food_code"))
 
 
 def portion_sums(columns: Iterable[str]) -> list[Column]:

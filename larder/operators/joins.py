@@ -11,6 +11,7 @@ from larder.sources.filesystem import Location
 from larder.sources.scratch import materialize, scratch_path
 
 _KEY_HASH = "_key_hash"
+_MOST_BYTES_TO_HASH = 32 * 1024 * 1024
 _MOST_KEYS_IN_A_FILTER = 500
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -49,14 +50,25 @@ def measured(table: DataFrame) -> DataFrame:
 
 def measured_side(table: DataFrame) -> JoinSide:
     """``measured``, for a caller whose plan depends on whether the other side will be shuffled."""
-    spark = table.sparkSession
-    path = scratch_path(spark)
-    stored = materialize(table, path)
-    if Location(spark, path).size() <= _broadcast_limit(spark):
+    stored, size = _stored_with_size(table)
+    if size <= _broadcast_limit(table.sparkSession):
         return JoinSide(F.broadcast(stored), is_broadcast=True)
     return JoinSide(stored.hint("merge"), is_broadcast=False)
 
 
+def lookup_side(table: DataFrame) -> DataFrame:
+    """``measured``, for a table with one row per join key, which a shuffle therefore divides evenly.
+
+    If it is too large to broadcast, each task hashes its own part, and the other side passes by without being
+    sorted or held. A hash table cannot spill, so large parts still get a sort-merge join.
+    """
+    spark = table.sparkSession
+    stored, size = _stored_with_size(table)
+    if size <= _broadcast_limit(spark):
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash" if size <= _MOST_BYTES_TO_HASH * _shuffle_partitions(spark) else "merge")
+
+
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose value in the one column of ``keys`` is among them.
 
@@ -76,9 +88,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Spark sizes tasks by the bytes they read, which says nothing about the rows they will generate.
     """
-    spark = rows.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(partitions), *keys)
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _stored_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    path = scratch_path(table.sparkSession)
+    return materialize(table, path), Location(table.sparkSession, path).size()
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

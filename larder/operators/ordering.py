@@ -45,10 +45,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "id"
 
 
 def sliced_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **functions: SlicedFunction
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    slices: int | None = None,
+    **functions: SlicedFunction,
 ) -> DataFrame:
-    """Add one column per function, as if over ``PARTITION BY keys ORDER BY order``."""
-    sliced = _sorted_slices(rows, [*keys, *order])
+    """Add one column per function, as if over ``PARTITION BY keys ORDER BY order``.
+
+    ``slices`` is the number of tasks that share the rows. Without it, the session's settings decide.
+    """
+    sliced = _sorted_slices(rows, [*keys, *order], slices)
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = {name: f"_carried_{name}" for name in functions}
     carry_keys = {key: f"_carried_to_{key}" for key in (_SLICE, *keys)}
@@ -72,6 +79,8 @@ def sliced_window(
     }
     # Only the first and the last group of a slice reach into another: at most two carries per slice.
     joined = sliced.join(F.broadcast(carries), same_part, "left")
+    if slices:
+        joined = joined.repartition(slices, _SLICE, *keys)
     return joined.select(*rows.columns, *(result.alias(name) for name, result in results.items()))
 
 
@@ -120,6 +129,7 @@ def next_value(column: str) -> SlicedFunction:
     )
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
     marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
+    ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(marks))

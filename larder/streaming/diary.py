@@ -9,9 +9,10 @@ from larder.diary.intake import USER_DAY, amounts_by_food_code, is_usable, porti
 from larder.diary.meals import meal_pieces, merge_meals
 from larder.diary.trends import DAILY_VALUES
 from larder.functions.numbers import denoised, in_portion
-from larder.operators.joins import skew_join
+from larder.operators.joins import lookup_side, skew_join
 from larder.operators.ordering import running_sum, sliced_window
 from larder.operators.ranking import top_per_group
+from larder.operators.sizing import tasks_for
 from larder.session import run_together
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
@@ -87,18 +88,20 @@ class SodiumAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         matched = skew_join(_dated(batch), self._amounts, ["food_code"])
-        sodium = in_portion(F.col("sodium"), F.col("grams"))
-        added = self._contributions.append_unseen(batch_id, matched.withColumn("sodium", sodium), "entry_id")
-        days = added.select(*USER_DAY).distinct()
-
-        earlier = skew_join(self._contributions.read_near(batch_id, added), days, USER_DAY, "left_semi")
-        entries = added.unionByName(earlier)
-        running = sliced_window(entries, USER_DAY, ["eaten_at", "entry_id"], sodium_so_far=running_sum("sodium"))
+        portions = matched.withColumn("sodium", in_portion(F.col("sodium"), F.col("grams")))
+        added = self._contributions.append_unseen(batch_id, portions, "entry_id", batch.count())
+        days = lookup_side(added.select(*USER_DAY).distinct())
+
+        stored = self._contributions.read_near(batch_id, added)
+        entries = added.unionByName(skew_join(stored, days, USER_DAY, "left_semi"))
+        slices = tasks_for(self.spark, added.count() + stored.count())
+        order = ["eaten_at", "entry_id"]
+        running = sliced_window(entries, USER_DAY, order, slices, sodium_so_far=running_sum("sodium"))
         over = running.where(denoised(F.col("sodium_so_far")) > self._limit)
         self.alerts.replace(
             batch_id,
             old=self.alerts.read_near(batch_id, added).join(days, USER_DAY, "left_semi"),
-            new=top_per_group(over, USER_DAY, ["eaten_at", "entry_id"], 1),
+            new=top_per_group(over, USER_DAY, order, 1),
         )
 
     def result(self) -> DataFrame:

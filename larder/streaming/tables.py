@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.ranking import top_per_group
+from larder.operators.sizing import deal
 from larder.sources.filesystem import MARK_COMMITTED, Location
 from larder.sources.partitions import Versions, partition_name, read_partitions, write_partitions
 from larder.sources.scratch import materialize
@@ -67,13 +68,17 @@ class PartitionedTable:
             self._merge(pieces, merges, f"merge_{batch_id}_{merges + 1}")
         self._versions.publish(batch_id, pieces)
 
-    def append_unseen(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
+    def append_unseen(self, batch_id: int, rows: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
         """Add, once each, the rows whose key no earlier batch had, and return them.
 
         Rows with the same key must fall in the same partition. ``dropDuplicates`` would instead hold every
         key ever seen in executor state, to be reloaded whenever an executor is lost.
+
+        ``row_count``, an upper bound, saves counting rows that are costly to compute.
         """
-        unseen = rows.to(self.schema).distinct().join(self.read_near(batch_id, rows), key, "left_anti")
+        seen = self.read_near(batch_id, rows)
+        compared = seen.count() + (rows.count() if row_count is None else row_count)
+        unseen = deal(rows.to(self.schema), key, row_count=compared).distinct().join(seen, key, "left_anti")
         self.append(batch_id, unseen)
         added = self.location / f"batch_{batch_id}"
         return self.location.spark.read.schema(self.schema).parquet(added.path, recursiveFileLookup=True)
