@@ -7,13 +7,14 @@ match, or whose food lacks an amount, adds nothing, so a total of nothing is nul
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.catalog.amounts import code_amounts, long_code_amounts
 from larder.functions.numbers import denoised, in_portion, is_positive
 from larder.operators.joins import lookup_side, measured, skew_join
 from larder.operators.ranking import top_per_group
+from larder.operators.sizing import deal
 from larder.sources.release import Release
 from larder.sources.scratch import materialize
 from larder.vocabulary import MAIN_NUTRIENTS
@@ -41,6 +42,15 @@ def portion_sums(columns: Iterable[str]) -> list[Column]:
     return [F.sum(in_portion(F.col(column), F.col("grams"))).alias(column) for column in columns]
 
 
+def by_user_day(entries: DataFrame, row_count: int | None = None) -> GroupedData:
+    """Group entries by user and date, so that no task sums more than a bounded number of them.
+
+    After a join on the food, a user's entries lie scattered, and summing them in place would hold nearly a group
+    per entry. So they are brought together first, by the hour, which lets a very busy account's day span tasks.
+    """
+    return deal(entries, *USER_DAY, F.hour("eaten_at"), row_count=row_count).groupBy(*USER_DAY)
+
+
 def daily_totals(release: Release, log: DataFrame, nutrients: Mapping[str, str] = MAIN_NUTRIENTS) -> DataFrame:
     """Per user and date: the usable ``entries``, the ``unmatched_entries`` among them, and the totals."""
     return (

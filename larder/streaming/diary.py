@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.diary.intake import USER_DAY, amounts_by_food_code, is_usable, portion_sums
+from larder.diary.intake import USER_DAY, amounts_by_food_code, by_user_day, is_usable, portion_sums
 from larder.diary.meals import meal_pieces, merge_meals
 from larder.diary.trends import DAILY_VALUES
 from larder.functions.numbers import denoised, in_portion
@@ -50,14 +50,11 @@ class DailyTotals(StreamJob):
         reason = F.when(~is_usable(), "unusable").when(is_late, "late")
         aside = batch.withColumn("reason", reason).dropna(subset="reason")
         entries = _dated(batch).withColumn("grams", F.when(~is_late, F.col("grams")))
-        added = (
-            skew_join(entries, self._amounts, ["food_code"], "left")
-            .groupBy(*USER_DAY)
-            .agg(
-                F.count_if(~is_late).alias("entries"),
-                F.count_if(is_late).alias("late_entries"),
-                *portion_sums(MAIN_NUTRIENTS),
-            )
+        matched = skew_join(entries, self._amounts, ["food_code"], "left")
+        added = by_user_day(matched, batch.count()).agg(
+            F.count_if(~is_late).alias("entries"),
+            F.count_if(is_late).alias("late_entries"),
+            *portion_sums(MAIN_NUTRIENTS),
         )
         run_together(
             self.spark,

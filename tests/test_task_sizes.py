@@ -1,5 +1,6 @@
 """A longer diary makes more tasks, not larger ones. The diaries here are made up for the tests."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -14,6 +15,7 @@ from tests.tables import START, release_of, table
 
 ROWS_PER_TASK = 100
 USERS = range(800)
+ENOUGH_TASKS = 3 * len(USERS) // ROWS_PER_TASK
 NOON = START.replace(hour=12, minute=0)
 
 
@@ -70,6 +72,11 @@ def largest_task(rows: DataFrame) -> int:
     return max(rows.rdd.glom().map(len).collect())
 
 
+def tasks_of(step: str, plan: str) -> int:
+    """The partitions of the shuffle that feeds the earliest such step of a plan."""
+    return int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan[plan.rindex(step) :])[1])
+
+
 @pytest.mark.parametrize(("most_bytes", "strategy"), [(1_000_000, "ShuffledHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_table_is_hashed_only_if_its_partitions_are_small(spark, monkeypatch, plan_of, most_bytes, strategy):
     monkeypatch.setattr(joins, "_MOST_BYTES_TO_HASH", most_bytes)
@@ -88,3 +95,14 @@ def test_sodium_alerts_are_found_in_tasks_of_bounded_size(soup, lunches, tmp_pat
     assert largest_task(written[0]) <= 2 * ROWS_PER_TASK
     assert largest_task(ranked[0]) <= ROWS_PER_TASK
     assert "ShuffledHashJoin" in plan_of(written[0])
+
+
+def test_streamed_days_are_summed_in_tasks_of_bounded_size(soup, lunches, tmp_path, inputs_of, plan_of):
+    written = inputs_of(stream_tables, "write_partitions")
+    job = diary_streams.DailyTotals(soup, str(tmp_path))
+    job.process(lunches, 0)
+
+    entries, totals = written
+    assert_same_rows(job.result().select("user_id", "entries", "energy"), [(user, 3, 120.0) for user in USERS])
+    assert tasks_of("partial_sum", plan_of(totals)) >= ENOUGH_TASKS
+    assert largest_task(entries) <= 2 * ROWS_PER_TASK
