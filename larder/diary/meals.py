@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.diary.intake import amounts_by_food_code, portion_sums, usable_entries
 from larder.operators.joins import skew_join
+from larder.operators.sizing import deal
 from larder.sources.release import Release
 from larder.vocabulary import ENERGY
 
@@ -18,16 +19,19 @@ def meals_of(release: Release, log: DataFrame) -> DataFrame:
     return merge_meals(meal_pieces(usable_entries(log), amounts_by_food_code(release, {"energy": ENERGY})))
 
 
-def meal_pieces(entries: DataFrame, amounts: DataFrame) -> DataFrame:
+def meal_pieces(entries: DataFrame, amounts: DataFrame, row_count: int | None = None) -> DataFrame:
     """Total usable entries per user and half hour of the clock, within which no pause can end a meal.
 
     This leaves at most 48 rows a day of even the busiest account, so ``merge_meals`` can order them per user.
+    ``row_count``, an upper bound, saves counting the entries.
     """
     time = F.col("eaten_at")
     half_hour = F.floor((F.hour(time) * 3600 + F.minute(time) * 60) / MEAL_PAUSE.total_seconds())
+    period = {"day": F.to_date(time), "half_hour": half_hour}
+    matched = skew_join(entries, amounts, ["food_code"], "left").withColumns(period)
     return (
-        skew_join(entries, amounts, ["food_code"], "left")
-        .groupBy("user_id", F.to_date(time).alias("day"), half_hour.alias("half_hour"))
+        deal(matched, "user_id", *period, row_count=row_count)
+        .groupBy("user_id", *period)
         .agg(
             F.min(time).alias("started_at"),
             F.max(time).alias("ended_at"),
@@ -39,14 +43,18 @@ def meal_pieces(entries: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
-def merge_meals(pieces: DataFrame, *, cut_at_midnight: bool = False) -> DataFrame:
-    """Merge pieces, or whole meals, that overlap or lie no more than the pause apart."""
+def merge_meals(pieces: DataFrame, *, cut_at_midnight: bool = False, row_count: int | None = None) -> DataFrame:
+    """Merge pieces, or whole meals, that overlap or lie no more than the pause apart.
+
+    ``row_count``, an upper bound, saves counting the pieces.
+    """
     days = [F.to_date("started_at")] if cut_at_midnight else []
     in_order = Window.partitionBy("user_id", *days).orderBy("started_at")
     latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_meal = latest_end.isNull() | (F.col("started_at") - latest_end > MEAL_PAUSE)
     return (
-        pieces.withColumn("opening", F.when(opens_meal, F.col("started_at")))
+        deal(pieces, "user_id", row_count=row_count)
+        .withColumn("opening", F.when(opens_meal, F.col("started_at")))
         .withColumn("started_at", F.max("opening").over(in_order))
         .groupBy("user_id", "started_at")
         .agg(

@@ -125,13 +125,13 @@ class MealSessions(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = self._entries.append_unseen(batch_id, batch.where(is_usable()), "entry_id")
-        pieces = materialize(meal_pieces(batch, self._amounts))
+        pieces = materialize(meal_pieces(batch, self._amounts, batch.count()))
         stored = self.meals.read_near(batch_id, pieces).withColumn("eaten_on", F.to_date("started_at"))
         nearby = materialize(stored.join(_dated(batch).select(*USER_DAY).distinct(), USER_DAY).drop("eaten_on"))
         self.meals.replace(batch_id, old=nearby, new=merge_meals(pieces.unionByName(nearby), cut_at_midnight=True))
 
     def result(self) -> DataFrame:
-        return merge_meals(self.meals.read())
+        return merge_meals(self.meals.read(), row_count=self.meals.stored_rows())
 
 
 def _dated(batch: DataFrame) -> DataFrame:

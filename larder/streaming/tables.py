@@ -93,6 +93,10 @@ class PartitionedTable:
         touched = rows.select(partition_name(self.partition)).distinct().collect() if pieces else []
         return self._read({partition: pieces[partition] for (partition,) in touched if partition in pieces})
 
+    def stored_rows(self) -> int:
+        """How many rows a full read scans, which is at least as many as it returns."""
+        return self._scan(self._versions.latest()).count()
+
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a replay needs any more, for a retention job to remove."""
         last = max(self._versions.numbers(), default=BEFORE_FIRST_BATCH)
@@ -106,6 +110,9 @@ class PartitionedTable:
         return self._combined(pieces)
 
     def _combined(self, pieces: Pieces) -> DataFrame:
+        return self._scan(pieces)
+
+    def _scan(self, pieces: Pieces) -> DataFrame:
         places = ((folder, partition) for partition, held in pieces.items() for folder, _ in held)
         return read_partitions(self.location, places, self.schema)
 

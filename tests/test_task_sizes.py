@@ -106,3 +106,13 @@ def test_streamed_days_are_summed_in_tasks_of_bounded_size(soup, lunches, tmp_pa
     assert_same_rows(job.result().select("user_id", "entries", "energy"), [(user, 3, 120.0) for user in USERS])
     assert tasks_of("partial_sum", plan_of(totals)) >= ENOUGH_TASKS
     assert largest_task(entries) <= 2 * ROWS_PER_TASK
+
+
+def test_streamed_meals_are_merged_in_tasks_of_bounded_size(soup, lunches, tmp_path, inputs_of, plan_of):
+    stored, written = inputs_of(diary_streams, "materialize"), inputs_of(stream_tables, "write_partitions")
+    job = diary_streams.MealSessions(soup, str(tmp_path))
+    job.process(lunches, 0)
+
+    assert_same_rows(job.result(), [(user, NOON, NOON + timedelta(minutes=2), 3, 300.0, 120.0) for user in USERS])
+    assert tasks_of("partial_sum", plan_of(stored[0])) >= ENOUGH_TASKS
+    assert max(map(largest_task, [*written, job.result()])) <= 2 * ROWS_PER_TASK
