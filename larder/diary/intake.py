@@ -26,10 +26,10 @@ def is_usable() -> Column:
     return F.col("eaten_at").isNotNull() & F.col("grams").isNotNull() & is_positive(F.col("grams"))
 
 
-def usable_entries(log: DataFrame) -> DataFrame:
-    """Each usable entry once, with the date ``eaten_on``."""
-    entries = log.where(is_usable()).select("entry_id", "user_id", "eaten_at", "food_code", "grams").distinct()
-    return entries.withColumn("eaten_on", F.to_date("eaten_at"))
+def usable_entries(log: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Each usable entry once, with the date ``eaten_on``. ``row_count``, an upper bound, saves counting them."""
+    entries = log.where(is_usable()).select("entry_id", "user_id", "eaten_at", "food_code", "grams")
+    return deal(entries, "entry_id", row_count=row_count).distinct().withColumn("eaten_on", F.to_date("eaten_at"))
 
 
 def amounts_by_food_code(release: Release, nutrients: Mapping[str, str] = MAIN_NUTRIENTS) -> DataFrame:

@@ -16,7 +16,9 @@ MEAL_PAUSE = timedelta(minutes=30)
 
 def meals_of(release: Release, log: DataFrame) -> DataFrame:
     """Each meal's user, ``started_at``, ``ended_at``, and its ``entries``, ``grams`` and ``energy``."""
-    return merge_meals(meal_pieces(usable_entries(log), amounts_by_food_code(release, {"energy": ENERGY})))
+    row_count = log.count()
+    pieces = meal_pieces(usable_entries(log, row_count), amounts_by_food_code(release, {"energy": ENERGY}), row_count)
+    return merge_meals(pieces, row_count=row_count)
 
 
 def meal_pieces(entries: DataFrame, amounts: DataFrame, row_count: int | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.diary.intake import usable_entries
+from larder.diary.meals import meals_of
 from larder.operators import joins, sizing
 from larder.streaming import diary as diary_streams
 from larder.streaming import tables as stream_tables
@@ -116,3 +118,16 @@ def test_streamed_meals_are_merged_in_tasks_of_bounded_size(soup, lunches, tmp_p
     assert_same_rows(job.result(), [(user, NOON, NOON + timedelta(minutes=2), 3, 300.0, 120.0) for user in USERS])
     assert tasks_of("partial_sum", plan_of(stored[0])) >= ENOUGH_TASKS
     assert max(map(largest_task, [*written, job.result()])) <= 2 * ROWS_PER_TASK
+
+
+def test_copies_of_entries_are_removed_in_tasks_of_bounded_size(lunches, plan_of):
+    entries = usable_entries(lunches)
+    assert tasks_of("HashAggregate", plan_of(entries)) >= ENOUGH_TASKS
+    assert largest_task(entries) <= 2 * ROWS_PER_TASK
+    assert_same_rows(entries.select("entry_id"), [(entry_id,) for entry_id in range(3 * len(USERS))])
+
+
+def test_meals_are_merged_in_tasks_of_bounded_size(soup, lunches):
+    meals = meals_of(soup, lunches)
+    assert_same_rows(meals, [(user, NOON, NOON + timedelta(minutes=2), 3, 300.0, 120.0) for user in USERS])
+    assert largest_task(meals) <= ROWS_PER_TASK
