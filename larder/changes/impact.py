@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.changes.corrections import deciding_changes, last_of_each_instant, released_values, valid_changes
-from larder.diary.intake import USER_DAY, amounts_by_food_code, portion_sums, usable_entries
+from larder.diary.intake import amounts_by_food_code, by_user_day, portion_sums, usable_entries
 from larder.functions.numbers import finite, is_positive
 from larder.operators.as_of import as_of_join
 from larder.operators.joins import measured, skew_join
@@ -23,13 +23,13 @@ def energy_as_eaten(release: Release, log: DataFrame, changes: DataFrame) -> Dat
         F.col("changed_at").alias("eaten_at"),
         F.coalesce("value_per_100g", F.lit(math.nan)).alias("value"),
     )
-    entries = as_of_join(usable_entries(log), revisions, "food_code", "eaten_at")
+    row_count = log.count()
+    entries = as_of_join(usable_entries(log, row_count), revisions, "food_code", "eaten_at")
+    matched = skew_join(entries, amounts_by_food_code(release, {"stored_energy": ENERGY}), ["food_code"], "left")
     revised = F.col("value")
-    return (
-        skew_join(entries, amounts_by_food_code(release, {"stored_energy": ENERGY}), ["food_code"], "left")
-        .withColumn("energy_as_of", F.when(revised.isNull(), F.col("stored_energy")).otherwise(finite(revised)))
-        .groupBy(*USER_DAY)
-        .agg(*portion_sums(["stored_energy", "energy_as_of"]), F.count(revised).alias("revised_entries"))
+    as_of = F.when(revised.isNull(), F.col("stored_energy")).otherwise(finite(revised))
+    return by_user_day(matched.withColumn("energy_as_of", as_of), row_count).agg(
+        *portion_sums(["stored_energy", "energy_as_of"]), F.count(revised).alias("revised_entries")
     )
 
 

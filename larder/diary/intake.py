@@ -53,14 +53,12 @@ def by_user_day(entries: DataFrame, row_count: int | None = None) -> GroupedData
 
 def daily_totals(release: Release, log: DataFrame, nutrients: Mapping[str, str] = MAIN_NUTRIENTS) -> DataFrame:
     """Per user and date: the usable ``entries``, the ``unmatched_entries`` among them, and the totals."""
-    return (
-        skew_join(usable_entries(log), amounts_by_food_code(release, nutrients), ["food_code"], "left")
-        .groupBy(*USER_DAY)
-        .agg(
-            F.count("*").alias("entries"),
-            F.count_if(F.isnull("first_food_id")).alias("unmatched_entries"),
-            *portion_sums(nutrients),
-        )
+    row_count = log.count()
+    matched = skew_join(usable_entries(log, row_count), amounts_by_food_code(release, nutrients), ["food_code"], "left")
+    return by_user_day(matched, row_count).agg(
+        F.count("*").alias("entries"),
+        F.count_if(F.isnull("first_food_id")).alias("unmatched_entries"),
+        *portion_sums(nutrients),
     )
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.diary.intake import usable_entries
+from larder.changes.impact import energy_as_eaten
+from larder.diary.intake import daily_totals, usable_entries
 from larder.diary.meals import meals_of
 from larder.operators import joins, sizing
 from larder.streaming import diary as diary_streams
@@ -131,3 +132,19 @@ def test_meals_are_merged_in_tasks_of_bounded_size(soup, lunches):
     meals = meals_of(soup, lunches)
     assert_same_rows(meals, [(user, NOON, NOON + timedelta(minutes=2), 3, 300.0, 120.0) for user in USERS])
     assert largest_task(meals) <= ROWS_PER_TASK
+
+
+def test_days_are_summed_in_tasks_of_bounded_size(soup, lunches, plan_of):
+    totals = daily_totals(soup, lunches)
+    plan = plan_of(totals)
+    assert tasks_of("partial_sum", plan) >= ENOUGH_TASKS
+    assert "Sort" not in plan
+    assert_same_rows(totals.select("user_id", "entries", "sodium"), [(user, 3, 3000.0) for user in USERS])
+
+
+def test_restated_days_are_summed_in_tasks_of_bounded_size(spark, soup, lunches, plan_of):
+    change = {"change_id": 1, "op": "upsert", "code": "soup", "nutrient_name": "熱量", "value_per_100g": 50.0}
+    times = dict.fromkeys(["changed_at", "received_at"], NOON + timedelta(minutes=2))
+    totals = energy_as_eaten(soup, lunches, table(spark, "value_changes", [change | times]))
+    assert tasks_of("partial_sum", plan_of(totals)) >= ENOUGH_TASKS
+    assert_same_rows(totals, [(user, NOON.date(), 120.0, 130.0, 1) for user in USERS])
